@@ -30,7 +30,6 @@ def local_session(scratch: Path) -> SparkSession:
     }
     spark = start_session("local[*]", settings)
     spark.sparkContext.setLogLevel("ERROR")
-    spark.sparkContext.setSystemProperty("derby.stream.error.file", str(scratch / "derby.log"))
     return spark
 
 

@@ -23,12 +23,12 @@ class MissingColumnError(ValueError):
 def conform_schema(rows: DataFrame, table: Table) -> DataFrame:
     """The table's columns, by name, in its order and with its types. NaN becomes null; other columns are left out."""
     types = {name.lower(): kind for name, kind in rows.dtypes}
-    missing = [name for name in table.columns if name not in types]
+    missing = [name for name in table.columns if name.lower() not in types]
     if missing:
         raise MissingColumnError(f"{table.name} needs the columns {', '.join(missing)}")
 
     def value(name: str) -> str:
-        return f"nanvl({quoted(name)}, NULL)" if types[name] in ("float", "double") else quoted(name)
+        return f"nanvl({quoted(name)}, NULL)" if types[name.lower()] in ("float", "double") else quoted(name)
 
     return rows.selectExpr(*(f"CAST({value(f.name)} AS {f.type}) AS {quoted(f.name)}" for f in table.fields))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.batches import Batches
@@ -40,11 +41,11 @@ class ResumableLoad:
         self.raw = read_source(warehouse.spark, source, LINE_COLUMNS, settings.strict)
         self.batches = Batches.of(self.raw, settings.batch_size)
         self.last_batch = self.batches.last_id()
-        progress = self.ledger.read(run_id).agg(F.max("batch_id"), F.max("attempt"), F.sum("raw_count")).first()
-        self.committed, attempts, rows = (figure or 0 for figure in progress)
-        self.attempt = attempts + 1
+        progress = self.ledger.read(run_id).agg(F.max("batch_id"), F.sum("raw_count")).first()
+        self.committed, rows = (figure or 0 for figure in progress)
         if rows and rows != self.batches.between(1, self.committed).raw_counts().agg(F.sum("raw_count")).first()[0]:
             raise ValueError(f"Run {run_id} was started with another source or batch size.")
+        self.attempt = self.ledger.begin_attempt(run_id)
 
     def write(self, last: int) -> None:
         """Store the lines of the batches after the committed ones, up to `last`. They do not count yet."""
@@ -85,3 +86,16 @@ class ResumableLoad:
             lambda: self.warehouse.replace(REJECTED_TRANSACTIONS, rejected_lines(self.raw)),
             lambda: Reports(self.warehouse, self.settings.labels).write_batches(checkpoint(audits)),
         )
+
+
+def describe_batches(warehouse: Warehouse, run_id: int) -> DataFrame:
+    """Each batch of a run as staging holds it, with the attempt that committed it and its number of ledger rows."""
+    stored = warehouse.read(STG_TRANSACTIONS).groupBy("batch_id").agg(
+        F.count("*").alias("staged_rows"),
+        F.min("t_dat").alias("first_date"),
+        F.max("t_dat").alias("last_date"),
+        F.sum("price").cast("decimal(38,10)").alias("price_sum"),
+    )
+    entries = Ledger(warehouse).read(run_id).groupBy("batch_id")
+    recorded = entries.agg(F.max("attempt").alias("attempt"), F.count("*").alias("ledger_entries"))
+    return stored.join(recorded, "batch_id", "full").fillna(0, ["staged_rows", "ledger_entries"])

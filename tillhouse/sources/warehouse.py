@@ -12,7 +12,7 @@ from tillhouse import scratch
 from tillhouse.operators.rows import conform_schema, no_rows
 from tillhouse.session import concurrently
 from tillhouse.sources import files
-from tillhouse.tables import Table
+from tillhouse.tables import Field, Table
 
 Options = Mapping[str, str] | None
 
@@ -78,6 +78,12 @@ class Warehouse:
         else:
             writer.parquet(self.location(table))
 
+    def save_as(self, name: str, rows: DataFrame) -> Table:
+        """Replace the named table by a query's result, with the query's own schema. Returns its description."""
+        table = Table(name, tuple(Field(*column) for column in rows.dtypes))
+        self.replace(table, rows)
+        return table
+
     def replace_partitions(self, table: Table, rows: DataFrame, options: Options = None) -> None:
         """Replace the partitions that these rows fall in, and leave the files of all others alone."""
         writer = self._writer(table, rows, options).mode("overwrite").option("partitionOverwriteMode", "dynamic")
