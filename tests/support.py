@@ -39,7 +39,8 @@ def data_folder(scale: str) -> str:
 
 def _arrow_table(schema: str, rows: Iterable[Sequence | dict]) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence | dict]) -> DataFrame:

@@ -41,7 +41,10 @@ def basket_summary(fact: DataFrame) -> DataFrame:
     """The number, make-up and exact median and 90th-percentile value of each month's baskets."""
     channel = F.col("sales_channel_id")
     by_article = fact.groupBy(*BASKET, "article_id").agg(
-        F.count("*").alias("lines"), total_amount().alias("value"), F.min(channel).alias("low"), F.max(channel).alias("high")
+        F.count("*").alias("lines"),
+        total_amount().alias("value"),
+        F.min(channel).alias("low"),
+        F.max(channel).alias("high"),
     )
     baskets = materialize(
         by_article.groupBy(*BASKET)
@@ -114,7 +117,11 @@ def basket_anchors(fact: DataFrame, min_baskets: int = 2, iterations: int = 20)
 
 
 def type_sets(
-    fact: DataFrame, articles: DataFrame, max_size: int = 4, min_baskets: int = 5, min_share: Fraction = Fraction(1, 1000)
+    fact: DataFrame,
+    articles: DataFrame,
+    max_size: int = 4,
+    min_baskets: int = 5,
+    min_share: Fraction = Fraction(1, 1000),
 ) -> DataFrame:
     """The sets of up to `max_size` product types that occur in enough baskets, with their support.
 
@@ -151,7 +158,9 @@ def similar_by_buyers(fact: DataFrame, min_buyers: int = 5, min_similarity: Frac
     """All pairs of articles whose shared buyers are at least `min_similarity` of the buyers of either."""
     of_both = min_similarity / (1 + min_similarity)
     similar = Overlap(
-        lambda size_a, size_b: _share_of(size_a + size_b, of_both), lambda size: _share_of(size, min_similarity), min_buyers
+        needed=lambda size_a, size_b: _share_of(size_a + size_b, of_both),
+        least=lambda size: _share_of(size, min_similarity),
+        min_size=min_buyers,
     )
     buyers = materialize(fact.selectExpr("article_id AS item", "customer_id AS group").distinct())
     return overlapping_pairs(buyers, similar, large=_BROAD_BUYER).selectExpr(

@@ -93,7 +93,8 @@ def channel_flows(fact: DataFrame, kept: KeptRange) -> DataFrame:
     state = F.when(in_shop & online, "both").when(in_shop, "shop").when(online, "online").otherwise("other")
     month, in_time = F.col("month"), Window.partitionBy("customer_id").orderBy("month")
     last_active = F.lag(month).over(in_time)
-    before = F.when(F.isnull(last_active), "new").when(last_active < month - 1, "idle").otherwise(F.lag("state").over(in_time))
+    last_state = F.lag("state").over(in_time)
+    before = F.when(F.isnull(last_active), "new").when(last_active < month - 1, "idle").otherwise(last_state)
     moves = (
         fact.groupBy("customer_id", month_number("transaction_date").alias("month"))
         .agg(state.alias("state"), total_amount().alias("amount"))
@@ -130,7 +131,9 @@ def purchase_profiles(fact: DataFrame, articles: DataFrame, customers: DataFrame
             F.get(gaps, F.shiftright(F.size(gaps) - 1, 1)).alias("median_gap_days"),
         )
     )
-    bought = fact.groupBy("customer_id", "article_id").agg(F.count("*").alias("lines"), (F.min(day) < F.max(day)).alias("again"))
+    bought = fact.groupBy("customer_id", "article_id").agg(
+        F.count("*").alias("lines"), (F.min(day) < F.max(day)).alias("again")
+    )
     by_lines = F.when(F.isnotnull("product_group_name"), F.struct(-F.col("lines"), "product_group_name"))
     taste = (
         enrich_articles(bought, articles, ["product_group_name"])

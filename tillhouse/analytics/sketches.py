@@ -16,7 +16,7 @@ from tillhouse.operators.rows import evaluate_once, labelled
 from tillhouse.plans.marts import sales_figures
 from tillhouse.plans.model import open_model
 from tillhouse.scratch import checkpoint
-from tillhouse.sources.extracts import SOURCE_COLUMNS, read_extract
+from tillhouse.sources.extracts import SOURCE_COLUMNS, read_sources
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import LINE_COUNT, Field, Table
 
@@ -105,8 +105,8 @@ def heavy_keys(fact: DataFrame, share: float = 0.001) -> DataFrame:
     ids = fact.select(*columns)
     summary = ids.freqItems(columns, share * 0.9).toDF(*columns).unpivot([], columns, "column_name", "keys")
     # The summary holds about 1 / share keys per column, whatever the size of the fact.
-    candidates = F.broadcast(summary.selectExpr("column_name", "explode(keys) AS id").selectExpr("*", "id AS key_value"))
-    matched = ids.unpivot([], columns, "column_name", "id").join(candidates, ["column_name", "id"], "left")
+    candidates = summary.selectExpr("column_name", "explode(keys) AS id").selectExpr("*", "id AS key_value")
+    matched = ids.unpivot([], columns, "column_name", "id").join(F.broadcast(candidates), ["column_name", "id"], "left")
     counts = checkpoint(matched.groupBy("column_name", "key_value").agg(F.count("*").alias("approx_count")))
     total = (counts.agg(F.sum("approx_count")).first()[0] or 0) // len(columns)
     heavy = counts.where(F.isnotnull("key_value") & (F.col("approx_count") >= math.ceil(round(total * share, 6))))
@@ -149,5 +149,6 @@ def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_column_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct values and exact text lengths of every source column, to size and check the tables."""
-    profiles = {name: column_cardinality(read_extract(spark, folder, name), cols) for name, cols in SOURCE_COLUMNS.items()}
+    sources = read_sources(spark, folder)
+    profiles = {name: column_cardinality(sources[name], columns) for name, columns in SOURCE_COLUMNS.items()}
     return labelled("table_name", profiles)

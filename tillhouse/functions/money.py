@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import decimal_sql, quotient
+from tillhouse.functions.numbers import number_sql, quotient
 from tillhouse.functions.text import quoted
 
 AMOUNT_TYPE = "decimal(38,2)"
@@ -19,11 +19,9 @@ PRICE_LIMIT = Decimal("99999999.999999")
 
 def coerce_price(column: str) -> Column:
     """The price that the text spells, to ten places; null for junk and for magnitudes above `PRICE_LIMIT`."""
-    text, number = quoted(column), decimal_sql(column)
-    return F.expr(rf"""
-        CASE WHEN {text} RLIKE r'\A[0-9]{{1,7}}+\.[0-9]*+\z' THEN CAST({text} AS DECIMAL(18,10))
-             WHEN abs({number}) <= {PRICE_LIMIT} THEN try_cast({number} AS DECIMAL(18,10))
-        END""")
+    text = quoted(column)
+    checked = number_sql(column, f"IF(abs({{number}}) <= {PRICE_LIMIT}, CAST({{number}} AS DECIMAL(18,10)), NULL)")
+    return F.expr(rf"IF({text} RLIKE r'\A\d{{1,7}}\.\d*\z', try_cast({text} AS DECIMAL(18,10)), {checked})")
 
 
 def scale_price(column: str, multiplier: int = PRICE_MULTIPLIER) -> dict[str, Column]:

@@ -5,25 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import quoted, unpadded_sql
+from tillhouse.functions.text import ends_between_sql, quoted, unpadded_sql
 
 # Plain or scientific notation. Spark's own casts also take `1d`, `NaN` and `Infinity`, which are junk here.
 _NUMBER = r"([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)"
+# The digits after the 27th place shrink to one that is zero only if they all are. A cast to 28 places then has
+# nothing to carry upwards, so cutting, rounding and range checks come out as they would on the full text.
+_SHORTENED = r"regexp_replace(found, r'(\.[0-9]{27})0*+([1-9]?)[0-9]*+\z', '$1$2')"
+# A decimal cast would spend minutes writing out a value such as 1e-99999999.
+_DECIMAL = f"IF(abs(double(found)) < 1e-30, 0, try_cast({_SHORTENED} AS DECIMAL(38,28)))"
 
 
-def decimal_sql(column: str) -> str:
-    """SQL for `coerce_numeric`."""
-    number = unpadded_sql(column, _NUMBER)
-    # The digits after the 27th place shrink to one that is zero only if they all are. The cast then has nothing
-    # to carry upwards, so cutting, rounding and range checks come out as they would on the full text.
-    shortened = rf"regexp_replace({number}, r'(\.[0-9]{{27}})0*+([1-9]?)[0-9]*+\z', '$1$2')"
-    # A decimal cast would spend minutes writing out a value such as 1e-99999999.
-    return f"IF(abs(double({number})) < 1e-30, 0, try_cast({shortened} AS DECIMAL(38,28)))"
+def number_sql(column: str, result: str = "{number}") -> str:
+    """SQL for `result`, with `{number}` standing for the decimal that the text spells; null if it spells none."""
+    return unpadded_sql(column, _NUMBER, result.format(number=_DECIMAL))
 
 
 def coerce_numeric(column: str) -> Column:
     """The number that the text spells, to 28 places; null for junk and for magnitudes from 10^10 on."""
-    return F.expr(decimal_sql(column))
+    return F.expr(number_sql(column))
 
 
 def is_number(column: str) -> Column:
@@ -34,7 +34,8 @@ def is_number(column: str) -> Column:
 def whole_number(column: str) -> Column:
     """The number without its fraction, as an int: `25.0`, `25.9` and `2.5e1` give 25. Null beyond 32 bits."""
     text = quoted(column)
-    return F.expr(rf"IF({text} RLIKE r'\A[0-9]{{1,9}}\z', int({text}), try_cast({decimal_sql(column)} DIV 1 AS INT))")
+    short = f"octet_length({text}) <= 2 AND {ends_between_sql(column, '0', '9')}"
+    return F.expr(f"IF({short}, int({text}), {number_sql(column, 'try_cast({number} DIV 1 AS INT)')})")
 
 
 def try_int(column: str) -> Column:

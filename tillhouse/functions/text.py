@@ -17,7 +17,7 @@ PADDED_MARKERS = ("nan", "None", "<NA>")
 
 _SPACES = r"\p{IsWhite_Space}\x1c-\x1f"
 _PADDING = f"[{_SPACES}]*+"
-_MARKER_LIST = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
+_MARKERS_SQL = f"split('{','.join(MISSING_MARKERS)}', ',')"
 
 
 def quoted(column: str) -> str:
@@ -25,15 +25,27 @@ def quoted(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 
 
-def unpadded_sql(column: str, pattern: str) -> str:
-    """SQL for the first group of `pattern`, if that matches all of the text but its outer white space; else null."""
-    return rf"get(regexp_extract_all({quoted(column)}, r'(?s)\A{_PADDING}{pattern}{_PADDING}\z', 1), 0)"
+def ends_between_sql(column: str, low: str, high: str) -> str:
+    """SQL for whether the text's first and last byte both lie in a range of ASCII characters."""
+    text = quoted(column)
+    last, above = f"substring(binary({text}), -1)", chr(ord(high) + 1)
+    return f"{text} >= '{low}' AND {text} < '{above}' AND {last} >= binary('{low}') AND {last} < binary('{above}')"
+
+
+def unpadded_sql(column: str, pattern: str, result: str = "found") -> str:
+    """SQL for `result` if `pattern` matches all of the text but its outer white space; `found` is its first group.
+
+    This is the path for untidy values. Being a lambda, it stays out of the generated code, which would otherwise
+    grow past the size that the JVM compiles once a table has a dozen cleaned columns.
+    """
+    matches = rf"regexp_extract_all({quoted(column)}, r'(?s)\A{_PADDING}{pattern}{_PADDING}\z', 1)"
+    return f"get(transform({matches}, found -> {result}), 0)"
 
 
 def marker_to_null(column: str) -> Column:
     """Null for an exact missing marker; any other text is left as it is."""
     text = quoted(column)
-    return F.expr(f"CASE WHEN {text} NOT IN ({_MARKER_LIST}) THEN {text} END")
+    return F.expr(f"IF(array_contains({_MARKERS_SQL}, {text}), NULL, {text})")
 
 
 def normalize_string(column: str) -> Column:
@@ -44,8 +56,8 @@ def normalize_string(column: str) -> Column:
     text = quoted(column)
     content = rf"(?!(?:{'|'.join(PADDED_MARKERS)}){_PADDING}\z)(.*[^{_SPACES}])"
     return F.expr(f"""
-        CASE WHEN {text} IN ({_MARKER_LIST}) THEN NULL
-             WHEN {text} BETWEEN '!' AND '~' AND string(substring(binary({text}), -1)) BETWEEN '!' AND '~' THEN {text}
+        CASE WHEN array_contains({_MARKERS_SQL}, {text}) THEN NULL
+             WHEN {ends_between_sql(column, "!", "z")} THEN {text}
              ELSE {unpadded_sql(column, content)}
         END""")
 

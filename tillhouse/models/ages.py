@@ -32,10 +32,11 @@ def estimate_ages(fact: DataFrame, articles: DataFrame, customers: DataFrame) ->
     visits = materialize(bought.groupBy("customer_id", "section_name").agg(F.count("*").alias("articles")))
     age = F.col("age")
     known_age = F.when(age.between(*PLAUSIBLE_AGES), age)
-    held_out = F.isnotnull(known_age) & F.isnotnull("all_articles") & F.substring("customer_id", -1, 1).isin(*HELD_OUT_ENDINGS)
+    ending = F.substring("customer_id", -1, 1)
+    held_out = F.isnotnull(known_age) & F.isnotnull("all_articles") & ending.isin(*HELD_OUT_ENDINGS)
+    buyers = visits.groupBy("customer_id").agg(F.sum("articles").alias("all_articles"))
     people = checkpoint(
-        customers.join(visits.groupBy("customer_id").agg(F.sum("articles").alias("all_articles")), "customer_id", "left")
-        .select(
+        customers.join(buyers, "customer_id", "left").select(
             "customer_id",
             known_age.alias("known_age"),
             held_out.alias("held_out"),
@@ -56,7 +57,8 @@ def estimate_ages(fact: DataFrame, articles: DataFrame, customers: DataFrame) ->
 
 def _with_log_odds(people: DataFrame, visits: DataFrame, priors: dict[int, float]) -> DataFrame:
     """Add `log_odds`, one per band: its prior, moved by how much each of the customer's sections favours it."""
-    evidence = lookup(visits, people, "customer_id", "inner").withColumn("weight", F.expr("articles * evidence_per_article"))
+    weight = F.col("articles") * F.col("evidence_per_article")
+    evidence = lookup(visits, people, "customer_id", "inner").withColumn("weight", weight)
     lifts = evidence.dropna(subset=["band"]).groupBy("section_name").agg(
         *(
             F.expr(

@@ -74,7 +74,11 @@ def elasticities(fact: DataFrame, articles: DataFrame, min_observations: int = 3
         .groupBy("article_id", week_start("transaction_date").alias("week"))
         .agg(F.count("*").alias("quantity"), (F.sum("price_amount").cast("double") / F.count("*")).alias("price"))
         .withColumns(
-            {"x": log_change("price"), "y": log_change("quantity"), "gap": F.datediff("week", F.lag("week").over(in_time))}
+            {
+                "x": log_change("price"),
+                "y": log_change("quantity"),
+                "gap": F.datediff("week", F.lag("week").over(in_time)),
+            }
         )
         .where("gap = 7")
     )

@@ -22,7 +22,8 @@ def text_features(articles: DataFrame) -> DataFrame:
     """Replace name and description by `features`: which words and word pairs occur anywhere in them."""
     text = F.lower(F.concat_ws(" ", "prod_name", "detail_desc"))
     words = articles.withColumn("words", F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0))
-    terms = NGram(n=2, inputCol="words", outputCol="pairs").transform(words).withColumn("terms", F.concat("words", "pairs"))
+    pairs = NGram(n=2, inputCol="words", outputCol="pairs").transform(words)
+    terms = pairs.withColumn("terms", F.concat("words", "pairs"))
     hashed = HashingTF(numFeatures=_FEATURES, binary=True, inputCol="terms", outputCol="features").transform(terms)
     return hashed.drop("prod_name", "detail_desc", "words", "pairs", "terms")
 
@@ -31,7 +32,9 @@ def predict_groups(articles: DataFrame) -> DataFrame:
     """Every article's `predicted_group` by naive Bayes, beside its stated group and whether that was `held_out`."""
     named = F.isnotnull("product_group_name")
     held_out = named & F.coalesce(F.substring("product_code", -1, 1).isin(*HELD_OUT_ENDINGS), F.lit(False))
-    described = articles.select("article_id", "product_group_name", held_out.alias("held_out"), "prod_name", "detail_desc")
+    described = articles.select(
+        "article_id", "product_group_name", held_out.alias("held_out"), "prod_name", "detail_desc"
+    )
     examples = checkpoint(text_features(described))
     training = examples.where(named & ~F.col("held_out"))
     if training.isEmpty():

@@ -19,7 +19,7 @@ _SHORTEST_TENURE = 30
 
 
 def customer_snapshots(fact: DataFrame, customers: DataFrame, kept: KeptRange, period: int) -> DataFrame:
-    """Customers as they looked 1, 2, ... `periods_back` from the end date, and whether they bought in the next period."""
+    """Customers as they looked 1, 2, ... `periods_back` from the end date, and whether they bought in the next one."""
     ago = F.col("days_ago")
     past = F.when(ago >= 0, ago)
     snapshots = (

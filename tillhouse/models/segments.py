@@ -29,7 +29,8 @@ def value_segments(fact: DataFrame, kept: KeptRange, segments: int = 6) -> DataF
     """
     customers = checkpoint(recency_frequency_spend(fact, kept))
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in customers.columns[1:]]
-    count, means, spreads = customers.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
+    moments = F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
+    count, means, spreads = customers.agg(*moments).first()
     if count == 0:
         return customers.withColumn("cluster_id", F.lit(0))
     scaled = [(log - mean) / spread if spread else F.lit(0.0) for log, mean, spread in zip(logs, means, spreads)]
@@ -64,12 +65,14 @@ def taste_communities(fact: DataFrame, max_communities: int = 256, max_sweeps: i
             break
 
     sides = {"customer": _join_best(links, "customer_id", articles, max_communities).rows, "article": articles.rows}
-    nodes = labelled("node_type", {kind: rows.withColumnRenamed(f"{kind}_id", "node_id") for kind, rows in sides.items()})
+    named = {kind: rows.withColumnRenamed(f"{kind}_id", "node_id") for kind, rows in sides.items()}
+    nodes = labelled("node_type", named)
     sizes = nodes.groupBy("community").agg(
         *(F.count_if(F.col("node_type") == kind).alias(f"community_{kind}s") for kind in sides)
     )
-    largest_first = F.sort_array(F.collect_list(F.struct("community_customers", "community_articles", "community")), False)
-    numbered = sizes.agg(largest_first.alias("sizes")).selectExpr("posexplode(sizes)").selectExpr("pos + 1 AS community_id", "col.*")
+    size = F.struct("community_customers", "community_articles", "community")
+    largest_first = sizes.agg(F.sort_array(F.collect_list(size), asc=False).alias("sizes"))
+    numbered = largest_first.selectExpr("posexplode(sizes)").selectExpr("pos + 1 AS community_id", "col.*")
     # There are at most `max_communities` of these rows.
     return nodes.join(F.broadcast(numbered), "community").selectExpr(
         "node_type",
@@ -99,9 +102,12 @@ def _join_best(links: DataFrame, node: str, placed: LookupTable, communities: in
             F.collect_list(F.struct("community", "inside", share.alias("share"))).alias("options"),
         )
     )
-    best = "array_min(transform(options, o -> struct(link_count * o.share - o.inside AS deficit, o.community, o.inside)))"
+    merit = "o -> struct(link_count * o.share - o.inside AS deficit, o.community, o.inside)"
+    best = f"array_min(transform(options, {merit}))"
     chosen = options.withColumn("best", F.expr(best))
-    return LookupTable.of(chosen.selectExpr(node, "best.community", "link_count", "best.inside", "-best.deficit AS surplus"))
+    return LookupTable.of(
+        chosen.selectExpr(node, "best.community", "link_count", "best.inside", "-best.deficit AS surplus")
+    )
 
 
 def customer_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges = []
     for seed in count():
         links = materialize(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        own, neighbour = (F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("node")) for end in "ab")
+        own, neighbour = (F.expr(f"struct(xxhash64({end}, {seed}) AS hash, {end} AS node)") for end in "ab")
         leaders = both_ways(links).groupBy("a").agg(F.min(F.least(own, neighbour)).getField("node"))
         merge = LookupTable.of(leaders.toDF("node", "component"))
         merges.append(merge.rows)

@@ -86,7 +86,8 @@ def _busy_keys(rows: DataFrame, keys: list[str], rows_per_shard: int) -> DataFra
     tasks = shuffle_partitions(rows.sparkSession)
     shards = F.least(F.ceil(F.col("count") / (_PROBE_FRACTION * rows_per_shard)), F.lit(tasks)).cast("int")
     sizes = rows.select(*keys).sample(_PROBE_FRACTION, seed=1).groupBy(*keys).count()
-    return checkpoint(sizes.where(shards > 1).orderBy(F.desc("count")).limit(tasks).select(*keys, shards.alias("_shards")))
+    busiest = sizes.where(shards > 1).orderBy(F.desc("count")).limit(tasks)
+    return checkpoint(busiest.select(*keys, shards.alias("_shards")))
 
 
 def enrich_articles(rows: DataFrame, articles: DataFrame, attributes: Sequence[str] = ARTICLE_ATTRIBUTES) -> DataFrame:

@@ -20,7 +20,7 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: str, version: Sequence[s
     differences = ", ".join(
         f"IF(old.{quoted(name)} <=> new.{quoted(name)}, NULL, '{name}')" for name in values if name not in version
     )
-    old_version, new_version = (F.struct(*(F.col(side)[name].alias(name) for name in version)) for side in ("old", "new"))
+    old_version, new_version = (F.struct(*(f"{side}.{name}" for name in version)) for side in ("old", "new"))
     outcome = (
         F.when(F.isnull("old"), "inserted")
         .when(F.isnull("new") | (new_version < old_version if version else F.lit(False)), "untouched")

@@ -137,7 +137,9 @@ def _add_held_back(counted: DataFrame, in_large: DataFrame, overlap: Overlap) ->
         .select(*counted.columns, "by_a", "uncounted_at_most")
     )
     pair = ["a", "b", "size_a", "size_b"]
-    unsure = candidates.where("uncounted_at_most > 0").selectExpr(*pair, "IF(by_a, a, b) AS no", "IF(by_a, b, a) AS other")
+    unsure = candidates.where("uncounted_at_most > 0").selectExpr(
+        *pair, "IF(by_a, a, b) AS no", "IF(by_a, b, a) AS other"
+    )
     found = lookup(unsure, in_large.where("held").select("no", "place.serial"), "no", "inner").join(
         in_large.selectExpr("no AS other", "place.serial"), ["other", "serial"], "left_semi"
     )

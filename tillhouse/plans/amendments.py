@@ -60,7 +60,12 @@ def customer_versions(customers: DataFrame, updates: DataFrame) -> DataFrame:
     compared = running(records, **in_time, previous=highest_before(F.struct("valid_from", "record")))
     changes = compared.where("NOT record <=> previous.record").drop("previous")
     return running(changes, **in_time, earlier=rows_before(), valid_to=lowest_after("valid_from")).selectExpr(
-        "customer_id", "int(earlier + 1) AS version_no", "record.*", "valid_from", "valid_to", "valid_to IS NULL AS is_current"
+        "customer_id",
+        "int(earlier + 1) AS version_no",
+        "record.*",
+        "valid_from",
+        "valid_to",
+        "valid_to IS NULL AS is_current",
     )
 
 

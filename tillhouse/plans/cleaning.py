@@ -37,7 +37,8 @@ def required_line_values() -> dict[str, Column]:
 
 def convert_lines(raw: DataFrame) -> DataFrame:
     """Give the five columns of raw purchase lines their staged types, keeping all rows and any other columns."""
-    typed = evaluate_once(raw.withColumns({**required_line_values(), "sales_channel_id": whole_number("sales_channel_id")}))
+    values = {**required_line_values(), "sales_channel_id": whole_number("sales_channel_id")}
+    typed = evaluate_once(raw.withColumns(values))
     channel = F.col("sales_channel_id")
     return typed.withColumn("sales_channel_id", F.when(channel.between(0, HIGHEST_CHANNEL), channel.cast("smallint")))
 

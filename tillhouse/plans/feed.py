@@ -121,7 +121,8 @@ def refresh_stale_marts(warehouse: Warehouse) -> list[str]:
     def refresh(mart: Table) -> list[str]:
         stale = [month for month, rows in lines[FACT_TRANSACTIONS.name].items() if lines[mart.name].get(month) != rows]
         if stale:
-            warehouse.replace_partitions(mart, mart_rows(mart, model.fact.where(F.col(mart.partition).isin(stale)), model))
+            fact = model.fact.where(F.col("transaction_ym").isin(stale))
+            warehouse.replace_partitions(mart, mart_rows(mart, fact, model))
         return stale
 
     return sorted(set().union(*concurrently(warehouse.spark, *(partial(refresh, mart) for mart in MARTS))))
@@ -130,7 +131,8 @@ def refresh_stale_marts(warehouse: Warehouse) -> list[str]:
 def append_fact_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the purchase feed to a stored fact without reloading it, and compare every month before and after."""
     warehouse = trial_warehouse(spark, folder, (STG_TRANSACTIONS, FACT_TRANSACTIONS))
-    before = checkpoint(warehouse.read(FACT_TRANSACTIONS).groupBy("transaction_ym").agg(F.count("*").alias("rows_before")))
+    months = warehouse.read(FACT_TRANSACTIONS).groupBy("transaction_ym")
+    before = checkpoint(months.agg(F.count("*").alias("rows_before")))
     apply_feed(warehouse, read_extract(spark, folder, "transaction_feed"))
     figures = [F.count("*").alias("rows_after"), customer_count(), total_amount().alias("total_sales_amount")]
     after = warehouse.read(FACT_TRANSACTIONS).groupBy("transaction_ym").agg(*figures)

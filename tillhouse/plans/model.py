@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.months import KeptRange
 from tillhouse.plans.cleaning import clean_articles, clean_customers, clean_lines
-from tillhouse.plans.star import article_dimension, customer_dimension, fact_rows
-from tillhouse.sources.extracts import read_extract
+from tillhouse.plans.star import article_dimension, customer_dimension, fact_rows, kept_range_of_raw
+from tillhouse.sources.extracts import read_extract, read_purchases
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import (
     DIM_ARTICLES,
@@ -40,11 +40,11 @@ class ExtractModel:
 
     @cached_property
     def staged_lines(self) -> DataFrame:
-        return clean_lines(read_extract(self.spark, self.folder, "raw_transactions").select(*LINE_COLUMNS))
+        return clean_lines(read_purchases(self.spark, self.folder)).select(*LINE_COLUMNS)
 
     @cached_property
     def kept(self) -> KeptRange:
-        return KeptRange.of(self.staged_lines)
+        return kept_range_of_raw(read_extract(self.spark, self.folder, "raw_transactions"))
 
     @cached_property
     def articles(self) -> DataFrame:

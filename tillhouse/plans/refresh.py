@@ -87,11 +87,13 @@ def describe_export(spark: SparkSession, folder: str) -> DataFrame:
 
     sales = exported(FACT_TRANSACTIONS).groupBy("transaction_ym").agg(*sales_figures())
     channels = exported(AGG_SALES_MONTHLY).groupBy("transaction_ym").agg(F.count("*").alias("channel_rows"))
+    articles = coverage(AGG_ARTICLE_MONTHLY, DIM_ARTICLES, "article_rows", "known_articles")
+    customers = coverage(AGG_CUSTOMER_MONTHLY, DIM_CUSTOMERS, "customer_rows", "known_customers")
     counts = ["channel_rows", "article_rows", "customer_rows", "known_articles", "known_customers"]
     return (
         sales.join(channels, "transaction_ym", "left")
-        .join(coverage(AGG_ARTICLE_MONTHLY, DIM_ARTICLES, "article_rows", "known_articles"), "transaction_ym", "left")
-        .join(coverage(AGG_CUSTOMER_MONTHLY, DIM_CUSTOMERS, "customer_rows", "known_customers"), "transaction_ym", "left")
+        .join(articles, "transaction_ym", "left")
+        .join(customers, "transaction_ym", "left")
         .fillna(0, counts)
         .select(*sales.columns, *counts)
     )

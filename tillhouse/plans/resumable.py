@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.batches import Batches
-from tillhouse.operators.constraints import enforce_columns
 from tillhouse.operators.profiles import audit_batches
 from tillhouse.plans.cleaning import clean_lines, rejected_lines
-from tillhouse.plans.staging import DEFAULTS, LoadSettings, Source, read_source, with_lineage
+from tillhouse.plans.staging import DEFAULTS, LoadSettings, Source, enforce_line_limits, read_source, with_lineage
 from tillhouse.quality.profiles import PROFILED_LINE_COLUMNS
 from tillhouse.quality.reports import Reports
 from tillhouse.scratch import checkpoint
@@ -51,12 +50,12 @@ class ResumableLoad:
         """Store the lines of the batches after the committed ones, up to `last`. They do not count yet."""
         first = self.committed + 1
         batches = self.batches.between(first, last)
-        lines = clean_lines(self.raw.where(batches.covers()))
-        if self.settings.strict:
-            enforce_columns(lines, STG_TRANSACTIONS, strict=True)
+        raw = self.raw.where(batches.covers())
+        enforce_line_limits(raw, self.settings.strict)
         if first == 1:
             self.warehouse.truncate(STG_TRANSACTIONS, STG_FEED, REJECTED_FEED)
-        self.warehouse.replace_partition(STG_TRANSACTIONS, first, with_lineage(lines, batches, self.settings.load_time))
+        lines = with_lineage(clean_lines(raw), batches, self.settings.load_time)
+        self.warehouse.replace_partition(STG_TRANSACTIONS, first, lines)
 
     def commit(self, last: int) -> None:
         """Count the batches just written, up to `last`, and enter them in the ledger."""

@@ -8,9 +8,10 @@ from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators.batches import BATCH_SIZE, Batches, with_row_num_in_batch
-from tillhouse.operators.constraints import ConstraintError, enforce_columns
+from tillhouse.operators.constraints import ConstraintError, enforce_columns, length_rules
 from tillhouse.operators.profiles import audit_batches, audit_records, merge_audits
 from tillhouse.operators.rows import MissingColumnError, labelled, stamp_load_time
 from tillhouse.plans.cleaning import clean_articles, clean_customers, clean_lines, rejected_lines
@@ -19,7 +20,7 @@ from tillhouse.quality.reports import CHINESE, ReportLabels, Reports
 from tillhouse.scratch import checkpoint
 from tillhouse.session import concurrently
 from tillhouse.sources.csv import scan_csv_strings
-from tillhouse.sources.extracts import SOURCE_COLUMNS, read_extract
+from tillhouse.sources.extracts import read_extract, read_purchases, read_sources
 from tillhouse.sources.ledger import COUNTS, Ledger
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import (
@@ -51,7 +52,7 @@ class Sources(NamedTuple):
 
     @classmethod
     def from_extracts(cls, spark: SparkSession, folder: str) -> Sources:
-        return cls(*(read_extract(spark, folder, name) for name in SOURCE_COLUMNS))
+        return cls(*read_sources(spark, folder).values())
 
 
 @dataclass(frozen=True)
@@ -104,6 +105,12 @@ def _load_records(
     return audit_records(stored, columns)
 
 
+def enforce_line_limits(raw: DataFrame, strict: bool) -> None:
+    """Check the lengths of the lines that will be staged. Only those whose raw text is too long need cleaning first."""
+    too_long = F.greatest(*(rule.broken for rule in length_rules(STG_TRANSACTIONS)))
+    enforce_columns(clean_lines(raw.where(too_long)), STG_TRANSACTIONS, strict)
+
+
 def with_lineage(lines: DataFrame, batches: Batches, load_time: datetime | None = None) -> DataFrame:
     """Add `batch_id`, `row_num_in_batch` and `load_time` to staged lines. This is the load's one shuffle of rows."""
     return stamp_load_time(with_row_num_in_batch(batches.assign(lines)), load_time)
@@ -119,13 +126,10 @@ def load_transactions(
     """
     spark, ledger = warehouse.spark, Ledger(warehouse)
     raw = read_source(spark, source, LINE_COLUMNS, settings.strict)
-    lines = clean_lines(raw)
     batches, _ = concurrently(
-        spark,
-        lambda: Batches.of(raw, settings.batch_size),
-        lambda: enforce_columns(lines, STG_TRANSACTIONS, settings.strict),
+        spark, lambda: Batches.of(raw, settings.batch_size), lambda: enforce_line_limits(raw, settings.strict)
     )
-    staged = with_lineage(lines, batches, settings.load_time).selectExpr("*", "1 AS first_batch")
+    staged = with_lineage(clean_lines(raw), batches, settings.load_time).selectExpr("*", "1 AS first_batch")
     concurrently(
         spark,
         lambda: warehouse.replace(STG_TRANSACTIONS, staged),
@@ -156,7 +160,7 @@ def load_staging(
         lambda: load_transactions(warehouse, sources.transactions, settings, run_id),
     )
     summary = labelled("table_name", {table.name: audit for table, audit in zip(STAGING_TABLES, audits)})
-    return summary.selectExpr("table_name", *COUNTS, "aggregate(null_counts, 0L, (cells, n) -> cells + n) AS null_cells")
+    return summary.selectExpr("table_name", *COUNTS, "aggregate(null_counts, 0L, (a, b) -> a + b) AS null_cells")
 
 
 def store_staging(warehouse: Warehouse, folder: str, tables: tuple[Table, ...] = STAGING_TABLES) -> Warehouse:
@@ -193,12 +197,12 @@ def stage_customers(spark: SparkSession, folder: str) -> DataFrame:
 def stage_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Load the purchase extract, and return the staging table: the complete lines, typed, with their lineage."""
     warehouse = Warehouse.temporary(spark)
-    load_transactions(warehouse, read_extract(spark, folder, "raw_transactions"))
+    load_transactions(warehouse, read_purchases(spark, folder))
     return warehouse.read(STG_TRANSACTIONS).drop(STG_TRANSACTIONS.partition)
 
 
 def rejected_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the purchase lines that a load leaves out, with their raw values and every reason, for repair."""
     warehouse = Warehouse.temporary(spark)
-    warehouse.replace(REJECTED_TRANSACTIONS, rejected_lines(read_extract(spark, folder, "raw_transactions")))
+    warehouse.replace(REJECTED_TRANSACTIONS, rejected_lines(read_purchases(spark, folder)))
     return warehouse.read(REJECTED_TRANSACTIONS)

@@ -5,9 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import blank_to_null, calendar_parts, scale_price, try_int, zero_to_null
-from tillhouse.operators.months import trim_boundary_months
+from tillhouse.functions import (
+    blank_to_null,
+    calendar_parts,
+    coerce_date,
+    month_number,
+    scale_price,
+    try_int,
+    zero_to_null,
+)
+from tillhouse.operators.months import KeptRange, date_bounds, trim_boundary_months
 from tillhouse.operators.rows import dedup_by_key
+from tillhouse.plans.cleaning import clean_lines
 from tillhouse.tables import ARTICLE_CODES, CUSTOMER_FLAGS, DIM_ARTICLES, DIM_CUSTOMERS, FACT_TRANSACTIONS
 
 CUSTOMER_LABELS = ["club_member_status", "fashion_news_frequency", "postal_code"]
@@ -50,3 +59,19 @@ def fact_rows(staged: DataFrame) -> DataFrame:
 def purchase_fact(staged: DataFrame) -> DataFrame:
     """The fact of all staged lines: those of the whole months, repeats and unknown ids included."""
     return fact_rows(trim_boundary_months(staged))
+
+
+def kept_range_of_raw(raw: DataFrame) -> KeptRange:
+    """The kept range of raw purchase lines, usually found without cleaning them all.
+
+    The date column alone gives the earliest and latest day. If a line of each is complete, which a scan that skips
+    to those two days can show, they are the staged bounds too. Only otherwise are all lines cleaned.
+    """
+    bounds = date_bounds(raw.select(coerce_date("t_dat").alias("day")), "day")
+    first_day, last_day, first_month, last_month = bounds.select(
+        *(F.col(name).cast("string") for name in bounds.columns), *map(month_number, bounds.columns)
+    ).first()
+    witnessed = KeptRange.of(clean_lines(raw.where(F.col("t_dat").isin(first_day, last_day))))
+    if first_day is None or witnessed == KeptRange(first_month + 1, last_month - 1):
+        return witnessed
+    return KeptRange.of(clean_lines(raw))

@@ -31,48 +31,45 @@ from tillhouse.plans.cleaning import REQUIRED_LINE_COLUMNS, clean_lines, convert
 from tillhouse.plans.model import ExtractModel, open_model
 from tillhouse.plans.staging import staged_with_lineage
 from tillhouse.plans.star import CUSTOMER_LABELS, in_fact_form, with_clean_age
-from tillhouse.sources.extracts import read_extract
+from tillhouse.sources.extracts import read_extract, read_purchases
 from tillhouse.tables import ARTICLE_CODES, FACT_TRANSACTIONS, LINE_COLUMNS, LINEAGE_COLUMNS
 
 
-def _raw_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_extract(spark, folder, "raw_transactions")
-
-
 def cleaned_line_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw purchase line with white space stripped and missing markers as null, still as text."""
-    return normalize_strings(_raw_lines(spark, folder), LINE_COLUMNS)
+    return normalize_strings(read_purchases(spark, folder), LINE_COLUMNS)
 
 
 def padded_article_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Each purchase line's cleaned article id, beside the same id with its leading zeros restored."""
-    return cleaned_line_text(spark, folder).select("src_ord", "article_id", zero_pad_id("article_id").alias("padded_id"))
+    ids = cleaned_line_text(spark, folder).select("src_ord", "article_id")
+    return ids.withColumn("padded_id", zero_pad_id("article_id"))
 
 
 def parsed_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Each purchase line's raw date text, beside the date that it is read as."""
-    return _raw_lines(spark, folder).select("src_ord", "t_dat", coerce_date("t_dat").alias("parsed_date"))
+    return read_purchases(spark, folder).select("src_ord", "t_dat", coerce_date("t_dat").alias("parsed_date"))
 
 
 def parsed_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """The exact numbers that each purchase line's price and channel spell, before any range check or rounding."""
     numbers = [coerce_numeric(name).alias(name) for name in ("price", "sales_channel_id")]
-    return _raw_lines(spark, folder).select("src_ord", *numbers)
+    return read_purchases(spark, folder).select("src_ord", *numbers)
 
 
 def complete_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The typed purchase lines that have a date, both ids and a price."""
-    return drop_incomplete_rows(convert_lines(_raw_lines(spark, folder)), REQUIRED_LINE_COLUMNS)
+    return drop_incomplete_rows(convert_lines(read_purchases(spark, folder)), REQUIRED_LINE_COLUMNS)
 
 
 def line_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Each staged line's batch and its number in that batch, which leads from a staged row back to its source row."""
-    return staged_with_lineage(_raw_lines(spark, folder)).select("src_ord", *LINEAGE_COLUMNS)
+    return staged_with_lineage(read_purchases(spark, folder)).select("src_ord", *LINEAGE_COLUMNS)
 
 
 def lines_without_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """The staged lines without the columns that tell how they were loaded, so that two loads can be compared."""
-    return drop_lineage_columns(stamp_load_time(clean_lines(_raw_lines(spark, folder))))
+    return drop_lineage_columns(stamp_load_time(clean_lines(read_purchases(spark, folder))))
 
 
 def staged_date_bounds(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,18 +84,18 @@ def kept_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 def whole_month_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The staged lines that remain when the first and last calendar month are trimmed."""
-    return trim_boundary_months(clean_lines(_raw_lines(spark, folder)))
+    return trim_boundary_months(clean_lines(read_purchases(spark, folder)))
 
 
 def scaled_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Each staged price, beside the fact's price and amount that it becomes."""
-    prices = clean_lines(_raw_lines(spark, folder)).selectExpr("src_ord", "price AS staged_price")
+    prices = clean_lines(read_purchases(spark, folder)).selectExpr("src_ord", "price AS staged_price")
     return prices.withColumns(scale_price("staged_price"))
 
 
 def line_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Each staged date, beside the year, month and month key that the fact derives from it."""
-    return clean_lines(_raw_lines(spark, folder)).select("src_ord", "t_dat").withColumns(calendar_parts("t_dat"))
+    return clean_lines(read_purchases(spark, folder)).select("src_ord", "t_dat").withColumns(calendar_parts("t_dat"))
 
 
 def untrimmed_fact(spark: SparkSession, folder: str) -> DataFrame:

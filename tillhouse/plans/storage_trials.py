@@ -22,7 +22,8 @@ from tillhouse.tables import FACT_TRANSACTIONS, STAGING_TABLES, STAR_TABLES, Tab
 
 def row_counts(warehouse: Warehouse, tables: Sequence[Table], name: str = "row_count") -> DataFrame:
     """The number of rows in each stored table, from file footers alone."""
-    return table_totals({table: warehouse.read(table) for table in tables}).selectExpr("table_name", f"row_count AS {name}")
+    totals = table_totals({table: warehouse.read(table) for table in tables})
+    return totals.selectExpr("table_name", f"row_count AS {name}")
 
 
 def _before_and_after(warehouse: Warehouse, tables: Sequence[Table], change: Callable[..., None]) -> DataFrame:

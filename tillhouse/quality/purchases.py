@@ -15,12 +15,13 @@ from tillhouse.plans.cleaning import clean_lines
 from tillhouse.plans.model import open_model
 from tillhouse.plans.star import in_fact_form
 from tillhouse.scratch import checkpoint, materialize
-from tillhouse.sources.extracts import read_extract
+from tillhouse.sources.extracts import read_purchases
 
 
 def month_coverage(staged: DataFrame) -> DataFrame:
     """Lines, amount and trading days of each month from the first staged one to the last, and whether it is kept."""
-    days = in_fact_form(staged).groupBy("transaction_date").agg(F.count("*").alias("rows"), total_amount().alias("amount"))
+    figures = F.count("*").alias("rows"), total_amount().alias("amount")
+    days = in_fact_form(staged).groupBy("transaction_date").agg(*figures)
     months = checkpoint(
         days.groupBy(F.trunc("transaction_date", "month").alias("month")).agg(
             F.sum("rows").alias("staged_rows"),
@@ -53,7 +54,8 @@ def month_coverage(staged: DataFrame) -> DataFrame:
 
 def lateness(staged: DataFrame) -> DataFrame:
     """Per month, how far its lines lag the latest date that had arrived before them in `src_ord` order."""
-    arrivals = running_by_ordinal(materialize(staged.select("src_ord", "t_dat")), "src_ord", seen=highest_before("t_dat"))
+    dates = materialize(staged.select("src_ord", "t_dat"))
+    arrivals = running_by_ordinal(dates, "src_ord", seen=highest_before("t_dat"))
     days_late = F.datediff(F.greatest("seen", "t_dat"), "t_dat")
     return arrivals.groupBy(month_key("t_dat").alias("transaction_ym")).agg(
         F.count("*").alias("line_count"),
@@ -80,10 +82,11 @@ def doubtful_prices(fact: DataFrame, factor: int = 5, min_sales: int = 5) -> Dat
     amount, median = F.col("price_amount"), F.col("median_amount")
     medians = exact_quantiles(fact.where(amount > 0), "price_amount", ["article_id"], median_amount=MEDIAN)
     trusted = medians.where(F.col("value_count") >= min_sales).drop("value_count")
-    problem = F.when(amount <= 0, "not_positive").when(amount > median * factor, "high").when(amount * factor < median, "low")
+    too_high, too_low = amount > median * factor, amount * factor < median
+    problem = F.when(amount <= 0, "not_positive").when(too_high, "high").when(too_low, "low").alias("problem")
     return (
         lookup(fact, trusted, "article_id")
-        .select("transaction_date", "customer_id", "article_id", "sales_channel_id", amount, median, problem.alias("problem"))
+        .select("transaction_date", "customer_id", "article_id", "sales_channel_id", amount, median, problem)
         .dropna(subset=["problem"])
     )
 
@@ -95,7 +98,7 @@ def boundary_month_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_line_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How late purchase lines arrive, which tells how long a month must stay open."""
-    return lateness(clean_lines(read_extract(spark, folder, "raw_transactions")))
+    return lateness(clean_lines(read_purchases(spark, folder)))
 
 
 def repeated_purchase_lines(spark: SparkSession, folder: str) -> DataFrame:

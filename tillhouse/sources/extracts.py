@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.sources import files
 from tillhouse.tables import ARTICLE_COLUMNS, CUSTOMER_COLUMNS, LINE_COLUMNS
 
 # The text columns of the three extracts that a full load reads.
 SOURCE_COLUMNS = {"raw_articles": ARTICLE_COLUMNS, "raw_customers": CUSTOMER_COLUMNS, "raw_transactions": LINE_COLUMNS}
 
+# Spark gives a task at least 4 MiB of a file. From 1 MiB on, parsing takes longer than passing the rows around.
+_SMALLEST_SPLIT = 4 << 20
+_WORTH_SPREADING = 1 << 20
+
 
 def _schema(leading: str, text_columns: list[str]) -> str:
     return ", ".join([leading, *(f"{name} string" for name in text_columns)])
@@ -27,3 +33,21 @@ SCHEMAS = {
 def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One extract of a landing folder, with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+
+
+def read_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The three extracts of a full load, by name."""
+    records = {name: read_extract(spark, folder, name) for name in ("raw_articles", "raw_customers")}
+    return {**records, "raw_transactions": read_purchases(spark, folder)}
+
+
+def read_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """The `raw_transactions` extract, ready to be parsed by all cores.
+
+    An extract that is too small to give even half of them a split is dealt out in runs of neighbouring rows. Any
+    larger one is read as it is, with no shuffle.
+    """
+    raw, cores = read_extract(spark, folder, "raw_transactions"), spark.sparkContext.defaultParallelism
+    if _WORTH_SPREADING <= files.size_of(spark, f"{folder}/raw_transactions.parquet") < _SMALLEST_SPLIT * cores // 2:
+        return raw.repartition(cores, F.shiftright("src_ord", 16))
+    return raw

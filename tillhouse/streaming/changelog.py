@@ -48,4 +48,5 @@ class ChangeLog:
         """The result after the last batch that is completely written."""
         newest_first = sorted(map(int, self.warehouse.partitions(self.table)), reverse=True)
         folders = ((batch_id, self.warehouse.partition_folder(self.table, batch_id)) for batch_id in newest_first)
-        return self.as_of(next((batch_id for batch_id, at in folders if files.is_committed(self.warehouse.spark, at)), -1))
+        committed = (batch_id for batch_id, folder in folders if files.is_committed(self.warehouse.spark, folder))
+        return self.as_of(next(committed, -1))

@@ -34,7 +34,14 @@ CUSTOMER_TOTALS = Table(
 )
 SHOPPING_SPELLS = Table(
     "shopping_spells",
-    (Field("customer_id"), Field("spell_start", "date"), Field("spell_end", "date"), LINE_COUNT, TOTAL_AMOUNT, STREAM_BATCH),
+    (
+        Field("customer_id"),
+        Field("spell_start", "date"),
+        Field("spell_end", "date"),
+        LINE_COUNT,
+        TOTAL_AMOUNT,
+        STREAM_BATCH,
+    ),
     partition="batch_id",
 )
 

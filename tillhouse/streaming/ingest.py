@@ -21,7 +21,12 @@ _FILE_COUNTS = ["received_count", "resent_count", "clean_count", "removed_count"
 STG_ARRIVALS = Table("stg_arrivals", (SRC_ORD, *LINE_FIELDS, STREAM_BATCH), partition="batch_id")
 ARRIVAL_AUDIT = Table(
     "arrival_audit",
-    (Field("column_name"), *(Field(n, "bigint") for n in [*COUNTS, "null_count"]), Field("null_ratio", "double"), STREAM_BATCH),
+    (
+        Field("column_name"),
+        *(Field(name, "bigint") for name in [*COUNTS, "null_count"]),
+        Field("null_ratio", "double"),
+        STREAM_BATCH,
+    ),
     partition="batch_id",
 )
 FEED_LEDGER = Table(

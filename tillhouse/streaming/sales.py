@@ -63,7 +63,8 @@ def keep_group_windows(warehouse: Warehouse, raw: DataFrame, articles: DataFrame
     """Keep `product_group_windows` current: sales per product group in the four weeks from every Monday."""
     lines = in_fact_form(clean_lines(raw)).select("transaction_date", "article_id", "price_amount")
     window = F.window(F.col("transaction_date").cast("timestamp_ntz"), "28 days", "7 days", _TO_MONDAY)
-    totals = enrich_articles(lines, articles, ["product_group_name"]).groupBy(window, "product_group_name").agg(*sales_figures())
+    grouped = enrich_articles(lines, articles, ["product_group_name"])
+    totals = grouped.groupBy(window, "product_group_name").agg(*sales_figures())
     bounds = {f"window_{end}": F.col(f"window.{end}").cast("date") for end in ("start", "end")}
     return _keep_table(warehouse, GROUP_WINDOWS, totals.withColumns(bounds))
 
@@ -78,7 +79,8 @@ def keep_sales_mart(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter:
 
     def store(batch: DataFrame, batch_id: int) -> None:
         stage_delivery(warehouse, batch, f"sales_mart-{batch_id}")
-        lines = monthly_lines(fed=staged_months(warehouse.read(STG_FEED)), mart=stored_months(warehouse, AGG_SALES_MONTHLY))
+        fed = staged_months(warehouse.read(STG_FEED))
+        lines = monthly_lines(fed=fed, mart=stored_months(warehouse, AGG_SALES_MONTHLY))
         if months := months_behind(loaded + Counter(lines["fed"]), lines["mart"]):
             model = StoredModel(warehouse)
             fact = fact_of_months(model.staged_lines, months)
