@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -33,6 +36,35 @@ def local_session(scratch: Path) -> SparkSession:
     return spark
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def run_ahead(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[dict[str, Future]]:
+    """Start `check` for every selected test that uses the requesting fixture, a few at a time, by test name.
+
+    On small tables a job is mostly planning on one core, so this is several times faster than taking turns.
+    """
+    cases = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {item.name: pool.submit(check, **item.callspec.params) for item in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+def data_files(folder: str | Path) -> dict[str, int]:
+    """The Parquet files under a folder, with their times of writing."""
+    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*.parquet")}
+
+
 def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
@@ -64,13 +96,10 @@ def run_sql(query: str, folder: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(query)
 
 
-def _sorted(rows: Iterable[Sequence]) -> list[tuple]:
-    return sorted(map(tuple, rows), key=lambda row: [(v is not None, v) for v in row if not isinstance(v, float)])
-
-
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some columns of them, as sorted tuples with nulls first."""
-    return _sorted(result.select(*columns or ["*"]).collect())
+    rows = map(tuple, result.select(*columns or ["*"]).collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
 def assert_matches_sql(result: DataFrame, query: str, folder: str) -> None:

@@ -126,7 +126,8 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("stage", _stage, "warehouse", *sources, loads=True)
-    command("resume", _resume, "warehouse", "transactions", loads=True).add_argument("--run-id", type=int, required=True)
+    resume = command("resume", _resume, "warehouse", "transactions", loads=True)
+    resume.add_argument("--run-id", type=int, required=True)
     command("build", _build, "warehouse")
     command("export", _export, "warehouse", "exports")
     whole = command("refresh", _refresh, "warehouse", *sources, "exports", loads=True)

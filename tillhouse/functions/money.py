@@ -20,7 +20,8 @@ PRICE_LIMIT = Decimal("99999999.999999")
 def coerce_price(column: str) -> Column:
     """The price that the text spells, to ten places; null for junk and for magnitudes above `PRICE_LIMIT`."""
     text = quoted(column)
-    checked = number_sql(column, f"IF(abs({{number}}) <= {PRICE_LIMIT}, CAST({{number}} AS DECIMAL(18,10)), NULL)")
+    in_range = f"{{number}} >= -{PRICE_LIMIT} AND {{number}} <= {PRICE_LIMIT}"
+    checked = number_sql(column, f"IF({in_range}, CAST({{number}} AS DECIMAL(18,10)), NULL)")
     return F.expr(rf"IF({text} RLIKE r'\A\d{{1,7}}\.\d*\z', try_cast({text} AS DECIMAL(18,10)), {checked})")
 
 
@@ -38,7 +39,7 @@ def total_amount(column: Column | str = "price_amount") -> Column:
     return F.sum(column).cast(AMOUNT_TYPE)
 
 
-def average_amount(total: str, count: str) -> Column:
+def average_amount(total: str, count: Column) -> Column:
     """A total over a count, cut toward zero at six places: 2.00 over 3 is 0.666666."""
-    millionths = quotient(F.col(total).cast("decimal(30,2)") * 1_000_000, F.col(count))
+    millionths = quotient(F.col(total).cast("decimal(30,2)") * 1_000_000, count)
     return (millionths * Decimal("0.000001")).cast("decimal(38,6)")

@@ -40,7 +40,7 @@ def article_count() -> Column:
 
 
 def _with_average(totals: DataFrame) -> DataFrame:
-    return totals.withColumn("avg_price_amount", average_amount("total_sales_amount", "transaction_count"))
+    return totals.withColumn("avg_price_amount", average_amount("total_sales_amount", F.col("transaction_count")))
 
 
 def sales_mart(fact: DataFrame) -> DataFrame:
