@@ -132,14 +132,24 @@ def test_an_export_replaces_earlier_output_in_bounded_pieces(spark, tmp_path):
     assert sorted(pq.read_metadata(path).num_rows for path in data_files(tmp_path / "out")) == [5, 10, 10]
 
 
+def test_writes_refuse_to_replace_what_is_not_theirs(spark, warehouse, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        export_parquet(spark.range(1), str(tmp_path))
+    with pytest.raises(ValueError, match="letters"):
+        warehouse.save_as("..", spark.range(1))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_database_pieces_cover_every_row_once_even_after_a_reload(spark, folders):
     fact = open_model(spark, folders["awkward"]).fact
     with open_database(spark) as database:
         database.append(FACT_TRANSACTIONS, fact)
         database.reload(FACT_TRANSACTIONS, fact)
-        pieces = database.read_in_pieces(FACT_TRANSACTIONS, "transaction_date", rows_per_piece=200)
-        assert pieces.rdd.getNumPartitions() > 3
-        assert rows_of(pieces) == rows_of(fact)
+        for column in ("transaction_date", "transaction_ym", "sales_channel_id"):
+            pieces = database.read_in_pieces(FACT_TRANSACTIONS, column, rows_per_piece=200)
+            assert pieces.rdd.getNumPartitions() > 3
+            assert rows_of(pieces) == rows_of(fact)
 
 
 def test_consecutive_pages_give_every_row_once(spark, folders):

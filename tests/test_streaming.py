@@ -12,8 +12,8 @@ from tests.support import frame, rows_of
 from tillhouse.sources.extracts import SCHEMAS
 from tillhouse.streaming import customers, ingest, landing, sales
 from tillhouse.streaming.changelog import STREAM_BATCH, ChangeLog
-from tillhouse.streaming.landing import drain, watch_folder
-from tillhouse.tables import AGG_SALES_MONTHLY, DIM_CUSTOMERS, STG_FEED, STG_TRANSACTIONS, Field, Table
+from tillhouse.streaming.landing import drain, watch_csv_purchases, watch_folder
+from tillhouse.tables import AGG_SALES_MONTHLY, DIM_CUSTOMERS, LINE_COLUMNS, STG_FEED, STG_TRANSACTIONS, Field, Table
 
 FIRST = [(1, "2023-01-02", "c", "1", "0.001", "1"), (2, "2023-01-12", "c", "2", "0.002", "1"), (3, "junk", *"c111")]
 LATE = [(4, "2023-01-07", "c", "3", "0.004", "web"), (5, "2023-01-02", "c", "1", "0.008", "1")]
@@ -65,6 +65,16 @@ def test_arrivals_are_staged_and_audited_once(warehouse, stream):
     assert rows_of(audit) == [(3, 2, 1, 0, 0.0, 0), (4, 4, 0, 1, 0.25, 1)]
 
 
+def test_csv_files_are_staged_one_batch_each(spark, warehouse, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name in "12":
+        (tmp_path / "in" / name).write_text(f'{",".join(LINE_COLUMNS)}\n2023-1-{name},"c,""d",{name},0.5,NA\nshort\n')
+    drain(ingest.ingest_purchases(warehouse, watch_csv_purchases(spark, str(tmp_path / "in"), files_per_batch=1)))
+    staged = warehouse.read(ingest.STG_ARRIVALS)
+    assert rows_of(staged, *LINE_COLUMNS) == [(january(n), 'c,"d', f"{n:010d}", 0.5, None) for n in (1, 2)]
+    assert rows_of(staged, "batch_id") == [(0,), (1,)]
+
+
 def test_late_lines_correct_past_days(warehouse, stream):
     stream(sales.keep_daily_sales, "raw_transactions", FIRST, LATE)
     first_days = rows_of(warehouse.read(sales.DAILY_SALES))[:2]

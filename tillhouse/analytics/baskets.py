@@ -17,7 +17,7 @@ from tillhouse.operators.pairs import Overlap, overlapping_pairs
 from tillhouse.operators.quantiles import MEDIAN, exact_quantiles
 from tillhouse.plans.model import open_model
 from tillhouse.scratch import checkpoint, materialize
-from tillhouse.session import concurrently, shuffle_partitions
+from tillhouse.session import concurrently, tasks_for
 
 BASKET = ["customer_id", "transaction_date"]
 # Customers with more articles than this say little about any two of them, so they are probed rather than paired up.
@@ -128,7 +128,7 @@ def type_sets(
     PrefixSpan is used on one-step sequences because, unlike FP-growth, it can stop at a set size: a till account
     that buys twenty types every day would otherwise make a million sets frequent.
     """
-    spark, kind = fact.sparkSession, "product_type_name"
+    kind = "product_type_name"
     typed = enrich_articles(fact.select(*BASKET, "article_id"), articles, [kind])
     contents = materialize(typed.select(*BASKET, kind).distinct())
     all_baskets = contents.select(*BASKET).distinct().count()
@@ -138,7 +138,7 @@ def type_sets(
     frequent = contents.groupBy(kind).count().where(F.col("count") >= needed).select(kind)
     baskets = checkpoint(
         lookup(contents, frequent, kind, "inner")
-        .repartition(shuffle_partitions(spark), *BASKET)
+        .repartition(tasks_for(contents), *BASKET)
         .groupBy(*BASKET)
         .agg(F.array(F.collect_list(kind)).alias("sequence"))
         .select("sequence")

@@ -45,7 +45,7 @@ def unpadded_sql(column: str, pattern: str, result: str = "found") -> str:
 def marker_to_null(column: str) -> Column:
     """Null for an exact missing marker; any other text is left as it is."""
     text = quoted(column)
-    return F.expr(f"IF(array_contains({_MARKERS_SQL}, {text}), NULL, {text})")
+    return F.expr(f"IF({text} IN {MISSING_MARKERS}, NULL, {text})")
 
 
 def normalize_string(column: str) -> Column:

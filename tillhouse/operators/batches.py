@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import quotient
 from tillhouse.operators.running import running, total_before
 from tillhouse.scratch import materialize
+from tillhouse.session import shuffle_partitions
 
 BATCH_SIZE = 200_000
 
@@ -78,7 +79,11 @@ class Batches:
         inside = (_block(self.size) == F.col("_block")) & F.expr("src_ord >= first_ord AND src_ord <= last_ord")
         return rows.join(self.spans, inside).select(*rows.columns, "batch_id")
 
+    def number(self, rows: DataFrame) -> DataFrame:
+        """Add `batch_id`, and `row_num_in_batch`: from 1 in source order, without gaps for rows that were dropped.
 
-def with_row_num_in_batch(rows: DataFrame) -> DataFrame:
-    """Number each batch's rows from 1 in source order, without gaps for rows that were dropped."""
-    return rows.withColumn("row_num_in_batch", F.row_number().over(Window.partitionBy("batch_id").orderBy("src_ord")))
+        Batches are dealt to tasks in turn, since hashing would give some tasks several and others none.
+        """
+        tasks = max(min(self.last_id(), shuffle_partitions(rows.sparkSession)), 1)
+        row_number = F.row_number().over(Window.partitionBy("batch_id").orderBy("src_ord"))
+        return self.assign(rows).repartitionById(tasks, "batch_id").withColumn("row_num_in_batch", row_number)

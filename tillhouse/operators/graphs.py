@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import LookupTable, lookup
-from tillhouse.scratch import materialize
+from tillhouse.operators.joins import LookupTable, lookup, lookup_ends
+from tillhouse.scratch import checkpoint, materialize
 
 LINKS_PER_SHARD = 10_000
+_FURTHER_STEPS = 3
 _ITERATIONS_PER_PLAN = 5
 
 
@@ -23,30 +25,39 @@ def both_ways(links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """`node` and `component` for every node with a link to another. A component is named after one of its nodes.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into whichever of itself and its
-    neighbours hashes lowest. The graph shrinks by a constant share each time, so even a long chain takes a
-    logarithmic number of ever smaller passes.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): nodes merge into nearby nodes that hash lower. The
+    graph shrinks by a constant share each time, so even a long chain takes a logarithmic number of ever smaller
+    passes.
     """
     merges = []
     for seed in count():
         links = materialize(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        own, neighbour = (F.expr(f"struct(xxhash64({end}, {seed}) AS hash, {end} AS node)") for end in "ab")
-        leaders = both_ways(links).groupBy("a").agg(F.min(F.least(own, neighbour)).getField("node"))
-        merge = LookupTable.of(leaders.toDF("node", "component"))
-        merges.append(merge.rows)
-        if merge.size == 0:
+        if links.isEmpty():
             break
-        for end in "ab":
-            links = lookup(links, merge.renamed(end, f"merged_{end}"), end)
-        links = links.selectExpr("merged_a AS a", "merged_b AS b")
+        merge = _contraction(links, seed)
+        merges.append(merge.rows)
+        links = lookup_ends(links, merge).selectExpr("component_a AS a", "component_b AS b")
 
-    components = merges.pop()
+    components = merges.pop() if merges else links.toDF("node", "component")
     while merges:
-        later = lookup(merges.pop(), components.toDF("component", "final"), "component")
-        components = later.selectExpr("node", "coalesce(final, component) AS component")
+        components = _follow(merges.pop(), LookupTable.of(components))
     return components
 
 
+def _contraction(links: DataFrame, seed: int) -> LookupTable:
+    """Send each node a few steps towards whichever of itself and its neighbours hashes lowest."""
+    own, neighbour = (F.expr(f"struct(xxhash64({end}, {seed}) AS hash, {end} AS node)") for end in "ab")
+    lowest = both_ways(links).groupBy("a").agg(F.min(F.least(own, neighbour)).getField("node"))
+    step = LookupTable.of(lowest.toDF("node", "component"))
+    return LookupTable.of(reduce(_follow, [step] * _FURTHER_STEPS, step.rows))
+
+
+def _follow(moves: DataFrame, onward: LookupTable) -> DataFrame:
+    """Move each node on to wherever its present `component` moves."""
+    joined = lookup(moves, onward.renamed("component", "onward"), "component")
+    return joined.selectExpr("node", "coalesce(onward, component) AS component")
+
+
 def page_rank(
     links: DataFrame, iterations: int = 20, damping: float = 0.85, links_per_shard: int = LINKS_PER_SHARD
 ) -> DataFrame:
@@ -62,13 +73,11 @@ def page_rank(
         .withColumn("shards", F.ceil(F.col("neighbour_count") / links_per_shard))
     )
     node_count, most_shards = nodes.rows.agg(F.count("*"), F.max("shards")).first()
-    for end in "ab":
-        directed = lookup(directed, nodes.renamed(end, f"count_{end}", f"weight_{end}", f"shards_{end}"), end)
-    target = F.expr("struct(b AS node, shards_b AS shards, weight / weight_a AS share)")
+    target = F.expr("struct(b AS node, shards_b AS shards, weight / link_weight_a AS share)")
     lists = materialize(
-        directed.groupBy(F.col("a").alias("node"), F.pmod(F.xxhash64("b"), "shards_a").alias("shard")).agg(
-            F.collect_list(target).alias("targets")
-        )
+        lookup_ends(directed, nodes)
+        .groupBy(F.col("a").alias("node"), F.pmod(F.xxhash64("b"), "shards_a").alias("shard"))
+        .agg(F.collect_list(target).alias("targets"))
     )
 
     # Without hubs, scores leave each sum already partitioned for the next join.
@@ -86,5 +95,5 @@ def page_rank(
             .select("node", "shards", ((1 - damping) * even_share + damping * F.col("received")).alias("score"))
         )
         if iteration % _ITERATIONS_PER_PLAN == 0 and iteration < iterations:
-            scores = materialize(scores)
+            scores = checkpoint(scores)
     return nodes.rows.join(scores, "node").select("node", "neighbour_count", "link_weight", "score")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from tillhouse.functions.text import quoted
-from tillhouse.scratch import checkpoint
+from tillhouse.scratch import checkpoint, materialize
 from tillhouse.session import shuffle_partitions
 from tillhouse.tables import ARTICLE_ATTRIBUTES, CUSTOMER_ATTRIBUTES
 
@@ -43,17 +43,33 @@ class LookupTable:
         return allowed and self.size <= BROADCAST_BYTES
 
 
-def lookup(rows: DataFrame, table: DataFrame | LookupTable, on: str | Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame | LookupTable,
+    on: str | Sequence[str],
+    how: str = "left",
+    probe: DataFrame | None = None,
+) -> DataFrame:
     """Join rows to a lookup table without letting any key overload a task.
 
     If the table is measured to be small it is broadcast and the rows stay where they are; otherwise both are
-    shuffled, with the rows of busy keys spread over many tasks.
+    shuffled, with the rows of busy keys spread over many tasks. Finding those keys takes a pass over the rows, or
+    over `probe` if that has the same keys and is cheaper to read.
     """
     keys = [on] if isinstance(on, str) else list(on)
     table = table if isinstance(table, LookupTable) else LookupTable.of(table)
     if table.fits_broadcast:
         return rows.join(F.broadcast(table.rows), keys, how)
-    return salted_join(rows, table.rows, keys, how)
+    return salted_join(rows, table.rows, keys, how, probe)
+
+
+def lookup_ends(links: DataFrame, nodes: LookupTable) -> DataFrame:
+    """Add a node table's columns for both ends of links, as `NAME_a` and `NAME_b`. Its first column is the node."""
+    described = links = links if nodes.fits_broadcast else materialize(links)
+    for end in "ab":
+        named = nodes.renamed(end, *(f"{name}_{end}" for name in nodes.rows.columns[1:]))
+        described = lookup(described, named, end, probe=links)
+    return described
 
 
 def _bytes_sql(field: StructField) -> str:
@@ -63,17 +79,22 @@ def _bytes_sql(field: StructField) -> str:
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left", rows_per_shard: int = ROWS_PER_SHARD
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: str = "left",
+    probe: DataFrame | None = None,
+    rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
     """A shuffle join that splits each busy key into shards, and copies that key's table rows to every shard.
 
-    Key sizes are estimated from a probe of the rows. The estimate decides only how the work is spread: every row
+    Key sizes are estimated from 1% of the rows. The estimate decides only how the work is spread: every row
     is joined either way. A stream cannot be probed, so there all keys are split.
     """
     if rows.isStreaming:
         left, right = (side.withColumn("_shards", F.lit(_STREAM_SHARDS)) for side in (rows, table))
     else:
-        busy = F.broadcast(_busy_keys(rows, keys, rows_per_shard))
+        busy = F.broadcast(_busy_keys(rows if probe is None else probe, keys, rows_per_shard))
         left, right = (side.join(busy, keys, "left").fillna({"_shards": 1}) for side in (rows, table))
     # Taking the shard from the input partition spreads even identical rows, and is the same when a task is rerun.
     left = left.withColumn("_shard", F.pmod(F.spark_partition_id(), "_shards"))
@@ -95,8 +116,7 @@ def enrich_articles(rows: DataFrame, articles: DataFrame, attributes: Sequence[s
     return lookup(rows, articles.select("article_id", *attributes), "article_id").select(*rows.columns, *attributes)
 
 
-def enrich_customers(
-    rows: DataFrame, customers: DataFrame, attributes: Sequence[str] = CUSTOMER_ATTRIBUTES
-) -> DataFrame:
-    """Add attributes from the customer dimension. Rows of unknown customers stay, with nulls."""
-    return lookup(rows, customers.select("customer_id", *attributes), "customer_id").select(*rows.columns, *attributes)
+def enrich_customers(rows: DataFrame, customers: DataFrame, probe: DataFrame | None = None) -> DataFrame:
+    """Add age, status and newsletter setting. Rows of unknown customers stay, with nulls."""
+    described = lookup(rows, customers.select("customer_id", *CUSTOMER_ATTRIBUTES), "customer_id", probe=probe)
+    return described.select(*rows.columns, *CUSTOMER_ATTRIBUTES)

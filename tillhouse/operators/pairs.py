@@ -18,10 +18,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import LookupTable, lookup
+from tillhouse.operators.joins import LookupTable, lookup, lookup_ends
 from tillhouse.operators.running import rows_before, running
 from tillhouse.scratch import materialize
-from tillhouse.session import concurrently, shuffle_partitions
+from tillhouse.session import concurrently, tasks_for
 
 TILE_SIDE = 256
 
@@ -45,7 +45,7 @@ class Overlap:
 def overlapping_pairs(members: DataFrame, overlap: Overlap, large: int = TILE_SIDE, tile: int = TILE_SIDE) -> DataFrame:
     """`item_a` < `item_b`, `size_a`, `size_b` and `shared` of every pair that meets the overlap rule.
 
-    `members` has distinct rows of `item` and `group`, and is read several times. Groups with more than `large` items
+    `members` is a stored table with distinct rows of `item` and `group`. Groups with more than `large` items
     may be held back; that number and `tile` affect only the cost.
     """
     sizes = members.groupBy("item").agg(F.count("*").alias("size")).where(F.col("size") >= overlap.min_size)
@@ -58,22 +58,20 @@ def overlapping_pairs(members: DataFrame, overlap: Overlap, large: int = TILE_SI
         lambda: LookupTable.of(sizes.select(serial.alias("no"), "item", "size")),
         lambda: LookupTable.of(crowds.withColumn("place", place)),
     )
-    eligible = lookup(members, items, "item", "inner").drop("item")
+    eligible, tasks = lookup(members, items, "item", "inner").drop("item"), tasks_for(members)
 
     if large_groups.size == 0:
-        counted = _count_in_tiles(eligible.withColumn("crowd", F.lit(1)), overlap, tile)
+        counted = _count_in_tiles(eligible.withColumn("crowd", F.lit(1)), overlap, tile, tasks)
     else:
         placed = lookup(eligible, large_groups, "group")
         ranked = running(placed.where(F.isnotnull("place")), ["place"], ["no"], larger=rows_before())
         in_large = materialize(ranked.withColumn("held", F.col("larger") < overlap.least(F.col("size")) - 1))
         in_small = placed.where(F.isnull("place")).withColumn("crowd", F.lit(1))
         proposing = in_small.unionByName(in_large.where(~F.col("held")).select(*in_small.columns))
-        counted = _add_held_back(_count_in_tiles(proposing, overlap, tile), in_large, overlap)
+        counted = _add_held_back(_count_in_tiles(proposing, overlap, tile, tasks), in_large, overlap)
 
     pairs = counted.where(F.col("shared") >= overlap.needed(F.col("size_a"), F.col("size_b"))).drop("size_a", "size_b")
-    for end in "ab":
-        pairs = lookup(pairs, items.renamed(end, f"item_{end}", f"size_{end}"), end, "inner")
-    return pairs.selectExpr(
+    return lookup_ends(pairs, items).selectExpr(
         "least(item_a, item_b) AS item_a",
         "greatest(item_a, item_b) AS item_b",
         "IF(item_a < item_b, size_a, size_b) AS size_a",
@@ -82,7 +80,7 @@ def overlapping_pairs(members: DataFrame, overlap: Overlap, large: int = TILE_SI
     )
 
 
-def _count_in_tiles(rows: DataFrame, overlap: Overlap, tile: int) -> DataFrame:
+def _count_in_tiles(rows: DataFrame, overlap: Overlap, tile: int, tasks: int) -> DataFrame:
     """Count the groups in which each two items meet: `a` < `b` by item number, their sizes, and `shared`.
 
     A group's items are hashed into strips of about `tile`. A tile is two strips, so each pair lies in exactly one.
@@ -94,7 +92,7 @@ def _count_in_tiles(rows: DataFrame, overlap: Overlap, tile: int) -> DataFrame:
         .withColumn("facing", F.expr("explode(sequence(0L, strips - 1))"))
         .withColumns({"low": F.least("strip", "facing"), "high": F.greatest("strip", "facing")})
         # Tiles are small to shuffle but costly to expand, so adaptive execution must not merge these tasks.
-        .repartition(shuffle_partitions(rows.sparkSession), "group", "low", "high")
+        .repartition(tasks, "group", "low", "high")
         .groupBy("group", "low", "high")
         .agg(
             F.collect_list(F.when(F.expr("strip = low"), member)).alias("across"),
@@ -123,14 +121,14 @@ def _add_held_back(counted: DataFrame, in_large: DataFrame, overlap: Overlap) ->
     Of two items, take the one whose held-back groups reach further down the common order. Every shared group that
     went uncounted is among those, so it is enough to probe them for the other item.
     """
-    summaries = LookupTable.of(
-        in_large.groupBy("no").agg(F.max(F.when(F.col("held"), F.col("place"))), F.count_if("held"), F.count("*"))
+    summaries = in_large.groupBy("no").agg(
+        F.max(F.when(F.col("held"), F.col("place"))).alias("reach"),
+        F.count_if("held").alias("held"),
+        F.count("*").alias("large"),
     )
-    pairs = counted
-    for end in "ab":
-        pairs = lookup(pairs, summaries.renamed(end, f"reach_{end}", f"held_{end}", f"large_{end}"), end)
     candidates = materialize(
-        pairs.fillna(0, ["held_a", "held_b", "large_a", "large_b"])
+        lookup_ends(counted, LookupTable.of(summaries))
+        .fillna(0, ["held_a", "held_b", "large_a", "large_b"])
         .withColumn("by_a", F.expr("coalesce(reach_a >= reach_b, reach_b IS NULL)"))
         .withColumn("uncounted_at_most", F.expr("IF(by_a, least(held_a, large_b), least(held_b, large_a))"))
         .where(F.expr("shared + uncounted_at_most") >= overlap.needed(F.col("size_a"), F.col("size_b")))
@@ -140,8 +138,7 @@ def _add_held_back(counted: DataFrame, in_large: DataFrame, overlap: Overlap) ->
     unsure = candidates.where("uncounted_at_most > 0").selectExpr(
         *pair, "IF(by_a, a, b) AS no", "IF(by_a, b, a) AS other"
     )
-    found = lookup(unsure, in_large.where("held").select("no", "place.serial"), "no", "inner").join(
-        in_large.selectExpr("no AS other", "place.serial"), ["other", "serial"], "left_semi"
-    )
+    probes = lookup(unsure, in_large.where("held").select("no", "place.serial"), "no", "inner")
+    found = lookup(probes, in_large.selectExpr("no AS other", "place.serial"), ["other", "serial"], "left_semi")
     meetings = candidates.select(*counted.columns).unionByName(found.selectExpr(*pair, "1L AS shared"))
     return meetings.groupBy(*pair).agg(F.sum("shared").alias("shared"))

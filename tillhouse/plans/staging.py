@@ -10,14 +10,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.batches import BATCH_SIZE, Batches, with_row_num_in_batch
+from tillhouse.operators.batches import BATCH_SIZE, Batches
 from tillhouse.operators.constraints import ConstraintError, enforce_columns, length_rules
 from tillhouse.operators.profiles import audit_batches, audit_records, merge_audits
 from tillhouse.operators.rows import MissingColumnError, labelled, stamp_load_time
 from tillhouse.plans.cleaning import clean_articles, clean_customers, clean_lines, rejected_lines
 from tillhouse.quality.profiles import PROFILED_LINE_COLUMNS
 from tillhouse.quality.reports import CHINESE, ReportLabels, Reports
-from tillhouse.scratch import checkpoint
+from tillhouse.scratch import checkpoint, materialize
 from tillhouse.session import concurrently
 from tillhouse.sources.csv import scan_csv_strings
 from tillhouse.sources.extracts import read_extract, read_purchases, read_sources
@@ -79,7 +79,8 @@ def read_source(spark: SparkSession, source: Source, columns: list[str], strict:
     malformed = rows.where("malformed").select("file_name", "record_no").first() if strict else None
     if malformed:
         raise ConstraintError(f"{malformed.file_name}: record {malformed.record_no} has the wrong number of fields")
-    return rows.select("src_ord", *columns)
+    # Stored by column, so that later passes can read `src_ord` alone, or skip to a range of it.
+    return materialize(rows.select("src_ord", *columns))
 
 
 def load_articles(warehouse: Warehouse, source: Source, settings: LoadSettings = DEFAULTS) -> DataFrame:
@@ -113,7 +114,7 @@ def enforce_line_limits(raw: DataFrame, strict: bool) -> None:
 
 def with_lineage(lines: DataFrame, batches: Batches, load_time: datetime | None = None) -> DataFrame:
     """Add `batch_id`, `row_num_in_batch` and `load_time` to staged lines. This is the load's one shuffle of rows."""
-    return stamp_load_time(with_row_num_in_batch(batches.assign(lines)), load_time)
+    return stamp_load_time(batches.number(lines), load_time)
 
 
 def load_transactions(

@@ -4,14 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tillhouse.sources import files
+
 ROWS_PER_FILE = 200_000
+_OUTPUT_NAMES = ("part-", "_SUCCESS", "_temporary")
 
 
 def export_parquet(rows: DataFrame, path: str, rows_per_file: int | None = None) -> DataFrame:
     """Write rows in place of earlier output, and return them as read back from it.
 
     All tasks write at once; `rows_per_file` only bounds the size of each piece. Every file holds all columns in
-    order, and an empty table still gives one file with its schema.
+    order, and an empty table still gives one file with its schema. A path that holds anything but an earlier export
+    is refused, so that a mistyped folder cannot cost its contents.
     """
+    if others := [name for name in files.names_in(rows.sparkSession, path) if not name.startswith(_OUTPUT_NAMES)]:
+        raise FileExistsError(f"{path} holds {others[0]}, which is not part of an earlier export")
     rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file or 0).parquet(path)
     return rows.sparkSession.read.parquet(path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from functools import partial
 
@@ -17,6 +18,13 @@ from tillhouse.tables import Field, Table
 Options = Mapping[str, str] | None
 
 
+def _plain(name: str) -> str:
+    """A name that cannot lead a write out of its folder."""
+    if not re.fullmatch(r"[\w-]+", name):
+        raise ValueError(f"{name!r} may only have letters, digits, hyphens and underscores")
+    return name
+
+
 class Warehouse:
     """Reads and writes the tables under one root folder. One writer at a time may work on a table.
 
@@ -38,7 +46,7 @@ class Warehouse:
 
     def location(self, table: Table) -> str:
         """The folder that holds the table's current rows."""
-        return self._slot(table, self._version(table)) if table.versioned else self.path(table.name)
+        return self._slot(table, self._version(table)) if table.versioned else self.path(_plain(table.name))
 
     def exists(self, table: Table) -> bool:
         return files.exists(self.spark, self.location(table))
@@ -95,7 +103,7 @@ class Warehouse:
         rows.write.mode("overwrite").parquet(self.partition_folder(table, value))
 
     def partition_folder(self, table: Table, value: int | str) -> str:
-        return f"{self.location(table)}/{table.partition}={value}"
+        return f"{self.location(table)}/{table.partition}={_plain(str(value))}"
 
     def partitions(self, table: Table) -> list[str]:
         """The partition values that have a folder, as text."""

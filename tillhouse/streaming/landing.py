@@ -5,20 +5,30 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tillhouse.sources.extracts import SCHEMAS
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.tables import LINE_COLUMNS
 
-_FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true", "escape": '"', "enforceSchema": "false"}}
 
+def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.schema(schema)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
-def watch_folder(
-    spark: SparkSession, folder: str, extract: str, files_per_batch: int | None = None, file_format: str = "parquet"
-) -> DataFrame:
-    """The Parquet or headered CSV files that arrive in a folder, as a stream with the named extract's schema."""
-    reader = spark.readStream.schema(SCHEMAS[extract]).format(file_format).options(**_FORMAT_OPTIONS[file_format])
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).load(folder)
+
+def watch_folder(spark: SparkSession, folder: str, extract: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream with the named extract's schema."""
+    return _reader(spark, SCHEMAS[extract], files_per_batch).parquet(folder)
+
+
+def watch_csv_purchases(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The headered CSV purchase files that arrive in a folder, as a stream of raw lines.
+
+    A file with other columns stops the stream. Such files carry no order across deliveries, so `src_ord` is null.
+    """
+    reader = _reader(spark, ", ".join(f"{name} string" for name in LINE_COLUMNS), files_per_batch)
+    return reader.csv(folder, header=True, escape='"', enforceSchema=False).selectExpr("bigint(NULL) AS src_ord", "*")
 
 
 def batch_writer(
