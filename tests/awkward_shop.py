@@ -11,6 +11,7 @@ NO_VALUE = [None, "", " ", "NA", "n/a", " None\t", "<NA>"]
 ODD_DATES = ["2023-2-3", " 2023-03-05 9:5:7　", "2023-02-29", "2023-03-05 24:00:00"]
 ODD_DATES += ["05/03/2023", "2023", "0000-01-01"]
 ODD_PRICES = ["0", "-0.02", "1.5e-2", "+.03", "0.0123449996", "99999999.999999", "99999999.9999991", "4e11", "1d", "9."]
+ODD_PRICES += ["0,015", "1,000,5"]
 ODD_CHANNELS = ["0", "2.0", "02", "200", "256", "-1", "-0.5", "web", "10"]
 ODD_AGES = ["25.0", "33.7", "3e1", "0", "-4", "999", "adult", "2147483648"]
 ODD_CODES = ["09", "-1", "612.0", "x612", "2147483648", "7" * 60]

@@ -8,12 +8,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import data_files, frame, rows_of, write_extracts
+from tests.support import assert_matches_sql, data_files, frame, rows_of, write_extracts
 from tillhouse.plans.amendments import merge_customers
 from tillhouse.plans.build import trial_warehouse
 from tillhouse.plans.feed import apply_feed, refresh_stale_marts, stage_delivery
+from tillhouse.plans.repairs import compact_fact, compact_fact_months
 from tillhouse.quality.consistency import reconcile
 from tillhouse.sources.extracts import SCHEMAS
+from tillhouse.statements import completed
 from tillhouse.tables import AGG_SALES_MONTHLY, DIM_CUSTOMERS, FACT_TRANSACTIONS, PUBLISHED_TABLES, STG_TRANSACTIONS
 
 
@@ -48,6 +50,22 @@ def test_a_delivery_touches_only_its_months_and_counts_once(spark, tmp_path):
     assert fact.count() == 7
     assert set(rows_of(reconcile(warehouse, fact), "status")) == {("balanced",)}
 
+    # March was appended to; February was written anew after the stop, and is one file already.
+    rows, april = rows_of(fact), files_of("2023-04")
+    assert compact_fact(warehouse, max_small_files=1) == ["2023-03"]
+    assert len(data_files(warehouse.location(FACT_TRANSACTIONS))) == 4 and files_of("2023-04") == april
+    assert rows_of(warehouse.read(FACT_TRANSACTIONS)) == rows
+
+
+def test_compaction_after_the_feed_changes_no_figure(spark, folders):
+    query = """
+        -- uses: extended_fact
+        SELECT transaction_ym, count(*) AS transaction_count, sum(price_amount) AS total_sales_amount
+        FROM extended_fact GROUP BY ALL"""
+    months = compact_fact_months(spark, folders["awkward"])
+    assert not months.where("compacted").isEmpty()
+    assert_matches_sql(months.drop("compacted"), completed(query), folders["awkward"])
+
 
 def test_an_older_amendment_never_wins_and_a_failed_write_changes_nothing(spark, warehouse):
     def merge(order, changed_at, age):

@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import articles, baskets, customers, sales, sketches
-from tillhouse.models import ages, demand, product_groups, recommendations, repurchase, segments
-from tillhouse.plans import amendments, export, marts, paging, staging
+from tillhouse.models import ages, communities, demand, product_groups, recommendations, repurchase, segments
+from tillhouse.plans import amendments, export, marts, paging, repairs, staging
 from tillhouse.quality import checks, consistency, profiles, purchases, reports
 
 Report = Callable[[SparkSession, str], DataFrame]
@@ -49,7 +49,7 @@ ON_STAR_SCHEMA: tuple[Report, ...] = (
     sketches.approx_heavy_keys,
     recommendations.recommend_articles,
     segments.customer_clusters,
-    segments.customer_communities,
+    communities.customer_communities,
     repurchase.predict_repurchase,
     ages.impute_customer_age,
     product_groups.classify_product_group,
@@ -66,6 +66,7 @@ ON_EXTRACTS: tuple[Report, ...] = (
     checks.check_column_contract,
     checks.coercion_losses,
     staging.rejected_transactions,
+    repairs.repair_rejected_lines,
     purchases.late_line_audit,
     sketches.approx_column_cardinality,
     amendments.customer_history,

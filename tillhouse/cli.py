@@ -16,6 +16,7 @@ from tillhouse.plans.database import export_database, load_database
 from tillhouse.plans.export import publish
 from tillhouse.plans.feed import apply_feed, refresh_stale_marts
 from tillhouse.plans.refresh import STEPS, describe_export, refresh
+from tillhouse.plans.repairs import compact_fact
 from tillhouse.plans.resumable import ResumableLoad, describe_batches
 from tillhouse.plans.staging import LoadSettings, Sources, load_staging
 from tillhouse.quality.consistency import reconcile
@@ -89,6 +90,11 @@ def _reconcile(spark: SparkSession, args: Arguments) -> DataFrame:
     return reconcile(warehouse, warehouse.read(FACT_TRANSACTIONS)).groupBy("mart_name", "status").count()
 
 
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite the fact months that deliveries have left with many small files."""
+    compact_fact(Warehouse(spark, args.warehouse))
+
+
 def _load_database(spark: SparkSession, args: Arguments) -> None:
     """Clean the three CSV sources into a relational database's staging tables."""
     print(load_database(Database(spark, args.url, schema=args.schema), _sources(args), _settings(args)))
@@ -136,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     update = command("update", _update, "warehouse", "landing")
     update.add_argument("extract", choices=["transaction_feed", "customer_updates", "article_updates"])
     command("reconcile", _reconcile, "warehouse")
+    command("compact", _compact, "warehouse")
     command("load-database", _load_database, "url", *sources, loads=True)
     command("export-database", _export_database, "url", "exports")
     listing = "\n".join(f"  {name}\n      {report.__doc__.splitlines()[0]}" for name, report in REPORTS.items())

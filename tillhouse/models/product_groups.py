@@ -15,7 +15,7 @@ from tillhouse.scratch import checkpoint
 # keep out whole products.
 HELD_OUT_ENDINGS = ("0", "1")
 _FEATURES = 1 << 16
-_SMOOTHING = 0.1
+_SMOOTHING = 0.3
 
 
 def text_features(articles: DataFrame) -> DataFrame:
@@ -29,7 +29,11 @@ def text_features(articles: DataFrame) -> DataFrame:
 
 
 def predict_groups(articles: DataFrame) -> DataFrame:
-    """Every article's `predicted_group` by naive Bayes, beside its stated group and whether that was `held_out`."""
+    """Every article's `predicted_group`, beside its stated group and whether that was `held_out`.
+
+    Complement naive Bayes (Rennie and others, 2003) learns each group from the text of all the others. That leaves
+    small groups enough data, and keeps the care notes that every description shares from outvoting the telling words.
+    """
     named = F.isnotnull("product_group_name")
     held_out = named & F.coalesce(F.substring("product_code", -1, 1).isin(*HELD_OUT_ENDINGS), F.lit(False))
     described = articles.select(
@@ -40,8 +44,9 @@ def predict_groups(articles: DataFrame) -> DataFrame:
     if training.isEmpty():
         predicted = examples.withColumn("predicted_group", F.lit(None).cast("string"))
     else:
-        stages = [StringIndexer(inputCol="product_group_name", outputCol="label"), NaiveBayes(smoothing=_SMOOTHING)]
-        groups, classifier = Pipeline(stages=stages).fit(training).stages
+        indexer = StringIndexer(inputCol="product_group_name", outputCol="label")
+        learner = NaiveBayes(modelType="complement", smoothing=_SMOOTHING)
+        groups, classifier = Pipeline(stages=[indexer, learner]).fit(training).stages
         naming = IndexToString(inputCol="prediction", outputCol="predicted_group", labels=groups.labelsArray[0])
         predicted = naming.transform(classifier.transform(examples))
     return predicted.select("article_id", "product_group_name", "held_out", "predicted_group")

@@ -1,25 +1,18 @@
-"""Customer segments by value, and taste communities of customers and articles."""
+"""Customer segments by how recently, how often and how much they buy."""
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.customers import recency_frequency_spend
-from tillhouse.operators.joins import LookupTable, lookup
 from tillhouse.operators.months import KeptRange
-from tillhouse.operators.rows import labelled
 from tillhouse.plans.model import open_model
-from tillhouse.scratch import checkpoint, materialize
-
-logger = logging.getLogger(__name__)
+from tillhouse.scratch import checkpoint
 
 _SEED = 7
-_MIN_MODULARITY_GAIN = 0.01
 
 
 def value_segments(fact: DataFrame, kept: KeptRange, segments: int = 6) -> DataFrame:
@@ -39,83 +32,7 @@ def value_segments(fact: DataFrame, kept: KeptRange, segments: int = 6) -> DataF
     return clustering.transform(points).drop("features")
 
 
-def taste_communities(fact: DataFrame, max_communities: int = 256, max_sweeps: int = 12) -> DataFrame:
-    """Split the graph of customers and the articles they bought into communities of high bipartite modularity.
-
-    Articles start in arbitrary communities. Then all customers and all articles take turns to join the community
-    that holds most of their links beyond what its size would predict (Barber, 2007), until modularity stops rising.
-    The size penalty keeps staples and shared accounts from pulling everything into one community.
-
-    One row per `node_type` and `node_id`, with its `community_id` (1 is the largest), its `link_count`, the
-    `inside_share` of those links that stay in the community, and the community's customers and articles.
-    """
-    links = materialize(
-        fact.select("customer_id", "article_id").distinct().withColumn("customer_hash", F.xxhash64("customer_id"))
-    )
-    arbitrary = F.pmod(F.xxhash64("article_id"), max_communities).cast("int").alias("community")
-    articles = LookupTable.of(links.groupBy("article_id").agg(arbitrary, F.count("*").alias("link_count")))
-    modularity = 0.0
-    for sweep in range(1, max_sweeps + 1):
-        # Sweeps move 8-byte hashes instead of long ids; the ids themselves are placed once at the end.
-        customers = _join_best(links, "customer_hash", articles, max_communities)
-        articles = _join_best(links, "article_id", customers, max_communities)
-        before, modularity = modularity, articles.rows.agg(F.sum("surplus") / F.sum("link_count")).first()[0] or 0.0
-        logger.info("Sweep %d: modularity %.4f", sweep, modularity)
-        if modularity - before < _MIN_MODULARITY_GAIN:
-            break
-
-    sides = {"customer": _join_best(links, "customer_id", articles, max_communities).rows, "article": articles.rows}
-    named = {kind: rows.withColumnRenamed(f"{kind}_id", "node_id") for kind, rows in sides.items()}
-    nodes = labelled("node_type", named)
-    sizes = nodes.groupBy("community").agg(
-        *(F.count_if(F.col("node_type") == kind).alias(f"community_{kind}s") for kind in sides)
-    )
-    size = F.struct("community_customers", "community_articles", "community")
-    largest_first = sizes.agg(F.sort_array(F.collect_list(size), asc=False).alias("sizes"))
-    numbered = largest_first.selectExpr("posexplode(sizes)").selectExpr("pos + 1 AS community_id", "col.*")
-    # There are at most `max_communities` of these rows.
-    return nodes.join(F.broadcast(numbered), "community").selectExpr(
-        "node_type",
-        "node_id",
-        "community_id",
-        "link_count",
-        "inside / link_count AS inside_share",
-        "community_customers",
-        "community_articles",
-    )
-
-
-def _join_best(links: DataFrame, node: str, placed: LookupTable, communities: int) -> LookupTable:
-    """Put every `node` in the community of `placed` neighbours where its links exceed expectation by most."""
-    neighbour = placed.rows.columns[0]
-    held = dict(placed.rows.groupBy("community").sum("link_count").collect())
-    all_links = max(sum(held.values()), 1)
-    share = F.get(F.lit([held.get(community, 0) / all_links for community in range(communities)]), "community")
-    # A node has at most one option per community, which bounds the list.
-    options = (
-        lookup(links.select(node, neighbour), placed, neighbour, "inner")
-        .groupBy(node, "community")
-        .agg(F.count("*").alias("inside"))
-        .groupBy(node)
-        .agg(
-            F.sum("inside").alias("link_count"),
-            F.collect_list(F.struct("community", "inside", share.alias("share"))).alias("options"),
-        )
-    )
-    merit = "o -> struct(link_count * o.share - o.inside AS deficit, o.community, o.inside)"
-    best = f"array_min(transform(options, {merit}))"
-    chosen = options.withColumn("best", F.expr(best))
-    return LookupTable.of(
-        chosen.selectExpr(node, "best.community", "link_count", "best.inside", "-best.deficit AS surplus")
-    )
-
-
 def customer_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Six customer segments, learned from recency, frequency and spend."""
     model = open_model(spark, folder)
     return value_segments(model.fact, model.kept)
-
-
-def customer_communities(spark: SparkSession, folder: str) -> DataFrame:
-    """Taste communities of customers and the articles they buy, for range planning and campaigns."""
-    return taste_communities(open_model(spark, folder).fact)
