@@ -4,6 +4,7 @@ import pytest
 
 from tests.awkward_shop import awkward_extracts
 from tests.support import configured, data_folder, local_session, write_extracts
+from tillhouse.operators import joins
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -28,8 +29,9 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture
-def like_a_cluster(spark):
+def like_a_cluster(spark, monkeypatch):
     """Make small data take the paths that large data does: many tasks per shuffle, and no broadcast lookups."""
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     with configured(spark, settings):
         yield

@@ -59,6 +59,7 @@ NUMBERS = [
     *jumbles(["0", "1", "5", "99", ".", "-", "+", "e", " "], 6),
     *"1d NaN inf 1_0 0x1 ١ 0e50 1e-99999999 1e99999999 2147483647.9 2147483648 -2147483648.9 0.00000000005".split(),
     *("255." + "9" * 40, "0." + "0" * 10 + "4" + "9" * 40, "0" * 50 + "7"),
+    *("99999.99999999995", "12345.000000000049999", "0.012948453608247423", "123456.00000000005"),
     *(f"{PRICE_LIMIT}", f"-{PRICE_LIMIT}{'0' * 40}1"),
 ]
 

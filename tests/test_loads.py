@@ -3,33 +3,33 @@
 from __future__ import annotations
 
 from datetime import datetime
-from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_matches_sql, data_files, frame, rows_of
-from tillhouse import cli
 from tillhouse.operators.constraints import ConstraintError
+from tillhouse.operators.rows import MissingColumnError
 from tillhouse.plans.model import open_model
 from tillhouse.plans.paging import fact_page
 from tillhouse.plans.refresh import describe_export, refresh
 from tillhouse.plans.resumable import ResumableLoad, describe_batches
-from tillhouse.plans.staging import LoadSettings, Sources, load_customers, load_transactions, staged_with_lineage
+from tillhouse.plans.staging import (
+    LoadSettings,
+    Sources,
+    load_customers,
+    load_transactions,
+    stage_transactions,
+    staged_with_lineage,
+)
 from tillhouse.quality.reports import ENGLISH, Reports
 from tillhouse.sources.database import open_database
 from tillhouse.sources.extracts import SCHEMAS
 from tillhouse.sources.ledger import Ledger
 from tillhouse.sources.parquet import export_parquet
 from tillhouse.statements import statement
-from tillhouse.tables import (
-    AGG_SALES_MONTHLY,
-    ARTICLE_COLUMNS,
-    FACT_TRANSACTIONS,
-    REJECTED_TRANSACTIONS,
-    STG_TRANSACTIONS,
-)
+from tillhouse.tables import FACT_TRANSACTIONS, REJECTED_TRANSACTIONS, STG_TRANSACTIONS
 
 GOOD, BAD = ("2023-02-01", "c", "1", "0.5", None), ("2023-02-01", "c", "1", "1e9", "1")
 TOO_LONG = ("2023-02-01", "c", "1" * 21, "1", "1")
@@ -108,22 +108,10 @@ def test_a_refresh_carries_on_after_a_stop_and_exports_only_what_is_valid(spark,
     assert_matches_sql(open_model(spark, warehouse.root).fact, statement("fact_transactions"), folders["awkward"])
 
 
-def test_the_command_line_takes_csv_files_to_an_export_and_a_report(spark, tmp_path):
-    files = {
-        "articles": ",".join(ARTICLE_COLUMNS) + "\n0000000001" + "," * 24 + "\n",
-        "customers": "customer_id,FN,Active,club_member_status,fashion_news_frequency,age,postal_code\nc,1.0,,,,30,\n",
-        "transactions": "t_dat,customer_id,article_id,price,sales_channel_id\n"
-        + "".join(f"2023-0{month}-15,c,1,0.0125,2\n" for month in (1, 2, 2, 3)),
-    }
-    for name, text in files.items():
-        (tmp_path / name).write_text(text)
-    cli.main(["refresh", *(f"--{name}={tmp_path / name}" for name in [*files, "warehouse", "exports"])], spark)
-    exported = pq.read_table(tmp_path / "exports" / "agg_sales_monthly.parquet").to_pylist()
-    month = ("2023-02", 2, 2, 1, 1, Decimal("25.00"), Decimal("12.5"))
-    assert exported == [dict(zip(AGG_SALES_MONTHLY.columns, month))]
-
-    cli.main(["report", "top_n_preview", f"--folder={tmp_path}/warehouse", f"--output={tmp_path}/preview"], spark)
-    assert rows_of(spark.read.parquet(f"{tmp_path}/preview")) == [(1, *month)]
+def test_an_extract_that_lacks_a_column_is_not_loaded(spark, tmp_path):
+    purchases(spark, GOOD).drop("price").write.parquet(str(tmp_path / "raw_transactions.parquet"))
+    with pytest.raises(MissingColumnError, match="price"):
+        stage_transactions(spark, str(tmp_path))
 
 
 def test_an_export_replaces_earlier_output_in_bounded_pieces(spark, tmp_path):

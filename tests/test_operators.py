@@ -65,8 +65,9 @@ def test_quantiles_are_exact(spark):
 def test_salted_join_spreads_a_hot_key_and_keeps_every_row(spark):
     rows = spark.range(30_000, numPartitions=8).selectExpr("IF(id % 3 = 0, -1, nullif(id, 7)) AS key")
     table = spark.range(-1, 20_000).selectExpr("id AS key", "id * 2 AS doubled")
-    joined = joins.salted_join(rows, table, ["key"], rows_per_shard=500).withColumn("task", F.spark_partition_id())
-    found = joined.collect()
+    busy = joins.busy_keys(rows, ["key"], rows_per_shard=500)
+    assert rows_of(busy, "key") == [(-1,)]
+    found = joins.salted_join(rows, table, ["key"], "left", busy).withColumn("task", F.spark_partition_id()).collect()
     plain = rows.join(table, "key", "left").collect()
     assert Counter((row.key, row.doubled) for row in found) == Counter(map(tuple, plain))
     assert len({row.task for row in found if row.key == -1}) > 2

@@ -136,7 +136,7 @@ def purchase_profiles(fact: DataFrame, articles: DataFrame, customers: DataFrame
     )
     by_lines = F.when(F.isnotnull("product_group_name"), F.struct(-F.col("lines"), "product_group_name"))
     taste = (
-        enrich_articles(bought, articles, ["product_group_name"])
+        enrich_articles(bought, articles, ["product_group_name"], probe=fact)
         .groupBy("customer_id", "product_group_name")
         .agg(F.sum("lines").alias("lines"), F.count("*").alias("articles"), F.count_if("again").alias("again"))
         .groupBy("customer_id")

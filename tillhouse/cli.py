@@ -23,7 +23,7 @@ from tillhouse.quality.consistency import reconcile
 from tillhouse.quality.reports import CHINESE, ENGLISH
 from tillhouse.session import start_session
 from tillhouse.sources.database import Database
-from tillhouse.sources.extracts import read_extract
+from tillhouse.sources.extracts import read_for_load
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import FACT_TRANSACTIONS
 
@@ -75,7 +75,7 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _update(spark: SparkSession, args: Arguments) -> DataFrame:
     """Apply one extract of a landing folder: new purchases to fact and marts, or amendments to a dimension."""
-    warehouse, rows = Warehouse(spark, args.warehouse), read_extract(spark, args.landing, args.extract)
+    warehouse, rows = Warehouse(spark, args.warehouse), read_for_load(spark, args.landing, args.extract)
     if args.extract == "transaction_feed":
         apply_feed(warehouse, rows)
         refresh_stale_marts(warehouse)

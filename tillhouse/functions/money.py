@@ -22,7 +22,9 @@ def coerce_price(column: str) -> Column:
     text = quoted(column)
     in_range = f"{{number}} >= -{PRICE_LIMIT} AND {{number}} <= {PRICE_LIMIT}"
     checked = number_sql(column, f"IF({in_range}, CAST({{number}} AS DECIMAL(18,10)), NULL)")
-    return F.expr(rf"IF({text} RLIKE r'\A\d{{1,7}}\.\d*\z', try_cast({text} AS DECIMAL(18,10)), {checked})")
+    # Seventeen characters of an ordinary price hold every place that can affect the result, and parse in 64 bits.
+    ordinary = f"try_cast(left({text}, 17) AS DECIMAL(18,10))"
+    return F.expr(rf"IF({text} RLIKE r'\A\d{{1,5}}\.\d*\z', {ordinary}, {checked})")
 
 
 def scale_price(column: str, multiplier: int = PRICE_MULTIPLIER) -> dict[str, Column]:

@@ -17,6 +17,7 @@ PADDED_MARKERS = ("nan", "None", "<NA>")
 
 _SPACES = r"\p{IsWhite_Space}\x1c-\x1f"
 _PADDING = f"[{_SPACES}]*+"
+_LONGEST_MARKER = max(map(len, MISSING_MARKERS))
 _MARKERS_SQL = f"split('{','.join(MISSING_MARKERS)}', ',')"
 
 
@@ -56,7 +57,7 @@ def normalize_string(column: str) -> Column:
     text = quoted(column)
     content = rf"(?!(?:{'|'.join(PADDED_MARKERS)}){_PADDING}\z)(.*[^{_SPACES}])"
     return F.expr(f"""
-        CASE WHEN array_contains({_MARKERS_SQL}, {text}) THEN NULL
+        CASE WHEN octet_length({text}) <= {_LONGEST_MARKER} AND array_contains({_MARKERS_SQL}, {text}) THEN NULL
              WHEN {ends_between_sql(column, "!", "z")} THEN {text}
              ELSE {unpadded_sql(column, content)}
         END""")

@@ -28,7 +28,8 @@ def estimate_ages(fact: DataFrame, articles: DataFrame, customers: DataFrame) ->
     Naive Bayes gives the odds of each age band from the sections that a customer buys in. Ages have two humps, so
     the estimate is the median of those odds; a mean would land between them. Without purchases it is the overall one.
     """
-    bought = enrich_articles(fact.select("customer_id", "article_id").distinct(), articles, ["section_name"])
+    owned = fact.select("customer_id", "article_id").distinct()
+    bought = enrich_articles(owned, articles, ["section_name"], probe=fact)
     visits = materialize(bought.groupBy("customer_id", "section_name").agg(F.count("*").alias("articles")))
     age = F.col("age")
     known_age = F.when(age.between(*PLAUSIBLE_AGES), age)

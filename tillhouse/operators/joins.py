@@ -17,7 +17,7 @@ from tillhouse.tables import ARTICLE_ATTRIBUTES, CUSTOMER_ATTRIBUTES
 BROADCAST_BYTES = 64 << 20
 ROWS_PER_SHARD = 20_000
 _PROBE_FRACTION = 0.01
-_STREAM_SHARDS = 16
+_EVEN_SHARDS = 16
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,10 @@ def lookup(
     table = table if isinstance(table, LookupTable) else LookupTable.of(table)
     if table.fits_broadcast:
         return rows.join(F.broadcast(table.rows), keys, how)
-    return salted_join(rows, table.rows, keys, how, probe)
+    # Only a table that is cheap to copy, or one for a stream, which cannot be probed, has all its keys split.
+    if rows.isStreaming or table.size * _EVEN_SHARDS <= BROADCAST_BYTES:
+        return salted_join(rows, table.rows, keys, how)
+    return salted_join(rows, table.rows, keys, how, busy_keys(rows if probe is None else probe, keys))
 
 
 def lookup_ends(links: DataFrame, nodes: LookupTable) -> DataFrame:
@@ -79,31 +82,24 @@ def _bytes_sql(field: StructField) -> str:
 
 
 def salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: list[str],
-    how: str = "left",
-    probe: DataFrame | None = None,
-    rows_per_shard: int = ROWS_PER_SHARD,
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, busy: DataFrame | None = None
 ) -> DataFrame:
-    """A shuffle join that splits each busy key into shards, and copies that key's table rows to every shard.
-
-    Key sizes are estimated from 1% of the rows. The estimate decides only how the work is spread: every row
-    is joined either way. A stream cannot be probed, so there all keys are split.
-    """
-    if rows.isStreaming:
-        left, right = (side.withColumn("_shards", F.lit(_STREAM_SHARDS)) for side in (rows, table))
+    """A shuffle join that splits the `busy` keys, or else all keys, into shards, and copies table rows to each."""
+    if busy is None:
+        left, right = (side.withColumn("_shards", F.lit(_EVEN_SHARDS)) for side in (rows, table))
     else:
-        busy = F.broadcast(_busy_keys(rows if probe is None else probe, keys, rows_per_shard))
-        left, right = (side.join(busy, keys, "left").fillna({"_shards": 1}) for side in (rows, table))
+        left, right = (side.join(F.broadcast(busy), keys, "left").fillna({"_shards": 1}) for side in (rows, table))
     # Taking the shard from the input partition spreads even identical rows, and is the same when a task is rerun.
     left = left.withColumn("_shard", F.pmod(F.spark_partition_id(), "_shards"))
     right = right.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)))
     return left.drop("_shards").join(right.drop("_shards"), [*keys, "_shard"], how).drop("_shard")
 
 
-def _busy_keys(rows: DataFrame, keys: list[str], rows_per_shard: int) -> DataFrame:
-    """The keys to split: at most one per shuffle partition, as any further key is smaller than an even share."""
+def busy_keys(rows: DataFrame, keys: list[str], rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
+    """The keys to split: at most one per shuffle partition, as any further key is smaller than an even share.
+
+    Key sizes are estimated from 1% of the rows. That decides only how work is spread; every row is joined either way.
+    """
     tasks = shuffle_partitions(rows.sparkSession)
     shards = F.least(F.ceil(F.col("count") / (_PROBE_FRACTION * rows_per_shard)), F.lit(tasks)).cast("int")
     sizes = rows.select(*keys).sample(_PROBE_FRACTION, seed=1).groupBy(*keys).count()
@@ -111,9 +107,12 @@ def _busy_keys(rows: DataFrame, keys: list[str], rows_per_shard: int) -> DataFra
     return checkpoint(busiest.select(*keys, shards.alias("_shards")))
 
 
-def enrich_articles(rows: DataFrame, articles: DataFrame, attributes: Sequence[str] = ARTICLE_ATTRIBUTES) -> DataFrame:
+def enrich_articles(
+    rows: DataFrame, articles: DataFrame, attributes: Sequence[str] = ARTICLE_ATTRIBUTES, probe: DataFrame | None = None
+) -> DataFrame:
     """Add attributes from the article dimension. Rows of unknown articles stay, with nulls."""
-    return lookup(rows, articles.select("article_id", *attributes), "article_id").select(*rows.columns, *attributes)
+    described = lookup(rows, articles.select("article_id", *attributes), "article_id", probe=probe)
+    return described.select(*rows.columns, *attributes)
 
 
 def enrich_customers(rows: DataFrame, customers: DataFrame, probe: DataFrame | None = None) -> DataFrame:

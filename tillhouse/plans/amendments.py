@@ -12,7 +12,7 @@ from tillhouse.plans.build import store_dimension, trial_warehouse
 from tillhouse.plans.cleaning import clean_articles, clean_customers
 from tillhouse.plans.model import open_model
 from tillhouse.plans.star import article_dimension, in_dimension_form
-from tillhouse.sources.extracts import read_extract
+from tillhouse.sources.extracts import read_for_load
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import AMENDED_CUSTOMERS, CUSTOMER_COLUMNS, CUSTOMER_HISTORY, DIM_ARTICLES, DIM_CUSTOMERS
 
@@ -72,20 +72,20 @@ def customer_versions(customers: DataFrame, updates: DataFrame) -> DataFrame:
 def upsert_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the customer updates into a stored dimension, and return it with what happened to each customer."""
     warehouse = trial_warehouse(spark, folder, (DIM_CUSTOMERS,))
-    outcomes = merge_customers(warehouse, read_extract(spark, folder, "customer_updates"))
+    outcomes = merge_customers(warehouse, read_for_load(spark, folder, "customer_updates"))
     return warehouse.read(DIM_CUSTOMERS).join(outcomes, "customer_id")
 
 
 def upsert_dim_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the later catalogue into a stored dimension, and return it with the columns that changed per article."""
     warehouse = trial_warehouse(spark, folder, (DIM_ARTICLES,))
-    outcomes = merge_articles(warehouse, read_extract(spark, folder, "article_updates"))
+    outcomes = merge_articles(warehouse, read_for_load(spark, folder, "article_updates"))
     return warehouse.read(DIM_ARTICLES).join(outcomes, "article_id")
 
 
 def customer_history(spark: SparkSession, folder: str) -> DataFrame:
     """Store every version of each customer record with its period of validity, which the dimension forgets."""
     warehouse = Warehouse.temporary(spark)
-    versions = customer_versions(open_model(spark, folder).customers, read_extract(spark, folder, "customer_updates"))
+    versions = customer_versions(open_model(spark, folder).customers, read_for_load(spark, folder, "customer_updates"))
     warehouse.replace(CUSTOMER_HISTORY, versions)
     return warehouse.read(CUSTOMER_HISTORY)

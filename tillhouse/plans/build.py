@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.constraints import ConstraintError, enforce
 from tillhouse.operators.profiles import table_totals
+from tillhouse.operators.rows import stamp_load_time
 from tillhouse.plans.layout import FACT_OPTIONS, laid_out
 from tillhouse.plans.marts import earliest_rows, mart_rows
-from tillhouse.plans.model import StoredModel, open_model
-from tillhouse.plans.staging import store_staging
+from tillhouse.plans.model import ExtractModel, StoredModel, open_model
+from tillhouse.plans.staging import as_one_commit, staged_with_lineage
 from tillhouse.plans.star import article_dimension, customer_dimension, purchase_fact
 from tillhouse.scratch import checkpoint
 from tillhouse.session import concurrently
+from tillhouse.sources.extracts import read_purchases
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import (
     AGG_SALES_MONTHLY,
@@ -28,6 +30,9 @@ from tillhouse.tables import (
     PUBLISHED_TABLES,
     STAGING_TABLES,
     STAR_TABLES,
+    STG_ARTICLES,
+    STG_CUSTOMERS,
+    STG_TRANSACTIONS,
     Table,
 )
 
@@ -93,15 +98,21 @@ def rebuild(warehouse: Warehouse, strict: bool = False) -> BuildReport:
 
 
 def trial_warehouse(spark: SparkSession, folder: str, tables: Sequence[Table] = PUBLISHED_TABLES) -> Warehouse:
-    """A temporary warehouse with the given tables derived straight from a folder, for a later job to start from."""
-    model, warehouse = open_model(spark, folder), Warehouse.temporary(spark)
-    jobs = {
-        FACT_TRANSACTIONS: lambda: warehouse.replace(FACT_TRANSACTIONS, laid_out(model.fact), FACT_OPTIONS),
-        DIM_ARTICLES: lambda: warehouse.replace(DIM_ARTICLES, model.articles),
-        DIM_CUSTOMERS: lambda: warehouse.replace(DIM_CUSTOMERS, model.customers),
-        **{table: partial(store_staging, warehouse, folder, (table,)) for table in STAGING_TABLES},
+    """A temporary warehouse for a later job to start from. The tables come straight from the extracts, unaudited."""
+    model, warehouse = ExtractModel(spark, folder), Warehouse.temporary(spark)
+    contents = {
+        STG_ARTICLES: lambda: stamp_load_time(model.staged_articles),
+        STG_CUSTOMERS: lambda: stamp_load_time(model.staged_customers),
+        STG_TRANSACTIONS: lambda: as_one_commit(staged_with_lineage(read_purchases(spark, folder))),
+        DIM_ARTICLES: lambda: model.articles,
+        DIM_CUSTOMERS: lambda: model.customers,
+        FACT_TRANSACTIONS: lambda: laid_out(model.fact),
     }
-    concurrently(spark, *(job for table, job in jobs.items() if table in tables))
+
+    def store(table: Table) -> None:
+        warehouse.replace(table, contents[table](), FACT_OPTIONS if table == FACT_TRANSACTIONS else None)
+
+    concurrently(spark, *(partial(store, table) for table in tables if table not in MARTS))
     if marts := [table for table in tables if table in MARTS]:
         store_marts(warehouse, marts)
     return warehouse

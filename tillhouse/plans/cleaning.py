@@ -35,6 +35,11 @@ def required_line_values() -> dict[str, Column]:
     }
 
 
+def is_incomplete() -> Column:
+    """Whether a raw purchase line lacks a usable value in any required column."""
+    return F.greatest(*map(F.isnull, required_line_values().values()))
+
+
 def convert_lines(raw: DataFrame) -> DataFrame:
     """Give the five columns of raw purchase lines their staged types, keeping all rows and any other columns."""
     values = {**required_line_values(), "sales_channel_id": whole_number("sales_channel_id")}
@@ -59,5 +64,4 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
             problem = problem.when(is_number(name), f"{name}:range")
         return F.when(F.isnull(values[name]), problem.otherwise(f"{name}:invalid"))
 
-    incomplete = F.greatest(*map(F.isnull, values.values()))
-    return raw.where(incomplete).withColumn("reasons", F.concat_ws(",", *map(reason, values)))
+    return raw.where(is_incomplete()).withColumn("reasons", F.concat_ws(",", *map(reason, values)))

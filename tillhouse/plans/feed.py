@@ -23,7 +23,7 @@ from tillhouse.plans.model import StoredModel
 from tillhouse.plans.star import fact_rows
 from tillhouse.scratch import checkpoint
 from tillhouse.session import concurrently
-from tillhouse.sources.extracts import read_extract
+from tillhouse.sources.extracts import read_for_load
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import (
     AGG_ARTICLE_MONTHLY,
@@ -133,7 +133,7 @@ def append_fact_feed(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = trial_warehouse(spark, folder, (STG_TRANSACTIONS, FACT_TRANSACTIONS))
     months = warehouse.read(FACT_TRANSACTIONS).groupBy("transaction_ym")
     before = checkpoint(months.agg(F.count("*").alias("rows_before")))
-    apply_feed(warehouse, read_extract(spark, folder, "transaction_feed"))
+    apply_feed(warehouse, read_for_load(spark, folder, "transaction_feed"))
     figures = [F.count("*").alias("rows_after"), customer_count(), total_amount().alias("total_sales_amount")]
     after = warehouse.read(FACT_TRANSACTIONS).groupBy("transaction_ym").agg(*figures)
     compared = before.join(after, "transaction_ym", "right").fillna(0, ["rows_before"])
@@ -143,6 +143,6 @@ def append_fact_feed(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Bring all three marts up to date after the feed, and return the article mart with its rewritten months marked."""
     warehouse = trial_warehouse(spark, folder, (STG_TRANSACTIONS, *PUBLISHED_TABLES))
-    apply_feed(warehouse, read_extract(spark, folder, "transaction_feed"))
+    apply_feed(warehouse, read_for_load(spark, folder, "transaction_feed"))
     months = refresh_stale_marts(warehouse)
     return warehouse.read(AGG_ARTICLE_MONTHLY).withColumn("refreshed", F.col("transaction_ym").isin(months))

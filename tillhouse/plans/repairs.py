@@ -16,7 +16,7 @@ from tillhouse.plans.layout import FACT_OPTIONS, laid_out
 from tillhouse.plans.marts import sales_figures
 from tillhouse.plans.model import StoredModel
 from tillhouse.plans.staging import rejected_transactions
-from tillhouse.sources.extracts import read_extract
+from tillhouse.sources.extracts import read_for_load
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import FACT_TRANSACTIONS, STG_TRANSACTIONS
 
@@ -65,6 +65,6 @@ def repair_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
 def compact_fact_months(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the feed to a stored fact, merge the small files that it leaves, and total every month afterwards."""
     warehouse = trial_warehouse(spark, folder, (STG_TRANSACTIONS, FACT_TRANSACTIONS))
-    apply_feed(warehouse, read_extract(spark, folder, "transaction_feed"))
+    apply_feed(warehouse, read_for_load(spark, folder, "transaction_feed"))
     compacted = F.col("transaction_ym").isin(compact_fact(warehouse, max_small_files=1)).alias("compacted")
     return warehouse.read(FACT_TRANSACTIONS).groupBy("transaction_ym", compacted).agg(*sales_figures())

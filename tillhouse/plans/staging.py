@@ -20,7 +20,7 @@ from tillhouse.quality.reports import CHINESE, ReportLabels, Reports
 from tillhouse.scratch import checkpoint, materialize
 from tillhouse.session import concurrently
 from tillhouse.sources.csv import scan_csv_strings
-from tillhouse.sources.extracts import read_extract, read_purchases, read_sources
+from tillhouse.sources.extracts import read_for_load, read_purchases, read_sources
 from tillhouse.sources.ledger import COUNTS, Ledger
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import (
@@ -117,6 +117,11 @@ def with_lineage(lines: DataFrame, batches: Batches, load_time: datetime | None
     return stamp_load_time(batches.number(lines), load_time)
 
 
+def as_one_commit(lines: DataFrame) -> DataFrame:
+    """Place all staged lines in the partition that starts with the first batch, as a load that never stops does."""
+    return lines.withColumn(STG_TRANSACTIONS.partition, F.lit(1))
+
+
 def load_transactions(
     warehouse: Warehouse, source: Source, settings: LoadSettings = DEFAULTS, run_id: int | None = None
 ) -> DataFrame:
@@ -130,7 +135,7 @@ def load_transactions(
     batches, _ = concurrently(
         spark, lambda: Batches.of(raw, settings.batch_size), lambda: enforce_line_limits(raw, settings.strict)
     )
-    staged = with_lineage(clean_lines(raw), batches, settings.load_time).selectExpr("*", "1 AS first_batch")
+    staged = as_one_commit(with_lineage(clean_lines(raw), batches, settings.load_time))
     concurrently(
         spark,
         lambda: warehouse.replace(STG_TRANSACTIONS, staged),
@@ -164,18 +169,6 @@ def load_staging(
     return summary.selectExpr("table_name", *COUNTS, "aggregate(null_counts, 0L, (a, b) -> a + b) AS null_cells")
 
 
-def store_staging(warehouse: Warehouse, folder: str, tables: tuple[Table, ...] = STAGING_TABLES) -> Warehouse:
-    """Fill staging tables from the extracts in a folder, without the reports, quarantine and ledger of a real load."""
-    raw = Sources.from_extracts(warehouse.spark, folder)
-    rows = {
-        STG_ARTICLES: lambda: stamp_load_time(clean_articles(raw.articles)),
-        STG_CUSTOMERS: lambda: stamp_load_time(clean_customers(raw.customers)),
-        STG_TRANSACTIONS: lambda: staged_with_lineage(raw.transactions).selectExpr("*", "1 AS first_batch"),
-    }
-    concurrently(warehouse.spark, *(lambda table=table: warehouse.replace(table, rows[table]()) for table in tables))
-    return warehouse
-
-
 def staged_with_lineage(raw: DataFrame, settings: LoadSettings = DEFAULTS) -> DataFrame:
     """Raw purchase lines as the rows of `stg_transactions`."""
     return with_lineage(clean_lines(raw), Batches.of(raw, settings.batch_size), settings.load_time)
@@ -184,21 +177,21 @@ def staged_with_lineage(raw: DataFrame, settings: LoadSettings = DEFAULTS) -> Da
 def stage_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Load the article extract, and return the staging table: every record, with all 25 columns cleaned."""
     warehouse = Warehouse.temporary(spark)
-    load_articles(warehouse, read_extract(spark, folder, "raw_articles"))
+    load_articles(warehouse, read_for_load(spark, folder, "raw_articles"))
     return warehouse.read(STG_ARTICLES)
 
 
 def stage_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Load the customer extract, and return the staging table: every record, cleaned, with a numeric age."""
     warehouse = Warehouse.temporary(spark)
-    load_customers(warehouse, read_extract(spark, folder, "raw_customers"))
+    load_customers(warehouse, read_for_load(spark, folder, "raw_customers"))
     return warehouse.read(STG_CUSTOMERS)
 
 
 def stage_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Load the purchase extract, and return the staging table: the complete lines, typed, with their lineage."""
     warehouse = Warehouse.temporary(spark)
-    load_transactions(warehouse, read_purchases(spark, folder))
+    load_transactions(warehouse, read_for_load(spark, folder, "raw_transactions"))
     return warehouse.read(STG_TRANSACTIONS).drop(STG_TRANSACTIONS.partition)
 
 

@@ -16,7 +16,7 @@ from tillhouse.functions import (
 )
 from tillhouse.operators.months import KeptRange, date_bounds, trim_boundary_months
 from tillhouse.operators.rows import dedup_by_key
-from tillhouse.plans.cleaning import clean_lines
+from tillhouse.plans.cleaning import is_incomplete
 from tillhouse.tables import ARTICLE_CODES, CUSTOMER_FLAGS, DIM_ARTICLES, DIM_CUSTOMERS, FACT_TRANSACTIONS
 
 CUSTOMER_LABELS = ["club_member_status", "fashion_news_frequency", "postal_code"]
@@ -65,13 +65,15 @@ def kept_range_of_raw(raw: DataFrame) -> KeptRange:
     """The kept range of raw purchase lines, usually found without cleaning them all.
 
     The date column alone gives the earliest and latest day. If a line of each is complete, which a scan that skips
-    to those two days can show, they are the staged bounds too. Only otherwise are all lines cleaned.
+    to those two days can show, they are the staged bounds too. Only otherwise are all lines checked.
     """
-    bounds = date_bounds(raw.select(coerce_date("t_dat").alias("day")), "day")
+    day = coerce_date("t_dat").alias("t_dat")
+    bounds = date_bounds(raw.select(day), "t_dat")
     first_day, last_day, first_month, last_month = bounds.select(
         *(F.col(name).cast("string") for name in bounds.columns), *map(month_number, bounds.columns)
     ).first()
-    witnessed = KeptRange.of(clean_lines(raw.where(F.col("t_dat").isin(first_day, last_day))))
+    complete = ~is_incomplete()
+    witnessed = KeptRange.of(raw.where(F.col("t_dat").isin(first_day, last_day) & complete).select(day))
     if first_day is None or witnessed == KeptRange(first_month + 1, last_month - 1):
         return witnessed
-    return KeptRange.of(clean_lines(raw))
+    return KeptRange.of(raw.where(complete).select(day))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.rows import MissingColumnError
 from tillhouse.sources import files
 from tillhouse.tables import ARTICLE_COLUMNS, CUSTOMER_COLUMNS, LINE_COLUMNS
 
@@ -35,10 +36,18 @@ def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def read_for_load(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """An extract that is about to be stored. It is an error if it lacks a column, which Spark would read as nulls."""
+    rows = read_purchases(spark, folder) if name == "raw_transactions" else read_extract(spark, folder, name)
+    found = {column.lower() for column in spark.read.parquet(f"{folder}/{name}.parquet").columns}
+    if missing := [column for column in rows.columns if column not in found]:
+        raise MissingColumnError(f"{name} lacks {', '.join(missing)}")
+    return rows
+
+
 def read_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The three extracts of a full load, by name."""
-    records = {name: read_extract(spark, folder, name) for name in ("raw_articles", "raw_customers")}
-    return {**records, "raw_transactions": read_purchases(spark, folder)}
+    return {name: read_for_load(spark, folder, name) for name in SOURCE_COLUMNS}
 
 
 def read_purchases(spark: SparkSession, folder: str) -> DataFrame:
