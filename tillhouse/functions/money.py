@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import number_sql, quotient
 from tillhouse.functions.text import quoted
 
+PRICE_TYPE = "decimal(18,10)"
 AMOUNT_TYPE = "decimal(38,2)"
 # Sources state prices in thousands.
 PRICE_MULTIPLIER = 1000
@@ -17,14 +18,20 @@ PRICE_MULTIPLIER = 1000
 PRICE_LIMIT = Decimal("99999999.999999")
 
 
-def coerce_price(column: str) -> Column:
-    """The price that the text spells, to ten places; null for junk and for magnitudes above `PRICE_LIMIT`."""
+def price_text(column: str) -> Column:
+    """Text that casts safely to `PRICE_TYPE`; null for junk and for magnitudes above `PRICE_LIMIT`.
+
+    Seventeen characters of an ordinary price hold every place that can affect its value, and parse in 64 bits.
+    """
     text = quoted(column)
     in_range = f"{{number}} >= -{PRICE_LIMIT} AND {{number}} <= {PRICE_LIMIT}"
-    checked = number_sql(column, f"IF({in_range}, CAST({{number}} AS DECIMAL(18,10)), NULL)")
-    # Seventeen characters of an ordinary price hold every place that can affect the result, and parse in 64 bits.
-    ordinary = f"try_cast(left({text}, 17) AS DECIMAL(18,10))"
-    return F.expr(rf"IF({text} RLIKE r'\A\d{{1,5}}\.\d*\z', {ordinary}, {checked})")
+    checked = number_sql(column, f"IF({in_range}, string({{number}}), NULL)")
+    return F.expr(rf"IF({text} RLIKE r'\A\d{{1,5}}\.\d*\z', left({text}, 17), {checked})")
+
+
+def coerce_price(column: str) -> Column:
+    """The price that the text spells, to ten places, or null."""
+    return price_text(column).try_cast(PRICE_TYPE)
 
 
 def scale_price(column: str, multiplier: int = PRICE_MULTIPLIER) -> dict[str, Column]:

@@ -68,7 +68,9 @@ def lookup(
 
 def lookup_ends(links: DataFrame, nodes: LookupTable) -> DataFrame:
     """Add a node table's columns for both ends of links, as `NAME_a` and `NAME_b`. Its first column is the node."""
-    described = links = links if nodes.fits_broadcast else materialize(links)
+    if not nodes.fits_broadcast:
+        links = materialize(links)
+    described = links
     for end in "ab":
         named = nodes.renamed(end, *(f"{name}_{end}" for name in nodes.rows.columns[1:]))
         described = lookup(described, named, end, probe=links)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import coerce_date, coerce_price, is_number, normalize_string, whole_number, zero_pad_id
+from tillhouse.functions import coerce_date, is_number, normalize_string, whole_number, zero_pad_id
+from tillhouse.functions.money import PRICE_TYPE, price_text
 from tillhouse.operators.rows import drop_incomplete_rows, evaluate_once, normalize_strings
 from tillhouse.tables import ARTICLE_COLUMNS, CUSTOMER_COLUMNS
 
@@ -26,12 +27,12 @@ def clean_customers(raw: DataFrame) -> DataFrame:
 
 
 def required_line_values() -> dict[str, Column]:
-    """The typed value of each required column of a raw purchase line; null where the text is unusable."""
+    """The checked value of each required column of a raw purchase line; null where the text is unusable."""
     return {
         "t_dat": coerce_date("t_dat"),
         "customer_id": normalize_string("customer_id"),
         "article_id": normalize_string("article_id"),
-        "price": coerce_price("price"),
+        "price": price_text("price"),
     }
 
 
@@ -40,18 +41,21 @@ def is_incomplete() -> Column:
     return F.greatest(*map(F.isnull, required_line_values().values()))
 
 
-def convert_lines(raw: DataFrame) -> DataFrame:
-    """Give the five columns of raw purchase lines their staged types, keeping all rows and any other columns."""
+def check_lines(raw: DataFrame) -> DataFrame:
+    """Raw purchase lines with every unusable value as null. All rows, and any other columns, are kept."""
     values = {**required_line_values(), "sales_channel_id": whole_number("sales_channel_id")}
-    typed = evaluate_once(raw.withColumns(values))
     channel = F.col("sales_channel_id")
-    return typed.withColumn("sales_channel_id", F.when(channel.between(0, HIGHEST_CHANNEL), channel.cast("smallint")))
+    known_channel = F.when(channel.between(0, HIGHEST_CHANNEL), channel.cast("smallint"))
+    return evaluate_once(raw.withColumns(values)).withColumn("sales_channel_id", known_channel)
 
 
 def clean_lines(raw: DataFrame) -> DataFrame:
-    """The staged purchase lines: typed, complete, and with article ids padded. Repeated lines are separate pieces."""
-    complete = drop_incomplete_rows(convert_lines(raw), REQUIRED_LINE_COLUMNS)
-    return complete.withColumn("article_id", zero_pad_id("article_id"))
+    """The staged purchase lines: complete, typed, and with article ids padded. Repeated lines are separate pieces.
+
+    The price becomes a decimal last, so that a job which only counts lines does not pay for it.
+    """
+    complete = drop_incomplete_rows(check_lines(raw), REQUIRED_LINE_COLUMNS)
+    return complete.withColumns({"article_id": zero_pad_id("article_id"), "price": F.col("price").try_cast(PRICE_TYPE)})
 
 
 def rejected_lines(raw: DataFrame) -> DataFrame:

@@ -113,7 +113,7 @@ def enforce_line_limits(raw: DataFrame, strict: bool) -> None:
 
 
 def with_lineage(lines: DataFrame, batches: Batches, load_time: datetime | None = None) -> DataFrame:
-    """Add `batch_id`, `row_num_in_batch` and `load_time` to staged lines. This is the load's one shuffle of rows."""
+    """Add `batch_id`, `row_num_in_batch` and `load_time` to staged lines."""
     return stamp_load_time(batches.number(lines), load_time)
 
 

@@ -12,6 +12,7 @@ from tillhouse.functions import (
     calendar_parts,
     coerce_date,
     coerce_numeric,
+    coerce_price,
     scale_price,
     try_int,
     zero_pad_id,
@@ -27,7 +28,7 @@ from tillhouse.operators.rows import (
     normalize_strings,
     stamp_load_time,
 )
-from tillhouse.plans.cleaning import REQUIRED_LINE_COLUMNS, clean_lines, convert_lines
+from tillhouse.plans.cleaning import REQUIRED_LINE_COLUMNS, check_lines, clean_lines
 from tillhouse.plans.model import ExtractModel, open_model
 from tillhouse.plans.staging import staged_with_lineage
 from tillhouse.plans.star import CUSTOMER_LABELS, in_fact_form, with_clean_age
@@ -59,7 +60,8 @@ def parsed_numbers(spark: SparkSession, folder: str) -> DataFrame:
 
 def complete_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The typed purchase lines that have a date, both ids and a price."""
-    return drop_incomplete_rows(convert_lines(read_purchases(spark, folder)), REQUIRED_LINE_COLUMNS)
+    complete = drop_incomplete_rows(check_lines(read_purchases(spark, folder)), REQUIRED_LINE_COLUMNS)
+    return complete.withColumn("price", coerce_price("price"))
 
 
 def line_lineage(spark: SparkSession, folder: str) -> DataFrame:
