@@ -8,6 +8,8 @@ them loses a pair:
   largest: any partner must also meet it elsewhere. So bulk baskets propose no pairs for the items that hold them
   back, and are only probed for the pairs that were found without them.
 * What remains of a large group is cut into tiles of bounded size, which different tasks work on.
+
+Many groups that are all large remain costly: their pairs must be counted, and can only be spread evenly.
 """
 
 from __future__ import annotations
@@ -23,7 +25,8 @@ from tillhouse.operators.running import rows_before, running
 from tillhouse.scratch import materialize
 from tillhouse.session import concurrently, tasks_for
 
-TILE_SIDE = 256
+# A tile makes at most about a million pairs. Smaller groups cost less to pair up than to hold back and probe.
+TILE_SIDE = 1024
 
 
 @dataclass(frozen=True)
@@ -135,10 +138,9 @@ def _add_held_back(counted: DataFrame, in_large: DataFrame, overlap: Overlap) ->
         .select(*counted.columns, "by_a", "uncounted_at_most")
     )
     pair = ["a", "b", "size_a", "size_b"]
-    unsure = candidates.where("uncounted_at_most > 0").selectExpr(
-        *pair, "IF(by_a, a, b) AS no", "IF(by_a, b, a) AS other"
-    )
-    probes = lookup(unsure, in_large.where("held").select("no", "place.serial"), "no", "inner")
+    sure, unsure = candidates.where("uncounted_at_most = 0"), candidates.where("uncounted_at_most > 0")
+    sides = unsure.selectExpr(*pair, "IF(by_a, a, b) AS no", "IF(by_a, b, a) AS other")
+    probes = lookup(sides, in_large.where("held").select("no", "place.serial"), "no", "inner")
     found = lookup(probes, in_large.selectExpr("no AS other", "place.serial"), ["other", "serial"], "left_semi")
-    meetings = candidates.select(*counted.columns).unionByName(found.selectExpr(*pair, "1L AS shared"))
-    return meetings.groupBy(*pair).agg(F.sum("shared").alias("shared"))
+    meetings = unsure.select(*pair, "shared").unionByName(found.selectExpr(*pair, "1L AS shared"))
+    return meetings.groupBy(*pair).agg(F.sum("shared").alias("shared")).unionByName(sure.select(*pair, "shared"))
