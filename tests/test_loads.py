@@ -92,6 +92,10 @@ def test_a_stopped_load_is_finished_without_rewriting_or_repeating(spark, wareho
     batches = rows_of(describe_batches(warehouse, 1), "batch_id", "staged_rows", "attempt", "ledger_entries")
     assert batches == [(1, 2, 1, 1), (2, 0, 1, 1), (3, 1, 2, 1), (4, 2, 2, 1), (5, 1, 2, 1)]
 
+    ResumableLoad(warehouse, raw, 2, settings)
+    with pytest.raises(ValueError, match="later run"):
+        ResumableLoad(warehouse, raw, 1, settings)
+
 
 def test_a_refresh_carries_on_after_a_stop_and_exports_only_what_is_valid(spark, warehouse, folders, tmp_path):
     sources, exports = Sources.from_extracts(spark, folders["awkward"]), tmp_path / "exports"

@@ -7,6 +7,7 @@ WITH RECURSIVE links AS (
     SELECT article_id, article_id AS partner FROM fact_transactions
     UNION SELECT article_id, b FROM reached JOIN links ON a = partner
 )
-SELECT article_id, min(partner) AS group_id, count(*) AS group_size, (SELECT count(*) FROM links WHERE a = article_id) AS link_count
+SELECT article_id, min(partner) AS group_id, count(*) AS group_size,
+    (SELECT count(*) FROM links WHERE a = article_id) AS link_count
 FROM reached
 GROUP BY article_id

@@ -1,6 +1,7 @@
 -- uses: basket_pairs
 WITH RECURSIVE links AS (
-    SELECT unnest([article_a, article_b]) AS article_id, unnest([article_b, article_a]) AS neighbour, pair_baskets AS weight
+    SELECT unnest([article_a, article_b]) AS article_id, unnest([article_b, article_a]) AS neighbour,
+        pair_baskets AS weight
     FROM basket_pairs
     WHERE pair_baskets >= 2
 ), nodes AS (

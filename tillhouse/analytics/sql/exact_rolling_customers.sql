@@ -1,7 +1,8 @@
 -- The true values of what approx_rolling_customers estimates.
 -- uses: fact_transactions, kept_days
 SELECT
-    kept_days.transaction_date, coalesce(sum(lines) FILTER (bought = kept_days.transaction_date), 0)::BIGINT AS transaction_count,
+    kept_days.transaction_date,
+    coalesce(sum(lines) FILTER (bought = kept_days.transaction_date), 0)::BIGINT AS transaction_count,
     count(DISTINCT customer_id) FILTER (bought > kept_days.transaction_date - 7) AS customers_7d,
     count(DISTINCT customer_id) FILTER (bought > kept_days.transaction_date - 30) AS customers_30d,
     count(DISTINCT customer_id) AS customers_365d

@@ -5,7 +5,8 @@ WITH RECURSIVE contents AS (
 ), subsets AS (
     SELECT basket, [kind] AS kinds FROM contents WHERE kind IS NOT NULL
     UNION ALL
-    SELECT basket, list_append(kinds, kind) FROM subsets JOIN contents USING (basket) WHERE len(kinds) < 4 AND kind > kinds[-1]
+    SELECT basket, list_append(kinds, kind) FROM subsets JOIN contents USING (basket) WHERE len(kinds) < 4
+        AND kind > kinds[-1]
 )
 SELECT
     kinds[1] AS type_1, kinds[2] AS type_2, kinds[3] AS type_3, kinds[4] AS type_4, len(kinds)::INT AS set_size,

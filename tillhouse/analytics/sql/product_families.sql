@@ -10,6 +10,7 @@ WITH RECURSIVE described AS (
     SELECT article_id AS origin, article_id AS relative_id FROM described
     UNION SELECT origin, b FROM reached JOIN links ON a = relative_id
 )
-SELECT origin AS article_id, min(relative_id) AS family_id, count(*) AS family_size, count(DISTINCT product_code) AS product_count
+SELECT origin AS article_id, min(relative_id) AS family_id, count(*) AS family_size,
+    count(DISTINCT product_code) AS product_count
 FROM reached JOIN described ON described.article_id = relative_id
 GROUP BY origin

@@ -1,7 +1,8 @@
 -- uses: agg_article_monthly, kept_months
 WITH ranked AS (
     SELECT *, (row_number() OVER (
-        PARTITION BY transaction_ym, product_group_name ORDER BY total_sales_amount DESC, transaction_count DESC, article_id
+        PARTITION BY transaction_ym, product_group_name ORDER BY total_sales_amount DESC, transaction_count DESC,
+        article_id
     ))::INT AS sales_rank
     FROM agg_article_monthly JOIN kept_months USING (transaction_ym)
 )

@@ -7,7 +7,8 @@ WITH weekly AS (
     GROUP BY ALL
 ), changes AS (
     SELECT later.product_group_name, ln(later.price / earlier.price) AS x, ln(later.quantity / earlier.quantity) AS y
-    FROM weekly AS earlier JOIN weekly AS later ON later.article_id = earlier.article_id AND later.week_start = earlier.week_start + 7
+    FROM weekly AS earlier JOIN weekly AS later ON later.article_id = earlier.article_id
+        AND later.week_start = earlier.week_start + 7
 )
 SELECT
     product_group_name, count(*) AS observation_count,

@@ -37,6 +37,8 @@ class ResumableLoad:
         self.run_id = run_id
         self.settings = settings
         self.ledger = Ledger(warehouse)
+        if self.ledger.next_run() > run_id + 1:
+            raise ValueError(f"Run {run_id} cannot carry on, because a later run has loaded staging since.")
         self.raw = read_source(warehouse.spark, source, LINE_COLUMNS, settings.strict)
         self.batches = Batches.of(self.raw, settings.batch_size)
         self.last_batch = self.batches.last_id()

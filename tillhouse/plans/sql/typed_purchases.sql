@@ -10,5 +10,6 @@ SELECT
     coalesce(regexp_full_match(sales_channel_id, number_pattern), false) AS channel_is_number,
     CASE WHEN channel_is_number
          THEN try_cast(trunc(try_cast(sales_channel_id AS DECIMAL(38,28))) AS UTINYINT)::SMALLINT END AS channel,
-    sale_date IS NOT NULL AND customer_id IS NOT NULL AND article_id IS NOT NULL AND price_value IS NOT NULL AS is_staged
+    sale_date IS NOT NULL AND customer_id IS NOT NULL AND article_id IS NOT NULL
+        AND price_value IS NOT NULL AS is_staged
 FROM cleaned_purchases, text_rules

@@ -14,6 +14,7 @@ WITH namings AS (
     WHERE code_value IS NOT NULL AND name_value IS NOT NULL
     GROUP BY ALL
 )
-SELECT *, row_number() OVER (PARTITION BY code_column, code_value ORDER BY article_count DESC, name_value) = 1 AS is_main
+SELECT *, row_number() OVER (PARTITION BY code_column, code_value ORDER BY article_count DESC, name_value) = 1
+    AS is_main
 FROM namings
 QUALIFY count(*) OVER (PARTITION BY code_column, code_value) > 1

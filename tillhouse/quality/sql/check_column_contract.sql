@@ -9,7 +9,8 @@ WITH limits AS (
 ), purchases AS (
     SELECT * FROM typed_purchases WHERE src_ord IS NOT NULL
 )
-SELECT 'raw_' || source AS table_name, column_name, 'max_length' AS rule, count(*) FILTER (length(cell) > longest) AS violations
+SELECT 'raw_' || source AS table_name, column_name, 'max_length' AS rule,
+    count(*) FILTER (length(cell) > longest) AS violations
 FROM limits LEFT JOIN cleaned_cells USING (source, column_name)
 WHERE longest IS NOT NULL
 GROUP BY ALL
@@ -20,8 +21,10 @@ WHERE column_name IN ('article_id', 'customer_id')
 GROUP BY ALL
 UNION ALL SELECT 'raw_transactions', 't_dat', 'not_null', count(*) FROM purchases WHERE sale_date IS NULL
 UNION ALL SELECT 'raw_transactions', 'price', 'not_null', count(*) FROM purchases WHERE NOT price_is_number
-UNION ALL SELECT 'raw_transactions', 'price', 'range', count(*) FROM purchases WHERE price_is_number AND price_value IS NULL
-UNION ALL SELECT 'raw_transactions', 'sales_channel_id', 'range', count(*) FROM purchases WHERE channel_is_number AND channel IS NULL
+UNION ALL SELECT 'raw_transactions', 'price', 'range', count(*) FROM purchases WHERE price_is_number
+    AND price_value IS NULL
+UNION ALL SELECT 'raw_transactions', 'sales_channel_id', 'range', count(*) FROM purchases WHERE channel_is_number
+    AND channel IS NULL
 UNION ALL
 SELECT 'raw_customers', 'age', 'range', count(*)
 FROM cleaned_customers, text_rules

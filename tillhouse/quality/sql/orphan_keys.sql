@@ -3,7 +3,8 @@ SELECT
     'dim_articles' AS dimension_name, article_id AS key_value, count(*) AS transaction_count,
     sum(price_amount) AS total_sales_amount, min(transaction_date) AS first_date, max(transaction_date) AS last_date,
     (SELECT min(article_id) FROM dim_articles
-     WHERE regexp_replace(article_id, '^[+-]?', '\0' || repeat('0', 10 - length(article_id))) = sold.article_id) AS near_match
+     WHERE regexp_replace(article_id, '^[+-]?', '\0' || repeat('0', 10 - length(article_id))) = sold.article_id)
+         AS near_match
 FROM fact_transactions AS sold
 WHERE article_id NOT IN (SELECT article_id FROM dim_articles)
 GROUP BY article_id

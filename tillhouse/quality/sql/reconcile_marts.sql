@@ -1,6 +1,7 @@
 -- uses: agg_sales_monthly, agg_article_monthly, agg_customer_monthly, extended_fact
 WITH held AS (
-    SELECT mart_name, transaction_ym, count(*) AS n, sum(transaction_count)::BIGINT AS lines, sum(total_sales_amount) AS amount
+    SELECT mart_name, transaction_ym, count(*) AS n, sum(transaction_count)::BIGINT AS lines,
+        sum(total_sales_amount) AS amount
     FROM (
         SELECT 'agg_sales_monthly' AS mart_name, * FROM agg_sales_monthly
         UNION ALL BY NAME SELECT 'agg_article_monthly' AS mart_name, * FROM agg_article_monthly
