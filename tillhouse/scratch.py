@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,8 @@ from tillhouse.sources import files
 
 _SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a session on a single machine may leave it unset."""
@@ -25,17 +29,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in the shared one, which lasts as long as the application."""
-    folder = f"{shared_folder(spark)}/tillhouse-{purpose}-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
+    folder, _ = files.make_temporary_folder(spark, shared_folder(spark), purpose)
     return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a Parquet table. Later plans can prune its columns and see its true size."""
-    spark = rows.sparkSession
-    path = f"{new_folder(spark, 'table')}/rows"
+    return _written(rows, f"{new_folder(rows.sparkSession, 'table')}/rows")
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Store]:
+    """A `materialize` whose tables are removed when the block ends, so no later plan may read them."""
+    folder, remove = files.make_temporary_folder(spark, shared_folder(spark), "tables")
+    try:
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        remove()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
