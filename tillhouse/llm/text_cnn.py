@@ -11,8 +11,12 @@ from tillhouse.llm.learning import Adagrad, logistic
 from tillhouse.llm.tasks import bounds_of, run_starts
 from tillhouse.llm.words import Words, plain_alphabet
 
-_STEM_LETTERS = 4
+_STEM_LETTERS = (4, 6)
+HASHES_PER_WORD = 1 + len(_STEM_LETTERS)
 _BATCH_TEXTS = 32
+_BLAME_STEPS = 10
+# Every word is taken to occur in this many further negative texts.
+_BENEFIT_OF_DOUBT = 8
 
 
 @dataclass(frozen=True)
@@ -24,15 +28,15 @@ class Architecture:
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
     min_texts: int = 2
-    epochs: int = 6
+    epochs: int = 3
     word_dropout: float = 0.2
     seed: int = 1
 
 
 def hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """A row for each word with its hash and that of its stem, and the bounds of each text's rows."""
+    """A row for each word with its hash and those of its stems, and the bounds of each text's rows."""
     words = Words.of(texts, plain_alphabet())
-    return np.column_stack([words.hashes(), words.hashes(_STEM_LETTERS)]), words.bounds
+    return np.column_stack([words.hashes(), *map(words.hashes, _STEM_LETTERS)]), words.bounds
 
 
 class TextCnn:
@@ -91,34 +95,28 @@ class TextCnn:
         return np.insert(buckets, blanks, 0, axis=0), bounds + self.span * np.arange(len(bounds))
 
     def _windows(self, rows: np.ndarray) -> np.ndarray:
-        vectors = self.embeddings.take(rows[:, 0], axis=0) + self.embeddings.take(rows[:, 1], axis=0)
+        vectors = sum(self.embeddings.take(column, axis=0) for column in rows.T)
         count = len(rows) - self.span + 1
         return np.hstack([vectors[shift : shift + count] for shift in range(self.span)])
 
     def _initialise(self, texts: list[np.ndarray], labels: np.ndarray, random: np.random.Generator) -> None:
-        """Start the first dimension at each word's smoothed log-count ratio, and make the filters respond to it.
+        """Start each word with its `_blame` in one of the dimensions, and each filter responding to one of them.
 
         Gradients reach only the words at which filters peak. From a random start, those would seldom be the one
-        telling word among hundreds.
+        telling word among hundreds. As different words raise different filters, several add up despite the pooling.
         """
-        distinct = [ordered[run_starts(ordered)] for ordered in (np.sort(text, axis=None) for text in texts)]
-        sizes = np.array(list(map(len, distinct)))
-        hashes, places, holders = np.unique(np.concatenate(distinct), return_inverse=True, return_counts=True)
-        positive = np.bincount(places, np.repeat(labels, sizes))
-        share = (sizes @ labels + 1) / (sizes.sum() + 2)
-        ratios = np.log(positive / share + 8) - np.log((holders - positive) / (1 - share) + 8)
-
+        hashes, holders, blame = _blame(texts, labels)
         owners = np.flatnonzero(holders >= self.shape.min_texts)
-        owners = owners[np.argsort(-np.abs(ratios[owners]), kind="stable")]
+        owners = owners[np.lexsort((-holders[owners], -blame[owners].round(2)))]
         owners = owners[np.unique(self._buckets(hashes[owners])[0], return_index=True)[1]]
         buckets, checks = self._buckets(hashes[owners])
         self.checks[buckets] = checks
         self.embeddings[buckets] = random.normal(0, 0.01, (len(buckets), self.shape.dimensions))
-        self.embeddings[buckets, 0] = ratios[owners]
+        self.embeddings[buckets, checks % self.shape.dimensions] = 5 * np.sqrt(blame[owners])
         self.filters[:] = random.normal(0, 0.1, self.filters.shape)
-        self.filters[:, :: self.shape.dimensions] += 1 / np.sqrt(self.widths)[:, None]
+        self.filters[np.arange(len(self.widths)), np.arange(len(self.widths)) % self.shape.dimensions] += 1
         self.filters *= self.sees
-        self.output[:], self.output_bias[:] = 2 / len(self.widths), -4
+        self.output[:], self.output_bias[:] = 1 / len(self.shape.widths), -6
 
     def _learn(
         self, rows: np.ndarray, bounds: np.ndarray, labels: np.ndarray, dense: list[Adagrad], sparse: Adagrad
@@ -140,3 +138,20 @@ class TextCnn:
         sparse.step(of_embeddings[touched > 0], touched[touched > 0])
         for optimiser, gradient in zip(dense, [of_filters, at_peaks.sum(axis=0), errors @ pooled, errors.sum()]):
             optimiser.step(gradient)
+
+
+def _blame(texts: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes, how many texts hold each, and the chance that it makes its text positive.
+
+    This is a noisy-or model fitted by EM. Like max pooling, it lets one word explain a text, so the bystanders in a
+    much-copied positive text are not blamed.
+    """
+    distinct = [ordered[run_starts(ordered)] for ordered in (np.sort(text, axis=None) for text in texts)]
+    hashes, places, holders = np.unique(np.concatenate(distinct), return_inverse=True, return_counts=True)
+    owners = np.repeat(np.arange(len(texts)), list(map(len, distinct)))
+    places, owners = places[labels[owners] == 1], owners[labels[owners] == 1]
+    blame = np.full(len(hashes), 1e-3)
+    for _ in range(_BLAME_STEPS):
+        explained = 1 - 0.999 * np.exp(np.bincount(owners, np.log1p(-blame)[places]))
+        blame *= np.bincount(places, 1 / explained[owners], len(hashes)) / (holders + _BENEFIT_OF_DOUBT)
+    return hashes, holders, blame

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.rows import whole_text
 from tillhouse.llm.tasks import pack, text_column, unpack
-from tillhouse.llm.text_cnn import Architecture, TextCnn, hashed_words
+from tillhouse.llm.text_cnn import HASHES_PER_WORD, Architecture, TextCnn, hashed_words
 from tillhouse.operators.joins import lookup
 
 DEFAULT_THRESHOLD = 0.7
@@ -38,16 +38,18 @@ def fit_toxicity_model(
         marked.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(sample_per_label) for label in (0, 1)
     )
     texts = docs.select("doc_id", whole_text().alias("text")).where(F.octet_length("text") <= sample_text_bytes)
-    drawn = texts.join(F.broadcast(clean.union(toxic)), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    drawn = texts.join(F.broadcast(clean.union(toxic)), "doc_id")
+    distinct = drawn.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).drop("doc_id").distinct()
 
     def packed_words(chunk: list[str]) -> pa.Array:
         hashes, bounds = hashed_words(chunk)
-        return pack(hashes.ravel(), 2 * bounds)
+        return pack(hashes.ravel(), HASHES_PER_WORD * bounds)
 
     words = text_column(docs.sparkSession, packed_words, "binary").alias("words")
-    sample = drawn.drop("doc_id").distinct().select("toxic", words).toArrow().sort_by([("words", "ascending"), ("toxic", "ascending")])
+    sample = distinct.select("toxic", words).toArrow().sort_by([("words", "ascending"), ("toxic", "ascending")])
     hashes, bounds = unpack(sample["words"], np.uint64)
-    return TextCnn.fit(np.split(hashes.reshape(-1, 2), bounds[1:-1] // 2), sample["toxic"].to_numpy(), shape)
+    examples = np.split(hashes.reshape(-1, HASHES_PER_WORD), bounds[1:-1] // HASHES_PER_WORD)
+    return TextCnn.fit(examples, sample["toxic"].to_numpy(), shape)
 
 
 def score_toxicity(docs: DataFrame, model: TextCnn) -> DataFrame:
