@@ -1,4 +1,4 @@
-"""Reading numbers from text as decimals, so that no value is changed by binary floating point."""
+"""Reading numbers from text. Those that get stored are read as decimals, which binary floating point would change."""
 
 from __future__ import annotations
 
@@ -22,8 +22,8 @@ def number_sql(column: str, result: str = "{number}") -> str:
 
 
 def coerce_numeric(column: str) -> Column:
-    """The number that the text spells, to 28 places; null for junk and for magnitudes from 10^10 on."""
-    return F.expr(number_sql(column))
+    """The double nearest to the number that the text spells, however large; null only for junk."""
+    return F.expr(unpadded_sql(column, _NUMBER, "double(found)"))
 
 
 def is_number(column: str) -> Column:

@@ -7,7 +7,7 @@ the product of the two. No customer is ever compared with every article.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import LookupTable, lookup
@@ -15,72 +15,64 @@ from tillhouse.operators.rows import top_per_group
 from tillhouse.operators.running import highest_before, rows_before, running
 from tillhouse.plans.model import open_model
 from tillhouse.scratch import materialize
-from tillhouse.session import concurrently
 
 HELD_OUT_DAYS = 28
 _HALF_LIFE_DAYS = 14
-# Candidates per list place, to leave room for those that a customer already has.
-_CANDIDATE_FACTOR = 3
+_OVERALL = "overall"
 
 
 def recommend(history: DataFrame, articles: DataFrame, count: int = 12) -> DataFrame:
-    """`count` sold articles for each customer that they have not bought, with `rec_rank` and a falling `score`.
+    """Each customer's `count` best-scoring sold articles that they have not bought, with `rec_rank` and `score`.
 
     `history` has `customer_id`, `article_id` and `days_ago` for each purchase. Where a customer's own sections offer
-    too little, the list is completed from the best sellers overall, which score below zero.
+    too little, the list is completed from the best sellers overall, which score below zero. Scores fall along each
+    chart, so its first `count` unowned places hold all of its articles that can make the list.
     """
     owned = materialize(history.groupBy("customer_id", "article_id").agg(F.min("days_ago").alias("days_ago")))
-    demand = (
-        owned.groupBy("article_id")
-        .agg(F.round(F.sum(F.pow(F.lit(0.5), F.col("days_ago") / _HALF_LIFE_DAYS)), 9).alias("demand"))
-        .join(articles.select("article_id", "section_name"), "article_id", "left")
-        .fillna({"section_name": ""})
-    )
-    chart = LookupTable.of(running(demand, [-F.col("demand"), "article_id"], place=rows_before()))
-    charted = lookup(owned, chart, "article_id", "inner")
+    charts = LookupTable.of(_charts(owned, articles))
+    places = lookup(owned, charts, "article_id", "inner").select("customer_id", "chart", "place", "length")
+    visits = places.groupBy("customer_id", "chart", "length").agg(F.count("*").alias("bought"))
+    totals = owned.groupBy("customer_id").agg(F.count("*").alias("total"))
 
-    personal, popular = concurrently(
-        history.sparkSession,
-        lambda: _from_own_sections(charted, chart.rows, count * _CANDIDATE_FACTOR),
-        lambda: _best_sellers_not_owned(charted, chart, count),
+    offered = lookup(_first_unowned(places, visits, count), charts, ["chart", "place"], "inner")
+    tastes = visits.join(totals, "customer_id").selectExpr("customer_id", "chart", "bought / total AS taste")
+    score = F.when(F.col("chart") == _OVERALL, -1.0 - F.col("place")).otherwise(F.col("taste") * F.col("appeal"))
+    scored = (
+        offered.join(tastes, ["customer_id", "chart"])
+        .groupBy("customer_id", "article_id")
+        .agg(F.max(score).alias("score"))
     )
-    candidates = personal.join(owned, ["customer_id", "article_id"], "left_anti").unionByName(popular)
-    scored = candidates.groupBy("customer_id", "article_id").agg(F.max("score").alias("score"))
     best = top_per_group(scored, ["customer_id"], [F.desc("score"), "article_id"], count, "rec_rank")
     return best.select("customer_id", "rec_rank", "article_id", "score")
 
 
-def _from_own_sections(charted: DataFrame, chart: DataFrame, candidates: int) -> DataFrame:
-    """Share a customer's candidates among their sections by taste, and fill each share with its section's leaders."""
-    section_demand = chart.groupBy("section_name").agg(F.sum("demand").alias("section_demand"))
-    leaders = (
-        top_per_group(chart, ["section_name"], ["place"], candidates, "in_section")
-        .join(section_demand, "section_name")
-        .withColumn("appeal", F.zeroifnull(F.try_divide("demand", "section_demand")))
-        .groupBy("section_name")
-        .agg(F.sort_array(F.collect_list(F.struct("in_section", "article_id", "appeal"))).alias("leaders"))
-    )
-    visits = charted.groupBy("customer_id", "section_name").count()
-    favourites = top_per_group(visits, ["customer_id"], [F.desc("count"), "section_name"], candidates, "preference")
-    tastes = favourites.withColumn("taste", F.col("count") / F.sum("count").over(Window.partitionBy("customer_id")))
-    offered = F.slice("leaders", 1, F.ceil(F.col("taste") * candidates).cast("int"))
-    return (
-        lookup(tastes, leaders, "section_name", "inner")
-        .select("customer_id", "taste", F.inline(offered))
-        .selectExpr("customer_id", "article_id", "round(taste * appeal, 12) AS score")
+def _charts(owned: DataFrame, articles: DataFrame) -> DataFrame:
+    """Each sold article in its section's `chart` and in the overall one: its `place`, `appeal` and the `length`."""
+    section = F.concat_ws(" ", F.lit("section"), F.nullif("section_name", F.lit("")))
+    entries = materialize(
+        owned.groupBy("article_id")
+        .agg(_exact_sum(F.pow(F.lit(0.5), F.col("days_ago") / _HALF_LIFE_DAYS)).alias("demand"))
+        .join(articles.select("article_id", "section_name"), "article_id", "left")
+        .select("article_id", "demand", F.explode(F.array(section, F.lit(_OVERALL))).alias("chart"))
     )
+    totals = entries.groupBy("chart").agg(_exact_sum(F.col("demand")).alias("total"), F.count("*").alias("length"))
+    ranked = running(entries, [-F.col("demand"), "article_id"], ["chart"], place=rows_before())
+    appeal = F.zeroifnull(F.try_divide("demand", "total")).alias("appeal")
+    return lookup(ranked, totals, "chart", "inner", probe=entries).select("article_id", "chart", "place", appeal, "length")
 
 
-def _best_sellers_not_owned(charted: DataFrame, chart: LookupTable, count: int) -> DataFrame:
-    """Each customer's first `count` chart places that they do not own, found in the gaps between those they do."""
-    places = charted.select("customer_id", "place")
-    chart_end = places.select("customer_id").distinct().withColumn("place", F.lit(chart.rows.count()))
-    gaps = running(
-        places.unionByName(chart_end), ["place"], ["customer_id"], owned=rows_before(), previous=highest_before("place")
-    )
+def _exact_sum(weight: Column) -> Column:
+    """A sum that does not depend on the order of its terms, so that ties stay ties."""
+    return F.sum(weight.cast("decimal(28,12)")).cast("double")
+
+
+def _first_unowned(places: DataFrame, visits: DataFrame, count: int) -> DataFrame:
+    """A customer's first `count` places in each chart that they do not own, found in the gaps between those they do."""
+    within = ["customer_id", "chart"]
+    stops = places.select(*within, "place").union(visits.select(*within, "length"))
+    gaps = running(stops, ["place"], within, owned=rows_before(), previous=highest_before("place"))
     first, last = F.expr("coalesce(previous + 1, 0)"), F.expr(f"least(place, owned + {count}) - 1")
-    free = gaps.where(first <= last).select("customer_id", F.explode(F.sequence(first, last)).alias("place"))
-    return lookup(free, chart, "place", "inner").selectExpr("customer_id", "article_id", "-1D - place AS score")
+    return gaps.where(first <= last).select(*within, F.explode(F.sequence(first, last)).alias("place"))
 
 
 def recommend_articles(spark: SparkSession, folder: str, held_out_days: int = HELD_OUT_DAYS) -> DataFrame:

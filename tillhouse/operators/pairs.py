@@ -6,7 +6,8 @@ them loses a pair:
 * Items that are too rare, and pairs whose sizes are too different, cannot qualify and are never formed.
 * Prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). An item that needs k shared groups can hold back its k - 1
   largest: any partner must also meet it elsewhere. So bulk baskets propose no pairs for the items that hold them
-  back, and are only probed for the pairs that were found without them.
+  back, and are only probed for the pairs that were found without them. As the smaller of a pair an item needs
+  more shared groups, so in that role it holds back more (Xiao et al., 2008).
 * What remains of a large group is cut into tiles of bounded size, which different tasks work on.
 
 Many groups that are all large remain costly: their pairs must be counted, and can only be spread evenly.
@@ -63,15 +64,18 @@ def overlapping_pairs(members: DataFrame, overlap: Overlap, large: int = TILE_SI
     )
     eligible, tasks = lookup(members, items, "item", "inner").drop("item"), tasks_for(members)
 
+    in_one_tile = {"offers": F.lit(True), "rows": F.lit(1).cast("long"), "columns": F.lit(1).cast("long")}
     if large_groups.size == 0:
-        counted = _count_in_tiles(eligible.withColumn("crowd", F.lit(1)), overlap, tile, tasks)
+        counted = _count_in_tiles(eligible.withColumns(in_one_tile), overlap, tasks)
     else:
         placed = lookup(eligible, large_groups, "group")
         ranked = running(placed.where(F.isnotnull("place")), ["place"], ["no"], larger=rows_before())
-        in_large = materialize(ranked.withColumn("held", F.col("larger") < overlap.least(F.col("size")) - 1))
-        in_small = placed.where(F.isnull("place")).withColumn("crowd", F.lit(1))
-        proposing = in_small.unionByName(in_large.where(~F.col("held")).select(*in_small.columns))
-        counted = _add_held_back(_count_in_tiles(proposing, overlap, tile, tasks), in_large, overlap)
+        size = F.col("size")
+        needs = {"held_a": overlap.needed(size, size), "held_b": overlap.least(size)}
+        in_large = materialize(ranked.withColumns({role: F.col("larger") < need - 1 for role, need in needs.items()}))
+        in_small = placed.where(F.isnull("place")).select(*eligible.columns).withColumns(in_one_tile)
+        proposing = in_small.unionByName(_tiled(in_large, tile).select(*in_small.columns))
+        counted = _add_held_back(_count_in_tiles(proposing, overlap, tasks), in_large, overlap)
 
     pairs = counted.where(F.col("shared") >= overlap.needed(F.col("size_a"), F.col("size_b"))).drop("size_a", "size_b")
     return lookup_ends(pairs, items).selectExpr(
@@ -83,36 +87,43 @@ def overlapping_pairs(members: DataFrame, overlap: Overlap, large: int = TILE_SI
     )
 
 
-def _count_in_tiles(rows: DataFrame, overlap: Overlap, tile: int, tasks: int) -> DataFrame:
-    """Count the groups in which each two items meet: `a` < `b` by item number, their sizes, and `shared`.
+def _tiled(in_large: DataFrame, tile: int) -> DataFrame:
+    """The members that may propose pairs in a large group, with its numbers of tile `rows` and `columns`.
 
-    A group's items are hashed into strips of about `tile`. A tile is two strips, so each pair lies in exactly one.
+    A member `offers` itself as the smaller of a pair unless it holds the group back in that role. A group in which
+    none does has no tiles.
     """
-    member = F.struct("no", "size")
+    members = in_large.where("NOT held_b").withColumn("offers", ~F.col("held_a"))
+    shapes = members.groupBy("group").agg(
+        F.ceil(F.count_if("offers") / tile).alias("rows"), F.ceil(F.count("*") / tile).alias("columns")
+    )
+    return lookup(members, shapes.where("rows > 0"), "group", "inner")
+
+
+def _count_in_tiles(members: DataFrame, overlap: Overlap, tasks: int) -> DataFrame:
+    """Count the groups in which each two items meet: the smaller `a`, the larger `b`, their sizes, and `shared`.
+
+    An item is hashed to one column of its group's tiles and, if it offers, to one row. So each pair has one tile.
+    """
+    lot, member = "xxhash64(no)", F.struct("size", "no")
+    in_row = f"transform(sequence(0L, columns - 1), c -> struct(pmod({lot}, rows) AS row, c AS column))"
+    in_column = f"transform(sequence(0L, rows - 1), r -> struct(r AS row, pmod({lot}, columns) AS column))"
     tiles = (
-        rows.withColumn("strips", F.ceil(F.col("crowd") / tile))
-        .withColumn("strip", F.pmod(F.xxhash64("no"), "strips"))
-        .withColumn("facing", F.expr("explode(sequence(0L, strips - 1))"))
-        .withColumns({"low": F.least("strip", "facing"), "high": F.greatest("strip", "facing")})
+        members.selectExpr("*", f"inline(IF(offers AND columns > 1, array_union({in_row}, {in_column}), {in_column}))")
         # Tiles are small to shuffle but costly to expand, so adaptive execution must not merge these tasks.
-        .repartition(tasks, "group", "low", "high")
-        .groupBy("group", "low", "high")
+        .repartition(tasks, "group", "row", "column")
+        .groupBy("group", "row", "column")
         .agg(
-            F.collect_list(F.when(F.expr("strip = low"), member)).alias("across"),
-            F.collect_list(F.when(F.expr("strip = high"), member)).alias("down"),
+            F.collect_list(F.when(F.expr(f"offers AND row = pmod({lot}, rows)"), member)).alias("across"),
+            F.collect_list(F.when(F.expr(f"column = pmod({lot}, columns)"), member)).alias("down"),
         )
     )
-    x_size, y_size = F.col("x.size"), F.col("y.size")
     return (
-        tiles.selectExpr("low = high AS diagonal", "explode(across) AS x", "down")
-        .selectExpr("diagonal", "x", "explode(down) AS y")
-        .where(F.expr("NOT diagonal OR x.no < y.no") & (overlap.needed(x_size, y_size) <= F.least(x_size, y_size)))
-        .selectExpr(
-            "least(x.no, y.no) AS a",
-            "greatest(x.no, y.no) AS b",
-            "IF(x.no < y.no, x.size, y.size) AS size_a",
-            "IF(x.no < y.no, y.size, x.size) AS size_b",
-        )
+        tiles.selectExpr("explode(across) AS x", "down")
+        .selectExpr("x", "explode(down) AS y")
+        .selectExpr("x.no AS a", "y.no AS b", "x.size AS size_a", "y.size AS size_b")
+        .where("size_a < size_b OR size_a = size_b AND a < b")
+        .where(overlap.needed(F.col("size_a"), F.col("size_b")) <= F.col("size_a"))
         .groupBy("a", "b", "size_a", "size_b")
         .agg(F.count("*").alias("shared"))
     )
@@ -124,13 +135,15 @@ def _add_held_back(counted: DataFrame, in_large: DataFrame, overlap: Overlap) ->
     Of two items, take the one whose held-back groups reach further down the common order. Every shared group that
     went uncounted is among those, so it is enough to probe them for the other item.
     """
-    summaries = in_large.groupBy("no").agg(
-        F.max(F.when(F.col("held"), F.col("place"))).alias("reach"),
-        F.count_if("held").alias("held"),
-        F.count("*").alias("large"),
-    )
+    roles = [
+        F.expr(f"struct(max(place) FILTER (WHERE held_{end}) AS reach, count_if(held_{end}) AS held) AS as_{end}")
+        for end in "ab"
+    ]
+    summaries = in_large.groupBy("no").agg(*roles, F.count("*").alias("large"))
+    own_roles = {f"{name}_{end}": F.col(f"as_{end}_{end}.{name}") for name in ("reach", "held") for end in "ab"}
     candidates = materialize(
         lookup_ends(counted, LookupTable.of(summaries))
+        .withColumns(own_roles)
         .fillna(0, ["held_a", "held_b", "large_a", "large_b"])
         .withColumn("by_a", F.expr("coalesce(reach_a >= reach_b, reach_b IS NULL)"))
         .withColumn("uncounted_at_most", F.expr("IF(by_a, least(held_a, large_b), least(held_b, large_a))"))
@@ -139,8 +152,9 @@ def _add_held_back(counted: DataFrame, in_large: DataFrame, overlap: Overlap) ->
     )
     pair = ["a", "b", "size_a", "size_b"]
     sure, unsure = candidates.where("uncounted_at_most = 0"), candidates.where("uncounted_at_most > 0")
-    sides = unsure.selectExpr(*pair, "IF(by_a, a, b) AS no", "IF(by_a, b, a) AS other")
-    probes = lookup(sides, in_large.where("held").select("no", "place.serial"), "no", "inner")
+    sides = unsure.selectExpr(*pair, "by_a", "IF(by_a, a, b) AS no", "IF(by_a, b, a) AS other")
+    held = in_large.where("held_a").select("no", "held_b", "place.serial")
+    probes = lookup(sides, held, "no", "inner").where("by_a OR held_b")
     found = lookup(probes, in_large.selectExpr("no AS other", "place.serial"), ["other", "serial"], "left_semi")
     meetings = unsure.select(*pair, "shared").unionByName(found.selectExpr(*pair, "1L AS shared"))
     return meetings.groupBy(*pair).agg(F.sum("shared").alias("shared")).unionByName(sure.select(*pair, "shared"))

@@ -53,7 +53,7 @@ def parsed_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parsed_numbers(spark: SparkSession, folder: str) -> DataFrame:
-    """The exact numbers that each purchase line's price and channel spell, before any range check or rounding."""
+    """The numbers that each purchase line's price and channel spell, as doubles, before any range check."""
     numbers = [coerce_numeric(name).alias(name) for name in ("price", "sales_channel_id")]
     return read_purchases(spark, folder).select("src_ord", *numbers)
 

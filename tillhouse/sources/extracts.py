@@ -3,19 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.operators.rows import MissingColumnError
-from tillhouse.sources import files
 from tillhouse.tables import ARTICLE_COLUMNS, CUSTOMER_COLUMNS, LINE_COLUMNS
 
 # The text columns of the three extracts that a full load reads.
 SOURCE_COLUMNS = {"raw_articles": ARTICLE_COLUMNS, "raw_customers": CUSTOMER_COLUMNS, "raw_transactions": LINE_COLUMNS}
 
-# Spark gives a task at least 4 MiB of a file. From 1 MiB on, parsing takes longer than passing the rows around.
-_SMALLEST_SPLIT = 4 << 20
-_WORTH_SPREADING = 1 << 20
-
 
 def _schema(leading: str, text_columns: list[str]) -> str:
     return ", ".join([leading, *(f"{name} string" for name in text_columns)])
@@ -38,7 +32,7 @@ def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_for_load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An extract that is about to be stored. It is an error if it lacks a column, which Spark would read as nulls."""
-    rows = read_purchases(spark, folder) if name == "raw_transactions" else read_extract(spark, folder, name)
+    rows = read_extract(spark, folder, name)
     found = {column.lower() for column in spark.read.parquet(f"{folder}/{name}.parquet").columns}
     if missing := [column for column in rows.columns if column not in found]:
         raise MissingColumnError(f"{name} lacks {', '.join(missing)}")
@@ -51,12 +45,5 @@ def read_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def read_purchases(spark: SparkSession, folder: str) -> DataFrame:
-    """The `raw_transactions` extract, ready to be parsed by all cores.
-
-    An extract that is too small to give even half of them a split is dealt out in runs of neighbouring rows. Any
-    larger one is read as it is, with no shuffle.
-    """
-    raw, cores = read_extract(spark, folder, "raw_transactions"), spark.sparkContext.defaultParallelism
-    if _WORTH_SPREADING <= files.size_of(spark, f"{folder}/raw_transactions.parquet") < _SMALLEST_SPLIT * cores // 2:
-        return raw.repartition(cores, F.shiftright("src_ord", 16))
-    return raw
+    """The `raw_transactions` extract."""
+    return read_extract(spark, folder, "raw_transactions")
