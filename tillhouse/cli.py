@@ -14,7 +14,7 @@ from tillhouse.plans.amendments import merge_articles, merge_customers
 from tillhouse.plans.build import rebuild
 from tillhouse.plans.database import export_database, load_database
 from tillhouse.plans.export import publish
-from tillhouse.plans.feed import apply_feed, refresh_stale_marts
+from tillhouse.plans.feed import apply_feed, catch_up_fact, refresh_stale_marts
 from tillhouse.plans.refresh import STEPS, describe_export, refresh
 from tillhouse.plans.repairs import compact_fact
 from tillhouse.plans.resumable import ResumableLoad, describe_batches
@@ -25,6 +25,8 @@ from tillhouse.session import start_session
 from tillhouse.sources.database import Database
 from tillhouse.sources.extracts import read_for_load
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.ingest import ingest_purchases
+from tillhouse.streaming.landing import drain, watch_csv_purchases
 from tillhouse.tables import FACT_TRANSACTIONS
 
 Arguments = argparse.Namespace
@@ -74,14 +76,25 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _update(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Apply one extract of a landing folder: new purchases to fact and marts, or amendments to a dimension."""
+    """Apply one extract of a landing folder: purchases to the fact, or amendments to a dimension; then the marts."""
     warehouse, rows = Warehouse(spark, args.warehouse), read_for_load(spark, args.landing, args.extract)
     if args.extract == "transaction_feed":
         apply_feed(warehouse, rows)
         refresh_stale_marts(warehouse)
         return _reconcile(spark, args)
     merge = merge_customers if args.extract == "customer_updates" else merge_articles
-    return merge(warehouse, rows).groupBy("outcome").count()
+    outcomes = merge(warehouse, rows)
+    refresh_stale_marts(warehouse)
+    return outcomes.groupBy("outcome").count()
+
+
+def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Stage, batch by batch, the purchase CSV files that have landed since the last time; update fact and marts."""
+    warehouse = Warehouse(spark, args.warehouse)
+    drain(ingest_purchases(warehouse, watch_csv_purchases(spark, args.landing, args.files_per_batch)))
+    catch_up_fact(warehouse)
+    refresh_stale_marts(warehouse)
+    return _reconcile(spark, args)
 
 
 def _reconcile(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -126,7 +139,7 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="raw purchase rows per batch")
             added.add_argument("--labels", choices=_LABELS, default="zh", help="language of the QA reports")
         if loads or run is _build:
-            added.add_argument("--strict", action="store_true", help="fail on over-long text or malformed records")
+            added.add_argument("--strict", action="store_true", help="fail on malformed records or values beyond limits")
         if "url" in paths:
             added.add_argument("--schema", help="database schema that holds the tables")
         return added
@@ -141,6 +154,8 @@ def _parser() -> argparse.ArgumentParser:
     whole.add_argument("--start-over", action="store_true", help="begin a new run even if the last is unfinished")
     update = command("update", _update, "warehouse", "landing")
     update.add_argument("extract", choices=["transaction_feed", "customer_updates", "article_updates"])
+    ingest = command("ingest", _ingest, "warehouse", "landing")
+    ingest.add_argument("--files-per-batch", type=int, help="files that are committed together; by default all")
     command("reconcile", _reconcile, "warehouse")
     command("compact", _compact, "warehouse")
     command("load-database", _load_database, "url", *sources, loads=True)

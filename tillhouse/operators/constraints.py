@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import quoted
@@ -64,11 +65,30 @@ def enforce_key(rows: DataFrame, table: Table) -> None:
 
 def enforce_columns(rows: DataFrame, table: Table, strict: bool = False) -> None:
     """Fail on a null in a required column. Over-long text fails if `strict`; otherwise it is logged and kept whole."""
+    if rules := _column_rules(table):
+        _judge(table, count_violations(rows, rules).collect(), strict)
+
+
+def watch_columns(rows: DataFrame, table: Table, strict: bool = False) -> tuple[DataFrame, Callable[[], None]]:
+    """`enforce_columns` without a pass of its own: rows that count their violations, and a check to call afterwards."""
+    rules, seen = _column_rules(table), Observation()
+
+    def check() -> None:
+        counts = seen.get.get("violations") or []
+        _judge(table, [(rule.column, rule.name, count) for rule, count in zip(rules, counts)], strict)
+
+    return rows.observe(seen, F.array(*(F.count_if(rule.broken) for rule in rules)).alias("violations")), check
+
+
+def _column_rules(table: Table) -> list[Rule]:
     required = [Rule(field.name, "not_null", F.isnull(field.name)) for field in table.fields if field.required]
-    rules = required + length_rules(table)
-    hits = [hit for hit in count_violations(rows, rules).collect() if hit.violations] if rules else []
-    message = f"{table.name}: " + "; ".join(f"{h.violations} rows break {h.rule} of {h.column_name}" for h in hits)
-    if any(strict or hit.rule == "not_null" for hit in hits):
+    return required + length_rules(table)
+
+
+def _judge(table: Table, violations: list[tuple[str, str, int]], strict: bool) -> None:
+    hits = [(column, rule, count) for column, rule, count in violations if count]
+    message = f"{table.name}: " + "; ".join(f"{count} rows break {rule} of {column}" for column, rule, count in hits)
+    if any(strict or rule == "not_null" for _, rule, _ in hits):
         raise ConstraintError(message)
     if hits:
         logger.warning(message)

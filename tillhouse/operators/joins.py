@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,6 +18,7 @@ BROADCAST_BYTES = 64 << 20
 ROWS_PER_SHARD = 20_000
 _PROBE_FRACTION = 0.01
 _EVEN_SHARDS = 16
+_KEYS_NAMED_TO_SCANS = 200
 
 
 @dataclass(frozen=True)
@@ -77,6 +78,25 @@ def lookup_ends(links: DataFrame, nodes: LookupTable) -> DataFrame:
     return described
 
 
+def key_filter(keys: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows whose `key` occurs in `keys`, for stored tables much larger than those.
+
+    A semi join decides. Ahead of it, the scan is told the keys themselves if they are few, and else their range, so
+    that it can skip the pages of files that are sorted by key.
+    """
+    wanted = LookupTable.of(keys.select(key).dropna().distinct())
+    named = [row[0] for row in wanted.rows.take(_KEYS_NAMED_TO_SCANS + 1)]
+    if len(named) <= _KEYS_NAMED_TO_SCANS:
+        possible = F.col(key).isin(named)
+    else:
+        possible = F.col(key).between(*wanted.rows.agg(F.min(key), F.max(key)).first())
+
+    def only_wanted(rows: DataFrame) -> DataFrame:
+        return rows.where(possible).join(F.broadcast(wanted.rows) if wanted.fits_broadcast else wanted.rows, key, "semi")
+
+    return only_wanted
+
+
 def _bytes_sql(field: StructField) -> str:
     if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, (StringType, BinaryType)):
         return "16L"

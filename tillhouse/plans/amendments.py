@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.constraints import enforce
 from tillhouse.operators.merge import upsert
 from tillhouse.operators.rows import dedup_by_key, top_per_group
 from tillhouse.operators.running import highest_before, lowest_after, rows_before, running
-from tillhouse.plans.build import store_dimension, trial_warehouse
+from tillhouse.plans.amendment_log import ARTICLE_AMENDMENTS, CUSTOMER_AMENDMENTS, AmendmentLog
+from tillhouse.plans.build import trial_warehouse
 from tillhouse.plans.cleaning import clean_articles, clean_customers
 from tillhouse.plans.model import open_model
 from tillhouse.plans.star import article_dimension, in_dimension_form
+from tillhouse.scratch import checkpoint
 from tillhouse.sources.extracts import read_for_load
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import AMENDED_CUSTOMERS, CUSTOMER_COLUMNS, CUSTOMER_HISTORY, DIM_ARTICLES, DIM_CUSTOMERS
@@ -26,23 +31,36 @@ def customer_amendments(updates: DataFrame) -> DataFrame:
 
 
 def merge_customers(warehouse: Warehouse, updates: DataFrame, strict: bool = False) -> DataFrame:
-    """Merge raw customer updates into the stored dimension. Returns each `customer_id` with its `outcome`.
+    """Merge raw customer updates into the stored dimension. Returns each of their ids with its `outcome`.
 
     A customer's latest record wins whole; one without a time counts as the earliest. The table remembers where each
     row came from, so an older record that arrives later changes nothing, and neither does merging twice.
     """
     latest = dedup_by_key(customer_amendments(updates), "customer_id", [F.desc(name) for name in _AMENDMENT_ORDER])
-    merged = upsert(warehouse.read(AMENDED_CUSTOMERS), latest, "customer_id", version=_AMENDMENT_ORDER)
-    return store_dimension(warehouse, AMENDED_CUSTOMERS, merged, strict).select("customer_id", "outcome")
+    return _merge(warehouse, CUSTOMER_AMENDMENTS, latest, strict, _AMENDMENT_ORDER).select("customer_id", "outcome")
 
 
 def merge_articles(warehouse: Warehouse, extract: DataFrame, strict: bool = False) -> DataFrame:
     """Merge a later raw catalogue extract into the stored dimension; articles that it lacks stay.
 
-    Returns each `article_id` with its `outcome` and `changed_columns`.
+    Returns each of its `article_id`s with the `outcome` and `changed_columns`.
     """
-    merged = upsert(warehouse.read(DIM_ARTICLES), article_dimension(clean_articles(extract)), "article_id")
-    return store_dimension(warehouse, DIM_ARTICLES, merged, strict).select("article_id", "outcome", "changed_columns")
+    merged = _merge(warehouse, ARTICLE_AMENDMENTS, article_dimension(clean_articles(extract)), strict)
+    return merged.select("article_id", "outcome", "changed_columns")
+
+
+def _merge(
+    warehouse: Warehouse, log: AmendmentLog, incoming: DataFrame, strict: bool, version: Sequence[str] = ()
+) -> DataFrame:
+    """Read, check and write only the incoming keys. `refresh_stale_marts` then carries the changes to the marts."""
+    table, incoming = log.dimension, checkpoint(incoming)
+    merged = checkpoint(upsert(warehouse.read_keys(table, incoming), incoming, table.key, version))
+    enforce(merged, table, strict)
+    accepted = merged.where("outcome != 'untouched'")
+    if not accepted.isEmpty():
+        log.record(warehouse, accepted)
+        warehouse.patch(table, accepted)
+    return merged
 
 
 def customer_versions(customers: DataFrame, updates: DataFrame) -> DataFrame:
@@ -73,14 +91,14 @@ def upsert_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the customer updates into a stored dimension, and return it with what happened to each customer."""
     warehouse = trial_warehouse(spark, folder, (DIM_CUSTOMERS,))
     outcomes = merge_customers(warehouse, read_for_load(spark, folder, "customer_updates"))
-    return warehouse.read(DIM_CUSTOMERS).join(outcomes, "customer_id")
+    return warehouse.read(DIM_CUSTOMERS).join(outcomes, "customer_id", "left").fillna({"outcome": "untouched"})
 
 
 def upsert_dim_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the later catalogue into a stored dimension, and return it with the columns that changed per article."""
     warehouse = trial_warehouse(spark, folder, (DIM_ARTICLES,))
     outcomes = merge_articles(warehouse, read_for_load(spark, folder, "article_updates"))
-    return warehouse.read(DIM_ARTICLES).join(outcomes, "article_id")
+    return warehouse.read(DIM_ARTICLES).join(outcomes, "article_id", "left").fillna({"outcome": "untouched"})
 
 
 def customer_history(spark: SparkSession, folder: str) -> DataFrame:

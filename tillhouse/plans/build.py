@@ -9,10 +9,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.constraints import ConstraintError, enforce
+from tillhouse.operators.constraints import ConstraintError, enforce, watch_columns
 from tillhouse.operators.profiles import table_totals
 from tillhouse.operators.rows import stamp_load_time
-from tillhouse.plans.layout import FACT_OPTIONS, laid_out
+from tillhouse.plans.amendment_log import ARTICLE_AMENDMENTS, CUSTOMER_AMENDMENTS, AmendmentLog
+from tillhouse.plans.layout import FACT_OPTIONS, dealt_by_month, in_file_order, laid_out
 from tillhouse.plans.marts import earliest_rows, mart_rows
 from tillhouse.plans.model import ExtractModel, StoredModel, open_model
 from tillhouse.plans.staging import as_one_commit, staged_with_lineage
@@ -46,18 +47,17 @@ class BuildReport(NamedTuple):
     preview: DataFrame
 
 
-def store_dimension(warehouse: Warehouse, table: Table, rows: DataFrame, strict: bool = False) -> DataFrame:
-    """Check a dimension's key and column limits, and only then replace it. Returns the rows that were checked."""
+def store_dimension(warehouse: Warehouse, table: Table, rows: DataFrame, strict: bool = False) -> None:
+    """Check a dimension's key and column limits, and only then replace it."""
     rows = checkpoint(rows)
     enforce(rows, table, strict)
     warehouse.replace(table, rows)
-    return rows
 
 
 def store_fact(warehouse: Warehouse, fact: DataFrame, strict: bool = False) -> None:
-    """Check the fact's required columns and limits, and only then replace it, laid out for lookups."""
-    enforce(fact, FACT_TRANSACTIONS, strict)
-    warehouse.replace(FACT_TRANSACTIONS, laid_out(fact), FACT_OPTIONS)
+    """Compute the fact once, into a new version laid out for lookups that is published only if it passes its checks."""
+    watched, check = watch_columns(dealt_by_month(fact), FACT_TRANSACTIONS, strict)
+    warehouse.replace(FACT_TRANSACTIONS, in_file_order(watched), FACT_OPTIONS, approve=check)
 
 
 def store_marts(warehouse: Warehouse, marts: Sequence[Table] = MARTS) -> None:
@@ -68,14 +68,18 @@ def store_marts(warehouse: Warehouse, marts: Sequence[Table] = MARTS) -> None:
 
 
 def build_tables(warehouse: Warehouse, strict: bool = False) -> Warehouse:
-    """Rebuild the dimensions, the fact and the marts. Staging is only read."""
+    """Rebuild the dimensions, with their amendments, the fact and the marts. Staging is only read."""
+
+    def store_amended(log: AmendmentLog, rows: DataFrame) -> None:
+        store_dimension(warehouse, log.dimension, log.reapplied(warehouse, rows), strict)
+
     staging = StoredModel(warehouse)
     warehouse.create_if_absent(*STAR_TABLES)
     concurrently(
         warehouse.spark,
         lambda: store_fact(warehouse, purchase_fact(staging.staged_lines), strict),
-        lambda: store_dimension(warehouse, DIM_ARTICLES, article_dimension(staging.staged_articles), strict),
-        lambda: store_dimension(warehouse, DIM_CUSTOMERS, customer_dimension(staging.staged_customers), strict),
+        lambda: store_amended(ARTICLE_AMENDMENTS, article_dimension(staging.staged_articles)),
+        lambda: store_amended(CUSTOMER_AMENDMENTS, customer_dimension(staging.staged_customers)),
     )
     store_marts(warehouse)
     return warehouse

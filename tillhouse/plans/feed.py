@@ -7,14 +7,14 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import month_key, total_amount
-from tillhouse.operators.rows import labelled, union_all
+from tillhouse.operators.rows import labelled, no_rows, union_all
+from tillhouse.plans.amendment_log import months_with_old_attributes
 from tillhouse.plans.build import trial_warehouse
 from tillhouse.plans.cleaning import clean_lines, rejected_lines
 from tillhouse.plans.layout import FACT_OPTIONS, laid_out
@@ -39,16 +39,24 @@ from tillhouse.tables import (
 logger = logging.getLogger(__name__)
 
 
+def unseen_lines(feed: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each feed line whose `line_id` is not among those `seen`, once.
+
+    Only seen ids within the range of the new ones are read, which for a feed with rising ids is a small part of its
+    history.
+    """
+    lowest, highest = feed.agg(F.min("line_id"), F.max("line_id")).first()
+    may_match = seen.where(F.col("line_id").between(F.lit(lowest), F.lit(highest)))
+    return checkpoint(feed.dropDuplicates(["line_id"]).join(may_match, "line_id", "left_anti"))
+
+
 def stage_delivery(warehouse: Warehouse, feed: DataFrame, delivery: str) -> DataFrame:
     """Stage, or quarantine, the feed lines whose `line_id` no other delivery has brought. Returns the staged ones.
 
-    They are stored under the delivery's name, so repeating a delivery replaces it. Only stored ids within the range
-    of the new ones are read, which for a feed with rising ids is a small part of its history.
+    They are stored under the delivery's name, so repeating a delivery replaces it.
     """
-    lowest, highest = feed.agg(F.min("line_id"), F.max("line_id")).first()
-    may_match = (F.col("delivery") != delivery) & F.col("line_id").between(F.lit(lowest), F.lit(highest))
-    seen = union_all(warehouse.read_or_empty(t).where(may_match).select("line_id") for t in (STG_FEED, REJECTED_FEED))
-    fresh = checkpoint(feed.dropDuplicates(["line_id"]).join(seen, "line_id", "left_anti"))
+    seen = union_all(warehouse.read_or_empty(t).select("line_id", "delivery") for t in (STG_FEED, REJECTED_FEED))
+    fresh = unseen_lines(feed, seen.where(F.col("delivery") != delivery))
     concurrently(
         warehouse.spark,
         lambda: warehouse.replace_partition(STG_FEED, delivery, clean_lines(fresh)),
@@ -81,45 +89,45 @@ def months_behind(staged: dict[str, int], stored: dict[str, int]) -> list[str]:
     return [month for month in sorted(staged)[1:-1] if stored.get(month) != staged[month]]
 
 
-def fact_of_months(staged: DataFrame, months: Sequence[str]) -> DataFrame:
-    """The fact rows of some months. The date range lets the scan skip staged files that hold none of them."""
-    first, last = F.to_date(F.lit(f"{min(months)}-01")), F.last_day(F.lit(f"{max(months)}-01"))
-    return fact_rows(staged.where(F.col("t_dat").between(first, last) & month_key("t_dat").isin(*months)))
+def apply_feed(warehouse: Warehouse, feed: DataFrame) -> list[str]:
+    """Add a delivery to staging and to the fact, and return the months that changed."""
+    return catch_up_fact(warehouse, stage_delivery(warehouse, feed, f"load-{uuid.uuid4().hex}"))
 
 
-def apply_feed(warehouse: Warehouse, feed: DataFrame) -> list[str]:
-    """Add a delivery to staging and to the fact, and return the months that changed.
+def catch_up_fact(warehouse: Warehouse, new: DataFrame | None = None) -> list[str]:
+    """Bring the fact level with staging, whichever job staged the lines, and return the months that changed.
 
-    Late lines are appended to their months, whose files stay as they are. A month that lacks more than the new
-    lines is written from staging instead: one that was trimmed until now, or one that a failed run left behind.
+    A month that lacks just the `new` staged lines has them appended, and its files stay as they are. Any other is
+    written from staging: one that was trimmed until now, that a stream added to, or that a failed run left behind.
     Lines of the newest month wait in staging.
     """
-    new = stage_delivery(warehouse, feed, f"load-{uuid.uuid4().hex}")
-    staged = StoredModel(warehouse).staged_lines
-    lines = monthly_lines(
-        staged=staged_months(staged), new=staged_months(new), fact=stored_months(warehouse, FACT_TRANSACTIONS)
-    )
+    new = no_rows(warehouse.spark, STG_FEED) if new is None else new
+    model, in_fact = StoredModel(warehouse), stored_months(warehouse, FACT_TRANSACTIONS)
+    lines = monthly_lines(staged=staged_months(model.staged_lines), new=staged_months(new), fact=in_fact)
     changed = months_behind(lines["staged"], lines["fact"])
     extended = [m for m in changed if lines["fact"].get(m, 0) + lines["new"].get(m, 0) == lines["staged"][m]]
     rewritten = [month for month in changed if month not in extended]
     if extended:
-        warehouse.append(FACT_TRANSACTIONS, laid_out(fact_of_months(new, extended)), FACT_OPTIONS)
+        late = fact_rows(new.where(month_key("t_dat").isin(extended)))
+        warehouse.append(FACT_TRANSACTIONS, laid_out(late), FACT_OPTIONS)
     if rewritten:
-        warehouse.replace_partitions(FACT_TRANSACTIONS, laid_out(fact_of_months(staged, rewritten)), FACT_OPTIONS)
+        whole = fact_rows(model.staged_lines_of(rewritten))
+        warehouse.replace_partitions(FACT_TRANSACTIONS, laid_out(whole), FACT_OPTIONS)
     logger.info("Fact months extended: %s; written anew: %s", extended, rewritten)
     return changed
 
 
 def refresh_stale_marts(warehouse: Warehouse) -> list[str]:
-    """Rebuild the months in which a mart lags the stored fact, and return them.
+    """Rebuild the months in which a mart lags the stored fact or an amended dimension, and return them.
 
     Distinct counts cannot be added to, so such a month is recomputed from the fact. Other months are not touched.
     """
     lines = monthly_lines(**{table.name: stored_months(warehouse, table) for table in (FACT_TRANSACTIONS, *MARTS)})
     model = StoredModel(warehouse)
 
-    def refresh(mart: Table) -> list[str]:
-        stale = [month for month, rows in lines[FACT_TRANSACTIONS.name].items() if lines[mart.name].get(month) != rows]
+    def refresh(mart: Table) -> set[str]:
+        stale = {month for month, rows in lines[FACT_TRANSACTIONS.name].items() if lines[mart.name].get(month) != rows}
+        stale |= months_with_old_attributes(warehouse, mart)
         if stale:
             fact = model.fact.where(F.col("transaction_ym").isin(stale))
             warehouse.replace_partitions(mart, mart_rows(mart, fact, model))

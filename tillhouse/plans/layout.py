@@ -32,8 +32,15 @@ def laid_out(fact: DataFrame) -> DataFrame:
     Months become folders; rebalancing gives a large month many tasks and lets small ones share one. Inside a file
     rows run by channel, then article, so page statistics skip the other channels and articles.
     """
-    by_month = fact.hint("rebalance", "transaction_ym")
-    return by_month.sortWithinPartitions("transaction_ym", "sales_channel_id", "article_id", "transaction_date")
+    return in_file_order(dealt_by_month(fact))
+
+
+def dealt_by_month(fact: DataFrame) -> DataFrame:
+    return fact.hint("rebalance", "transaction_ym")
+
+
+def in_file_order(fact: DataFrame) -> DataFrame:
+    return fact.sortWithinPartitions("transaction_ym", "sales_channel_id", "article_id", "transaction_date")
 
 
 def find_purchases(fact: DataFrame, column: str, value: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.months import KeptRange
+from tillhouse.operators.rows import union_all
 from tillhouse.plans.cleaning import clean_articles, clean_customers, clean_lines
 from tillhouse.plans.star import article_dimension, customer_dimension, fact_rows, kept_range_of_raw
 from tillhouse.sources.extracts import read_extract, read_purchases
@@ -16,6 +18,7 @@ from tillhouse.tables import (
     DIM_CUSTOMERS,
     FACT_TRANSACTIONS,
     LINE_COLUMNS,
+    STG_ARRIVALS,
     STG_ARTICLES,
     STG_CUSTOMERS,
     STG_FEED,
@@ -60,7 +63,7 @@ class ExtractModel:
 
 
 class StoredModel:
-    """The same tables, read from a built warehouse. Staged lines include those that came through the feed."""
+    """The same tables, read from a built warehouse. Staged lines include those that were fed or streamed in."""
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
@@ -75,8 +78,12 @@ class StoredModel:
 
     @property
     def staged_lines(self) -> DataFrame:
-        fed = self.warehouse.read_or_empty(STG_FEED).select(*LINE_COLUMNS)
-        return self.warehouse.read(STG_TRANSACTIONS).select(*LINE_COLUMNS).unionByName(fed)
+        return self.staged_lines_of(None)
+
+    def staged_lines_of(self, months: Sequence[str] | None) -> DataFrame:
+        """The staged lines of some months, read from those months' files alone; or of all."""
+        later = (self.warehouse.read_or_empty(table, months) for table in (STG_FEED, STG_ARRIVALS))
+        return union_all(rows.select(*LINE_COLUMNS) for rows in (self.warehouse.read(STG_TRANSACTIONS, months), *later))
 
     @cached_property
     def kept(self) -> KeptRange:

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions import coerce_date, normalize_string
 from tillhouse.plans.build import trial_warehouse
 from tillhouse.plans.cleaning import clean_lines
-from tillhouse.plans.feed import apply_feed, fact_of_months
+from tillhouse.plans.feed import apply_feed
 from tillhouse.plans.layout import FACT_OPTIONS, laid_out
 from tillhouse.plans.marts import sales_figures
 from tillhouse.plans.model import StoredModel
 from tillhouse.plans.staging import rejected_transactions
+from tillhouse.plans.star import fact_rows
 from tillhouse.sources.extracts import read_for_load
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import FACT_TRANSACTIONS, STG_TRANSACTIONS
@@ -51,7 +52,7 @@ def compact_fact(warehouse: Warehouse, max_small_files: int = 8) -> list[str]:
     files = small.groupBy("transaction_ym").agg(F.count_distinct("_metadata.file_path").alias("files"))
     months = sorted(row.transaction_ym for row in files.where(F.col("files") > max_small_files).collect())
     if months:
-        rows = fact_of_months(StoredModel(warehouse).staged_lines, months)
+        rows = fact_rows(StoredModel(warehouse).staged_lines_of(months))
         warehouse.replace_partitions(FACT_TRANSACTIONS, laid_out(rows), FACT_OPTIONS)
     logger.info("Fact months compacted: %s", months)
     return months

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from tillhouse.operators.batches import Batches
 from tillhouse.operators.profiles import audit_batches
 from tillhouse.plans.cleaning import clean_lines, rejected_lines
-from tillhouse.plans.staging import DEFAULTS, LoadSettings, Source, enforce_line_limits, read_source, with_lineage
+from tillhouse.plans.staging import DEFAULTS, LoadSettings, Source, checked_source, with_lineage
 from tillhouse.quality.profiles import PROFILED_LINE_COLUMNS
 from tillhouse.quality.reports import Reports
-from tillhouse.scratch import checkpoint
+from tillhouse.scratch import checkpoint, materialize, temporary_tables
 from tillhouse.session import concurrently
 from tillhouse.sources.ledger import Ledger
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.tables import LINE_COLUMNS, REJECTED_FEED, REJECTED_TRANSACTIONS, STG_FEED, STG_TRANSACTIONS
+from tillhouse.tables import LATER_PURCHASES, LINE_COLUMNS, REJECTED_TRANSACTIONS, STG_TRANSACTIONS
 
 logger = logging.getLogger(__name__)
 
@@ -27,9 +27,9 @@ _BATCHES_PER_CORE = 4
 class ResumableLoad:
     """One attempt at loading `stg_transactions` under a run id. Make another with the same id to carry on.
 
-    Consecutive batches are written in parallel into a folder named after the first, and are committed, all or none,
-    by their ledger entry. The ledger is the only state: an attempt starts after its last batch, which is also the
-    name of any folder left uncommitted, so leftovers are written over.
+    Consecutive batches are written in parallel as a draft that readers of the table do not see. Their ledger entry
+    commits them, all or none, and only then is the draft revealed. The ledger is the only state: an attempt checks
+    that it has the same source, reveals what is committed, and writes over any draft that is not.
     """
 
     def __init__(self, warehouse: Warehouse, source: Source, run_id: int, settings: LoadSettings = DEFAULTS) -> None:
@@ -39,32 +39,39 @@ class ResumableLoad:
         self.ledger = Ledger(warehouse)
         if self.ledger.next_run() > run_id + 1:
             raise ValueError(f"Run {run_id} cannot carry on, because a later run has loaded staging since.")
-        self.raw = read_source(warehouse.spark, source, LINE_COLUMNS, settings.strict)
+        with temporary_tables(warehouse.spark) as store:
+            raw = checked_source(warehouse.spark, "raw_transactions", source, settings.strict, store)
+            # Parsed CSV is stored with its `src_ord`, so that each commit can skip to its own range.
+            self.raw = raw if isinstance(source, DataFrame) else materialize(raw)
         self.batches = Batches.of(self.raw, settings.batch_size)
         self.last_batch = self.batches.last_id()
-        progress = self.ledger.read(run_id).agg(F.max("batch_id"), F.sum("raw_count")).first()
-        self.committed, rows = (figure or 0 for figure in progress)
-        if rows and rows != self.batches.between(1, self.committed).raw_counts().agg(F.sum("raw_count")).first()[0]:
+
+        fingerprint = f"{settings.batch_size}_{_fingerprint(self.raw)}"
+        progress = self.ledger.read(run_id).agg(F.max("batch_id"), F.max("attempt")).first()
+        self.committed, committed_by = (figure or 0 for figure in progress)
+        if self.committed and not self.ledger.had_source(run_id, committed_by, fingerprint):
             raise ValueError(f"Run {run_id} was started with another source or batch size.")
         self.attempt = self.ledger.begin_attempt(run_id)
+        self.ledger.note_source(run_id, self.attempt, fingerprint)
+        for first in self.ledger.first_batches(run_id):
+            warehouse.reveal_draft(STG_TRANSACTIONS, first)
 
     def write(self, last: int) -> None:
-        """Store the lines of the batches after the committed ones, up to `last`. They do not count yet."""
+        """Draft the lines of the batches after the committed ones, up to `last`. Nobody sees them yet."""
         first = self.committed + 1
         batches = self.batches.between(first, last)
-        raw = self.raw.where(batches.covers())
-        enforce_line_limits(raw, self.settings.strict)
         if first == 1:
-            self.warehouse.truncate(STG_TRANSACTIONS, STG_FEED, REJECTED_FEED)
-        lines = with_lineage(clean_lines(raw), batches, self.settings.load_time)
-        self.warehouse.replace_partition(STG_TRANSACTIONS, first, lines)
+            self.warehouse.truncate(STG_TRANSACTIONS, *LATER_PURCHASES)
+        lines = with_lineage(clean_lines(self.raw.where(batches.covers())), batches, self.settings.load_time)
+        self.warehouse.draft_partition(STG_TRANSACTIONS, first, lines)
 
     def commit(self, last: int) -> None:
-        """Count the batches just written, up to `last`, and enter them in the ledger."""
+        """Count the batches just written, up to `last`, enter them in the ledger, and show them to readers."""
         first = self.committed + 1
-        stored = self.warehouse.read(STG_TRANSACTIONS).where(F.col("first_batch") == first)
+        stored = self.warehouse.read_draft(STG_TRANSACTIONS, first)
         counts = audit_batches(self.batches.between(first, last), stored, LINE_COLUMNS)
         self.ledger.append(counts, self.run_id, first, self.attempt)
+        self.warehouse.reveal_draft(STG_TRANSACTIONS, first)
         self.committed = last
         logger.info("Run %d: committed batches %d to %d of %d", self.run_id, first, last, self.last_batch)
 
@@ -89,6 +96,12 @@ class ResumableLoad:
         )
 
 
+def _fingerprint(raw: DataFrame) -> str:
+    """A digest of every value and its place in the source, however the rows are partitioned."""
+    line = F.xxhash64("src_ord", *LINE_COLUMNS, *map(F.isnull, LINE_COLUMNS))
+    return "{}_{}".format(*raw.agg(F.count("*"), F.bit_xor(line)).first())
+
+
 def describe_batches(warehouse: Warehouse, run_id: int) -> DataFrame:
     """Each batch of a run as staging holds it, with the attempt that committed it and its number of ledger rows."""
     stored = warehouse.read(STG_TRANSACTIONS).groupBy("batch_id").agg(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,25 +15,25 @@ from tillhouse.operators.batches import BATCH_SIZE, Batches
 from tillhouse.operators.constraints import ConstraintError, enforce_columns, length_rules
 from tillhouse.operators.profiles import audit_batches, audit_records, merge_audits
 from tillhouse.operators.rows import MissingColumnError, labelled, stamp_load_time
+from tillhouse.plans.amendment_log import AMENDMENTS_TO
 from tillhouse.plans.cleaning import clean_articles, clean_customers, clean_lines, rejected_lines
+from tillhouse.quality.checks import enforce_ranges
 from tillhouse.quality.profiles import PROFILED_LINE_COLUMNS
 from tillhouse.quality.reports import CHINESE, ReportLabels, Reports
-from tillhouse.scratch import checkpoint, materialize
+from tillhouse.scratch import Store, checkpoint, temporary_tables
 from tillhouse.session import concurrently
 from tillhouse.sources.csv import scan_csv_strings
-from tillhouse.sources.extracts import read_for_load, read_purchases, read_sources
+from tillhouse.sources.extracts import SOURCE_COLUMNS, read_for_load, read_purchases, read_sources
 from tillhouse.sources.ledger import COUNTS, Ledger
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import (
     ARTICLE_COLUMNS,
     CUSTOMER_COLUMNS,
-    LINE_COLUMNS,
-    REJECTED_FEED,
+    LATER_PURCHASES,
     REJECTED_TRANSACTIONS,
     STAGING_TABLES,
     STG_ARTICLES,
     STG_CUSTOMERS,
-    STG_FEED,
     STG_TRANSACTIONS,
     Table,
 )
@@ -57,7 +58,10 @@ class Sources(NamedTuple):
 
 @dataclass(frozen=True)
 class LoadSettings:
-    """How to load. `strict` turns over-long text and malformed CSV records into errors; `load_time` fixes the stamp."""
+    """How to load. `load_time` fixes the stamp.
+
+    `strict` turns over-long text, out-of-range numbers and malformed CSV records into errors.
+    """
 
     batch_size: int = BATCH_SIZE
     strict: bool = False
@@ -68,38 +72,62 @@ class LoadSettings:
 DEFAULTS = LoadSettings()
 
 
-def read_source(spark: SparkSession, source: Source, columns: list[str], strict: bool = False) -> DataFrame:
-    """`src_ord` and the named text columns of a source. Headers match in any case; a missing column is an error."""
-    if isinstance(source, DataFrame):
-        missing = {"src_ord", *columns} - {name.lower() for name in source.columns}
-        if missing:
-            raise MissingColumnError(f"The source lacks {', '.join(sorted(missing))}")
-        return source.select("src_ord", *columns)
-    rows = scan_csv_strings(spark, source, columns, ignore_case=True).rows
-    malformed = rows.where("malformed").select("file_name", "record_no").first() if strict else None
-    if malformed:
-        raise ConstraintError(f"{malformed.file_name}: record {malformed.record_no} has the wrong number of fields")
-    # Stored by column, so that later passes can read `src_ord` alone, or skip to a range of it.
-    return materialize(rows.select("src_ord", *columns))
+def checked_source(spark: SparkSession, name: str, source: Source, strict: bool, store: Store) -> DataFrame:
+    """`src_ord` and the text columns of the named kind of source, once it has passed all checks for its table.
+
+    Headers match in any case, and a missing column is an error. CSV is parsed once, into a table of `store`.
+    """
+    columns = SOURCE_COLUMNS[name]
+    raw = source if isinstance(source, DataFrame) else _read_csv(spark, name, source, strict, store)
+    if missing := {"src_ord", *columns} - {column.lower() for column in raw.columns}:
+        raise MissingColumnError(f"The source lacks {', '.join(sorted(missing))}")
+    raw = raw.select("src_ord", *columns)
+    if strict:
+        enforce_ranges(name, raw)
+    limits = {
+        "raw_articles": lambda: enforce_columns(clean_articles(raw), STG_ARTICLES, strict),
+        "raw_customers": lambda: enforce_columns(clean_customers(raw), STG_CUSTOMERS, strict),
+        "raw_transactions": lambda: enforce_line_limits(raw, strict),
+    }
+    limits[name]()
+    return raw
+
+
+def checked_sources(spark: SparkSession, sources: Sources, strict: bool, store: Store) -> Sources:
+    """All three sources, checked side by side, so that nothing need be written before all have passed."""
+    checks = (partial(checked_source, spark, *named, strict, store) for named in zip(SOURCE_COLUMNS, sources))
+    return Sources(*concurrently(spark, *checks))
+
+
+def _read_csv(spark: SparkSession, name: str, path: str, strict: bool, store: Store) -> DataFrame:
+    """Only articles have free text with line breaks. A purchase line with an open quote goes to quarantine whole."""
+    dialect = {"line_breaks": name == "raw_articles", "keep_unclosed_whole": name == "raw_transactions"}
+    rows = scan_csv_strings(spark, path, SOURCE_COLUMNS[name], ignore_case=True, store=store, **dialect).rows
+    if strict and (malformed := rows.where("malformed").select("file_name", "record_no").first()):
+        raise ConstraintError(f"{malformed.file_name}: record {malformed.record_no} is malformed")
+    return rows
 
 
 def load_articles(warehouse: Warehouse, source: Source, settings: LoadSettings = DEFAULTS) -> DataFrame:
     """Replace `stg_articles` and its report. Returns the load's audit row."""
-    staged = clean_articles(read_source(warehouse.spark, source, ARTICLE_COLUMNS, settings.strict))
-    return _load_records(warehouse, STG_ARTICLES, staged, ARTICLE_COLUMNS, settings)
+    with temporary_tables(warehouse.spark) as store:
+        raw = checked_source(warehouse.spark, "raw_articles", source, settings.strict, store)
+        return _store_records(warehouse, STG_ARTICLES, clean_articles(raw), ARTICLE_COLUMNS, settings)
 
 
 def load_customers(warehouse: Warehouse, source: Source, settings: LoadSettings = DEFAULTS) -> DataFrame:
     """Replace `stg_customers` and its report. Returns the load's audit row."""
-    staged = clean_customers(read_source(warehouse.spark, source, CUSTOMER_COLUMNS, settings.strict))
-    return _load_records(warehouse, STG_CUSTOMERS, staged, CUSTOMER_COLUMNS, settings)
+    with temporary_tables(warehouse.spark) as store:
+        raw = checked_source(warehouse.spark, "raw_customers", source, settings.strict, store)
+        return _store_records(warehouse, STG_CUSTOMERS, clean_customers(raw), CUSTOMER_COLUMNS, settings)
 
 
-def _load_records(
+def _store_records(
     warehouse: Warehouse, table: Table, staged: DataFrame, columns: list[str], settings: LoadSettings
 ) -> DataFrame:
-    enforce_columns(staged, table, settings.strict)
+    """A full extract supersedes the amendments made since the last one, so those are cleared."""
     warehouse.replace(table, stamp_load_time(staged, settings.load_time))
+    warehouse.truncate(AMENDMENTS_TO[table].table)
     stored = warehouse.read(table)
     Reports(warehouse, settings.labels).write_records(table.name.removeprefix("stg_"), stored, columns)
     logger.info("Loaded %s", table.name)
@@ -127,20 +155,22 @@ def load_transactions(
 ) -> DataFrame:
     """Replace `stg_transactions`, its quarantine and its reports, and add a run to the ledger. Returns its audit row.
 
-    The source is the whole purchase history, so lines that had come through the feed are cleared as well. Reports
+    The source is the whole purchase history, so lines that came in later deliveries are cleared as well. Reports
     and ledger count what was stored, and are written after it.
     """
-    spark, ledger = warehouse.spark, Ledger(warehouse)
-    raw = read_source(spark, source, LINE_COLUMNS, settings.strict)
-    batches, _ = concurrently(
-        spark, lambda: Batches.of(raw, settings.batch_size), lambda: enforce_line_limits(raw, settings.strict)
-    )
+    with temporary_tables(warehouse.spark) as store:
+        raw = checked_source(warehouse.spark, "raw_transactions", source, settings.strict, store)
+        return _store_lines(warehouse, raw, settings, run_id)
+
+
+def _store_lines(warehouse: Warehouse, raw: DataFrame, settings: LoadSettings, run_id: int | None) -> DataFrame:
+    spark, ledger, batches = warehouse.spark, Ledger(warehouse), Batches.of(raw, settings.batch_size)
     staged = as_one_commit(with_lineage(clean_lines(raw), batches, settings.load_time))
     concurrently(
         spark,
         lambda: warehouse.replace(STG_TRANSACTIONS, staged),
         lambda: warehouse.replace(REJECTED_TRANSACTIONS, rejected_lines(raw)),
-        lambda: warehouse.truncate(STG_FEED, REJECTED_FEED),
+        lambda: warehouse.truncate(*LATER_PURCHASES),
     )
     audits = checkpoint(audit_batches(batches, warehouse.read(STG_TRANSACTIONS), PROFILED_LINE_COLUMNS))
     concurrently(
@@ -155,16 +185,18 @@ def load_transactions(
 def load_staging(
     warehouse: Warehouse, sources: Sources, settings: LoadSettings = DEFAULTS, run_id: int | None = None
 ) -> DataFrame:
-    """Reload all three staging tables; no earlier row survives.
+    """Reload all three staging tables; no earlier row survives. If any source is refused, nothing is written.
 
     Returns `table_name`, `raw_count`, `clean_count`, `removed_count` and `null_cells` for each.
     """
-    audits = concurrently(
-        warehouse.spark,
-        lambda: load_articles(warehouse, sources.articles, settings),
-        lambda: load_customers(warehouse, sources.customers, settings),
-        lambda: load_transactions(warehouse, sources.transactions, settings, run_id),
-    )
+    with temporary_tables(warehouse.spark) as store:
+        articles, customers, lines = checked_sources(warehouse.spark, sources, settings.strict, store)
+        audits = concurrently(
+            warehouse.spark,
+            lambda: _store_records(warehouse, STG_ARTICLES, clean_articles(articles), ARTICLE_COLUMNS, settings),
+            lambda: _store_records(warehouse, STG_CUSTOMERS, clean_customers(customers), CUSTOMER_COLUMNS, settings),
+            lambda: _store_lines(warehouse, lines, settings, run_id),
+        )
     summary = labelled("table_name", {table.name: audit for table, audit in zip(STAGING_TABLES, audits)})
     return summary.selectExpr("table_name", *COUNTS, "aggregate(null_counts, 0L, (a, b) -> a + b) AS null_cells")
 

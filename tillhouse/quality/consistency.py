@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import ascii_lower, total_amount, zero_pad_id
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import labelled
+from tillhouse.plans.amendment_log import months_with_old_attributes
 from tillhouse.plans.build import trial_warehouse
 from tillhouse.plans.cleaning import clean_lines
 from tillhouse.plans.marts import sales_figures
@@ -94,7 +95,10 @@ def code_conflicts(articles: DataFrame) -> DataFrame:
 
 
 def reconcile(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
-    """Compare each stored mart with a fact, month by month. `status` is `balanced`, `stale` or `missing`."""
+    """Compare each stored mart with a fact, month by month. `status` is `balanced`, `stale` or `missing`.
+
+    A month is also stale if it shows attributes that have been amended since.
+    """
     marts = labelled(
         "mart_name",
         {mart.name: warehouse.read(mart).select(mart.partition, "transaction_count", mart.amount) for mart in MARTS},
@@ -110,6 +114,8 @@ def reconcile(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
         .withColumn("mart_name", F.explode(F.lit([mart.name for mart in MARTS])))
     )
     agrees = F.expr("mart_transactions = fact_transactions AND mart_amount = fact_amount")
+    overtaken = [f"{mart.name} {month}" for mart in MARTS for month in months_with_old_attributes(warehouse, mart)]
+    agrees &= ~F.concat_ws(" ", "mart_name", "transaction_ym").isin(overtaken)
     status = F.when(F.col("mart_rows") == 0, "missing").when(agrees, "balanced").otherwise("stale")
     return held.join(due, ["mart_name", "transaction_ym"], "full").fillna(0).withColumn("status", status)
 

@@ -49,6 +49,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not in use yet."""
+    file_system, location = _locate(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"{path} could not be moved to {new_path}")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file. It is an error if the file is already there."""
     file_system, location = _locate(spark, path)

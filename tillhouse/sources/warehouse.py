@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import scratch
-from tillhouse.operators.rows import conform_schema, no_rows
+from tillhouse.functions import month_key
+from tillhouse.operators.joins import key_filter
+from tillhouse.operators.rows import conform_schema, dedup_by_key, no_rows
 from tillhouse.session import concurrently
 from tillhouse.sources import files
 from tillhouse.tables import Field, Table
 
 Options = Mapping[str, str] | None
 
+MAX_PATCHES = 50
+_MONTH_FOLDER = "month"
+
 
 def _plain(name: str) -> str:
     """A name that cannot lead a write out of its folder."""
@@ -30,6 +35,7 @@ class Warehouse:
 
     A versioned table alternates between two folders. A replacement is written to the idle one and takes effect when
     its marker file appears, so a failed write leaves the table as it was, and a table can be rebuilt from itself.
+    One with a key can also be patched: only the new rows are written, and readers lay them over the old.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -51,12 +57,19 @@ class Warehouse:
     def exists(self, table: Table) -> bool:
         return files.exists(self.spark, self.location(table))
 
-    def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(self.location(table)).select(*table.columns)
+    def read(self, table: Table, months: Sequence[str] | None = None) -> DataFrame:
+        """The table's rows; of a dated table, only the files of some `months` if those are given."""
+        rows = self._scan(table, self.location(table))
+        return self._patched(table, rows if months is None else rows.where(F.col(_MONTH_FOLDER).isin(*months)))
+
+    def read_keys(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows whose key occurs in `keys`. The scans skip the data that cannot hold any."""
+        wanted = key_filter(keys, table.key)
+        return self._patched(table, wanted(self._scan(table, self.location(table))), wanted)
 
-    def read_or_empty(self, table: Table) -> DataFrame:
+    def read_or_empty(self, table: Table, months: Sequence[str] | None = None) -> DataFrame:
         """The table's rows, or none if it has not been created yet."""
-        return self.read(table) if self.exists(table) else no_rows(self.spark, table)
+        return self.read(table, months) if self.exists(table) else no_rows(self.spark, table)
 
     def create(self, *tables: Table) -> None:
         """Create tables empty and typed, in place of any that exist."""
@@ -71,21 +84,37 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame, options: Options = None) -> None:
         """Add rows, matching their columns to the table's by name."""
-        if table.versioned:
+        if table.versioned and not (table.partition and self._version(table)):
             self.replace(table, self.read_or_empty(table).unionByName(conform_schema(rows, table)), options)
         else:
             self._writer(table, rows, options).mode("append").parquet(self.location(table))
 
-    def replace(self, table: Table, rows: DataFrame, options: Options = None) -> None:
-        """Make these rows the table's whole content."""
+    def replace(
+        self, table: Table, rows: DataFrame, options: Options = None, approve: Callable[[], None] = lambda: None
+    ) -> None:
+        """Make these rows the table's whole content.
+
+        A versioned table calls `approve` between writing and publishing them, and stays as it was if that raises.
+        """
         writer = self._writer(table, rows, options).mode("overwrite").option("partitionOverwriteMode", "static")
         if table.versioned:
             version = self._version(table) + 1
             writer.parquet(self._slot(table, version))
+            approve()
             files.touch(self.spark, self.path(table.name, "_versions", str(version)))
         else:
             writer.parquet(self.location(table))
 
+    def patch(self, table: Table, rows: DataFrame) -> None:
+        """Add rows with unique keys, in place of any stored ones with those keys, all or none. No other is rewritten.
+
+        After `MAX_PATCHES`, the patches are folded into a new version so that reading stays cheap.
+        """
+        number = len(self._patches(table)) + 1
+        self._writer(table, rows, None).mode("overwrite").parquet(f"{self.location(table)}/_patches/patch={number}")
+        if number >= MAX_PATCHES:
+            self.replace(table, self.read(table))
+
     def save_as(self, name: str, rows: DataFrame) -> Table:
         """Replace the named table by a query's result, with the query's own schema. Returns its description."""
         table = Table(name, tuple(Field(*column) for column in rows.dtypes))
@@ -94,13 +123,26 @@ class Warehouse:
 
     def replace_partitions(self, table: Table, rows: DataFrame, options: Options = None) -> None:
         """Replace the partitions that these rows fall in, and leave the files of all others alone."""
+        if table.versioned:
+            self.create_if_absent(table)
         writer = self._writer(table, rows, options).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.location(table))
 
     def replace_partition(self, table: Table, value: int | str, rows: DataFrame) -> None:
         """Make these rows, even if there are none, the content of one partition. Doing so twice is harmless."""
-        rows = conform_schema(rows.withColumn(table.partition, F.lit(value)), table).drop(table.partition)
-        rows.write.mode("overwrite").parquet(self.partition_folder(table, value))
+        self._write_partition(table, value, rows, self.partition_folder(table, value))
+
+    def draft_partition(self, table: Table, value: int, rows: DataFrame) -> None:
+        """Store a new partition where readers of the table do not see it, in place of any earlier draft of it."""
+        self._write_partition(table, value, rows, self._draft(table, value))
+
+    def read_draft(self, table: Table, value: int) -> DataFrame:
+        return self._scan(table, self._draft(table, value)).drop(table.partition)
+
+    def reveal_draft(self, table: Table, value: int) -> None:
+        """Make a drafted partition part of the table, unless that has been done already."""
+        if files.exists(self.spark, self._draft(table, value)):
+            files.move(self.spark, self._draft(table, value), self.partition_folder(table, value))
 
     def partition_folder(self, table: Table, value: int | str) -> str:
         return f"{self.location(table)}/{table.partition}={_plain(str(value))}"
@@ -116,7 +158,40 @@ class Warehouse:
     def _slot(self, table: Table, version: int) -> str:
         return self.path(table.name, f"slot-{version % 2}")
 
+    def _draft(self, table: Table, value: int) -> str:
+        return f"{self.location(table)}/_drafts/{_plain(str(value))}"
+
+    def _patches(self, table: Table) -> list[str]:
+        folder = f"{self.location(table)}/_patches"
+        patches = [f"{folder}/{name}" for name in files.names_in(self.spark, folder)]
+        return [patch for patch in patches if files.is_committed(self.spark, patch)]
+
+    def _scan(self, table: Table, folder: str) -> DataFrame:
+        schema = f"{table.schema}, {_MONTH_FOLDER} string" if table.dated_by else table.schema
+        return self.spark.read.schema(schema).parquet(folder)
+
+    def _patched(
+        self, table: Table, rows: DataFrame, wanted: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        if table.key and (patches := self._patches(table)):
+            reader = self.spark.read.schema(f"{table.schema}, patch int")
+            changes = wanted(reader.option("basePath", patches[0].rpartition("/")[0]).parquet(*patches))
+            latest = dedup_by_key(changes, table.key, [F.desc("patch")]).drop("patch")
+            rows = rows.join(changes, table.key, "left_anti").unionByName(latest)
+        return rows.select(*table.columns)
+
+    def _write_partition(self, table: Table, value: int | str, rows: DataFrame, folder: str) -> None:
+        rows = conform_schema(rows.withColumn(table.partition, F.lit(value)), table).drop(table.partition)
+        self._in_folders(table, rows, []).mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+
+    def _writer(self, table: Table, rows: DataFrame, options: Options) -> DataFrameWriter:
+        folders = [table.partition] if table.partition else []
+        return self._in_folders(table, conform_schema(rows, table), folders).options(**(options or {}))
+
     @staticmethod
-    def _writer(table: Table, rows: DataFrame, options: Options) -> DataFrameWriter:
-        writer = conform_schema(rows, table).write.options(**(options or {}))
-        return writer.partitionBy(table.partition) if table.partition else writer
+    def _in_folders(table: Table, rows: DataFrame, folders: list[str]) -> DataFrameWriter:
+        """Files are sorted by any key, so that page statistics lead a lookup to the few pages that matter."""
+        if table.dated_by:
+            rows, folders = rows.withColumn(_MONTH_FOLDER, month_key(table.dated_by)), [*folders, _MONTH_FOLDER]
+        writer = (rows.sortWithinPartitions(table.key) if table.key else rows).write
+        return writer.partitionBy(*folders) if folders else writer

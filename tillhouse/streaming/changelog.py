@@ -7,19 +7,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import key_filter
 from tillhouse.scratch import checkpoint
 from tillhouse.sources import files
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.tables import Field, Table
-
-STREAM_BATCH = Field("batch_id", "bigint")
+from tillhouse.tables import STREAM_BATCH, Table
 
 
 @dataclass(frozen=True)
 class ChangeLog:
     """A table partitioned by `batch_id`, in which a key's rows are those of the last batch that wrote the key.
 
-    Every `snapshot_every`-th batch writes all keys, so a reader never needs more than that many partitions.
+    Every `snapshot_every`-th batch writes all keys, so a reader never needs more than that many partitions. Files are
+    sorted by key, so looking up a few keys reads a few pages of each.
     """
 
     warehouse: Warehouse
@@ -32,7 +32,7 @@ class ChangeLog:
         if batch_id > 0 and batch_id % self.snapshot_every == 0:
             changed = checkpoint(changed)
             changed = changed.unionByName(self.as_of(batch_id - 1).join(changed, self.key, "left_anti"))
-        self.warehouse.replace_partition(self.table, batch_id, changed)
+        self.warehouse.replace_partition(self.table, batch_id, changed.sortWithinPartitions(self.key))
 
     def as_of(self, batch_id: int, keys: DataFrame | None = None) -> DataFrame:
         """The result as it stood after a batch, for the given keys or for all."""
@@ -40,7 +40,7 @@ class ChangeLog:
         log = self.warehouse.read_or_empty(self.table)
         log = log.where(written_in.between(batch_id - batch_id % self.snapshot_every, batch_id))
         if keys is not None:
-            log = log.join(keys.select(self.key), self.key, "left_semi")
+            log = key_filter(keys, self.key)(log)
         age = F.rank().over(Window.partitionBy(self.key).orderBy(written_in.desc()))
         return log.withColumn("_age", age).where("_age = 1").drop("_age", STREAM_BATCH.name)
 

@@ -1,4 +1,4 @@
-"""Per-customer results that stay current. Each batch writes only the customers that it concerns."""
+"""Per-customer results that stay current. A batch writes only its own customers, and every fiftieth all of them."""
 
 from __future__ import annotations
 
@@ -12,9 +12,9 @@ from tillhouse.plans.marts import sales_figures, summed_sales_figures
 from tillhouse.plans.star import in_fact_form
 from tillhouse.scratch import checkpoint
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.changelog import STREAM_BATCH, ChangeLog
+from tillhouse.streaming.changelog import ChangeLog
 from tillhouse.streaming.landing import batch_writer
-from tillhouse.tables import LINE_COUNT, TOTAL_AMOUNT, Field, Table
+from tillhouse.tables import LINE_COUNT, STREAM_BATCH, TOTAL_AMOUNT, Field, Table
 
 QUIET_DAYS = 7
 

@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.profiles import null_counts, per_column
 from tillhouse.operators.rows import labelled
-from tillhouse.plans.cleaning import clean_lines
-from tillhouse.plans.feed import stage_delivery
+from tillhouse.plans.cleaning import clean_lines, rejected_lines
+from tillhouse.plans.feed import stage_delivery, unseen_lines
+from tillhouse.session import concurrently
 from tillhouse.sources.ledger import COUNTS
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.changelog import STREAM_BATCH
-from tillhouse.streaming.landing import batch_writer
-from tillhouse.tables import LINE_COLUMNS, LINE_FIELDS, REJECTED_FEED, SRC_ORD, Field, Table
+from tillhouse.streaming.landing import batch_writer, in_source_order
+from tillhouse.tables import LINE_COLUMNS, REJECTED_ARRIVALS, STG_ARRIVALS, STREAM_BATCH, Field, Table
 
 _FILE_COUNTS = ["received_count", "resent_count", "clean_count", "removed_count", "late_count"]
 
-STG_ARRIVALS = Table("stg_arrivals", (SRC_ORD, *LINE_FIELDS, STREAM_BATCH), partition="batch_id")
 ARRIVAL_AUDIT = Table(
     "arrival_audit",
     (
@@ -32,13 +33,22 @@ ARRIVAL_AUDIT = Table(
 FEED_LEDGER = Table(
     "feed_ledger", (Field("file_name"), *(Field(n, "bigint") for n in _FILE_COUNTS), STREAM_BATCH), partition="batch_id"
 )
+LEDGERED_LINES = Table("feed_ledger_lines", (Field("line_id", "bigint"), STREAM_BATCH), partition="batch_id")
 
 
 def ingest_purchases(warehouse: Warehouse, raw: DataFrame) -> DataStreamWriter:
-    """Clean each batch of raw purchase lines into its own partition of `stg_arrivals`, and then audit it."""
+    """Commit each batch of raw purchase lines to its own partition of `stg_arrivals` and of its quarantine; audit it.
+
+    The lines reach the fact with the next build or `catch_up_fact`.
+    """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        warehouse.replace_partition(STG_ARRIVALS, batch_id, clean_lines(batch))
+        batch = in_source_order(batch, batch_id)
+        concurrently(
+            warehouse.spark,
+            lambda: warehouse.replace_partition(STG_ARRIVALS, batch_id, clean_lines(batch)),
+            lambda: warehouse.replace_partition(REJECTED_ARRIVALS, batch_id, rejected_lines(batch)),
+        )
         stored = warehouse.read(STG_ARRIVALS).where(F.col("batch_id") == batch_id)
         raw_count, clean_count = F.lit(batch.count()), F.count("*")
         audit = stored.agg(
@@ -52,33 +62,44 @@ def ingest_purchases(warehouse: Warehouse, raw: DataFrame) -> DataStreamWriter:
     return batch_writer(warehouse, "ingest_purchases", raw, store)
 
 
-def ingest_feed(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter:
+def ingest_feed(
+    warehouse: Warehouse, feed: DataFrame, then: Callable[[DataFrame], None] = lambda batch: None
+) -> DataStreamWriter:
     """Stage every feed line once, however much later it is sent again, and count each file's lines in a ledger.
 
-    Resent lines are recognised from the staged ids and not from streaming state, which would have to hold every
-    id for ever. A line is late if it is dated more than a day before its file was closed.
+    Resent lines are recognised from stored ids and not from streaming state, which would have to hold every id for
+    ever. The ledger has its own, so it is right even if another job staged a line first. A line is late if it is
+    dated more than a day before its file was closed.
+
+    Only one job at a time may stage the feed. Work that should run alongside, such as a `SalesMartKeeper`, is given
+    as `then`, and gets each batch once it is staged.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        delivery = f"ingest_feed-{batch_id}"
-        staged = stage_delivery(warehouse, batch, delivery)
-        kinds = {
-            "received": batch,
-            "clean": staged,
-            "removed": warehouse.read(REJECTED_FEED).where(F.col("delivery") == delivery),
-            "late": staged.where(F.datediff(F.col("closed_at").cast("date"), "t_dat") > 1),
-        }
-        counts = (
-            labelled("kind", {kind: lines.select("file_name") for kind, lines in kinds.items()})
-            .groupBy("file_name")
-            .agg(*(F.count_if(F.col("kind") == kind).alias(f"{kind}_count") for kind in kinds))
-            .withColumn("resent_count", F.expr("received_count - clean_count - removed_count"))
+        stage_delivery(warehouse, batch, f"ingest_feed-{batch_id}")
+        fresh = unseen_lines(batch, warehouse.read_or_empty(LEDGERED_LINES).where(F.col("batch_id") < batch_id))
+        concurrently(
+            warehouse.spark,
+            lambda: warehouse.replace_partition(LEDGERED_LINES, batch_id, fresh),
+            lambda: warehouse.replace_partition(FEED_LEDGER, batch_id, _file_counts(batch, fresh)),
         )
-        warehouse.replace_partition(FEED_LEDGER, batch_id, counts)
+        then(batch)
 
     return batch_writer(warehouse, "ingest_feed", feed, store)
 
 
+def _file_counts(received: DataFrame, fresh: DataFrame) -> DataFrame:
+    clean = clean_lines(fresh)
+    late = clean.where(F.datediff(F.col("closed_at").cast("date"), "t_dat") > 1)
+    kinds = {"received": received, "fresh": fresh, "clean": clean, "late": late}
+    return (
+        labelled("kind", {kind: lines.select("file_name") for kind, lines in kinds.items()})
+        .groupBy("file_name")
+        .agg(*(F.count_if(F.col("kind") == kind).alias(f"{kind}_count") for kind in kinds))
+        .selectExpr("*", "received_count - fresh_count AS resent_count", "fresh_count - clean_count AS removed_count")
+    )
+
+
 def feed_ledger(warehouse: Warehouse) -> DataFrame:
     """Per feed file, over all batches: its lines received, resent, staged, removed and late."""
     return warehouse.read_or_empty(FEED_LEDGER).groupBy("file_name").agg(*(F.sum(n).alias(n) for n in _FILE_COUNTS))

@@ -5,12 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from tillhouse.operators.running import rows_before, running
 from tillhouse.sources.extracts import SCHEMAS
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import LINE_COLUMNS
 
+# Leaves room for 68 billion lines in a batch, and for 134 million batches.
+_LINE_BITS = 36
+
 
 def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream.schema(schema)
@@ -25,10 +30,22 @@ def watch_folder(spark: SparkSession, folder: str, extract: str, files_per_batch
 def watch_csv_purchases(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The headered CSV purchase files that arrive in a folder, as a stream of raw lines.
 
-    A file with other columns stops the stream. Such files carry no order across deliveries, so `src_ord` is null.
+    A file with other columns stops the stream. Such files carry no `src_ord`; `in_source_order` makes one for each
+    batch from `file_split`.
     """
     reader = _reader(spark, ", ".join(f"{name} string" for name in LINE_COLUMNS), files_per_batch)
-    return reader.csv(folder, header=True, escape='"', enforceSchema=False).selectExpr("bigint(NULL) AS src_ord", "*")
+    split = "struct(_metadata.file_path, _metadata.file_block_start) AS file_split"
+    lines = reader.csv(folder, header=True, escape='"', enforceSchema=False)
+    return lines.selectExpr("bigint(NULL) AS src_ord", "*", split)
+
+
+def in_source_order(batch: DataFrame, batch_id: int) -> DataFrame:
+    """Give a batch of CSV lines a `src_ord` that rises through batches, file names and lines, also when replayed."""
+    if "file_split" not in batch.columns:
+        return batch
+    lines = batch.withColumn("line", F.monotonically_increasing_id())
+    numbered = running(lines, ["file_split", "line"], before=rows_before())
+    return numbered.select((F.col("before") + (batch_id << _LINE_BITS)).alias("src_ord"), *LINE_COLUMNS)
 
 
 def batch_writer(

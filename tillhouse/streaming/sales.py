@@ -2,28 +2,20 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.operators.joins import enrich_articles
+from tillhouse.operators.joins import key_filter
 from tillhouse.plans.cleaning import clean_lines
-from tillhouse.plans.feed import (
-    fact_of_months,
-    monthly_lines,
-    months_behind,
-    stage_delivery,
-    staged_months,
-    stored_months,
-)
-from tillhouse.plans.marts import mart_rows, sales_figures
+from tillhouse.plans.feed import monthly_lines, stage_delivery, staged_months, stored_months
+from tillhouse.plans.marts import mart_rows, sales_figures, summed_sales_figures
 from tillhouse.plans.model import StoredModel
-from tillhouse.plans.star import in_fact_form
+from tillhouse.plans.star import fact_rows, in_fact_form
+from tillhouse.scratch import checkpoint
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.landing import batch_writer
-from tillhouse.tables import AGG_SALES_MONTHLY, LINE_COUNT, STG_FEED, STG_TRANSACTIONS, TOTAL_AMOUNT, Field, Table
+from tillhouse.tables import AGG_SALES_MONTHLY, LINE_COUNT, TOTAL_AMOUNT, Field, Table
 
 DAILY_SALES = Table(
     "daily_sales",
@@ -42,48 +34,91 @@ GROUP_WINDOWS = Table(
     (Field("window_start", "date"), Field("window_end", "date"), Field("product_group_name"), LINE_COUNT, TOTAL_AMOUNT),
     versioned=True,
 )
-
-# Windows are aligned to 1970-01-01, a Thursday.
-_TO_MONDAY = "4 days"
-
-
-def _keep_table(warehouse: Warehouse, table: Table, totals: DataFrame) -> DataStreamWriter:
-    """Replace a table with the whole aggregate after each batch. Meant for results that grow with time, not lines."""
-    return batch_writer(warehouse, table.name, totals, lambda rows, _: warehouse.replace(table, rows), "complete")
+# The totals per week so far. Batches write the two partitions in turn, so a replayed one finds its predecessor's.
+GROUP_WEEKS = Table(
+    "product_group_weeks",
+    (Field("week", "date"), Field("product_group_name"), LINE_COUNT, TOTAL_AMOUNT, Field("turn", "int")),
+    partition="turn",
+)
+WINDOW_WEEKS = 4
 
 
 def keep_daily_sales(warehouse: Warehouse, raw: DataFrame) -> DataStreamWriter:
-    """Keep `daily_sales` current: lines, amount and price range per day and channel. No month is trimmed."""
+    """Keep `daily_sales` current: lines, amount and price range per day and channel. No month is trimmed.
+
+    The table grows with time and not with lines, so each batch replaces it whole.
+    """
     extremes = [F.min("price_amount").alias("min_amount"), F.max("price_amount").alias("max_amount")]
     days = in_fact_form(clean_lines(raw)).groupBy("transaction_date", "sales_channel_id")
-    return _keep_table(warehouse, DAILY_SALES, days.agg(*sales_figures(), *extremes))
+
+    def store(totals: DataFrame, _: int) -> None:
+        warehouse.replace(DAILY_SALES, totals)
+
+    return batch_writer(warehouse, DAILY_SALES.name, days.agg(*sales_figures(), *extremes), store, "complete")
 
 
 def keep_group_windows(warehouse: Warehouse, raw: DataFrame, articles: DataFrame) -> DataStreamWriter:
-    """Keep `product_group_windows` current: sales per product group in the four weeks from every Monday."""
-    lines = in_fact_form(clean_lines(raw)).select("transaction_date", "article_id", "price_amount")
-    window = F.window(F.col("transaction_date").cast("timestamp_ntz"), "28 days", "7 days", _TO_MONDAY)
-    grouped = enrich_articles(lines, articles, ["product_group_name"])
-    totals = grouped.groupBy(window, "product_group_name").agg(*sales_figures())
-    bounds = {f"window_{end}": F.col(f"window.{end}").cast("date") for end in ("start", "end")}
-    return _keep_table(warehouse, GROUP_WINDOWS, totals.withColumns(bounds))
+    """Keep `product_group_windows` current: sales per product group in the four weeks from every Monday.
 
+    A batch is totalled per article and week first, and only its own articles are looked up in the dimension.
+    """
 
-def keep_sales_mart(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter:
-    """Keep the stored sales mart equal to a rebuild from staging and all feed lines so far.
+    def store(lines: DataFrame, batch_id: int) -> None:
+        week = F.trunc("transaction_date", "week").alias("week")
+        sold = checkpoint(lines.groupBy("article_id", week).agg(*sales_figures()))
+        groups = key_filter(sold, "article_id")(articles.select("article_id", "product_group_name"))
+        earlier = warehouse.read_or_empty(GROUP_WEEKS).where(F.col("turn") == (batch_id - 1) % 2).drop("turn")
+        together = sold.join(groups, "article_id", "left").drop("article_id").unionByName(earlier)
+        weeks = checkpoint(together.groupBy("week", "product_group_name").agg(*summed_sales_figures()))
+        warehouse.replace_partition(GROUP_WEEKS, batch_id % 2, weeks)
+        warehouse.replace(GROUP_WINDOWS, _sliding_windows(weeks))
 
-    Exact distinct counts cannot be kept as streaming state, so each batch is staged, and the months that then lag
-    staging are recomputed. A month is published once a later one has begun.
+    return batch_writer(warehouse, GROUP_WEEKS.name, in_fact_form(clean_lines(raw)), store)
+
+
+def _sliding_windows(weeks: DataFrame) -> DataFrame:
+    starts = F.array(*(F.date_sub("week", 7 * back) for back in range(WINDOW_WEEKS)))
+    return (
+        weeks.withColumn("window_start", F.explode(starts))
+        .groupBy("window_start", "product_group_name")
+        .agg(*summed_sales_figures())
+        .withColumn("window_end", F.date_add("window_start", 7 * WINDOW_WEEKS))
+    )
+
+
+class SalesMartKeeper:
+    """Brings the stored sales mart level with staging, each time it is called with a batch that has been staged.
+
+    Exact distinct counts cannot be kept as streaming state, so a month that lags is recomputed from its own staged
+    files. The first call compares all months. Later ones look only at the batch's months, and at any month that can
+    now be published because a later one has begun.
     """
-    loaded = Counter(monthly_lines(loaded=staged_months(warehouse.read(STG_TRANSACTIONS)))["loaded"])
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        self.warehouse = warehouse
+        self.months: list[str] = []
+
+    def __call__(self, batch: DataFrame) -> None:
+        model = StoredModel(self.warehouse)
+        news = clean_lines(batch) if self.months else model.staged_lines
+        touched = {row[0] for row in staged_months(news).distinct().collect()}
+        months, settled = sorted({*self.months, *touched}), set(self.months[1:-1]) - touched
+        due = [month for month in months[1:-1] if month not in settled]
+
+        published = stored_months(self.warehouse, AGG_SALES_MONTHLY).where(F.col("transaction_ym").isin(due))
+        lines = monthly_lines(staged=staged_months(model.staged_lines_of(due)), mart=published)
+        if behind := [month for month in due if lines["mart"].get(month) != lines["staged"].get(month)]:
+            fact = fact_rows(model.staged_lines_of(behind))
+            self.warehouse.replace_partitions(AGG_SALES_MONTHLY, mart_rows(AGG_SALES_MONTHLY, fact, model))
+        self.months = months
+
+
+def keep_sales_mart(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter:
+    """Stage the feed, and keep the stored sales mart equal to a rebuild from staging after every batch."""
+    refresh = SalesMartKeeper(warehouse)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         stage_delivery(warehouse, batch, f"sales_mart-{batch_id}")
-        fed = staged_months(warehouse.read(STG_FEED))
-        lines = monthly_lines(fed=fed, mart=stored_months(warehouse, AGG_SALES_MONTHLY))
-        if months := months_behind(loaded + Counter(lines["fed"]), lines["mart"]):
-            model = StoredModel(warehouse)
-            fact = fact_of_months(model.staged_lines, months)
-            warehouse.replace_partitions(AGG_SALES_MONTHLY, mart_rows(AGG_SALES_MONTHLY, fact, model))
+        refresh(batch)
 
     return batch_writer(warehouse, "sales_mart", feed, store)

@@ -21,6 +21,7 @@ class Table:
 
     `key` must be unique and not null. `partition` splits the table into folders that can be replaced one by one.
     A `versioned` table stays readable while it is being replaced. `amount` is the column that sums to its sales.
+    With `dated_by`, each partition has a folder per month of that column, so that a month can be read by itself.
     """
 
     name: str
@@ -29,6 +30,7 @@ class Table:
     partition: str | None = None
     versioned: bool = False
     amount: str | None = None
+    dated_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -97,6 +99,7 @@ ARTICLE_ATTRIBUTES = ["prod_name", "product_group_name", "product_type_name", "c
 CUSTOMER_ATTRIBUTES = ["age", "club_member_status", "fashion_news_frequency"]
 
 SRC_ORD = Field("src_ord", "bigint")
+STREAM_BATCH = Field("batch_id", "bigint")
 LINE_COUNT = Field("transaction_count", "bigint")
 TOTAL_AMOUNT = Field("total_sales_amount", "decimal(38,2)")
 _AVERAGE_AMOUNT = Field("avg_price_amount", "decimal(38,6)")
@@ -121,13 +124,18 @@ STG_TRANSACTIONS = Table(
     "stg_transactions",
     (*LINE_FIELDS, Field("batch_id", "int"), Field("row_num_in_batch", "int"), _LOAD_TIME, Field("first_batch", "int")),
     partition="first_batch",
+    dated_by="t_dat",
 )
 REJECTED_TRANSACTIONS = Table("rejected_transactions", (SRC_ORD, *_RAW_LINE, Field("reasons")))
 
-STG_FEED = Table("stg_feed", (*_FEED_ORIGIN, *LINE_FIELDS, Field("delivery")), partition="delivery")
+STG_FEED = Table("stg_feed", (*_FEED_ORIGIN, *LINE_FIELDS, Field("delivery")), partition="delivery", dated_by="t_dat")
 REJECTED_FEED = Table(
     "rejected_feed", (*_FEED_ORIGIN, *_RAW_LINE, Field("reasons"), Field("delivery")), partition="delivery"
 )
+STG_ARRIVALS = Table("stg_arrivals", (SRC_ORD, *LINE_FIELDS, STREAM_BATCH), partition="batch_id", dated_by="t_dat")
+REJECTED_ARRIVALS = Table("rejected_arrivals", (*REJECTED_TRANSACTIONS.fields, STREAM_BATCH), partition="batch_id")
+# Purchases that came in since the last full load, whose source is the whole history and so supersedes them.
+LATER_PURCHASES = (STG_FEED, REJECTED_FEED, STG_ARRIVALS, REJECTED_ARRIVALS)
 
 DIM_ARTICLES = Table("dim_articles", _ARTICLE, key="article_id", versioned=True)
 DIM_CUSTOMERS = Table("dim_customers", (*_CUSTOMER, Field("clean_age", "int")), key="customer_id", versioned=True)
@@ -162,6 +170,7 @@ FACT_TRANSACTIONS = Table(
         _MONTH,
     ),
     partition="transaction_ym",
+    versioned=True,
     amount="price_amount",
 )
 
