@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.rows import named_by_lowest, spread_join, with_components
+from tillhouse.llm.rows import named_by_lowest, spread_join, with_components, working_tables
 from tillhouse.llm.tasks import bounds_of, ship_package
-from tillhouse.scratch import Store, materialize, temporary_tables
+from tillhouse.scratch import Store, materialize
 
 MIN_COSINE = 0.98
 
@@ -68,7 +68,7 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, f
     digest = F.when(usable, F.struct(F.xxhash64("label", "embedding"), F.xxhash64("embedding", "label")))
     rows = vectors.select("vec_id", "label", "embedding", digest.alias("digest"))
 
-    with temporary_tables(vectors.sparkSession) as store:
+    with working_tables(vectors.sparkSession) as store:
         points = store(_distinct_points(rows))
         trees = _Trees(forest, step=forest.spill * math.sqrt(2 - 2 * min_cosine) / _SPILL_STEPS)
         found = store(_compare_within_leaves(points, store(trees.leaves(points, store)), min_cosine, forest.tile_size))

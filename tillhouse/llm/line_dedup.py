@@ -18,9 +18,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.rows import document_key, replace_spans, spread_join, whole_text
+from tillhouse.llm.rows import document_key, replace_spans, spread_join, whole_text, working_tables
 from tillhouse.llm.tasks import map_texts
-from tillhouse.scratch import materialize, temporary_tables
+from tillhouse.scratch import materialize
 
 # What ends a unit, with any blank lines that follow.
 _BREAKS = {"line": re.compile(r"\n(?:\s*\n)?"), "paragraph": re.compile(r"\n\s*\n")}
@@ -93,7 +93,7 @@ def remove_repeated_units(docs: DataFrame, units: Units = Units(), rank: Column
         owners = np.repeat(np.arange(len(texts)), found.value_lengths())
         return {"document": documents.take(owners), **dict(zip(_UNIT.names, found.flatten().flatten()))}
 
-    with temporary_tables(docs.sparkSession) as store:
+    with working_tables(docs.sparkSession) as store:
         occurrences = store(map_texts(docs, document, cut, schema))
         removals = materialize(_stretches(_later_occurrences(occurrences), units.min_stretch_chars))
 

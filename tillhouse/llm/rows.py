@@ -2,16 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import busy_keys, salted_join
-from tillhouse.scratch import Store
+from tillhouse.scratch import Store, temporary_tables
 
 _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
+_FREES_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """Temporary tables for an operator of many steps. A step's shuffle files are freed once its table is written."""
+    before = spark.conf.get(_FREES_SHUFFLES)
+    spark.conf.set(_FREES_SHUFFLES, True)
+    try:
+        with temporary_tables(spark) as store:
+            yield store
+    finally:
+        spark.conf.set(_FREES_SHUFFLES, before)
 
 
 def whole_text() -> Column:
