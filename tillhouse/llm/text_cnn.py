@@ -27,8 +27,8 @@ class Architecture:
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
-    min_texts: int = 2
-    epochs: int = 3
+    min_texts: int = 3
+    epochs: int = 5
     word_dropout: float = 0.2
     seed: int = 1
 
