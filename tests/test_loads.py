@@ -139,6 +139,7 @@ def test_database_pieces_cover_every_row_once_even_after_a_reload(spark, folders
         database.append(FACT_TRANSACTIONS, fact)
         database.reload(FACT_TRANSACTIONS, fact)
         for column in ("transaction_date", "transaction_ym", "sales_channel_id"):
+            assert [database.ensure_index(FACT_TRANSACTIONS, column) for _ in range(2)] == [True, False]
             pieces = database.read_in_pieces(FACT_TRANSACTIONS, column, rows_per_piece=200)
             assert pieces.rdd.getNumPartitions() > 3
             assert rows_of(pieces) == rows_of(fact)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import LookupTable, lookup, lookup_ends
-from tillhouse.scratch import checkpoint, materialize
+from tillhouse.scratch import checkpoint, materialize, temporary_tables
 
 LINKS_PER_SHARD = 10_000
 _FURTHER_STEPS = 3
@@ -29,16 +29,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     graph shrinks by a constant share each time, so even a long chain takes a logarithmic number of ever smaller
     passes.
     """
-    merges = []
-    for seed in count():
-        links = materialize(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        if links.isEmpty():
-            break
-        merge = _contraction(links, seed)
-        merges.append(merge.rows)
-        links = lookup_ends(links, merge).selectExpr("component_a AS a", "component_b AS b")
-
-    components = merges.pop() if merges else links.toDF("node", "component")
+    merges, no_nodes = [], links.select("a", "b").limit(0).toDF("node", "component")
+    with temporary_tables(links.sparkSession) as store:
+        for seed in count():
+            links = store(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+            if links.isEmpty():
+                break
+            merge = _contraction(links, seed)
+            merges.append(merge.rows)
+            links = lookup_ends(links, merge, stored=True).selectExpr("component_a AS a", "component_b AS b")
+
+    components = merges.pop() if merges else no_nodes
     while merges:
         components = _follow(merges.pop(), LookupTable.of(components))
     return components

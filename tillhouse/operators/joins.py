@@ -67,9 +67,12 @@ def lookup(
     return salted_join(rows, table.rows, keys, how, busy_keys(rows if probe is None else probe, keys))
 
 
-def lookup_ends(links: DataFrame, nodes: LookupTable) -> DataFrame:
-    """Add a node table's columns for both ends of links, as `NAME_a` and `NAME_b`. Its first column is the node."""
-    if not nodes.fits_broadcast:
+def lookup_ends(links: DataFrame, nodes: LookupTable, stored: bool = False) -> DataFrame:
+    """Add a node table's columns for both ends of links, as `NAME_a` and `NAME_b`. Its first column is the node.
+
+    Shuffle joins read the links more than once, so for those they are written first unless they are `stored` already.
+    """
+    if not (stored or nodes.fits_broadcast):
         links = materialize(links)
     described = links
     for end in "ab":
