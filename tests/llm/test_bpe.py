@@ -82,7 +82,8 @@ def test_decoding_token_by_token_mends_broken_characters_as_the_library_does(lib
 def test_documents_make_an_exact_round_trip(spark, library, window):
     texts = [*ODD_TEXTS, "ends in spaces  ", "'s<|endoftext|><|endof", "text|>", prose(1, 3000), "same", "same"]
     encoded = encode_documents(documents(spark, texts).coalesce(1), load_vocabulary(), decode=True, window=window)
-    expected = [(n, library.encode(text or "", add_special_tokens=False).ids, text or "") for n, text in enumerate(texts)]
+    whole = [text or "" for text in texts]
+    expected = [(n, library.encode(text, add_special_tokens=False).ids, text) for n, text in enumerate(whole)]
     assert rows_of(encoded) == expected
     assert rows_of(decode_documents(encoded, load_vocabulary(), window)) == [(n, text) for n, _, text in expected]
 

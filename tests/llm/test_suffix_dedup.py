@@ -64,7 +64,8 @@ def test_passages_match_brute_force(spark, crowded_anchor):
     texts = [prose(seed, 3) + passage[chance.randrange(400) :][: chance.randrange(150, 500)] for seed in range(2, 90)]
     digits = "".join(chance.choices("0123456789", k=900))
     texts += [f"{edge}{digits[:199]}{edge}{digits[300:500]}{edge}" for edge in "<>"]
-    texts += [digits[600:], digits[600:750], digits[750:], "a" * 200, "b" * 201, "xyz" * 500, "é" * 150 + "è", "é" * 151]
+    texts += [digits[600:], digits[600:750], digits[750:]]
+    texts += ["a" * 200, "b" * 201, "xyz" * 500, "é" * 150 + "è", "é" * 151]
     texts += [long_text, long_text[58_000:63_000], long_text[-300:], *ODD_TEXTS]
     result = remove_repeated_strings(documents(spark, texts), crowded_anchor=crowded_anchor)
     assert rows_of(result) == list(brute_force(texts, 200))

@@ -56,7 +56,8 @@ def find_benchmark_items(
     occurrence; of equally close ones, the first. A null or empty text, of a document or an item, matches nothing.
     Repeated items count once, and a null `item_id` is reported as it is.
     """
-    return _with_matches(docs.select("doc_id", "text"), benchmark, tolerance, block_bytes).select("doc.doc_id", "matches")
+    found = _with_matches(docs.select("doc_id", "text"), benchmark, tolerance, block_bytes)
+    return found.select("doc.doc_id", "matches")
 
 
 def drop_contaminated(

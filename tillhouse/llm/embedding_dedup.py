@@ -73,7 +73,8 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, f
         trees = _Trees(forest, step=forest.spill * math.sqrt(2 - 2 * min_cosine) / _SPILL_STEPS)
         found = store(_compare_within_leaves(points, store(trees.leaves(points, store)), min_cosine, forest.tile_size))
 
-        joined = with_components(points.drop("root", "embedding"), "point", found.selectExpr("point AS a", "joins AS b"))
+        spanning = found.selectExpr("point AS a", "joins AS b")
+        joined = with_components(points.drop("root", "embedding"), "point", spanning)
         links = found.groupBy("point").agg(F.sum("links").alias("links"))
         outcomes = named_by_lowest(joined.join(links, "point", "left"), "first_id", store).select(
             "digest", "component_id", (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
@@ -138,7 +139,8 @@ class _Trees:
             cut = _best_cut(ordered["step"].to_numpy(), ordered["count"].to_numpy(), self.forest.leaf_size)
             return pa.table({"node": ordered["node"][:1], "cut": pa.array([cut], pa.int64())})
 
-        projected = rows.withColumn("step", F.arrow_udf(project, "long")("embedding", "node.tree", F.length("node.path")))
+        step = F.arrow_udf(project, "long")("embedding", "node.tree", F.length("node.path"))
+        projected = rows.withColumn("step", step)
         histograms = projected.groupBy("node", "step").count()
         cuts = histograms.groupBy("node").applyInArrow(choose, rows.selectExpr("node", "bigint(NULL) AS cut").schema)
         return spread_join(projected, cuts, "node", probe=rows)
@@ -199,7 +201,8 @@ def _compare_within_leaves(points: DataFrame, leaves: DataFrame, min_cosine: flo
     A leaf is dealt into `parts`, and a tile compares two of them, or one with itself.
     """
     sizes = leaves.groupBy("leaf").agg(F.ceil(F.count("*") / tile_size).alias("parts"))
-    homes = spread_join(leaves, sizes, "leaf").groupBy("point").agg(F.collect_list(F.struct("leaf", "parts")).alias("homes"))
+    home = F.struct("leaf", "parts")
+    homes = spread_join(leaves, sizes, "leaf").groupBy("point").agg(F.collect_list(home).alias("homes"))
     placed = (
         points.join(homes, "point")
         .selectExpr("root", "point", "copies", "embedding", "homes.leaf AS leaves", "inline(homes)")

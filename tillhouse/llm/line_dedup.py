@@ -65,7 +65,8 @@ class Units:
             for first, last in pairwise([*cuts, end]):
                 if normal := normalised(text[first:last]):
                     stands_alone = len(cuts) == 1 and len(normal) >= self.min_whole_chars
-                    digest, break_length = xxhash.xxh3_128_digest(normal.encode()), following - end if last == end else 0
+                    digest = xxhash.xxh3_128_digest(normal.encode())
+                    break_length = following - end if last == end else 0
                     yield digest, first, last - first, break_length, first == start, stands_alone
             start = following
 

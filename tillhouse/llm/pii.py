@@ -89,11 +89,12 @@ def _spans_by_key(docs: DataFrame, known: DataFrame | None, settings: Bootstrap,
         trusted = _trusted_instances(docs, mentions, known, settings, store)
         discovered = spread_join(mentions.where("NOT is_seed"), trusted.select("value"), "value")
         spans = mentions.where("is_seed").unionByName(discovered)
-        spans = spans.select("key", "start", F.array_position(F.lit(KINDS), F.col("kind")).alias("order"), "end", "kind")
+        order = F.array_position(F.lit(KINDS), F.col("kind")).alias("order")
+        spans = spans.select("key", "start", order, "end", "kind")
         if disjoint:
             spans = _without_overlaps(spans)
         listed = F.sort_array(F.collect_list(F.struct("start", "order", "end", "kind")))
-        fields = F.transform(listed, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
+        fields = F.transform(listed, lambda span: F.struct(*(span[f].alias(f) for f in ("kind", "start", "end"))))
         return materialize(spans.groupBy("key").agg(fields.alias("spans")))
 
 
@@ -118,7 +119,8 @@ def _mentions(docs: DataFrame) -> DataFrame:
     text, formats = F.col("text"), {**BASE_FORMATS, DISCOVERED: _IDENTIFIER}
 
     def scan(kind: str, pattern: str) -> Column:
-        pieces = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), 0).alias("value"), F.split(text, pattern).alias("gap"))
+        values, gaps = F.regexp_extract_all(text, F.lit(pattern), 0), F.split(text, pattern)
+        pieces = F.arrays_zip(values.alias("value"), gaps.alias("gap"))
         return F.struct(F.lit(kind).alias("kind"), F.when(text.rlike(pattern), pieces).alias("pieces"))
 
     pieces = (
@@ -202,8 +204,8 @@ def _trusted_instances(
         return (confidence * F.least(F.lit(1.0), share / settings.min_share)).alias("score")
 
     def trusted_among(scores: DataFrame) -> DataFrame:
-        best = scores.where(F.col("score") >= settings.min_confidence).groupBy("value").agg(F.max("score").alias("score"))
-        return store(best)
+        sure = scores.where(F.col("score") >= settings.min_confidence)
+        return store(sure.groupBy("value").agg(F.max("score").alias("score")))
 
     instances = mentions.groupBy("value").agg(F.count("*").alias("mentions"), F.count_if("is_seed").alias("as_seed"))
     seeds = instances.select("value", earned(F.lit(1.0), "as_seed"))

@@ -70,7 +70,7 @@ class Signals:
         words = self.words = Words.of(texts, spaced_alphabet())
         self.hashes, self.owners, self.lengths = words.hashes(), words.owners, words.ends - words.starts
         classes = _character_classes().take(words.points)
-        self.first, self.second_last, self.last = classes[words.starts], classes[words.ends - 2], classes[words.ends - 1]
+        self.first, self.second_last, self.last = (classes[at] for at in (words.starts, words.ends - 2, words.ends - 1))
         self.measures = self._character_measures(classes) | self._word_measures() | self._repetition_measures()
 
     def votes(self) -> np.ndarray:
@@ -84,7 +84,7 @@ class Signals:
         return votes
 
     def features(self) -> np.ndarray:
-        """A row per text of hashed features: root frequencies of words and of pairs of word shapes, and binned measures."""
+        """Hashed features, a row per text: root frequencies of words, shapes and shape pairs, and binned measures."""
         texts, counts = len(self.words.counts), np.maximum(self.words.counts, 1)
         shapes = mix(((np.minimum(self.lengths // 4, 3) * 8 + self.first) * 8 + self.second_last) * 8 + self.last)
         within_text = self.owners[1:] == self.owners[:-1]
@@ -154,7 +154,8 @@ class Signals:
         return np.unique(np.searchsorted(self.words.starts, np.flatnonzero(self.words.points == ord("\n"))))
 
     def _repeated(self, owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        total, distinct = (np.bincount(each, minlength=len(self.words.counts)) for each in (owners, _tallied(owners, hashes)[0]))
+        texts = len(self.words.counts)
+        total, distinct = (np.bincount(each, minlength=texts) for each in (owners, _tallied(owners, hashes)[0]))
         return (total - distinct) / np.maximum(total, 1)
 
 

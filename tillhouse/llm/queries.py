@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import bpe, decontamination, embedding_dedup, jaccard, line_dedup, pii, quality, sharding, suffix_dedup, toxicity
+from tillhouse.llm import (
+    bpe,
+    decontamination,
+    embedding_dedup,
+    jaccard,
+    line_dedup,
+    pii,
+    quality,
+    sharding,
+    suffix_dedup,
+    toxicity,
+)
 from tillhouse.llm.rows import whole_text
 from tillhouse.scratch import materialize
 
@@ -24,7 +35,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(each, ",")
 
     return pii.find_personal_data(read_table(spark, folder, "documents")).select(
         "doc_id",
@@ -55,7 +67,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines, or stretches of long lines, that came before; and where those stood."""
-    removed_chars = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    removed_chars = F.expr("aggregate(removed, 0L, (total, span) -> total + span.end - span.start)")
     return line_dedup.remove_repeated_units(read_table(spark, folder, "documents")).select(
         "doc_id", removed_chars.alias("n_removed"), _count("removed").alias("n_spans"), "removed", "text"
     )

@@ -27,7 +27,12 @@ Position = tuple[int, ...]
 
 
 def assign_shards(
-    records: DataFrame, shards: int, size: Column, key: Column, identity: Column, ranges_per_shard: int = RANGES_PER_SHARD
+    records: DataFrame,
+    shards: int,
+    size: Column,
+    key: Column,
+    identity: Column,
+    ranges_per_shard: int = RANGES_PER_SHARD,
 ) -> DataFrame:
     """Each row as a struct `record`, with its `size`, its `shard` and its `slot` there, both gapless from 0.
 

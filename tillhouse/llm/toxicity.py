@@ -81,16 +81,18 @@ def calibrate_thresholds(scores: DataFrame, labels: DataFrame, min_rows: int = M
         )
         .where(F.col("rarer_label") >= min_rows)
     )
-    best_first = Window.partitionBy("lang").orderBy(F.desc("f1"), F.abs(F.col("threshold") - DEFAULT_THRESHOLD), "threshold")
+    from_default = F.abs(F.col("threshold") - DEFAULT_THRESHOLD)
+    best_first = Window.partitionBy("lang").orderBy(F.desc("f1"), from_default, "threshold")
     return outcomes.withColumn("place", F.row_number().over(best_first)).where("place = 1").select("lang", "threshold")
 
 
 def flag_by_language(scores: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Scores with the `threshold` of their language, or else the default one, and whether they are `flagged` by it."""
     language = F.struct("lang").alias("language")
-    judged = lookup(scores.select("doc_id", "lang", "score", language), thresholds.select(language, "threshold"), "language")
+    own = thresholds.select(language, "threshold")
+    judged = lookup(scores.select("doc_id", "lang", "score", language), own, "language").drop("language")
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
-    return judged.select("doc_id", "lang", "score", threshold.alias("threshold"), (F.col("score") >= threshold).alias("flagged"))
+    return judged.withColumns({"threshold": threshold, "flagged": F.col("score") >= threshold})
 
 
 def _one_label_per_id(labels: DataFrame) -> DataFrame:
