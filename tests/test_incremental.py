@@ -79,7 +79,8 @@ def test_amendments_reach_the_marts_and_last_until_the_next_full_extract(spark,
 
     merge_customers(shop, ages(spark, c=31, new=50))
     unbalanced = reconcile(shop, shop.read(FACT_TRANSACTIONS)).where("status != 'balanced'")
-    assert rows_of(unbalanced, "mart_name", "transaction_ym", "status") == [("agg_customer_monthly", "2023-02", "stale")]
+    stale = ("agg_customer_monthly", "2023-02", "stale")
+    assert rows_of(unbalanced, "mart_name", "transaction_ym", "status") == [stale]
     assert refresh_stale_marts(shop) == ["2023-02"]
     merge_articles(shop, frame(spark, SCHEMAS["article_updates"], [(1, ARTICLE, "1", "New")]))
     assert refresh_stale_marts(shop) == ["2023-02", "2023-03"] and refresh_stale_marts(shop) == []
@@ -130,7 +131,8 @@ def test_one_late_line_reads_and_rewrites_only_its_month_of_the_sales_mart(spark
     assert all("agg_sales_monthly/transaction_ym=2023-02" in path for path in before.keys() ^ data_files(shop.root))
     scans = [scan for plan in plans for scan in scans_of(plan, capsys)]
     assert scans and all(re.search(r"PartitionFilters: .*month#\d+ = 2023-02", scan) for scan in scans)
-    assert rows_of(shop.read(AGG_SALES_MONTHLY), "transaction_ym", "transaction_count") == [("2023-02", 2), ("2023-03", 1)]
+    mart = rows_of(shop.read(AGG_SALES_MONTHLY), "transaction_ym", "transaction_count")
+    assert mart == [("2023-02", 2), ("2023-03", 1)]
 
 
 @pytest.mark.parametrize("jobs", [("mart", "ledger"), ("ledger", "mart"), ("both",)], ids="-".join)
@@ -154,11 +156,12 @@ def test_streamed_csv_lines_are_ordered_reach_the_fact_and_keep_their_rejects(sp
     (tmp_path / "in").mkdir()
     for names in ("ab", "c"):
         for name in names:
-            lines = [",".join(LINE_COLUMNS), f"2023-02-01,{name}1,1,1,1", f"never,{name}2,1,1,1", f"2023-3-1,{name}3,1,1,1"]
+            days = enumerate(["2023-02-01", "never", "2023-3-1"], 1)
+            lines = [",".join(LINE_COLUMNS), *(f"{day},{name}{number},1,1,1" for number, day in days)]
             (tmp_path / "in" / name).write_text("\n".join(lines))
         main(["ingest", "--warehouse", shop.root, "--landing", str(tmp_path / "in")], spark)
 
-    staged, rejected = (rows_of(shop.read(table), "src_ord", "customer_id") for table in (STG_ARRIVALS, REJECTED_ARRIVALS))
+    staged, rejected = (rows_of(shop.read(t), "src_ord", "customer_id") for t in (STG_ARRIVALS, REJECTED_ARRIVALS))
     assert list(dict(sorted(staged + rejected)).values()) == [name + line for name in "abc" for line in "123"]
     assert [name for _, name in rejected] == ["a2", "b2", "c2"]
     assert rows_of(shop.read(AGG_SALES_MONTHLY), "transaction_count") == [(4,), (4,)]

@@ -9,7 +9,14 @@ import pytest
 from tests.support import configured, data_files, frame, rows_of, write_extracts
 from tillhouse.operators.constraints import ConstraintError
 from tillhouse.operators.rows import MissingColumnError
-from tillhouse.plans.staging import LoadSettings, Sources, load_articles, load_customers, load_staging, load_transactions
+from tillhouse.plans.staging import (
+    LoadSettings,
+    Sources,
+    load_articles,
+    load_customers,
+    load_staging,
+    load_transactions,
+)
 from tillhouse.quality.checks import check_column_contract
 from tillhouse.sources.csv import BrokenQuotingError, scan_csv_strings
 from tillhouse.sources.extracts import SCHEMAS

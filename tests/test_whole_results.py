@@ -15,14 +15,16 @@ from tillhouse.models.recommendations import recommend
 
 
 def test_every_disjoint_group_is_a_community(spark):
-    fact = spark.range(300 * 12).selectExpr("string(id DIV 3) AS customer_id", "id DIV 12 || '-' || id % 3 AS article_id")
+    lines = spark.range(300 * 12)
+    fact = lines.selectExpr("string(id DIV 3) AS customer_id", "id DIV 12 || '-' || id % 3 AS article_id")
     communities = taste_communities(fact).drop("node_type", "node_id", "link_count").distinct()
     assert rows_of(communities) == [(number, 1.0, 4, 3) for number in range(1, 301)]
 
 
 def test_recommendations_are_the_top_twelve_of_all_articles(spark):
     chance, section = random.Random(1), {f"a{n:03d}": f"s{max(n - 80, 0) // 4}" for n in range(280)}
-    bought = {(f"c{n}", article): chance.randrange(60) for n in range(40) for article in chance.sample(list(section), 1 + 7 * n)}
+    pairs = ((f"c{n}", article) for n in range(40) for article in chance.sample(list(section), 1 + 7 * n))
+    bought = {pair: chance.randrange(60) for pair in pairs}
     demand, section_demand, owned = Counter(), Counter(), defaultdict(set)
     for (customer, article), days_ago in bought.items():
         demand[article] += 0.5 ** (days_ago / 14)
@@ -39,7 +41,8 @@ def test_recommendations_are_the_top_twelve_of_all_articles(spark):
         }
         expected += [(customer, rank, *best) for rank, best in enumerate(Counter(scores).most_common(12), 1)]
 
-    history = frame(spark, "customer_id string, article_id string, days_ago int", [(*pair, days) for pair, days in bought.items()])
+    purchases = [(*pair, days_ago) for pair, days_ago in bought.items()]
+    history = frame(spark, "customer_id string, article_id string, days_ago int", purchases)
     listed = rows_of(recommend(history, frame(spark, "article_id string, section_name string", section.items())))
     assert [row[:3] for row in listed] == [row[:3] for row in expected]
     assert [row[3] for row in listed] == pytest.approx([row[3] for row in expected])

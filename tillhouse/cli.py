@@ -139,7 +139,7 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="raw purchase rows per batch")
             added.add_argument("--labels", choices=_LABELS, default="zh", help="language of the QA reports")
         if loads or run is _build:
-            added.add_argument("--strict", action="store_true", help="fail on malformed records or values beyond limits")
+            added.add_argument("--strict", action="store_true", help="fail on malformed records or broken limits")
         if "url" in paths:
             added.add_argument("--schema", help="database schema that holds the tables")
         return added

@@ -58,7 +58,8 @@ def _charts(owned: DataFrame, articles: DataFrame) -> DataFrame:
     totals = entries.groupBy("chart").agg(_exact_sum(F.col("demand")).alias("total"), F.count("*").alias("length"))
     ranked = running(entries, [-F.col("demand"), "article_id"], ["chart"], place=rows_before())
     appeal = F.zeroifnull(F.try_divide("demand", "total")).alias("appeal")
-    return lookup(ranked, totals, "chart", "inner", probe=entries).select("article_id", "chart", "place", appeal, "length")
+    charts = lookup(ranked, totals, "chart", "inner", probe=entries)
+    return charts.select("article_id", "chart", "place", appeal, "length")
 
 
 def _exact_sum(weight: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from tillhouse.functions.text import quoted
-from tillhouse.scratch import checkpoint, materialize
+from tillhouse.scratch import Store, checkpoint, materialize
 from tillhouse.session import shuffle_partitions
 from tillhouse.tables import ARTICLE_ATTRIBUTES, CUSTOMER_ATTRIBUTES
 
@@ -29,8 +29,8 @@ class LookupTable:
     size: int
 
     @classmethod
-    def of(cls, rows: DataFrame) -> LookupTable:
-        rows = checkpoint(rows)
+    def of(cls, rows: DataFrame, store: Store = checkpoint) -> LookupTable:
+        rows = store(rows)
         row_bytes = " + ".join(map(_bytes_sql, rows.schema.fields))
         return cls(rows, rows.selectExpr(f"sum({row_bytes})").first()[0] or 0)
 
@@ -94,10 +94,8 @@ def key_filter(keys: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     else:
         possible = F.col(key).between(*wanted.rows.agg(F.min(key), F.max(key)).first())
 
-    def only_wanted(rows: DataFrame) -> DataFrame:
-        return rows.where(possible).join(F.broadcast(wanted.rows) if wanted.fits_broadcast else wanted.rows, key, "semi")
-
-    return only_wanted
+    exact = F.broadcast(wanted.rows) if wanted.fits_broadcast else wanted.rows
+    return lambda rows: rows.where(possible).join(exact, key, "left_semi")
 
 
 def _bytes_sql(field: StructField) -> str:

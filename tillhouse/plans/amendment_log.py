@@ -50,7 +50,8 @@ class AmendmentLog:
         if not warehouse.partitions(self.table):
             return set()
         key, attributes = self.dimension.key, F.struct(*self.attributes)
-        current = warehouse.read_keys(self.dimension, warehouse.read(self.table)).select(key, attributes.alias("current"))
+        amended = warehouse.read_keys(self.dimension, warehouse.read(self.table))
+        current = amended.select(key, attributes.alias("current"))
         outdated = warehouse.read_or_empty(self.mart).join(current, key).where(attributes != F.col("current"))
         return {row[0] for row in outdated.select(self.mart.partition).distinct().collect()}
 
