@@ -7,12 +7,15 @@ their names. Texts of any length are processed whole, and an empty table gives a
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import bpe, decontamination, jaccard, pii, quality
 from tillhouse.llm.queries import read_table
 from tillhouse.scratch import materialize, temporary_tables
+from tillhouse.session import start_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +60,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    args = parser.parse_args()
+    run(start_session(), args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
