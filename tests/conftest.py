@@ -8,6 +8,13 @@ from tillhouse.operators import joins
 from tillhouse.sources.warehouse import Warehouse
 
 
+class _Folders(dict):
+    """Looks for the sample data only when a test asks for it."""
+
+    def __missing__(self, name: str) -> str:
+        return data_folder({"sample": "sf0.01"}[name])
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     return local_session(tmp_path_factory.mktemp("spark"))
@@ -16,11 +23,10 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def folders(spark, tmp_path_factory):
     """Folders of extracts by name: the shared sample data, a small shop full of edge cases, and empty tables."""
-    return {
-        "sample": data_folder("sf0.01"),
-        "awkward": write_extracts(tmp_path_factory.mktemp("awkward"), **awkward_extracts()),
-        "empty": write_extracts(tmp_path_factory.mktemp("empty")),
-    }
+    return _Folders(
+        awkward=write_extracts(tmp_path_factory.mktemp("awkward"), **awkward_extracts()),
+        empty=write_extracts(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture

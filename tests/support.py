@@ -66,6 +66,8 @@ def data_files(folder: str | Path) -> dict[str, int]:
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"This test reads sample data. Set TEST_DATA_DIR to the folder that holds {scale}.")
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
