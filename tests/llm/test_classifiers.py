@@ -110,6 +110,12 @@ def test_junk_and_blank_texts_go_and_prose_stays_whatever_its_length_or_id(spark
     assert rows_of(kept, "text") == sorted((text,) for text in good)
 
 
+def test_text_without_stops_or_small_words_is_not_junk_even_if_none_was_seen(spark):
+    model = fit_quality_model(queries.read_table(spark, data_folder("sf0.01"), "documents"))
+    transcripts = documents(spark, [" ".join(words(seed, 120)) for seed in range(50)])
+    assert drop_low_quality(transcripts, model).count() == 50
+
+
 def test_a_corpus_without_junk_loses_nothing(spark):
     docs = documents(spark, [prose(n, 1 + n % 15).rstrip("." if n % 9 == 0 else "") for n in range(500)])
     assert drop_low_quality(docs, fit_quality_model(docs)).count() == 500

@@ -40,9 +40,9 @@ class LabelModel:
     def fit(cls, votes: np.ndarray, counts: np.ndarray) -> LabelModel:
         """Run EM to convergence on distinct rows of votes and the number of documents with each.
 
-        It starts from the guess that two junk votes make junk.
+        It starts from the guess that every suspect document is junk.
         """
-        cast, good = votes[:, :, None] == np.arange(3), ((votes == JUNK).sum(axis=1) < 2).astype(float)
+        cast, good = votes[:, :, None] == np.arange(3), 1.0 - _suspect(votes)
         while True:
             tallies = np.einsum("cp,plv->clv", np.array([1 - good, good]) * counts, cast) + _PRIOR_VOTES[:, None]
             model = cls((good @ counts + 1) / (counts.sum() + 2), tallies / tallies.sum(axis=2, keepdims=True))
@@ -53,15 +53,15 @@ class LabelModel:
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability that documents with these votes are good.
 
-        Abstaining is no evidence, or short documents would form a class of their own. Nor is anything junk that no
-        labeller calls so.
+        Abstaining is no evidence, or short documents would form a class of their own. Only suspect documents can
+        be junk.
         """
         decided = self.vote_rates[:, :, [JUNK, GOOD]]
         on_junk, on_good = np.log(decided / decided.sum(axis=2, keepdims=True))
         junk_evidence, good_evidence = (on_good - on_junk).T
         evidence = (votes == JUNK) @ junk_evidence + (votes == GOOD) @ good_evidence
         prior = np.log(self.good_share / (1 - self.good_share))
-        return np.where((votes == JUNK).any(axis=1), logistic(prior + evidence), 1.0)
+        return np.where(_suspect(votes), logistic(prior + evidence), 1.0)
 
     @property
     def accuracies(self) -> dict[str, float]:
@@ -95,13 +95,10 @@ def fit_quality_model(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS)
     counts = patterns["count"].to_numpy()
     label_model = LabelModel.fit(unpack(patterns["votes"], np.int8)[0].reshape(-1, len(LABELLERS)), counts)
 
-    def examples(texts: list[str]) -> pa.Array:
-        signals = Signals(texts)
-        return _packed_rows(np.column_stack([label_model.posterior(signals.votes()), signals.features()]).astype("f2"))
-
+    example = text_column(spark, lambda texts: _packed_rows(training_rows(texts, label_model)), "binary")
     luck = F.pmod(F.xxhash64(document_key()), F.lit(1 << 40)) / (1 << 40)
     drawn = docs.where(luck * int(counts.sum()) < sample_documents)
-    sample = drawn.select(luck.alias("luck"), text_column(spark, examples, "binary").alias("example"))
+    sample = drawn.select(luck.alias("luck"), example.alias("example"))
     rows, _ = unpack(sample.orderBy("luck").limit(sample_documents).toArrow()["example"], np.float16)
     rows = rows.reshape(-1, 1 + FEATURES)
     return QualityModel(label_model, *_fit_scorer(rows[:, 1:], rows[:, 0]))
@@ -120,6 +117,26 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float = MI
     return docs.where(_score(docs, model) >= min_score)
 
 
+def _suspect(votes: np.ndarray) -> np.ndarray:
+    """Whether at least two labellers vote junk, and not only circumstantial ones."""
+    against = votes == JUNK
+    return (against.sum(axis=1) >= 2) & against[:, [not labeller.circumstantial for labeller in LABELLERS]].any(axis=1)
+
+
+def training_rows(texts: list[str], label_model: LabelModel) -> np.ndarray:
+    """A row per text with its soft label and its features.
+
+    One text in eight is first cut down to its longer words, without case or sentence marks. A corpus may have no
+    harmless text of that look, and the scorer would then take the lack of small words and stops for junk.
+    """
+    signals = Signals([_telegraphic(text) if len(text) % 8 == 0 else text for text in texts])
+    return np.column_stack([label_model.posterior(signals.votes()), signals.features()]).astype(np.float16)
+
+
+def _telegraphic(text: str) -> str:
+    return " ".join(word for token in text.lower().split() if len(word := token.strip(".,")) > 3)
+
+
 def _score(docs: DataFrame, model: QualityModel) -> Column:
     return text_column(docs.sparkSession, lambda texts: pa.array(model.scores(texts)), "double")
 

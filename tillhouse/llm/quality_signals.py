@@ -26,12 +26,14 @@ class Labeller:
     """Votes good if a measure is at or beyond `good`, junk if it is at or beyond `junk`, and abstains in between.
 
     It also abstains on texts of fewer than `min_words` words, which are too short for the measure to mean anything.
+    A `circumstantial` one only misses a mark of prose, as it also would in a transcript; the others see damage.
     """
 
     measure: str
     good: float
     junk: float
     min_words: int = 1
+    circumstantial: bool = False
 
 
 LABELLERS = (
@@ -41,10 +43,10 @@ LABELLERS = (
     Labeller("wordless_share", good=0.1, junk=0.2),
     Labeller("cluttered_share", good=0.1, junk=0.3),
     Labeller("plain_word_share", good=0.8, junk=0.65, min_words=5),
-    Labeller("lower_case_pair_share", good=0.4, junk=0.25, min_words=8),
-    Labeller("short_word_share", good=0.15, junk=0.08, min_words=20),
-    Labeller("sentence_end_share", good=0.02, junk=0.005, min_words=30),
-    Labeller("unfinished_line_share", good=0.1, junk=0.6, min_words=8),
+    Labeller("lower_case_pair_share", good=0.4, junk=0.25, min_words=8, circumstantial=True),
+    Labeller("short_word_share", good=0.15, junk=0.08, min_words=20, circumstantial=True),
+    Labeller("sentence_end_share", good=0.02, junk=0.005, min_words=30, circumstantial=True),
+    Labeller("unfinished_line_share", good=0.1, junk=0.6, min_words=8, circumstantial=True),
     Labeller("echo_share", good=0.1, junk=0.25, min_words=5),
     Labeller("top_word_share", good=0.15, junk=0.25, min_words=15),
     Labeller("repeated_trigram_share", good=0.25, junk=0.5),
