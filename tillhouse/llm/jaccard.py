@@ -22,16 +22,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.census import Blocks
-from tillhouse.llm.rows import keyed, named_by_lowest, spread_join, with_components
+from tillhouse.llm.rows import keyed, named_by_lowest, spread_join, with_components, working_tables
 from tillhouse.llm.tasks import bounds_of, run_starts, text_chunks
 from tillhouse.llm.words import Words, gram_hashes, spaced_alphabet
-from tillhouse.scratch import Store, materialize, temporary_tables
+from tillhouse.scratch import Store, materialize
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 TILE_GROUPS = 1000
 
-_PROFILE = "doc_id long, text_hash long, size long, shared long, digest binary, prefix array<long>, shingles array<long>"
+_PROFILE = (
+    "doc_id long, text_hash long, size long, shared long, digest binary, prefix array<long>, shingles array<long>"
+)
 _NO_SHINGLES = np.empty(0, np.uint64)
 
 
@@ -52,7 +54,7 @@ def near_duplicate_groups(
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be from 1 to 100")
     scan, profile = partial(_ShingleSets.of, width=shingle_words), partial(_profiles, percent=min_percent)
-    with temporary_tables(docs.sparkSession) as store:
+    with working_tables(docs.sparkSession) as store:
         profiles = store(Blocks.of(docs).with_counts(scan, profile, _PROFILE))
         matchable = profiles.where(F.col("digest").isNotNull())
         members = store(_distinct_sets(matchable))
@@ -131,7 +133,8 @@ def _distinct_sets(profiles: DataFrame) -> DataFrame:
     """One `member` for all documents with the same set, and the `group` of members with the same prefix and size."""
     same = [F.first(name).alias(name) for name in ("size", "shared", "prefix", "shingles")]
     sets = profiles.groupBy("digest").agg(F.min("doc_id").alias("first_id"), *same)
-    return sets.withColumns({"member": F.monotonically_increasing_id(), "group": F.xxhash64("size", "shared", "prefix")})
+    group = F.xxhash64("size", "shared", "prefix")
+    return sets.withColumns({"member": F.monotonically_increasing_id(), "group": group})
 
 
 @dataclass(frozen=True)
@@ -191,9 +194,14 @@ class _PrefixJoin:
     def _pairs_across_parts(self, postings: DataFrame, parts: DataFrame) -> DataFrame:
         """All members `a` and `b` whose groups pass the filters and that the central links left in different parts.
 
-        Under each shingle, only the groups outside its largest part look for partners, tile by tile.
+        Under each shingle, only the groups outside its largest part look for partners, tile by tile. A `cell` is a
+        bounded slice of the members that a group has in one part, so no pair of large groups is expanded by one task.
         """
-        placed = self.store(postings.drop("central").join(parts.select("group", "part").distinct(), "group"))
+        homes = parts.select("member", "group", "part", F.struct("group", "part").alias("home"))
+        slices = homes.groupBy("home").agg(F.ceil(F.count("*") / self.tile).alias("slices"))
+        cell = F.struct("group", "part", F.pmod(F.xxhash64("member"), "slices").alias("slice")).alias("cell")
+        members = self.store(spread_join(homes, slices, "home").select("member", "group", "part", cell))
+        placed = self.store(postings.drop("central").join(members.drop("member").distinct(), "group"))
         disputed = (
             placed.groupBy("shingle", "part")
             .count()
@@ -208,24 +216,23 @@ class _PrefixJoin:
             )
         )
         entries = spread_join(placed, disputed, "shingle")
-        entry, lot = F.struct("group", "part", "size", "rest"), F.xxhash64("group", "part")
+        entry, lot = F.struct("cell", "size", "rest"), F.xxhash64("cell")
         seeking = entries.where("part != largest").select(
             "shingle", entry.alias("x"), F.pmod(lot, "rows").alias("row"), _each_below("columns").alias("column")
         )
-        sought = entries.select(
-            "shingle", "largest", entry.alias("y"), F.pmod(lot, "columns").alias("column"), _each_below("rows").alias("row")
+        sought = entries.withColumn("row", _each_below("rows")).select(
+            "shingle", "largest", entry.alias("y"), "row", F.pmod(lot, "columns").alias("column")
         )
-        group_pairs = (
+        pairs = (
             seeking.join(sought, ["shingle", "row", "column"])
-            .where("y.part = largest OR x.part < y.part")
+            .where("y.cell.part = largest OR x.cell.part < y.cell.part")
             .where(self._enough(F.least("x.rest", "y.rest"), "x.size", "y.size"))
-            .selectExpr("x.group AS group_a", "x.part AS part_a", "y.group AS group_b", "y.part AS part_b")
+            .selectExpr("x.cell AS cell_a", "y.cell AS cell_b")
             .distinct()
         )
         for end in "ab":
-            members = parts.selectExpr(f"group AS group_{end}", f"part AS part_{end}", f"member AS {end}")
-            group_pairs = group_pairs.join(members, [f"group_{end}", f"part_{end}"])
-        return group_pairs.select("a", "b", "part_a", "part_b")
+            pairs = pairs.join(members.selectExpr(f"cell AS cell_{end}", f"member AS {end}"), f"cell_{end}")
+        return pairs.selectExpr("a", "b", "cell_a.part AS part_a", "cell_b.part AS part_b")
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The stored pairs of members `a` and `b` whose sets really link."""
