@@ -19,9 +19,10 @@ from tillhouse.scratch import materialize
 RANGES_PER_SHARD = 50
 
 _SAMPLES_PER_RANGE = 16
+_RANGES_PER_STRATUM = 8
 _HIGHEST = (1 << 63) - 1
 
-# A record's place in the order: the hash of its key, the hash of its identity, and a number that parts equal records.
+# A record's place in the order: hashes of its key, of its identity, and of a number that parts equal records.
 # A splitter is the beginning of one.
 Position = tuple[int, ...]
 
@@ -46,7 +47,7 @@ def assign_shards(
     """
     if shards < 1 or ranges_per_shard < 1:
         raise ValueError("shards and ranges_per_shard must be positive")
-    position = F.array(F.xxhash64(key), F.xxhash64(identity), F.monotonically_increasing_id())
+    position = F.array(*map(F.xxhash64, (key, identity, F.monotonically_increasing_id())))
     weight = F.greatest(size.cast("long"), F.lit(1))
     rows = materialize(records.select(F.struct("*").alias("record"), weight.alias("size"), position.alias("position")))
 
@@ -92,22 +93,24 @@ class _Ranges:
 
         A range's keys are its positions up to the first part that tells any apart. A key is drawn with a chance in
         proportion to its bytes, and stands for those not drawn. Heavy keys get a range of their own. So does the
-        last one, which makes sure of progress.
+        last one, which makes sure of progress. Quantiles are found side by side in strata of the leading hash bits.
         """
-        parts = [None] * (len(self.splitters) + 1)
+        piece, parts = capacity / 2, [None] * (len(self.splitters) + 1)
         for each in overfull:
-            parts[each.range] = (each.telling_parts,)
+            stratum_bits = max(int(each.bytes / piece / _RANGES_PER_STRATUM).bit_length(), 1)
+            parts[each.range] = each.telling_parts, 64 - stratum_bits
         key = F.slice("position", 1, _looked_up(parts, F.col("range"))[0]).alias("key")
         keys = self.rows.select("range", key, "size").dropna().groupBy("range", "key").agg(F.sum("size").alias("size"))
 
-        piece = capacity / 2
         bytes_per_sample = piece / _SAMPLES_PER_RANGE
         luck = F.pmod(F.xxhash64("key", F.lit(len(self.splitters))), F.lit(1 << 40)) / (1 << 40)
         weight = F.greatest(F.col("size"), F.lit(bytes_per_sample))
-        through = F.sum(weight).over(Window.partitionBy("range").orderBy("key"))
+        finer_bits = _looked_up(parts, F.col("range"))[1].cast("int")
+        stratum = F.call_function("shiftright", F.element_at("key", -1), finer_bits)
+        through = F.sum(weight).over(Window.partitionBy("range", stratum).orderBy("key"))
         quantiles = (
             keys.where(luck * bytes_per_sample < F.col("size"))
-            .withColumn("cuts", F.floor(through / piece) > F.floor((through - weight) / piece))
+            .withColumn("cuts", F.ceil(through / piece) > F.ceil((through - weight) / piece))
             .where("cuts")
             .select("key", F.col("size") > piece)
         )
