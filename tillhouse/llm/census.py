@@ -8,6 +8,7 @@ is, its counter hears of it once per block.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol, TypeVar
@@ -21,7 +22,9 @@ from tillhouse.llm.rows import document_key
 from tillhouse.llm.tasks import pack, run_starts, ship_package, text_bytes, unpack
 from tillhouse.session import shuffle_partitions
 
-BLOCK_BYTES = 4 << 20
+MIN_BLOCK_BYTES, MAX_BLOCK_BYTES = 4 << 20, 64 << 20
+# Every block writes to every counter. Blocks grow with the corpus so that a message still stands for this much text.
+_TEXT_PER_MESSAGE = 400
 _ROW_BYTES = 64
 _HIGHEST_COUNT = np.iinfo(np.uint32).max
 
@@ -45,10 +48,11 @@ class Blocks:
     count: int
 
     @classmethod
-    def of(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
+    def of(cls, docs: DataFrame) -> Blocks:
         ship_package(docs.sparkSession)
         rows = docs.select(document_key().alias("key"), text_bytes())
         size = rows.agg(F.sum(F.length("text").cast("long") + _ROW_BYTES)).first()[0] or 0
+        block_bytes = min(max(math.isqrt(size * _TEXT_PER_MESSAGE), MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
         count = max(size // block_bytes + 1, shuffle_partitions(docs.sparkSession))
         return cls(rows.select(F.pmod(F.xxhash64("key"), F.lit(count)).alias("block"), "key.*", "text"), count)
 
