@@ -19,13 +19,14 @@ _FREES_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[Store]:
     """Temporary tables for an operator of many steps. A step's shuffle files are freed once its table is written."""
-    before = spark.conf.get(_FREES_SHUFFLES)
+    was_off = spark.conf.get(_FREES_SHUFFLES) == "false"
     spark.conf.set(_FREES_SHUFFLES, True)
     try:
         with temporary_tables(spark) as store:
             yield store
     finally:
-        spark.conf.set(_FREES_SHUFFLES, before)
+        if was_off:
+            spark.conf.set(_FREES_SHUFFLES, False)
 
 
 def whole_text() -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.scratch import materialize
 
 RANGES_PER_SHARD = 50
+RECORDS_PER_RANGE = 4_000_000
 
 _SAMPLES_PER_RANGE = 16
 _RANGES_PER_STRATUM = 8
@@ -42,8 +43,8 @@ def assign_shards(
     range; then `identity` orders and parts them. The result does not depend on how the input is partitioned.
 
     Null keys are equal to each other, a null or lower size counts as 1, and repeated rows each get a slot. Shards can
-    stay empty if there are few records or one outweighs a share. Range boundaries, a small multiple of
-    `shards * ranges_per_shard`, are all that leaves the executors.
+    stay empty if there are few records or one outweighs a share. Ranges are made finer where they would average more
+    than `RECORDS_PER_RANGE`, and their boundaries and sizes are all that leaves the executors.
     """
     if shards < 1 or ranges_per_shard < 1:
         raise ValueError("shards and ranges_per_shard must be positive")
@@ -52,7 +53,8 @@ def assign_shards(
     rows = materialize(records.select(F.struct("*").alias("record"), weight.alias("size"), position.alias("position")))
 
     ranges = _Ranges.measured(rows, [])
-    capacity = ranges.total / (shards * ranges_per_shard)
+    records_in_all = sum(each.records for each in ranges.sizes)
+    capacity = ranges.total / max(shards * ranges_per_shard, records_in_all / RECORDS_PER_RANGE)
     while overfull := [each for each in ranges.sizes if each.bytes > capacity and each.records > 1]:
         ranges = _Ranges.measured(rows, sorted({*ranges.splitters, *ranges.splitters_within(overfull, capacity)}))
 
