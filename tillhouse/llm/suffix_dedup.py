@@ -10,16 +10,19 @@ windows pick the same anchor, and neighbouring windows mostly do. Then:
 3. That task merges its runs with a loser tree, which yields the common prefixes of neighbours as it goes. A window
    is repeated if another suffix agrees with its own up to the window's end, and in the bytes back to its start.
 
-Equal suffixes are folded within each block. Where an anchor is too common for one task, each of its windows is sorted
-as a suffix of its own, and dealt out by all its bytes.
+Equal suffixes are folded before they are sent. An anchor that is too common for one task takes a second merge. In the
+first, its stretches are dealt out by all their bytes and a salt, and their copies folded. Each window of those that
+remain is then sorted as a suffix of its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +39,12 @@ CROWDED_ANCHOR = 20_000
 
 _SLICE_BYTES = 64 << 10
 _BYTE_HASHES = mix(np.arange(1, 257)).astype(np.uint32)
-# A suffix in a run: its place in its block, and the lengths of its lead-in, its front-coded prefix and the rest.
-_ENTRY = np.dtype([("place", np.uint32), ("lead", np.uint16), ("shared", np.uint16), ("tail", np.uint16)])
-_RUNS = "merger long, block long, entries binary, leads binary, tails binary, folded binary"
+_STRETCHES_AT_ONCE = 2000
+# A suffix in a run: where it is, and the lengths of its lead-in, of its front-coded prefix and of the rest.
+_ENTRY = np.dtype(
+    [("block", "u4"), ("place", "u4"), ("lead", "u2"), ("shared", "u2"), ("tail", "u2"), ("crowded", "bool")]
+)
+_RUNS = "merger long, entries binary, leads binary, tails binary, spans binary"
 _SPANS = "block long, start long, end long"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
@@ -55,12 +61,13 @@ def remove_repeated_strings(
     A null text is empty, and a text shorter than `length` is kept. Every row is a document, whatever its `doc_id`,
     so repeated rows remove each other. `crowded_anchor` only decides how work is dealt out.
     """
-    if not 6 <= length < 1 << 16:
-        raise ValueError("length must be from 6 to 65,535 bytes")
+    if not 6 <= length < 1 << 15:
+        raise ValueError("length must be from 6 to 32,767 bytes")
     blocks = Blocks.of(docs)
-    sort = partial(_sorted_runs, length=length, mergers=blocks.count, crowded_anchor=crowded_anchor)
-    runs = blocks.with_counts(partial(_Anchors.of, length=length), sort, _RUNS)
-    spans = runs.groupBy("merger").applyInArrow(lambda received: _repeated_spans(received, length), _SPANS)
+    sort = _SuffixSort(length, blocks.count, crowded_anchor)
+    runs = blocks.with_counts(partial(_Anchors.of, length=length), sort.runs_of_block, _RUNS)
+    crowded_runs = runs.groupBy("merger").applyInArrow(lambda received: sort.first_merge(received), _RUNS)
+    spans = crowded_runs.groupBy("merger").applyInArrow(lambda received: sort.second_merge(received), _SPANS)
     return blocks.with_messages(spans, _cut, _RESULT)
 
 
@@ -108,77 +115,119 @@ def _winnow(content: np.ndarray, origin: int, length: int) -> np.ndarray:
     return np.array([fingerprints, starts + origin, places + origin, ends + origin])
 
 
-def _sorted_runs(
-    block: pa.Table, anchors: _Anchors, counts: np.ndarray, length: int, mergers: int, crowded_anchor: int
-) -> pa.Table:
-    """A block's suffixes as one front-coded run per merger.
+class _Suffix(NamedTuple):
+    """The bytes from a place on, the `lead` bytes before it read backwards, and the task that merges it."""
 
-    A stretch that the block holds twice is sent once. Its copies are repeats already, and travel as `folded` spans.
-    """
-    content, repeated = unpack(block["text"], np.uint8)[0].tobytes(), counts > 1
-    stretches = np.column_stack([anchors.starts, anchors.places, anchors.ends, counts >= crowded_anchor])[repeated]
-    first_with: dict[bytes, int] = {}
-    each_stretch = map(content.__getitem__, map(slice, stretches[:, 0], stretches[:, 2]))
-    originals = np.fromiter(map(first_with.setdefault, each_stretch, range(len(stretches))), np.int64)
-    copied = stretches[np.bincount(originals)[originals] > 1]
-    folded = np.column_stack(_joined(copied[:, 0], copied[:, 2]))
-
-    suffixes = sorted(_suffixes(content, stretches[list(first_with.values())], length, mergers))
-    destinations, strings, leads, places = zip(*suffixes) if suffixes else ((),) * 4
-    cuts = run_starts(np.array(destinations))
-    bounds = np.append(cuts, len(suffixes))
-
-    entries = np.zeros(len(suffixes), _ENTRY)
-    entries["place"], entries["lead"], entries["shared"] = places, list(map(len, leads)), common_prefixes(strings)
+    merger: int
+    string: bytes
+    lead: bytes = b""
+    crowded: bool = False
+
+
+# A suffix with its block and its place there. Spans are flat triples of block, start and end.
+_Placed = tuple[_Suffix, tuple[int, int]]
+
+
+@dataclass(frozen=True)
+class _SuffixSort:
+    length: int
+    mergers: int
+    crowded_anchor: int
+
+    def runs_of_block(self, block: pa.Table, anchors: _Anchors, counts: np.ndarray) -> pa.Table:
+        number, spans = block["block"][0].as_py(), array("q")
+        content = unpack(block["text"], np.uint8)[0].tobytes()
+        stretches = np.column_stack([anchors.starts, anchors.places, anchors.ends, counts])[counts > 1]
+        runs = _front_coded_runs(_folded(self._anchored(number, content, stretches), spans))
+        return pa.concat_tables([runs, _passed_on(spans, number)])
+
+    def first_merge(self, runs: pa.Table) -> pa.Table:
+        spans, crowded = _merge(runs, self.length)
+        distinct = _folded(crowded, spans)
+        lots = (distinct[first : first + _STRETCHES_AT_ONCE] for first in range(0, len(distinct), _STRETCHES_AT_ONCE))
+        window_runs = [_front_coded_runs(_folded(self._windows(lot), spans)) for lot in lots]
+        return pa.concat_tables([*window_runs, _passed_on(spans, runs["merger"][0].as_py())])
+
+    def second_merge(self, runs: pa.Table) -> pa.Table:
+        spans, _ = _merge(runs, self.length)
+        return pa.table(list(np.array(spans, np.int64).reshape(-1, 3).T), ["block", "start", "end"])
+
+    def _anchored(self, block: int, content: bytes, stretches: np.ndarray) -> Iterator[_Placed]:
+        anchor_bytes = _anchor_bytes(self.length)
+        for start, place, end, count in map(np.ndarray.tolist, stretches):
+            if count < self.crowded_anchor:
+                merger = xxhash.xxh3_64_intdigest(content[place : place + anchor_bytes]) % self.mergers
+                yield _Suffix(merger, content[place:end], content[start:place][::-1]), (block, place)
+            else:
+                salt = block % (count // self.crowded_anchor)
+                merger = xxhash.xxh3_64_intdigest(content[start:end], salt) % self.mergers
+                yield _Suffix(merger, content[start:end], crowded=True), (block, start)
+
+    def _windows(self, stretches: list[_Placed]) -> Iterator[_Placed]:
+        """A stretch has about as many windows as an anchor has bytes, so they go to that many times more mergers."""
+        mergers = self.mergers * _anchor_bytes(self.length)
+        for stretch, (block, start) in stretches:
+            for offset in range(len(stretch.string) - self.length + 1):
+                window = stretch.string[offset : offset + self.length]
+                yield _Suffix(xxhash.xxh3_64_intdigest(window) % mergers, window), (block, start + offset)
+
+
+def _folded(suffixes: Iterable[_Placed], spans: array) -> list[_Placed]:
+    """The distinct suffixes, sorted. Those that occur twice are repeats already, and are added to `spans`."""
+    firsts: dict[_Suffix, tuple[int, int]] = {}
+    noted = set()
+    for suffix, where in suffixes:
+        if (first := firsts.setdefault(suffix, where)) is not where:
+            for block, place in [where] if suffix in noted else [first, where]:
+                spans.extend((block, place - len(suffix.lead), place + len(suffix.string)))
+            noted.add(suffix)
+    return sorted(firsts.items(), key=lambda placed: placed[0])
+
+
+def _front_coded_runs(placed: list[_Placed]) -> pa.Table:
+    """Sorted suffixes as one run per merger."""
+    mergers, strings, leads, crowded = zip(*(suffix for suffix, _ in placed)) if placed else ((),) * 4
+    cuts = run_starts(np.array(mergers))
+    bounds = np.append(cuts, len(placed))
+
+    entries = np.zeros(len(placed), _ENTRY)
+    entries["block"], entries["place"] = np.reshape([where for _, where in placed], (-1, 2)).T
+    entries["lead"], entries["shared"], entries["crowded"] = list(map(len, leads)), common_prefixes(strings), crowded
     entries["shared"][cuts] = 0
     tails = [string[shared:] for string, shared in zip(strings, entries["shared"].tolist())]
     entries["tail"] = list(map(len, tails))
     return pa.table(
         {
-            "merger": np.array(destinations, np.int64)[cuts],
-            "block": np.full(len(cuts), block["block"][0].as_py()),
+            "merger": np.array(mergers, np.int64)[cuts],
             "entries": pack(entries, bounds),
             "leads": pack(np.frombuffer(b"".join(leads), np.uint8), bounds_of(entries["lead"])[bounds]),
             "tails": pack(np.frombuffer(b"".join(tails), np.uint8), bounds_of(entries["tail"])[bounds]),
-            "folded": pack(folded.ravel(), 2 * np.linspace(0, len(folded), len(bounds)).astype(np.int64)),
+            "spans": pa.array([b""] * len(cuts), pa.binary()),
         }
     )
 
 
-def _suffixes(content: bytes, stretches: np.ndarray, length: int, mergers: int) -> Iterator[tuple]:
-    """The merger, bytes, lead-in (the bytes before it, backwards) and place of each suffix to sort."""
-    anchor_bytes = _anchor_bytes(length)
-    for start, place, end, crowded in stretches.tolist():
-        if crowded:
-            for place in range(start, end - length + 1):
-                window = content[place : place + length]
-                yield xxhash.xxh3_64_intdigest(window) % mergers, window, b"", place
-        else:
-            suffix = content[place:end]
-            yield xxhash.xxh3_64_intdigest(suffix[:anchor_bytes]) % mergers, suffix, content[start:place][::-1], place
+def _passed_on(spans: array, merger: int) -> pa.Table:
+    """Settled spans as an empty run, in which they travel on to their blocks."""
+    return pa.Table.from_pylist([{"merger": merger, "entries": b"", "leads": b"", "tails": b"", "spans": bytes(spans)}])
 
 
-def _repeated_spans(runs: pa.Table, length: int) -> pa.Table:
-    """Merge the runs that reached one merger, and return the bytes that repeated windows cover around each suffix."""
+def _merge(runs: pa.Table, length: int) -> tuple[array, list[_Placed]]:
+    """Merge one merger's runs. Returns the spans that repeated windows cover, and the crowded stretches."""
     entries, bounds = unpack(runs["entries"], _ENTRY)
     leads, tails = (
         pack(unpack(runs[f"{part}s"], np.uint8)[0], bounds_of(entries[part])).to_pylist() for part in ("lead", "tail")
     )
     shared = entries["shared"].tolist()
-    merged = merge_runs(front_decoded(shared, tails), shared, bounds.tolist())
-    order, common = np.fromiter(merged, (np.int64, 2), len(entries)).T
+    strings = front_decoded(shared, tails)
+    order, common = np.fromiter(merge_runs(strings, shared, bounds.tolist()), (np.int64, 2), len(entries)).T
     least_lead, most_lead = _repeated_windows(common, [leads[index] for index in order.tolist()], length)
 
-    found, senders = most_lead >= 0, runs["block"].to_numpy()
-    places, blocks = entries["place"][order], np.repeat(senders, np.diff(bounds))[order]
-    folded, folded_bounds = unpack(runs["folded"], np.int64)
-    return pa.table(
-        {
-            "block": np.append(blocks[found], np.repeat(senders, np.diff(folded_bounds) // 2)),
-            "start": np.append((places - most_lead)[found], folded[0::2]),
-            "end": np.append((places - least_lead + length)[found], folded[1::2]),
-        }
-    )
+    blocks, places = entries["block"][order], entries["place"][order]
+    found = np.column_stack([blocks, places - most_lead, places - least_lead + length])[most_lead >= 0]
+    spans = array("q", found.tobytes() + unpack(runs["spans"], np.uint8)[0].tobytes())
+    crowded = np.flatnonzero(entries["crowded"])
+    return spans, [(_Suffix(0, strings[index]), entries[index].item()[:2]) for index in crowded]
 
 
 def _repeated_windows(common: np.ndarray, leads: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -187,12 +236,13 @@ def _repeated_windows(common: np.ndarray, leads: list[bytes], length: int) -> tu
     Suffixes that agree up to a window's end are neighbours in suffix order, and those that agree back to its start
     are neighbours in the order of their lead-ins. The window is repeated if two suffixes are together in both.
     """
+    least, most = np.full((2, len(leads)), -1)
+    if len(leads) < 2:
+        return least, most
     by_lead = sorted(range(len(leads)), key=leads.__getitem__)
     common_leads, lead_ranks = np.array(common_prefixes([leads[index] for index in by_lead])), np.argsort(by_lead)
     reach_ahead = np.maximum(common, np.append(common[1:], 0))
     reach_back = np.maximum(common_leads, np.append(common_leads[1:], 0))[lead_ranks]
-
-    least, most = np.full((2, len(leads)), -1)
     for lead in range(reach_back.max() + 1):
         able = np.flatnonzero((reach_ahead >= length - lead) & (reach_back >= lead))
         same_end, same_start = np.cumsum(common < length - lead), np.cumsum(common_leads < lead)
