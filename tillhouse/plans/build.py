@@ -9,11 +9,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.constraints import ConstraintError, enforce, watch_columns
+from tillhouse.operators.constraints import ConstraintError, enforce
 from tillhouse.operators.profiles import table_totals
 from tillhouse.operators.rows import stamp_load_time
 from tillhouse.plans.amendment_log import ARTICLE_AMENDMENTS, CUSTOMER_AMENDMENTS, AmendmentLog
-from tillhouse.plans.layout import FACT_OPTIONS, dealt_by_month, in_file_order, laid_out
+from tillhouse.plans.layout import FACT_OPTIONS, laid_out
 from tillhouse.plans.marts import earliest_rows, mart_rows
 from tillhouse.plans.model import ExtractModel, StoredModel, open_model
 from tillhouse.plans.staging import as_one_commit, staged_with_lineage
@@ -56,8 +56,8 @@ def store_dimension(warehouse: Warehouse, table: Table, rows: DataFrame, strict:
 
 def store_fact(warehouse: Warehouse, fact: DataFrame, strict: bool = False) -> None:
     """Compute the fact once, into a new version laid out for lookups that is published only if it passes its checks."""
-    watched, check = watch_columns(dealt_by_month(fact), FACT_TRANSACTIONS, strict)
-    warehouse.replace(FACT_TRANSACTIONS, in_file_order(watched), FACT_OPTIONS, approve=check)
+    check = partial(enforce, table=FACT_TRANSACTIONS, strict=strict)
+    warehouse.replace(FACT_TRANSACTIONS, laid_out(fact), FACT_OPTIONS, approve=check)
 
 
 def store_marts(warehouse: Warehouse, marts: Sequence[Table] = MARTS) -> None:

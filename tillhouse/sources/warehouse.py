@@ -90,17 +90,18 @@ class Warehouse:
             self._writer(table, rows, options).mode("append").parquet(self.location(table))
 
     def replace(
-        self, table: Table, rows: DataFrame, options: Options = None, approve: Callable[[], None] = lambda: None
+        self, table: Table, rows: DataFrame, options: Options = None, approve: Callable[[DataFrame], None] | None = None
     ) -> None:
         """Make these rows the table's whole content.
 
-        A versioned table calls `approve` between writing and publishing them, and stays as it was if that raises.
+        A versioned table shows the written rows to `approve` before publishing them, and stays as it was on an error.
         """
         writer = self._writer(table, rows, options).mode("overwrite").option("partitionOverwriteMode", "static")
         if table.versioned:
             version = self._version(table) + 1
             writer.parquet(self._slot(table, version))
-            approve()
+            if approve:
+                approve(self._scan(table, self._slot(table, version)))
             files.touch(self.spark, self.path(table.name, "_versions", str(version)))
         else:
             writer.parquet(self.location(table))
