@@ -71,3 +71,8 @@ def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert groups_of(documents(spark, [])) == []
+
+
+def test_dropping_duplicates_shuffles_the_documents_once(spark, like_a_cluster):
+    docs = spark.range(4).selectExpr("id AS doc_id", "string(id) AS text")
+    assert drop_near_duplicates(docs)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1

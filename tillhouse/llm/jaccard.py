@@ -25,6 +25,7 @@ from tillhouse.llm.census import Blocks
 from tillhouse.llm.rows import keyed, named_by_lowest, spread_join, with_components, working_tables
 from tillhouse.llm.tasks import bounds_of, run_starts, text_chunks
 from tillhouse.llm.words import Words, gram_hashes, spaced_alphabet
+from tillhouse.operators.rows import dedup_by_key
 from tillhouse.scratch import Store, materialize
 
 SHINGLE_WORDS = 5
@@ -74,8 +75,10 @@ def drop_near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> Dat
     """
     groups = near_duplicate_groups(docs, min_percent)
     dropped = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
+    # A dropped key sorts ahead of its documents and displaces them, so one shuffle removes both them and repeats.
     keys = dropped.select(F.struct("doc_id", "text_hash").alias("key"))
-    return keyed(docs).dropDuplicates(["key"]).join(keys, "key", "left_anti").select("doc.*")
+    together = keyed(docs).unionByName(keys, allowMissingColumns=True).withColumn("stays", F.isnotnull("doc"))
+    return dedup_by_key(together, "key", ["stays"]).where("stays").select("doc.*")
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.rows import document_key, keyed, replace_spans, spread_join
+from tillhouse.llm.rows import document_key, keyed, replace_spans, spread_join, whole_text
 from tillhouse.operators.joins import lookup
 from tillhouse.scratch import Store, materialize, temporary_tables
 
@@ -76,11 +76,19 @@ def redact_personal_data(
 ) -> DataFrame:
     """The documents with each span of `find_personal_data` replaced by its kind, as in `[EMAIL]`.
 
-    Overlapping spans become one placeholder, of the first one's kind. A null text stays null.
+    Overlapping spans become one placeholder, of the first one's kind. A null text stays null. Documents that cannot
+    hold a span are not shuffled.
     """
-    marked = keyed(docs).join(_spans_by_key(docs, known, settings, disjoint=True), "key", "left")
+    spans = _spans_by_key(docs, known, settings, disjoint=True)
+    marked = keyed(docs.where(_may_have_spans())).join(spans, "key", "left")
     text = replace_spans(F.col("doc.text"), F.col("spans"), lambda span: F.format_string("[%s]", F.upper(span["kind"])))
-    return marked.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
+    redacted = marked.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
+    return redacted.union(docs.where(~_may_have_spans()))
+
+
+def _may_have_spans() -> Column:
+    """Every base format and every identifier has a digit or an at sign."""
+    return whole_text().rlike("[0-9@]")
 
 
 def _spans_by_key(docs: DataFrame, known: DataFrame | None, settings: Bootstrap, disjoint: bool = False) -> DataFrame:
@@ -124,7 +132,7 @@ def _mentions(docs: DataFrame) -> DataFrame:
         return F.struct(F.lit(kind).alias("kind"), F.when(text.rlike(pattern), pieces).alias("pieces"))
 
     pieces = (
-        docs.where(text.rlike("[0-9@]"))
+        docs.where(_may_have_spans())
         .select(document_key().alias("key"), text)
         .select("key", F.inline(F.array(*(scan(kind, pattern) for kind, pattern in formats.items()))))
         .select("key", "kind", F.posexplode("pieces").alias("index", "piece"))
