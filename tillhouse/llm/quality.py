@@ -99,8 +99,8 @@ def fit_quality_model(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS)
     luck = F.pmod(F.xxhash64(document_key()), F.lit(1 << 40)) / (1 << 40)
     drawn = docs.where(luck * int(counts.sum()) < sample_documents)
     sample = drawn.select(luck.alias("luck"), example.alias("example"))
-    rows, _ = unpack(sample.orderBy("luck").limit(sample_documents).toArrow()["example"], np.float16)
-    rows = rows.reshape(-1, 1 + FEATURES)
+    packed = b"".join(row.example for row in sample.orderBy("luck").take(sample_documents))
+    rows = np.frombuffer(packed, np.float16).reshape(-1, 1 + FEATURES)
     return QualityModel(label_model, *_fit_scorer(rows[:, 1:], rows[:, 0]))
 
 
