@@ -3,15 +3,17 @@
 Each tree cuts the vectors of a label again and again along random directions. Vectors close to a cut go to both
 sides. Vectors that share a leaf are compared exactly, and the links found are joined into components.
 
-Spark cuts the nodes that are too large for one task, a level at a time, from their exact histograms. Tasks finish the
-smaller ones by the same rule, so the trees do not depend on where that changes over. A crowd that no cut can part
-stays one leaf, and is compared tile by tile. Tiles return counts and a spanning forest, never the pairs themselves.
+Vectors are projected once, and only their projections go down the trees. Spark cuts the nodes that are too large for
+one task, a level at a time, from their exact histograms. Tasks finish the smaller ones by the same rule, so the trees
+do not depend on where that changes over. A crowd that no cut can part stays one leaf, and is compared tile by tile.
+Tiles return counts and a spanning forest, never the pairs themselves.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import lru_cache, reduce
 
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.rows import named_by_lowest, spread_join, with_components, working_tables
 from tillhouse.llm.tasks import bounds_of, ship_package
-from tillhouse.scratch import Store, materialize
+from tillhouse.scratch import Store, materialize, temporary_tables
 
 MIN_COSINE = 0.98
 
@@ -38,11 +40,13 @@ class Forest:
 
     `spill` is the overlap on either side of a cut, in standard deviations of the projected distance of a pair that
     just links. At 0.5, one cut parts about 1.3% of such pairs; 6 trees of 25 levels then miss 1 in 2,000. Nodes of up
-    to `task_size` vectors are finished by one task, and leaves are compared in tiles of about `tile_size` a side.
+    to `task_size` vectors are finished by one task. Any node at `depth` is a leaf, and leaves of any size are compared
+    in full, in tiles of about `tile_size` a side.
     """
 
     trees: int = 6
     leaf_size: int = 128
+    depth: int = 32
     spill: float = 0.5
     task_size: int = 4096
     tile_size: int = 1024
@@ -60,8 +64,8 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, f
     component. Equal vectors always link, repeated rows included. A null `vec_id` takes part in links but names no
     component. Other columns are ignored, and an empty table gives no rows.
     """
-    if not -1 <= min_cosine < 1:
-        raise ValueError("min_cosine must be from -1 to below 1")
+    if not -1 <= min_cosine < 1 or forest.spill <= 0:
+        raise ValueError("min_cosine must be from -1 to below 1, and the spill above 0")
     ship_package(vectors.sparkSession)
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     usable = F.col("label").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
@@ -71,7 +75,7 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, f
     with working_tables(vectors.sparkSession) as store:
         points = store(_distinct_points(rows))
         trees = _Trees(forest, step=forest.spill * math.sqrt(2 - 2 * min_cosine) / _SPILL_STEPS)
-        found = store(_compare_within_leaves(points, store(trees.leaves(points, store)), min_cosine, forest.tile_size))
+        found = store(_compare_within_leaves(points, trees.leaves(points, store), min_cosine, forest.tile_size))
 
         spanning = found.selectExpr("point AS a", "joins AS b")
         joined = with_components(points.drop("root", "embedding"), "point", spanning)
@@ -97,78 +101,89 @@ def _distinct_points(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Trees:
-    """A node is a `root`, a `tree` and the `path` of sides taken. All nodes on a tree's level share a direction."""
+    """A node is a `root`, a `tree` and the `path` of sides taken. All nodes on a tree's level share a direction.
+
+    A point in a node carries its projections, in `steps`, on the directions of that level and all below.
+    """
 
     forest: Forest
     step: float
 
     def leaves(self, points: DataFrame, store: Store) -> DataFrame:
-        """A row for every `point` and `leaf` that it reaches."""
-        trees = F.explode(F.sequence(F.lit(1), F.lit(self.forest.trees))).alias("tree")
-        rows = points.select("point", "embedding", "root", trees).select(
-            "point", "embedding", F.struct("root", "tree", F.lit("").alias("path")).alias("node")
+        """A row for every `point` and `leaf` that it reaches. A level's table goes once the next is written."""
+        large, finished = F.col("size") > self.forest.task_size, []
+        with ExitStack() as level:
+            rows = level.enter_context(temporary_tables(points.sparkSession))(self._roots(points))
+            while not rows.where(large).isEmpty():
+                with level.pop_all():
+                    finished.append(store(rows.where(~large.eqNullSafe(True))))
+                    rows = level.enter_context(temporary_tables(points.sparkSession))(self._children(rows.where(large)))
+            ends = reduce(DataFrame.unionByName, finished, rows)
+            reached = self._finished_in_tasks(ends.dropna()).union(ends.where("size IS NULL").select("point", "node"))
+            return store(reached.select("point", F.xxhash64("node").alias("leaf")))
+
+    def _roots(self, points: DataFrame) -> DataFrame:
+        def project(embeddings: pa.Array) -> pa.Array:
+            lengths = embeddings.value_lengths().to_numpy()
+            steps = np.zeros((len(lengths), self.forest.trees * self.forest.depth), np.int32)
+            for length in np.unique(lengths).tolist():
+                units = _unit_vectors(embeddings.filter(lengths == length))
+                steps[lengths == length] = np.floor(units @ _directions(self.forest, length) / self.step)
+            return pa.ListArray.from_arrays(np.arange(len(steps) + 1) * steps.shape[1], steps.ravel())
+
+        sized = spread_join(points, points.groupBy("root").agg(F.count("*").alias("size")), "root")
+        projected = sized.withColumn("steps", F.arrow_udf(project, "array<int>")("embedding"))
+        own_steps = F.slice("steps", F.col("tree") * self.forest.depth + 1, self.forest.depth)
+        return projected.withColumn("tree", F.explode(F.lit(list(range(self.forest.trees))))).select(
+            "point", F.struct("root", "tree", F.lit("").alias("path")).alias("node"), "size", own_steps.alias("steps")
         )
-        finished = []
-        while not (large := store(self._large_nodes(rows))).isEmpty():
-            sized = store(spread_join(rows, large, "node", "left"))
-            finished.append(self._finished_in_tasks(sized.where("size IS NULL").drop("size")))
-            cut = self._with_cuts(sized.where("size IS NOT NULL"))
-            finished.append(cut.where("cut IS NULL").select("point", "node"))
-            rows = store(_children(cut.where("cut IS NOT NULL")))
-        reached = reduce(DataFrame.unionByName, finished, self._finished_in_tasks(rows))
-        return reached.select("point", F.xxhash64("node").alias("leaf"))
-
-    def _large_nodes(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("node").agg(F.count("*").alias("size")).where(F.col("size") > self.forest.task_size)
-
-    def _steps(self, units: np.ndarray, tree: int, level: int) -> np.ndarray:
-        return np.floor(units @ _direction(self.forest.seed, tree, level, units.shape[1]) / self.step).astype(np.int64)
-
-    def _with_cuts(self, rows: DataFrame) -> DataFrame:
-        """Add each row's projection `step`, and the `cut` of its node; null where none is worthwhile."""
-
-        def project(embeddings: pa.Array, trees: pa.Array, levels: pa.Array) -> pa.Array:
-            kinds, steps = np.column_stack([trees, levels, embeddings.value_lengths()]), np.zeros(len(trees), np.int64)
-            for kind in np.unique(kinds, axis=0):
-                own = (kinds == kind).all(axis=1)
-                steps[own] = self._steps(_unit_vectors(embeddings.filter(own)), *kind[:2].tolist())
-            return pa.array(steps)
+
+    def _children(self, rows: DataFrame) -> DataFrame:
+        """The rows one level down. Those of a node that cannot be cut stay in it, with a null `size`."""
 
         def choose(histogram: pa.Table) -> pa.Table:
-            ordered = histogram.sort_by("step")
+            ordered = histogram.drop_null().sort_by("step")
             cut = _best_cut(ordered["step"].to_numpy(), ordered["count"].to_numpy(), self.forest.leaf_size)
-            return pa.table({"node": ordered["node"][:1], "cut": pa.array([cut], pa.int64())})
-
-        step = F.arrow_udf(project, "long")("embedding", "node.tree", F.length("node.path"))
-        projected = rows.withColumn("step", step)
-        histograms = projected.groupBy("node", "step").count()
-        cuts = histograms.groupBy("node").applyInArrow(choose, rows.selectExpr("node", "bigint(NULL) AS cut").schema)
-        return spread_join(projected, cuts, "node", probe=rows)
+            return pa.table({"node": histogram["node"][:1], "cut": pa.array([cut], pa.list_(pa.int64()))})
+
+        rows = rows.withColumn("step", F.get("steps", 0))
+        schema = rows.select("node", F.lit(None).cast("array<long>").alias("cut")).schema
+        cuts = rows.groupBy("node", "step").count().groupBy("node").applyInArrow(choose, schema)
+        sides = f"""array(
+            IF(step < cut[0] + {_SPILL_STEPS}, struct('L' AS side, cut[1] AS size), NULL),
+            IF(step >= cut[0] - {_SPILL_STEPS}, struct('R' AS side, cut[2] AS size), NULL),
+            IF(cut IS NULL, struct('' AS side, bigint(NULL) AS size), NULL)
+        )"""
+        child = F.col("node").withField("path", F.concat("node.path", "side"))
+        return (
+            spread_join(rows, cuts, "node")
+            .selectExpr("point", "node", "slice(steps, 2, size(steps)) AS steps", f"inline(array_compact({sides}))")
+            .select("point", child.alias("node"), "size", "steps")
+        )
 
     def _finished_in_tasks(self, rows: DataFrame) -> DataFrame:
         def finish(members: pa.Table) -> pa.Table:
-            node = members["node"][0]
-            units = _unit_vectors(members["embedding"].combine_chunks())
-            paths, held = zip(*self._descend(units, np.arange(len(units)), node["tree"].as_py(), node["path"].as_py()))
+            steps = members["steps"].combine_chunks().flatten().to_numpy().reshape(len(members), -1)
+            paths, held = zip(*self._descend(steps.T, np.arange(len(members)), ""))
             reached = members.select(["point", "node"]).take(np.concatenate(held))
-            return reached.append_column("path", pa.array(np.repeat(paths, list(map(len, held))), pa.string()))
+            return reached.append_column("onward", pa.array(np.repeat(paths, list(map(len, held))), pa.string()))
 
-        leaves = rows.groupBy("node").applyInArrow(finish, rows.select("point", "node", "node.path").schema)
-        return leaves.select("point", F.col("node").withField("path", F.col("path")).alias("node"))
+        schema = rows.selectExpr("point", "node", "node.path AS onward").schema
+        leaves = rows.groupBy("node").applyInArrow(finish, schema)
+        return leaves.select("point", F.col("node").withField("path", F.concat("node.path", "onward")).alias("node"))
 
-    def _descend(self, units: np.ndarray, held: np.ndarray, tree: int, path: str) -> Iterator[tuple[str, np.ndarray]]:
-        steps = self._steps(units[held], tree, len(path))
-        cut = _best_cut(*np.unique(steps, return_counts=True), self.forest.leaf_size)
-        if cut is None:
-            yield path, held
+    def _descend(self, levels: np.ndarray, held: np.ndarray, path: str) -> Iterator[tuple[str, np.ndarray]]:
+        steps = levels[:1, held].ravel()
+        if cut := _best_cut(*np.unique(steps, return_counts=True), self.forest.leaf_size):
+            yield from self._descend(levels[1:], held[steps < cut[0] + _SPILL_STEPS], path + "L")
+            yield from self._descend(levels[1:], held[steps >= cut[0] - _SPILL_STEPS], path + "R")
         else:
-            yield from self._descend(units, held[steps < cut + _SPILL_STEPS], tree, path + "L")
-            yield from self._descend(units, held[steps >= cut - _SPILL_STEPS], tree, path + "R")
+            yield path, held
 
 
-@lru_cache(maxsize=1024)
-def _direction(seed: int, tree: int, level: int, length: int) -> np.ndarray:
-    return np.random.default_rng([seed, tree, level]).standard_normal(length)
+@lru_cache(maxsize=8)
+def _directions(forest: Forest, length: int) -> np.ndarray:
+    return np.random.default_rng(forest.seed).standard_normal((length, forest.trees * forest.depth))
 
 
 def _unit_vectors(embeddings: pa.Array) -> np.ndarray:
@@ -177,22 +192,16 @@ def _unit_vectors(embeddings: pa.Array) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _best_cut(steps: np.ndarray, counts: np.ndarray, leaf_size: int) -> int | None:
-    """The cut of a histogram that leaves the fewest pairs on its two sides: the median, unless a crowd sits there."""
+def _best_cut(steps: np.ndarray, counts: np.ndarray, leaf_size: int) -> list[int] | None:
+    """The histogram's cut that leaves the fewest pairs, and its sides' sizes: the median, unless a crowd is there."""
     below = bounds_of(counts).astype(float)
     if below[-1] <= leaf_size:
         return None
     cuts = steps + _SPILL_STEPS
     left, right = below[np.searchsorted(steps, cuts + _SPILL_STEPS)], below[-1] - below[:-1]
     pairs = left**2 + right**2
-    return int(cuts[pairs.argmin()]) if pairs.min() <= _WORTHWHILE * below[-1] ** 2 else None
-
-
-def _children(rows: DataFrame) -> DataFrame:
-    offset = F.col("step") - F.col("cut")
-    sides = F.array_compact(F.array(F.when(offset < _SPILL_STEPS, "L"), F.when(offset >= -_SPILL_STEPS, "R")))
-    child = F.col("node").withField("path", F.concat("node.path", "side"))
-    return rows.withColumn("side", F.explode(sides)).select("point", "embedding", child.alias("node"))
+    worthwhile = pairs.min() <= _WORTHWHILE * below[-1] ** 2
+    return [int(each[pairs.argmin()]) for each in (cuts, left, right)] if worthwhile else None
 
 
 def _compare_within_leaves(points: DataFrame, leaves: DataFrame, min_cosine: float, tile_size: int) -> DataFrame:
