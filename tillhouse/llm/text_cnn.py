@@ -12,7 +12,6 @@ from tillhouse.llm.tasks import bounds_of, run_starts
 from tillhouse.llm.words import Words, plain_alphabet
 
 _STEM_LETTERS = (4, 6)
-HASHES_PER_WORD = 1 + len(_STEM_LETTERS)
 _BATCH_TEXTS = 32
 _BLAME_STEPS = 10
 # Every word is taken to occur in this many further negative texts.
@@ -147,9 +146,9 @@ def _blame(texts: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.
     much-copied positive text are not blamed.
     """
     distinct = [ordered[run_starts(ordered)] for ordered in (np.sort(text, axis=None) for text in texts)]
-    hashes, places, holders = np.unique(np.concatenate(distinct), return_inverse=True, return_counts=True)
-    owners = np.repeat(np.arange(len(texts)), list(map(len, distinct)))
-    places, owners = places[labels[owners] == 1], owners[labels[owners] == 1]
+    hashes, holders = np.unique(np.concatenate(distinct), return_counts=True)
+    positives = [np.searchsorted(hashes, distinct[index]) for index in np.flatnonzero(labels)]
+    places, owners = np.concatenate(positives), np.repeat(np.arange(len(positives)), list(map(len, positives)))
     blame = np.full(len(hashes), 1e-3)
     for _ in range(_BLAME_STEPS):
         explained = 1 - 0.999 * np.exp(np.bincount(owners, np.log1p(-blame)[places]))

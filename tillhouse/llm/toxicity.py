@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.rows import whole_text
-from tillhouse.llm.tasks import pack, text_column, unpack
-from tillhouse.llm.text_cnn import HASHES_PER_WORD, Architecture, TextCnn, hashed_words
+from tillhouse.llm.tasks import text_bytes, text_chunks, text_column
+from tillhouse.llm.text_cnn import Architecture, TextCnn, hashed_words
 from tillhouse.operators.joins import lookup
 
 DEFAULT_THRESHOLD = 0.7
@@ -41,14 +41,9 @@ def fit_toxicity_model(
     drawn = texts.join(F.broadcast(clean.union(toxic)), "doc_id")
     distinct = drawn.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).drop("doc_id").distinct()
 
-    def packed_words(chunk: list[str]) -> pa.Array:
-        hashes, bounds = hashed_words(chunk)
-        return pack(hashes.ravel(), HASHES_PER_WORD * bounds)
-
-    words = text_column(docs.sparkSession, packed_words, "binary").alias("words")
-    sample = distinct.select("toxic", words).toArrow().sort_by([("words", "ascending"), ("toxic", "ascending")])
-    hashes, bounds = unpack(sample["words"], np.uint64)
-    examples = np.split(hashes.reshape(-1, HASHES_PER_WORD), bounds[1:-1] // HASHES_PER_WORD)
+    sample = distinct.select("toxic", text_bytes()).toArrow().sort_by([("text", "ascending"), ("toxic", "ascending")])
+    chunks = map(hashed_words, text_chunks(sample["text"]))
+    examples = [words for hashes, bounds in chunks for words in np.split(hashes, bounds[1:-1])]
     return TextCnn.fit(examples, sample["toxic"].to_numpy(), shape)
 
 
