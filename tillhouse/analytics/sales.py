@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import month_key, month_number, month_start, total_amount
+from tillhouse.functions.numbers import quotient
 from tillhouse.operators.joins import enrich_articles
 from tillhouse.operators.months import KeptRange
 from tillhouse.operators.rows import top_per_group
@@ -77,6 +80,47 @@ def group_growth(fact: DataFrame, articles: DataFrame, kept: KeptRange) -> DataF
     )
 
 
+def change_bridge(fact: DataFrame, articles: DataFrame, kept: KeptRange) -> DataFrame:
+    """Split each product group's change on the same month a year earlier into four effects that add up to it.
+
+    Articles sold in only one of the two months are gained or lost. For the others, volume is the change in pieces at
+    the earlier average price, rounded to cents per article, and price is the rest. Both months must be kept ones.
+    """
+    month, later = F.col("month"), F.col("later")
+    sold = fact.groupBy(month_number("transaction_date").alias("month"), "article_id").agg(*sales_figures())
+    in_both_roles = sold.withColumn("later", F.explode(F.lit([True, False])))
+    measures = (("pieces", "transaction_count", "dec(14)"), ("amount", "total_sales_amount", "dec(22,2)"))
+    figures = [
+        F.sum(F.when(role, F.col(figure)).otherwise(0)).cast(kind).alias(f"{name}_{side}")
+        for side, role in (("before", ~later), ("now", later))
+        for name, figure, kind in measures
+    ]
+    compared = (
+        in_both_roles.withColumn("month", F.when(later, month).otherwise(month + 12))
+        .where(month.between(kept.first_month + 12, kept.last_month))
+        .groupBy("month", "article_id")
+        .agg(*figures)
+        .join(articles.select("article_id", "product_group_name"), "article_id", "left")
+    )
+    before, now, pieces_before, pieces_now = map(F.col, ("amount_before", "amount_now", "pieces_before", "pieces_now"))
+    gained, lost = pieces_before == 0, pieces_now == 0
+    # A decimal division would round before the cents are rounded. Cutting at the third place does not change them.
+    thousandths = quotient((before * (pieces_now - pieces_before)).cast("dec(32,2)") * 1000, pieces_before)
+    volume = F.round(thousandths * Decimal("0.001"), 2)
+
+    def effect(applies: Column, amount: Column) -> Column:
+        return total_amount(F.when(applies, amount).otherwise(0))
+
+    return compared.groupBy(month_key(month_start(month)).alias("transaction_ym"), "product_group_name").agg(
+        total_amount(before).alias("previous_amount"),
+        total_amount(now).alias("total_sales_amount"),
+        effect(gained, now).alias("gained_effect"),
+        effect(lost, -before).alias("lost_effect"),
+        effect(~gained & ~lost, volume).alias("volume_effect"),
+        effect(~gained & ~lost, now - before - volume).alias("price_effect"),
+    )
+
+
 def hierarchy_rollup(fact: DataFrame, articles: DataFrame) -> DataFrame:
     """Monthly sales at each `depth` of the range hierarchy, from 0 for the whole range, with exact distinct counts.
 
@@ -178,6 +222,12 @@ def monthly_sales_growth(spark: SparkSession, folder: str) -> DataFrame:
     return group_growth(model.fact, model.articles, model.kept)
 
 
+def sales_change_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Explain each product group's change on the previous year by articles gained and lost, pieces and prices."""
+    model = open_model(spark, folder)
+    return change_bridge(model.fact, model.articles, model.kept)
+
+
 def product_hierarchy_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales at every level of the range hierarchy, with exact distinct customers and articles."""
     model = open_model(spark, folder)

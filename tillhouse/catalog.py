@@ -27,6 +27,7 @@ ON_STAR_SCHEMA: tuple[Report, ...] = (
     consistency.article_code_conflicts,
     sales.daily_sales_trend,
     sales.monthly_sales_growth,
+    sales.sales_change_bridge,
     sales.product_hierarchy_rollup,
     sales.customer_segment_cube,
     articles.top_articles_monthly,
