@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import coerce_date, is_number, normalize_string, whole_number, zero_pad_id
 from tillhouse.functions.money import PRICE_TYPE, price_text
 from tillhouse.operators.rows import drop_incomplete_rows, evaluate_once, normalize_strings
-from tillhouse.tables import ARTICLE_COLUMNS, CUSTOMER_COLUMNS
+from tillhouse.tables import ARTICLE_COLUMNS, CUSTOMER_COLUMNS, LINE_COLUMNS, Table, with_origin
 
 # A purchase line is of no use without these. It may lack a channel.
 REQUIRED_LINE_COLUMNS = ["t_dat", "customer_id", "article_id", "price"]
@@ -68,4 +68,17 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
             problem = problem.when(is_number(name), f"{name}:range")
         return F.when(F.isnull(values[name]), problem.otherwise(f"{name}:invalid"))
 
-    return raw.where(is_incomplete()).withColumn("reasons", F.concat_ws(",", *map(reason, values)))
+    reasons = F.concat_ws(",", *map(reason, values))
+    if "damage" in raw.columns:
+        reasons = F.coalesce("damage", reasons)
+    return raw.where(is_incomplete()).withColumn("reasons", reasons)
+
+
+def void_damaged_lines(raw: DataFrame) -> DataFrame:
+    """Empty the fields of purchase lines with `damage`, which cannot be trusted, so that those lines are rejected."""
+    return raw.withColumns({name: F.when(F.isnull("damage"), F.col(name)) for name in LINE_COLUMNS})
+
+
+def table_for(table: Table, rows: DataFrame) -> Table:
+    """The table to store these rows in: with its origin columns, if the rows know where they came from."""
+    return with_origin(table) if "raw_text" in rows.columns else table

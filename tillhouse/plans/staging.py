@@ -16,8 +16,8 @@ from tillhouse.operators.constraints import ConstraintError, enforce_columns, le
 from tillhouse.operators.profiles import audit_batches, audit_records, merge_audits
 from tillhouse.operators.rows import MissingColumnError, labelled, stamp_load_time
 from tillhouse.plans.amendment_log import AMENDMENTS_TO
-from tillhouse.plans.cleaning import clean_articles, clean_customers, clean_lines, rejected_lines
-from tillhouse.quality.checks import enforce_ranges
+from tillhouse.plans.cleaning import clean_articles, clean_customers, clean_lines, rejected_lines, table_for
+from tillhouse.quality.checks import enforce_limits
 from tillhouse.quality.profiles import PROFILED_LINE_COLUMNS
 from tillhouse.quality.reports import CHINESE, ReportLabels, Reports
 from tillhouse.scratch import Store, checkpoint, temporary_tables
@@ -30,6 +30,7 @@ from tillhouse.tables import (
     ARTICLE_COLUMNS,
     CUSTOMER_COLUMNS,
     LATER_PURCHASES,
+    ORIGIN_COLUMNS,
     REJECTED_TRANSACTIONS,
     STAGING_TABLES,
     STG_ARTICLES,
@@ -81,22 +82,35 @@ def checked_source(spark: SparkSession, name: str, source: Source, strict: bool,
     raw = source if isinstance(source, DataFrame) else _read_csv(spark, name, source, strict, store)
     if missing := {"src_ord", *columns} - {column.lower() for column in raw.columns}:
         raise MissingColumnError(f"The source lacks {', '.join(sorted(missing))}")
-    raw = raw.select("src_ord", *columns)
-    if strict:
-        enforce_ranges(name, raw)
-    limits = {
-        "raw_articles": lambda: enforce_columns(clean_articles(raw), STG_ARTICLES, strict),
-        "raw_customers": lambda: enforce_columns(clean_customers(raw), STG_CUSTOMERS, strict),
-        "raw_transactions": lambda: enforce_line_limits(raw, strict),
+    raw = raw.select("src_ord", *columns, *(ORIGIN_COLUMNS if set(ORIGIN_COLUMNS) <= set(raw.columns) else []))
+    log_long_text = {
+        "raw_articles": lambda: enforce_columns(clean_articles(raw), STG_ARTICLES),
+        "raw_customers": lambda: enforce_columns(clean_customers(raw), STG_CUSTOMERS),
+        "raw_transactions": lambda: _log_long_lines(raw),
     }
-    limits[name]()
+    if strict:
+        enforce_limits(name, raw)
+    else:
+        log_long_text[name]()
     return raw
 
 
 def checked_sources(spark: SparkSession, sources: Sources, strict: bool, store: Store) -> Sources:
-    """All three sources, checked side by side, so that nothing need be written before all have passed."""
-    checks = (partial(checked_source, spark, *named, strict, store) for named in zip(SOURCE_COLUMNS, sources))
-    return Sources(*concurrently(spark, *checks))
+    """All three sources, checked side by side, so that nothing need be written before all have passed.
+
+    One error names the broken rules of all of them.
+    """
+
+    def check(name: str, source: Source) -> DataFrame | ConstraintError:
+        try:
+            return checked_source(spark, name, source, strict, store)
+        except ConstraintError as refusal:
+            return refusal
+
+    results = concurrently(spark, *(partial(check, *named) for named in zip(SOURCE_COLUMNS, sources)))
+    if refusals := [str(result) for result in results if isinstance(result, ConstraintError)]:
+        raise ConstraintError("; ".join(refusals))
+    return Sources(*results)
 
 
 def _read_csv(spark: SparkSession, name: str, path: str, strict: bool, store: Store) -> DataFrame:
@@ -126,7 +140,7 @@ def _store_records(
     warehouse: Warehouse, table: Table, staged: DataFrame, columns: list[str], settings: LoadSettings
 ) -> DataFrame:
     """A full extract supersedes the amendments made since the last one, so those are cleared."""
-    warehouse.replace(table, stamp_load_time(staged, settings.load_time))
+    warehouse.replace(table_for(table, staged), stamp_load_time(staged, settings.load_time))
     warehouse.truncate(AMENDMENTS_TO[table].table)
     stored = warehouse.read(table)
     Reports(warehouse, settings.labels).write_records(table.name.removeprefix("stg_"), stored, columns)
@@ -134,10 +148,10 @@ def _store_records(
     return audit_records(stored, columns)
 
 
-def enforce_line_limits(raw: DataFrame, strict: bool) -> None:
+def _log_long_lines(raw: DataFrame) -> None:
     """Check the lengths of the lines that will be staged. Only those whose raw text is too long need cleaning first."""
     too_long = F.greatest(*(rule.broken for rule in length_rules(STG_TRANSACTIONS)))
-    enforce_columns(clean_lines(raw.where(too_long)), STG_TRANSACTIONS, strict)
+    enforce_columns(clean_lines(raw.where(too_long)), STG_TRANSACTIONS)
 
 
 def with_lineage(lines: DataFrame, batches: Batches, load_time: datetime | None = None) -> DataFrame:
@@ -168,8 +182,8 @@ def _store_lines(warehouse: Warehouse, raw: DataFrame, settings: LoadSettings, r
     staged = as_one_commit(with_lineage(clean_lines(raw), batches, settings.load_time))
     concurrently(
         spark,
-        lambda: warehouse.replace(STG_TRANSACTIONS, staged),
-        lambda: warehouse.replace(REJECTED_TRANSACTIONS, rejected_lines(raw)),
+        lambda: warehouse.replace(table_for(STG_TRANSACTIONS, raw), staged),
+        lambda: warehouse.replace(table_for(REJECTED_TRANSACTIONS, raw), rejected_lines(raw)),
         lambda: warehouse.truncate(*LATER_PURCHASES),
     )
     audits = checkpoint(audit_batches(batches, warehouse.read(STG_TRANSACTIONS), PROFILED_LINE_COLUMNS))

@@ -106,6 +106,14 @@ class Warehouse:
         else:
             writer.parquet(self.location(table))
 
+    def empty_previous_version(self, table: Table) -> None:
+        """Leave no rows in the idle folder of a versioned table, where its previous content would otherwise linger."""
+        idle = self._slot(table, self._version(table) + 1)
+        names = files.names_in(self.spark, idle)
+        if {"_patches", "_temporary"} & set(names) or (names and not self._scan(table, idle).isEmpty()):
+            writer = self._writer(table, no_rows(self.spark, table), None)
+            writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(idle)
+
     def patch(self, table: Table, rows: DataFrame) -> None:
         """Add rows with unique keys, in place of any stored ones with those keys, all or none. No other is rewritten.
 
@@ -137,6 +145,9 @@ class Warehouse:
         """Store a new partition where readers of the table do not see it, in place of any earlier draft of it."""
         self._write_partition(table, value, rows, self._draft(table, value))
 
+    def has_drafts(self, table: Table) -> bool:
+        return bool(files.names_in(self.spark, f"{self.location(table)}/_drafts"))
+
     def read_draft(self, table: Table, value: int) -> DataFrame:
         return self._scan(table, self._draft(table, value)).drop(table.partition)
 

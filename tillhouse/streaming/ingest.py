@@ -8,16 +8,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.functions import total_amount
 from tillhouse.operators.profiles import null_counts, per_column
 from tillhouse.operators.rows import labelled
-from tillhouse.plans.cleaning import clean_lines, rejected_lines
+from tillhouse.plans.cleaning import clean_lines, rejected_lines, table_for, void_damaged_lines
 from tillhouse.plans.feed import stage_delivery, unseen_lines
+from tillhouse.plans.star import in_fact_form
+from tillhouse.scratch import temporary_tables
 from tillhouse.session import concurrently
+from tillhouse.sources.csv import parse_lines
 from tillhouse.sources.ledger import COUNTS
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.landing import batch_writer, in_source_order
-from tillhouse.tables import LINE_COLUMNS, REJECTED_ARRIVALS, STG_ARRIVALS, STREAM_BATCH, Field, Table
+from tillhouse.streaming.landing import batch_writer
+from tillhouse.tables import (
+    FACT_TRANSACTIONS,
+    LINE_COLUMNS,
+    MARTS,
+    REJECTED_ARRIVALS,
+    REJECTED_TRANSACTIONS,
+    STG_ARRIVALS,
+    STG_TRANSACTIONS,
+    STREAM_BATCH,
+    Field,
+    Table,
+    with_origin,
+)
 
+# Leaves room in `src_ord` for 68 billion lines in a batch, and for 134 million batches.
+_LINE_BITS = 36
 _FILE_COUNTS = ["received_count", "resent_count", "clean_count", "removed_count", "late_count"]
 
 ARRIVAL_AUDIT = Table(
@@ -36,32 +54,67 @@ FEED_LEDGER = Table(
 LEDGERED_LINES = Table("feed_ledger_lines", (Field("line_id", "bigint"), STREAM_BATCH), partition="batch_id")
 
 
-def ingest_purchases(warehouse: Warehouse, raw: DataFrame) -> DataStreamWriter:
-    """Commit each batch of raw purchase lines to its own partition of `stg_arrivals` and of its quarantine; audit it.
+def ingest_purchases(warehouse: Warehouse, raw: DataFrame, check_headers: bool = True) -> DataStreamWriter:
+    """Commit each batch of purchases to its own partition of `stg_arrivals` and of its quarantine, and audit it.
 
-    The lines reach the fact with the next build or `catch_up_fact`.
+    The stream has raw lines, or the text of CSV files. Those keep their file and their place in it, rejects their raw
+    text too, and get a `src_ord` that rises through batches, file names and lines. With `check_headers`, a file with
+    other columns stops the stream. The lines reach the fact with the next build or `catch_up_fact`.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch = in_source_order(batch, batch_id)
-        concurrently(
-            warehouse.spark,
-            lambda: warehouse.replace_partition(STG_ARRIVALS, batch_id, clean_lines(batch)),
-            lambda: warehouse.replace_partition(REJECTED_ARRIVALS, batch_id, rejected_lines(batch)),
-        )
-        stored = warehouse.read(STG_ARRIVALS).where(F.col("batch_id") == batch_id)
-        raw_count, clean_count = F.lit(batch.count()), F.count("*")
-        audit = stored.agg(
-            raw_count.alias("raw_count"),
-            clean_count.alias("clean_count"),
-            (raw_count - clean_count).alias("removed_count"),
-            null_counts(LINE_COLUMNS),
-        )
-        warehouse.replace_partition(ARRIVAL_AUDIT, batch_id, per_column(audit, LINE_COLUMNS, "clean_count"))
+        if str(batch_id) in warehouse.partitions(STG_ARRIVALS):
+            return
+        with temporary_tables(warehouse.spark) as keep:
+            if "text" in batch.columns:
+                lines = void_damaged_lines(parse_lines(batch, LINE_COLUMNS, keep, check_headers))
+                batch = lines.withColumn("src_ord", F.col("src_ord") + (batch_id << _LINE_BITS))
+            _commit_arrivals(warehouse, batch, batch_id)
 
     return batch_writer(warehouse, "ingest_purchases", raw, store)
 
 
+def _commit_arrivals(warehouse: Warehouse, raw: DataFrame, batch_id: int) -> None:
+    """The staged lines are a hidden draft until rejects and audit are stored, so a build sees all of them or none."""
+    *_, received = concurrently(
+        warehouse.spark,
+        lambda: warehouse.draft_partition(table_for(STG_ARRIVALS, raw), batch_id, clean_lines(raw)),
+        lambda: warehouse.replace_partition(table_for(REJECTED_ARRIVALS, raw), batch_id, rejected_lines(raw)),
+        raw.count,
+    )
+    raw_count, clean_count = F.lit(received), F.count("*")
+    audit = warehouse.read_draft(STG_ARRIVALS, batch_id).agg(
+        raw_count.alias("raw_count"),
+        clean_count.alias("clean_count"),
+        (raw_count - clean_count).alias("removed_count"),
+        null_counts(LINE_COLUMNS),
+    )
+    warehouse.replace_partition(ARRIVAL_AUDIT, batch_id, per_column(audit, LINE_COLUMNS, "clean_count"))
+    warehouse.reveal_draft(STG_ARRIVALS, batch_id)
+
+
+def trace_arrivals(warehouse: Warehouse) -> DataFrame:
+    """Follow the purchases of a warehouse that is fed by CSV arrivals from staging to the marts.
+
+    Per `table_name` and `transaction_ym`: `row_count`, `total_amount` and the `file_count` of their source files.
+    The arrivals are listed under the names of purchase staging and its quarantine, of which they are part.
+    """
+
+    def monthly(rows: DataFrame, amount: str) -> DataFrame:
+        return rows.groupBy("transaction_ym").agg(
+            F.count("*").alias("row_count"),
+            total_amount(amount).alias("total_amount"),
+            (F.count_distinct("file_name") if "file_name" in rows.columns else F.lit(None)).alias("file_count"),
+        )
+
+    staged = in_fact_form(warehouse.read_or_empty(with_origin(STG_ARRIVALS)))
+    rejected = warehouse.read_or_empty(with_origin(REJECTED_ARRIVALS))
+    undated = rejected.selectExpr("file_name", "string(NULL) AS transaction_ym", "decimal(NULL) AS price_amount")
+    layers = {STG_TRANSACTIONS: staged, REJECTED_TRANSACTIONS: undated}
+    layers |= {table: warehouse.read(table) for table in (FACT_TRANSACTIONS, *MARTS)}
+    return labelled("table_name", {t.name: monthly(rows, t.amount or "price_amount") for t, rows in layers.items()})
+
+
 def ingest_feed(
     warehouse: Warehouse, feed: DataFrame, then: Callable[[DataFrame], None] = lambda batch: None
 ) -> DataStreamWriter:

@@ -5,47 +5,33 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from tillhouse.operators.running import rows_before, running
+from tillhouse.sources.csv_records import read_lines
 from tillhouse.sources.extracts import SCHEMAS
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.tables import LINE_COLUMNS
 
-# Leaves room for 68 billion lines in a batch, and for 134 million batches.
-_LINE_BITS = 36
 
-
-def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.schema(schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
 
 
 def watch_folder(spark: SparkSession, folder: str, extract: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the named extract's schema."""
-    return _reader(spark, SCHEMAS[extract], files_per_batch).parquet(folder)
+    return _reader(spark, files_per_batch).schema(SCHEMAS[extract]).parquet(folder)
 
 
 def watch_csv_purchases(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The headered CSV purchase files that arrive in a folder, as a stream of raw lines.
+    """The headered CSV purchase files that arrive in a folder, as a stream of text lines for `ingest_purchases`."""
+    return read_lines(spark, folder, in_parts=False, stream=_reader(spark, files_per_batch))
+
+
+def watch_csv_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The same for large files that arrive as `file_name=NAME` folders of parts, to be drained once those are whole.
 
-    A file with other columns stops the stream. Such files carry no `src_ord`; `in_source_order` makes one for each
-    batch from `file_split`.
+    A batch takes all that has arrived, since the parts of one file must not be separated from its header.
     """
-    reader = _reader(spark, ", ".join(f"{name} string" for name in LINE_COLUMNS), files_per_batch)
-    split = "struct(_metadata.file_path, _metadata.file_block_start) AS file_split"
-    lines = reader.csv(folder, header=True, escape='"', enforceSchema=False)
-    return lines.selectExpr("bigint(NULL) AS src_ord", "*", split)
-
-
-def in_source_order(batch: DataFrame, batch_id: int) -> DataFrame:
-    """Give a batch of CSV lines a `src_ord` that rises through batches, file names and lines, also when replayed."""
-    if "file_split" not in batch.columns:
-        return batch
-    lines = batch.withColumn("line", F.monotonically_increasing_id())
-    numbered = running(lines, ["file_split", "line"], before=rows_before())
-    return numbered.select((F.col("before") + (batch_id << _LINE_BITS)).alias("src_ord"), *LINE_COLUMNS)
+    return read_lines(spark, folder, in_parts=True, stream=spark.readStream)
 
 
 def batch_writer(

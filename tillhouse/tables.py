@@ -137,6 +137,16 @@ REJECTED_ARRIVALS = Table("rejected_arrivals", (*REJECTED_TRANSACTIONS.fields, S
 # Purchases that came in since the last full load, whose source is the whole history and so supersedes them.
 LATER_PURCHASES = (STG_FEED, REJECTED_FEED, STG_ARRIVALS, REJECTED_ARRIVALS)
 
+# What a row that was read from CSV can tell of its origin. `damage` is null unless its record is broken.
+ORIGIN_COLUMNS = ["file_name", "record_no", "raw_text", "damage"]
+
+
+def with_origin(table: Table) -> Table:
+    """The same stored table with each row's file and place in it, and a quarantine's raw text; null where unknown."""
+    origin = [Field("file_name"), Field("record_no", "bigint"), *[Field("raw_text")] * ("reasons" in table.columns)]
+    return replace(table, fields=(*table.fields, *(field for field in origin if field.name not in table.columns)))
+
+
 DIM_ARTICLES = Table("dim_articles", _ARTICLE, key="article_id", versioned=True)
 DIM_CUSTOMERS = Table("dim_customers", (*_CUSTOMER, Field("clean_age", "int")), key="customer_id", versioned=True)
 # The same stored table, with the time and source order of the amendment that each row came from, if any.
