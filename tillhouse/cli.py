@@ -13,7 +13,10 @@ from tillhouse.operators.batches import BATCH_SIZE
 from tillhouse.plans.amendments import merge_articles, merge_customers
 from tillhouse.plans.build import rebuild
 from tillhouse.plans.database import export_database, load_database
+from tillhouse.plans.deliveries import salvage_delivery
+from tillhouse.plans.erasure import erase
 from tillhouse.plans.export import publish
+from tillhouse.plans.export_changes import diff_exports
 from tillhouse.plans.feed import apply_feed, catch_up_fact, refresh_stale_marts
 from tillhouse.plans.refresh import STEPS, describe_export, refresh
 from tillhouse.plans.repairs import compact_fact
@@ -49,6 +52,11 @@ def _stage(spark: SparkSession, args: Arguments) -> DataFrame:
     return load_staging(Warehouse(spark, args.warehouse), _sources(args), _settings(args))
 
 
+def _salvage(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Stage what is sound in damaged article and purchase CSV files, and account for the rest file by file."""
+    return salvage_delivery(Warehouse(spark, args.warehouse), args.articles, args.transactions, _settings(args))
+
+
 def _resume(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load purchases batch by batch; run it again with the same run id to finish a stopped load."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -68,6 +76,16 @@ def _export(spark: SparkSession, args: Arguments) -> DataFrame:
     return publish(Warehouse(spark, args.warehouse), args.exports)
 
 
+def _diff(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write the rows in which two exports differ, and count them per table and month."""
+    return diff_exports(spark, args.old, args.new, args.changes).orderBy("table_name", "transaction_ym")
+
+
+def _erase(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Erase the customers in a Parquet table of `customer_id`s from the warehouse and its export."""
+    return erase(Warehouse(spark, args.warehouse), spark.read.parquet(args.ids), args.exports)
+
+
 def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     """Stage, build and export in one run, carrying on from a stopped one."""
     warehouse, resume = Warehouse(spark, args.warehouse), not args.start_over
@@ -145,10 +163,13 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("stage", _stage, "warehouse", *sources, loads=True)
+    command("salvage", _salvage, "warehouse", "articles", "transactions", loads=True)
     resume = command("resume", _resume, "warehouse", "transactions", loads=True)
     resume.add_argument("--run-id", type=int, required=True)
     command("build", _build, "warehouse")
     command("export", _export, "warehouse", "exports")
+    command("diff", _diff, "old", "new", "changes")
+    command("erase", _erase, "warehouse", "ids", "exports")
     whole = command("refresh", _refresh, "warehouse", *sources, "exports", loads=True)
     whole.add_argument("--stop-after", choices=STEPS, default=STEPS[-1])
     whole.add_argument("--start-over", action="store_true", help="begin a new run even if the last is unfinished")

@@ -39,6 +39,13 @@ class AmendmentLog:
     def record(self, warehouse: Warehouse, rows: DataFrame) -> None:
         warehouse.replace_partition(self.table, max(map(int, warehouse.partitions(self.table)), default=0) + 1, rows)
 
+    def ends_with(self, warehouse: Warehouse, rows: DataFrame) -> bool:
+        """Whether each of these rows is already the latest entry of its key."""
+        key, columns = self.dimension.key, self.dimension.columns
+        entries = warehouse.read_or_empty(self.table).join(rows, key, "left_semi")
+        latest = dedup_by_key(entries, key, [F.desc("merge_no")])
+        return rows.select(*columns).subtract(latest.select(*columns)).isEmpty()
+
     def reapplied(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
         """Dimension rows built from staging, with each amended key's latest row in place of its own."""
         amendments = warehouse.read_or_empty(self.table)

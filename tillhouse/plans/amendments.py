@@ -54,10 +54,16 @@ def _merge(
 ) -> DataFrame:
     """Read, check and write only the incoming keys. `refresh_stale_marts` then carries the changes to the marts."""
     table, incoming = log.dimension, checkpoint(incoming)
-    merged = checkpoint(upsert(warehouse.read_keys(table, incoming), incoming, table.key, version))
+    stored = warehouse.read_keys(table, incoming)
+    merged = checkpoint(upsert(stored, incoming, table.key, version))
     enforce(merged, table, strict)
     accepted = merged.where("outcome != 'untouched'")
-    if not accepted.isEmpty():
+    applied_before = (
+        accepted.where("outcome != 'unchanged'").isEmpty()
+        and accepted.select(*table.columns).subtract(stored).isEmpty()
+        and log.ends_with(warehouse, accepted)
+    )
+    if not applied_before:
         log.record(warehouse, accepted)
         warehouse.patch(table, accepted)
     return merged
