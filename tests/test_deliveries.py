@@ -116,3 +116,9 @@ def test_a_file_with_other_columns_stops_the_stream(spark, warehouse, tmp_path):
     landing = delivered(tmp_path / "in", swapped=[",".join(reversed(LINE_COLUMNS)), PURCHASES[1]])
     with pytest.raises(StreamingQueryException, match="header must start with .*swapped.csv"):
         drain(ingest_purchases(warehouse, watch_csv_purchases(spark, landing)))
+
+
+def test_a_stream_that_lost_its_progress_does_not_skip_new_lines(spark, warehouse, tmp_path):
+    warehouse.replace_partition(STG_ARRIVALS, 0, frame(spark, STG_ARRIVALS.schema, [{"customer_id": "earlier"}]))
+    with pytest.raises(StreamingQueryException, match="Batch 0 was committed with other lines"):
+        drain(ingest_purchases(warehouse, watch_csv_purchases(spark, delivered(tmp_path / "in", t=PURCHASES))))

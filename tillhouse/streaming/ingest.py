@@ -63,17 +63,25 @@ def ingest_purchases(warehouse: Warehouse, raw: DataFrame, check_headers: bool =
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        if str(batch_id) in warehouse.partitions(STG_ARRIVALS):
-            return
         with temporary_tables(warehouse.spark) as keep:
             if "text" in batch.columns:
                 lines = void_damaged_lines(parse_lines(batch, LINE_COLUMNS, keep, check_headers))
                 batch = lines.withColumn("src_ord", F.col("src_ord") + (batch_id << _LINE_BITS))
-            _commit_arrivals(warehouse, batch, batch_id)
+            if str(batch_id) in warehouse.partitions(STG_ARRIVALS):
+                _require_replay(warehouse, batch, batch_id)
+            else:
+                _commit_arrivals(warehouse, batch, batch_id)
 
     return batch_writer(warehouse, "ingest_purchases", raw, store)
 
 
+def _require_replay(warehouse: Warehouse, raw: DataFrame, batch_id: int) -> None:
+    """A stream that has lost its progress numbers new lines as an old batch. Skipping those would lose them."""
+    stored = warehouse.read(STG_ARRIVALS).where(F.col("batch_id") == batch_id).drop("batch_id")
+    if not clean_lines(raw).select(*stored.columns).exceptAll(stored).isEmpty():
+        raise ValueError(f"Batch {batch_id} was committed with other lines, under another checkpoint.")
+
+
 def _commit_arrivals(warehouse: Warehouse, raw: DataFrame, batch_id: int) -> None:
     """The staged lines are a hidden draft until rejects and audit are stored, so a build sees all of them or none."""
     *_, received = concurrently(
