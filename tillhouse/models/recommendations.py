@@ -7,14 +7,15 @@ the product of the two. No customer is ever compared with every article.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import LookupTable, lookup
-from tillhouse.operators.rows import top_per_group
+from tillhouse.operators.keys import BusyKeys, Codes
+from tillhouse.operators.rows import top_per_group, union_all
 from tillhouse.operators.running import highest_before, rows_before, running
 from tillhouse.plans.model import open_model
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize, temporary_tables
 
 HELD_OUT_DAYS = 28
 _HALF_LIFE_DAYS = 14
@@ -26,24 +27,36 @@ def recommend(history: DataFrame, articles: DataFrame, count: int = 12) -> DataF
 
     `history` has `customer_id`, `article_id` and `days_ago` for each purchase. Where a customer's own sections offer
     too little, the list is completed from the best sellers overall, which score below zero. Scores fall along each
-    chart, so its first `count` unowned places hold all of its articles that can make the list.
+    chart, so its first `count` unowned places hold all of its articles that can make the list, and nothing that
+    scores below the last of them can make it from any other chart.
     """
-    owned = materialize(history.groupBy("customer_id", "article_id").agg(F.min("days_ago").alias("days_ago")))
-    charts = LookupTable.of(_charts(owned, articles))
-    places = lookup(owned, charts, "article_id", "inner").select("customer_id", "chart", "place", "length")
-    visits = places.groupBy("customer_id", "chart", "length").agg(F.count("*").alias("bought"))
-    totals = owned.groupBy("customer_id").agg(F.count("*").alias("total"))
-
-    offered = lookup(_first_unowned(places, visits, count), charts, ["chart", "place"], "inner")
-    tastes = visits.join(totals, "customer_id").selectExpr("customer_id", "chart", "bought / total AS taste")
+    with temporary_tables(history.sparkSession) as store:
+        purchases = store(history.select("customer_id", "article_id", "days_ago").dropna(subset="customer_id"))
+        codes = Codes.of(purchases, "customer_id")
+        latest = F.min("days_ago").alias("days_ago")
+        owned = store(codes.encode(purchases).groupBy("customer_id", "article_id").agg(latest))
+        charts = LookupTable.of(_charts(owned, articles), store)
+        visits = materialize(_visits(owned, charts, count))
+        reaches = visits.groupBy("chart").agg(F.max(F.array_max("unowned")).alias("reach"))
+        reached = lookup(charts.rows, reaches, "chart", "inner").where("place <= reach")
+        heads = LookupTable.of(reached.select("chart", "place", "article_id", "appeal"), materialize)
+
+    of_customer, position = Window.partitionBy("customer_id"), ["chart", "place"]
     score = F.when(F.col("chart") == _OVERALL, -1.0 - F.col("place")).otherwise(F.col("taste") * F.col("appeal"))
+    offers = (
+        lookup(visits.withColumn("place", F.get("unowned", count - 1)), heads, position)
+        .withColumn("taste", F.col("bought") / F.max("bought").over(of_customer))
+        .withColumn("to_beat", F.max(score).over(of_customer))
+        .select("customer_id", "chart", "taste", "to_beat", F.explode("unowned").alias("place"))
+    )
     scored = (
-        offered.join(tastes, ["customer_id", "chart"])
+        lookup(offers, heads, position, "inner")
+        .where(F.isnull("to_beat") | (score >= F.col("to_beat")))
         .groupBy("customer_id", "article_id")
         .agg(F.max(score).alias("score"))
     )
     best = top_per_group(scored, ["customer_id"], [F.desc("score"), "article_id"], count, "rec_rank")
-    return best.select("customer_id", "rec_rank", "article_id", "score")
+    return codes.decode(best.select("customer_id", "rec_rank", "article_id", "score"))
 
 
 def _charts(owned: DataFrame, articles: DataFrame) -> DataFrame:
@@ -67,13 +80,33 @@ def _exact_sum(weight: Column) -> Column:
     return F.sum(weight.cast("decimal(28,12)")).cast("double")
 
 
-def _first_unowned(places: DataFrame, visits: DataFrame, count: int) -> DataFrame:
-    """A customer's first `count` places in each chart that they do not own, found in the gaps between those they do."""
-    within = ["customer_id", "chart"]
-    stops = places.select(*within, "place").union(visits.select(*within, "length"))
-    gaps = running(stops, ["place"], within, owned=rows_before(), previous=highest_before("place"))
-    first, last = F.expr("coalesce(previous + 1, 0)"), F.expr(f"least(place, owned + {count}) - 1")
-    return gaps.where(first <= last).select(*within, F.explode(F.sequence(first, last)).alias("place"))
+def _visits(owned: DataFrame, charts: LookupTable, count: int) -> DataFrame:
+    """Per customer and chart that they bought from: the articles `bought`, and the first `count` `unowned` places."""
+    busy, within = BusyKeys.of(owned, "customer_id"), ["customer_id", "chart"]
+    usual, crowded = (
+        lookup(part(owned), charts, "article_id", "inner").select(*within, "place", "length")
+        for part in (busy.outside, busy.within)
+    )
+    measures = {"owned": rows_before(), "previous": highest_before("place")}
+    in_one_task = {name: measure.over(within, ["place"]) for name, measure in measures.items()}
+    parts = usual.repartition("customer_id").withColumns(in_one_task), running(crowded, ["place"], within, **measures)
+    return union_all(_first_unowned(places, count) for places in parts)
+
+
+def _first_unowned(places: DataFrame, count: int) -> DataFrame:
+    """Unowned places lie in the gaps before the owned ones and after the last. At most `count` are ever gathered."""
+
+    def gap(previous: str, stop: str, owned: str) -> Column:
+        first, last = F.expr(f"coalesce({previous} + 1, 0)"), F.expr(f"least({stop}, {owned} + {count}) - 1")
+        return F.when(first <= last, F.sequence(first, last))
+
+    visits = places.groupBy("customer_id", "chart", "length").agg(
+        F.count("*").alias("bought"),
+        F.max("place").alias("lowest"),
+        F.collect_list(gap("previous", "place", "coalesce(owned, 0)")).alias("gaps"),
+    )
+    unowned = F.concat(F.flatten("gaps"), F.coalesce(gap("lowest", "length", "bought"), F.array()))
+    return visits.select("customer_id", "chart", "bought", F.sort_array(unowned).alias("unowned"))
 
 
 def recommend_articles(spark: SparkSession, folder: str, held_out_days: int = HELD_OUT_DAYS) -> DataFrame:
