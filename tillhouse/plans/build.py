@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.constraints import ConstraintError, enforce
+from tillhouse.operators.keys import Codes
 from tillhouse.operators.profiles import table_totals
 from tillhouse.operators.rows import stamp_load_time
 from tillhouse.plans.amendment_log import ARTICLE_AMENDMENTS, CUSTOMER_AMENDMENTS, AmendmentLog
@@ -64,7 +65,12 @@ def store_marts(warehouse: Warehouse, marts: Sequence[Table] = MARTS) -> None:
     """Replace marts from the stored fact and dimensions."""
     model = StoredModel(warehouse)
     fact = model.fact
-    concurrently(warehouse.spark, *(partial(warehouse.replace, mart, mart_rows(mart, fact, model)) for mart in marts))
+    codes = Codes.of(fact, "customer_id")
+
+    def store(mart: Table) -> None:
+        warehouse.replace(mart, mart_rows(mart, fact, model, codes))
+
+    concurrently(warehouse.spark, *(partial(store, mart) for mart in marts))
 
 
 def build_tables(warehouse: Warehouse, strict: bool = False) -> Warehouse:

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import average_amount, total_amount
+from tillhouse.operators.keys import BusyKeys, Codes
+from tillhouse.operators.rows import union_all
 from tillhouse.plans.model import Model, open_model
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import (
@@ -43,34 +45,54 @@ def _with_average(totals: DataFrame) -> DataFrame:
     return totals.withColumn("avg_price_amount", average_amount("total_sales_amount", F.col("transaction_count")))
 
 
-def sales_mart(fact: DataFrame) -> DataFrame:
+def _monthly_totals(fact: DataFrame, key: str, distinct_count: Column, descriptions: DataFrame) -> DataFrame:
+    """Sales per month and key, with the key's description. That is joined after grouping, to one row a month.
+
+    Lines are dealt out by key once, which serves the distinct count, the totals and the join. Only those of a best
+    seller or a shared account are left to be combined step by step, so that no task gets them all.
+    """
+    busy = BusyKeys.of(fact, key)
+    parts = (busy.outside(fact).repartition(key), descriptions), (busy.within(fact), busy.within(descriptions))
+    return union_all(
+        lines.groupBy("transaction_ym", key).agg(*sales_figures(), distinct_count).join(described, key, "left")
+        for lines, described in parts
+    )
+
+
+def sales_mart(fact: DataFrame, codes: Codes | None = None) -> DataFrame:
     """Sales per month and channel. An unknown channel is a group of its own."""
-    totals = fact.groupBy("transaction_ym", "sales_channel_id").agg(*sales_figures(), customer_count(), article_count())
+    channels = (codes.encode(fact) if codes else fact).groupBy("transaction_ym", "sales_channel_id")
+    totals = channels.agg(*sales_figures(), customer_count(), article_count())
     return _with_average(totals).select(*AGG_SALES_MONTHLY.columns)
 
 
-def article_mart(fact: DataFrame, articles: DataFrame) -> DataFrame:
-    """Sales per month and article. Attributes are joined after grouping, when a best seller is one row a month."""
-    totals = fact.groupBy("transaction_ym", "article_id").agg(*sales_figures(), customer_count())
-    described = totals.join(articles.select("article_id", *ARTICLE_ATTRIBUTES), "article_id", "left")
-    return described.select(*AGG_ARTICLE_MONTHLY.columns)
+def article_mart(fact: DataFrame, articles: DataFrame, codes: Codes | None = None) -> DataFrame:
+    """Sales per month and article, with its attributes."""
+    lines = (codes or Codes.of(fact, "customer_id")).encode(fact)
+    attributes = articles.select("article_id", *ARTICLE_ATTRIBUTES)
+    return _monthly_totals(lines, "article_id", customer_count(), attributes).select(*AGG_ARTICLE_MONTHLY.columns)
+
 
+def customer_mart(fact: DataFrame, customers: DataFrame, codes: Codes | None = None) -> DataFrame:
+    """Sales per month and customer, with their attributes."""
+    codes = codes or Codes.of(fact, "customer_id")
+    lines = codes.encode(fact).withColumnRenamed("customer_id", "code")
+    attributes = codes.names.join(customers.select("customer_id", *CUSTOMER_ATTRIBUTES), "customer_id", "left")
+    totals = _monthly_totals(lines, "code", article_count(), attributes)
+    return _with_average(totals).select(*AGG_CUSTOMER_MONTHLY.columns)
 
-def customer_mart(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """Sales per month and customer. Attributes are joined after grouping, when a shared account is one row a month."""
-    totals = _with_average(fact.groupBy("transaction_ym", "customer_id").agg(*sales_figures(), article_count()))
-    described = totals.join(customers.select("customer_id", *CUSTOMER_ATTRIBUTES), "customer_id", "left")
-    return described.select(*AGG_CUSTOMER_MONTHLY.columns)
 
+def mart_rows(mart: Table, fact: DataFrame, model: Model, codes: Codes | None = None) -> DataFrame:
+    """A mart's rows for the given fact rows, ready for writing. The model supplies the dimensions.
 
-def mart_rows(mart: Table, fact: DataFrame, model: Model) -> DataFrame:
-    """A mart's rows for the given fact rows, arranged by month for writing. The model supplies the dimensions."""
+    Marts that are built together can share the `codes` of the fact's customers.
+    """
     builders = {
-        AGG_SALES_MONTHLY: lambda: sales_mart(fact),
-        AGG_ARTICLE_MONTHLY: lambda: article_mart(fact, model.articles),
-        AGG_CUSTOMER_MONTHLY: lambda: customer_mart(fact, model.customers),
+        AGG_SALES_MONTHLY: lambda: sales_mart(fact, codes).hint("rebalance", mart.partition),
+        AGG_ARTICLE_MONTHLY: lambda: article_mart(fact, model.articles, codes),
+        AGG_CUSTOMER_MONTHLY: lambda: customer_mart(fact, model.customers, codes),
     }
-    return builders[mart]().hint("rebalance", mart.partition)
+    return builders[mart]()
 
 
 def earliest_rows(sales: DataFrame, limit: int = 10) -> DataFrame:
