@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import month_key, total_amount
+from tillhouse.operators.keys import Codes
 from tillhouse.operators.rows import labelled, no_rows, union_all
 from tillhouse.plans.amendment_log import months_with_old_attributes
 from tillhouse.plans.build import trial_warehouse
@@ -125,15 +126,21 @@ def refresh_stale_marts(warehouse: Warehouse) -> list[str]:
     lines = monthly_lines(**{table.name: stored_months(warehouse, table) for table in (FACT_TRANSACTIONS, *MARTS)})
     model = StoredModel(warehouse)
 
-    def refresh(mart: Table) -> set[str]:
-        stale = {month for month, rows in lines[FACT_TRANSACTIONS.name].items() if lines[mart.name].get(month) != rows}
-        stale |= months_with_old_attributes(warehouse, mart)
-        if stale:
-            fact = model.fact.where(F.col("transaction_ym").isin(stale))
-            warehouse.replace_partitions(mart, mart_rows(mart, fact, model))
-        return stale
+    def stale_months(mart: Table) -> set[str]:
+        behind = {month for month, rows in lines[FACT_TRANSACTIONS.name].items() if lines[mart.name].get(month) != rows}
+        return behind | months_with_old_attributes(warehouse, mart)
 
-    return sorted(set().union(*concurrently(warehouse.spark, *(partial(refresh, mart) for mart in MARTS))))
+    def fact_of(months: set[str]) -> DataFrame:
+        return model.fact.where(F.col("transaction_ym").isin(months))
+
+    def refresh(mart: Table, codes: Codes) -> None:
+        warehouse.replace_partitions(mart, mart_rows(mart, fact_of(stale[mart]), model, codes))
+
+    stale = dict(zip(MARTS, concurrently(warehouse.spark, *(partial(stale_months, mart) for mart in MARTS))))
+    if changed := set().union(*stale.values()):
+        shared = Codes.of(fact_of(changed), "customer_id")
+        concurrently(warehouse.spark, *(partial(refresh, mart, shared) for mart in MARTS if stale[mart]))
+    return sorted(changed)
 
 
 def append_fact_feed(spark: SparkSession, folder: str) -> DataFrame:
