@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import total_amount
 from tillhouse.functions.money import AMOUNT_TYPE
+from tillhouse.operators.keys import Codes
 from tillhouse.operators.rows import labelled, union_all
 from tillhouse.plans.build import trial_warehouse
 from tillhouse.plans.export import output_name, publish
@@ -43,11 +44,14 @@ _COPIES_AT_ONCE = 10_000
 def table_changes(table: Table, old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows that differ, with their `change` (`inserted`, `deleted` or `updated`) and number of `copies`.
 
-    An updated row has its new values. Null equals null. Equal fact rows are counted in each task before the shuffle.
+    An updated row has its new values. Null equals null. Equal fact rows are counted in each task before the shuffle,
+    and only those that differ get their customer's id back in place of a short code.
     """
     if table not in KEYS:
         signed = old.withColumn("gain", F.lit(-1)).unionByName(new.withColumn("gain", F.lit(1)))
-        gains = signed.groupBy(*table.columns).agg(F.sum("gain").alias("gain")).where("gain != 0")
+        codes = Codes.of(signed, "customer_id")
+        balances = codes.encode(signed).groupBy(*table.columns).agg(F.sum("gain").alias("gain"))
+        gains = codes.decode(balances.where("gain != 0"))
         return gains.selectExpr("IF(gain > 0, 'inserted', 'deleted') AS change", "abs(gain) AS copies", *table.columns)
     key, row = F.struct(*KEYS[table]).alias("key"), F.struct(*table.columns)
     paired = old.select(key, row.alias("old")).join(new.select(key, row.alias("new")), "key", "full")
