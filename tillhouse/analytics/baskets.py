@@ -13,10 +13,11 @@ from tillhouse.functions import month_key, total_amount
 from tillhouse.functions.numbers import quotient
 from tillhouse.operators.graphs import both_ways, connected_components, page_rank
 from tillhouse.operators.joins import enrich_articles, lookup
+from tillhouse.operators.keys import Codes
 from tillhouse.operators.pairs import Overlap, overlapping_pairs
 from tillhouse.operators.quantiles import MEDIAN, exact_quantiles
 from tillhouse.plans.model import open_model
-from tillhouse.scratch import checkpoint, materialize
+from tillhouse.scratch import checkpoint, materialize, temporary_tables
 from tillhouse.session import concurrently, tasks_for
 
 BASKET = ["customer_id", "transaction_date"]
@@ -30,6 +31,13 @@ def _share_of(count: Column, share: Fraction) -> Column:
     return quotient(count * share.numerator + (share.denominator - 1), share.denominator)
 
 
+def _distinct_purchases(fact: DataFrame, *columns: str) -> DataFrame:
+    """A stored table of the distinct rows of some columns, with a short code in place of each `customer_id`."""
+    with temporary_tables(fact.sparkSession) as store:
+        lines = store(fact.select(*columns))
+        return materialize(Codes.of(lines, "customer_id").encode(lines).distinct())
+
+
 def basket_contents(fact: DataFrame) -> DataFrame:
     """The distinct articles (`item`) of every basket (`group`), stored for repeated reading."""
     return materialize(fact.select(*BASKET, "article_id").distinct()).select(
@@ -162,7 +170,7 @@ def similar_by_buyers(fact: DataFrame, min_buyers: int = 5, min_similarity: Frac
         least=lambda size: _share_of(size, min_similarity),
         min_size=min_buyers,
     )
-    buyers = materialize(fact.selectExpr("article_id AS item", "customer_id AS group").distinct())
+    buyers = _distinct_purchases(fact, "article_id", "customer_id").toDF("item", "group")
     return overlapping_pairs(buyers, similar, large=_BROAD_BUYER).selectExpr(
         "item_a AS article_a",
         "item_b AS article_b",
