@@ -40,7 +40,7 @@ def _distinct_purchases(fact: DataFrame, *columns: str) -> DataFrame:
 
 def basket_contents(fact: DataFrame) -> DataFrame:
     """The distinct articles (`item`) of every basket (`group`), stored for repeated reading."""
-    return materialize(fact.select(*BASKET, "article_id").distinct()).select(
+    return _distinct_purchases(fact, *BASKET, "article_id").select(
         F.col("article_id").alias("item"), F.struct(*BASKET).alias("group")
     )
 
