@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions import month_key, month_number, month_start, total_amount
 from tillhouse.functions.numbers import quotient
 from tillhouse.operators.joins import enrich_articles
+from tillhouse.operators.keys import Codes
 from tillhouse.operators.months import KeptRange
 from tillhouse.operators.rows import top_per_group
 from tillhouse.plans.amendments import customer_amendments
 from tillhouse.plans.marts import customer_count, sales_figures, summed_sales_figures
 from tillhouse.plans.model import open_model
-from tillhouse.scratch import checkpoint
+from tillhouse.scratch import checkpoint, materialize
 from tillhouse.sources.extracts import read_extract
 
 HIERARCHY = ["index_group_name", "index_name", "section_name", "department_name"]
@@ -129,14 +130,16 @@ def hierarchy_rollup(fact: DataFrame, articles: DataFrame) -> DataFrame:
     depth at which each differs from the one before. Both leave small additive totals to roll up.
     """
     leaf = ["transaction_ym", *HIERARCHY]
+    lines = materialize(fact.select("transaction_ym", "customer_id", "article_id", "price_amount"))
     sales = (
-        fact.groupBy("transaction_ym", "article_id")
+        lines.groupBy("transaction_ym", "article_id")
         .agg(*sales_figures())
         .join(articles.select("article_id", *HIERARCHY), "article_id", "left")
         .groupBy(*leaf)
         .agg(*summed_sales_figures(), F.count("*").alias("article_count"), F.lit(0).alias("from_depth"))
     )
-    visits = enrich_articles(fact.select("transaction_ym", "customer_id", "article_id"), articles, HIERARCHY)
+    purchases = Codes.of(lines, "customer_id").encode(lines.drop("price_amount"))
+    visits = enrich_articles(purchases, articles, HIERARCHY)
     previous = F.lag(F.struct(*HIERARCHY)).over(Window.partitionBy("transaction_ym", "customer_id").orderBy(*HIERARCHY))
     forks = " ".join(f"WHEN NOT {name} <=> previous.{name} THEN {depth}" for depth, name in enumerate(HIERARCHY, 1))
     buyers = (
