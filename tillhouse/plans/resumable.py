@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.batches import Batches
 from tillhouse.operators.profiles import audit_batches
-from tillhouse.plans.cleaning import clean_lines, rejected_lines
+from tillhouse.plans.cleaning import rejected_lines
 from tillhouse.plans.staging import DEFAULTS, LoadSettings, Source, checked_source, with_lineage
 from tillhouse.quality.profiles import PROFILED_LINE_COLUMNS
 from tillhouse.quality.reports import Reports
@@ -62,7 +62,8 @@ class ResumableLoad:
         batches = self.batches.between(first, last)
         if first == 1:
             self.warehouse.truncate(STG_TRANSACTIONS, *LATER_PURCHASES)
-        lines = with_lineage(clean_lines(self.raw.where(batches.covers())), batches, self.settings.load_time)
+        # In a large source these batches lie in one or two splits, whose tasks must not do all the cleaning.
+        lines = with_lineage(self.raw.where(batches.covers()), batches, self.settings.load_time, raw=True)
         self.warehouse.draft_partition(STG_TRANSACTIONS, first, lines)
 
     def commit(self, last: int) -> None:
