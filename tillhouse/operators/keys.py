@@ -8,6 +8,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.ids import packed, unpacked
 from tillhouse.operators.joins import busy_keys
 from tillhouse.scratch import checkpoint
 
@@ -27,7 +28,10 @@ class Codes:
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> Codes:
         """Codes that hold for these rows and for any part of them."""
-        values = checkpoint(rows.select(key).dropna().distinct())
+        if dict(rows.dtypes)[key] == "string":
+            values = checkpoint(rows.select(key).dropna().select(packed(key)).distinct()).select(unpacked(key))
+        else:
+            values = checkpoint(rows.select(key).dropna().distinct())
         for seed in count():
             names = values.withColumn("code", _hashed(key, seed))
             if names.groupBy("code").count().where("count > 1").isEmpty():

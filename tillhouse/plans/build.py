@@ -9,15 +9,16 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.batches import Batches
 from tillhouse.operators.constraints import ConstraintError, enforce
 from tillhouse.operators.keys import Codes
 from tillhouse.operators.profiles import table_totals
 from tillhouse.operators.rows import stamp_load_time
 from tillhouse.plans.amendment_log import ARTICLE_AMENDMENTS, CUSTOMER_AMENDMENTS, AmendmentLog
-from tillhouse.plans.layout import FACT_OPTIONS, laid_out
+from tillhouse.plans.layout import FACT_OPTIONS, in_large_files, laid_out
 from tillhouse.plans.marts import earliest_rows, mart_rows
 from tillhouse.plans.model import ExtractModel, StoredModel, open_model
-from tillhouse.plans.staging import as_one_commit, staged_with_lineage
+from tillhouse.plans.staging import store_staged_lines
 from tillhouse.plans.star import article_dimension, customer_dimension, purchase_fact
 from tillhouse.scratch import checkpoint
 from tillhouse.session import concurrently
@@ -55,15 +56,15 @@ def store_dimension(warehouse: Warehouse, table: Table, rows: DataFrame, strict:
     warehouse.replace(table, rows)
 
 
-def store_fact(warehouse: Warehouse, fact: DataFrame, strict: bool = False) -> None:
+def store_fact(warehouse: Warehouse, fact: DataFrame, strict: bool = False, in_place: bool = False) -> None:
     """Compute the fact once, into a new version laid out for lookups that is published only if it passes its checks."""
     check = partial(enforce, table=FACT_TRANSACTIONS, strict=strict)
-    warehouse.replace(FACT_TRANSACTIONS, laid_out(fact), FACT_OPTIONS, approve=check)
+    warehouse.replace(FACT_TRANSACTIONS, laid_out(fact, in_place), FACT_OPTIONS, approve=check)
 
 
 def store_marts(warehouse: Warehouse, marts: Sequence[Table] = MARTS) -> None:
     """Replace marts from the stored fact and dimensions."""
-    model = StoredModel(warehouse)
+    model = StoredModel(warehouse.in_small_splits())
     fact = model.fact
     codes = Codes.of(fact, "customer_id")
 
@@ -79,15 +80,18 @@ def build_tables(warehouse: Warehouse, strict: bool = False) -> Warehouse:
     def store_amended(log: AmendmentLog, rows: DataFrame) -> None:
         store_dimension(warehouse, log.dimension, log.reapplied(warehouse, rows), strict)
 
-    staging = StoredModel(warehouse)
+    def store_purchases(lines: DataFrame) -> None:
+        store_fact(warehouse, purchase_fact(lines), strict, in_large_files(lines))
+
+    staging = StoredModel(warehouse.in_small_splits())
     warehouse.create_if_absent(*STAR_TABLES)
     concurrently(
         warehouse.spark,
-        lambda: store_fact(warehouse, purchase_fact(staging.staged_lines), strict),
+        lambda: store_purchases(staging.staged_lines),
         lambda: store_amended(ARTICLE_AMENDMENTS, article_dimension(staging.staged_articles)),
         lambda: store_amended(CUSTOMER_AMENDMENTS, customer_dimension(staging.staged_customers)),
     )
-    store_marts(warehouse)
+    store_marts(staging.warehouse)
     return warehouse
 
 
@@ -109,23 +113,36 @@ def rebuild(warehouse: Warehouse, strict: bool = False) -> BuildReport:
 
 def trial_warehouse(spark: SparkSession, folder: str, tables: Sequence[Table] = PUBLISHED_TABLES) -> Warehouse:
     """A temporary warehouse for a later job to start from. The tables come straight from the extracts, unaudited."""
-    model, warehouse = ExtractModel(spark, folder), Warehouse.temporary(spark)
+    warehouse = Warehouse.temporary(spark).in_small_splits()
+    model = ExtractModel(warehouse.spark, folder)
     contents = {
         STG_ARTICLES: lambda: stamp_load_time(model.staged_articles),
         STG_CUSTOMERS: lambda: stamp_load_time(model.staged_customers),
-        STG_TRANSACTIONS: lambda: as_one_commit(staged_with_lineage(read_purchases(spark, folder))),
         DIM_ARTICLES: lambda: model.articles,
         DIM_CUSTOMERS: lambda: model.customers,
-        FACT_TRANSACTIONS: lambda: laid_out(model.fact),
     }
 
     def store(table: Table) -> None:
-        warehouse.replace(table, contents[table](), FACT_OPTIONS if table == FACT_TRANSACTIONS else None)
-
-    concurrently(spark, *(partial(store, table) for table in tables if table not in MARTS))
+        warehouse.replace(table, contents[table]())
+
+    def fact() -> DataFrame:
+        if STG_TRANSACTIONS not in tables:
+            return laid_out(model.fact)
+        lines = warehouse.read(STG_TRANSACTIONS)
+        return laid_out(purchase_fact(lines), in_large_files(lines))
+
+    def store_purchases() -> None:
+        if STG_TRANSACTIONS in tables:
+            raw = read_purchases(model.spark, folder)
+            store_staged_lines(warehouse, raw, Batches.of(raw))
+        if FACT_TRANSACTIONS in tables:
+            warehouse.replace(FACT_TRANSACTIONS, fact(), FACT_OPTIONS)
+
+    others = [table for table in tables if table not in (STG_TRANSACTIONS, FACT_TRANSACTIONS, *MARTS)]
+    concurrently(spark, store_purchases, *(partial(store, table) for table in others))
     if marts := [table for table in tables if table in MARTS]:
         store_marts(warehouse, marts)
-    return warehouse
+    return Warehouse(spark, warehouse.root)
 
 
 def dim_articles(spark: SparkSession, folder: str) -> DataFrame:

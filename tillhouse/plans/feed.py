@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions import month_key, total_amount
 from tillhouse.operators.keys import Codes
 from tillhouse.operators.rows import labelled, no_rows, union_all
-from tillhouse.plans.amendment_log import months_with_old_attributes
+from tillhouse.plans.amendment_log import AMENDMENTS_TO, months_with_old_attributes
 from tillhouse.plans.build import trial_warehouse
 from tillhouse.plans.cleaning import clean_lines, rejected_lines
 from tillhouse.plans.layout import FACT_OPTIONS, laid_out
-from tillhouse.plans.marts import customer_count, mart_rows
+from tillhouse.plans.marts import customer_count, mart_rows, with_attributes
 from tillhouse.plans.model import StoredModel
 from tillhouse.plans.star import fact_rows
 from tillhouse.scratch import checkpoint
@@ -121,26 +121,40 @@ def catch_up_fact(warehouse: Warehouse, new: DataFrame | None = None) -> list[st
 def refresh_stale_marts(warehouse: Warehouse) -> list[str]:
     """Rebuild the months in which a mart lags the stored fact or an amended dimension, and return them.
 
-    Distinct counts cannot be added to, so such a month is recomputed from the fact. Other months are not touched.
+    Distinct counts cannot be added to, so a month that lags the fact is recomputed from it. One that only shows old
+    attributes keeps its figures. Other months are not touched.
     """
     lines = monthly_lines(**{table.name: stored_months(warehouse, table) for table in (FACT_TRANSACTIONS, *MARTS)})
     model = StoredModel(warehouse)
 
+    def behind(mart: Table) -> set[str]:
+        return {month for month, rows in lines[FACT_TRANSACTIONS.name].items() if lines[mart.name].get(month) != rows}
+
     def stale_months(mart: Table) -> set[str]:
-        behind = {month for month, rows in lines[FACT_TRANSACTIONS.name].items() if lines[mart.name].get(month) != rows}
-        return behind | months_with_old_attributes(warehouse, mart)
+        return behind(mart) | months_with_old_attributes(warehouse, mart)
 
     def fact_of(months: set[str]) -> DataFrame:
         return model.fact.where(F.col("transaction_ym").isin(months))
 
-    def refresh(mart: Table, codes: Codes) -> None:
-        warehouse.replace_partitions(mart, mart_rows(mart, fact_of(stale[mart]), model, codes))
+    def refresh(mart: Table, codes: Codes | None) -> None:
+        if behind(mart):
+            warehouse.replace_partitions(mart, mart_rows(mart, fact_of(behind(mart)), model, codes))
+        if outdated := stale[mart] - behind(mart):
+            _renew_attributes(warehouse, mart, outdated)
 
     stale = dict(zip(MARTS, concurrently(warehouse.spark, *(partial(stale_months, mart) for mart in MARTS))))
-    if changed := set().union(*stale.values()):
-        shared = Codes.of(fact_of(changed), "customer_id")
-        concurrently(warehouse.spark, *(partial(refresh, mart, shared) for mart in MARTS if stale[mart]))
-    return sorted(changed)
+    recomputed = set().union(*map(behind, MARTS))
+    shared = Codes.of(fact_of(recomputed), "customer_id") if recomputed else None
+    concurrently(warehouse.spark, *(partial(refresh, mart, shared) for mart in MARTS))
+    return sorted(set().union(*stale.values()))
+
+
+def _renew_attributes(warehouse: Warehouse, mart: Table, months: set[str]) -> None:
+    """Months can be written from themselves, as their files are only exchanged once all tasks have ended."""
+    (log,) = (log for log in AMENDMENTS_TO.values() if log.mart == mart)
+    stored = warehouse.read(mart).where(F.col(mart.partition).isin(months))
+    renewed = with_attributes(stored, warehouse.read(log.dimension), log.dimension.key, log.attributes)
+    warehouse.replace_partitions(mart, renewed)
 
 
 def append_fact_feed(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import month_key, total_amount
+from tillhouse.functions.ids import packed, unpacked
 from tillhouse.operators.rows import no_rows, union_all
 from tillhouse.plans.model import open_model
 from tillhouse.sources.warehouse import Warehouse
@@ -19,6 +20,8 @@ FACT_OPTIONS = {
     "parquet.bloom.filter.adaptive.enabled": "true",
     "parquet.block.size": str(32 << 20),
 }
+# Files that average fewer rows are worth a shuffle to gather them.
+SMALL_FILE_ROWS = 20_000
 
 _TYPES = {field.name: field.type for field in FACT_TRANSACTIONS.fields}
 _ANSWERS = Table(
@@ -26,14 +29,23 @@ _ANSWERS = Table(
 )
 
 
-def laid_out(fact: DataFrame) -> DataFrame:
+def in_large_files(stored: DataFrame) -> bool:
+    """Whether the files of these stored rows are large enough to be rewritten one for one."""
+    return stored.count() > SMALL_FILE_ROWS * len(stored.inputFiles())
+
+
+def laid_out(fact: DataFrame, in_place: bool = False) -> DataFrame:
     """Arrange fact rows for writing with `FACT_OPTIONS`.
 
     Months become folders; rebalancing gives a large month many tasks and lets small ones share one. Inside a file
     rows run by channel, then article, so page statistics skip the other channels and articles.
+
+    Rows that are read from large files of one month each need no rebalancing, and can be sorted `in_place`.
     """
-    by_month = fact.hint("rebalance", "transaction_ym")
-    return by_month.sortWithinPartitions("transaction_ym", "sales_channel_id", "article_id", "transaction_date")
+    if not in_place:
+        by_month = fact.withColumn("customer_id", packed("customer_id")).hint("rebalance", "transaction_ym")
+        fact = by_month.withColumn("customer_id", unpacked("customer_id"))
+    return fact.sortWithinPartitions("transaction_ym", "sales_channel_id", "article_id", "transaction_date")
 
 
 def find_purchases(fact: DataFrame, column: str, value: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import average_amount, total_amount
+from tillhouse.functions.ids import packed, unpacked
 from tillhouse.operators.keys import BusyKeys, Codes
 from tillhouse.operators.rows import union_all
 from tillhouse.plans.model import Model, open_model
@@ -45,6 +46,13 @@ def _with_average(totals: DataFrame) -> DataFrame:
     return totals.withColumn("avg_price_amount", average_amount("total_sales_amount", F.col("transaction_count")))
 
 
+def with_attributes(rows: DataFrame, dimension: DataFrame, key: str, attributes: list[str]) -> DataFrame:
+    """Rows, of which a key has few, with the dimension's attributes in place of any that they have."""
+    described = dimension.select(packed(key), *attributes)
+    joined = rows.drop(*attributes).withColumn(key, packed(key)).join(described, key, "left")
+    return joined.withColumn(key, unpacked(key))
+
+
 def _monthly_totals(fact: DataFrame, key: str, distinct_count: Column, descriptions: DataFrame) -> DataFrame:
     """Sales per month and key, with the key's description. That is joined after grouping, to one row a month.
 
@@ -77,7 +85,7 @@ def customer_mart(fact: DataFrame, customers: DataFrame, codes: Codes | None = N
     """Sales per month and customer, with their attributes."""
     codes = codes or Codes.of(fact, "customer_id")
     lines = codes.encode(fact).withColumnRenamed("customer_id", "code")
-    attributes = codes.names.join(customers.select("customer_id", *CUSTOMER_ATTRIBUTES), "customer_id", "left")
+    attributes = with_attributes(codes.names, customers, "customer_id", CUSTOMER_ATTRIBUTES)
     totals = _monthly_totals(lines, "code", article_count(), attributes)
     return _with_average(totals).select(*AGG_CUSTOMER_MONTHLY.columns)
 

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.ids import packed, unpacked
+from tillhouse.operators.joins import key_sieve
 from tillhouse.operators.rows import labelled
 from tillhouse.plans.amendment_log import AMENDMENTS_TO
 from tillhouse.plans.amendments import merge_articles, merge_customers
 from tillhouse.plans.build import build_tables, trial_warehouse
+from tillhouse.plans.cleaning import clean_articles, clean_customers
 from tillhouse.plans.feed import refresh_stale_marts
-from tillhouse.scratch import materialize, temporary_tables
+from tillhouse.scratch import materialize
 from tillhouse.session import concurrently
 from tillhouse.sources.extracts import read_for_load
 from tillhouse.sources.warehouse import Warehouse
@@ -32,32 +37,31 @@ def amend_warehouse(warehouse: Warehouse, customers: DataFrame, articles: DataFr
     return refresh_stale_marts(warehouse)
 
 
-def shown_attributes(warehouse: Warehouse, column: str) -> DataFrame:
-    """Each row of the article and customer marts, with an array of its attributes' `name` and `value` in `column`."""
-
-    def as_text(name: str) -> str:
-        return f"named_struct('name', '{name}', 'value', string({name}))"
-
+def shown_attributes(warehouse: Warehouse, column: str, sifted: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The `sifted` rows of the article and customer marts: their packed id, and their attributes' text in `column`."""
     marts = {
-        log.mart.name: warehouse.read(log.mart).selectExpr(
+        log.mart.name: warehouse.read(log.mart).select(
             "transaction_ym",
-            f"{log.dimension.key} AS key_value",
-            f"array({', '.join(map(as_text, log.attributes))}) AS {column}",
+            F.col(log.dimension.key).alias("key_value"),
+            F.array(*(F.col(name).cast("string") for name in log.attributes)).alias(column),
         )
         for log in AMENDMENTS_TO.values()
     }
-    return labelled("mart_name", marts)
+    return sifted(labelled("mart_name", marts)).withColumn("key_value", packed("key_value"))
 
 
 def propagate_dimension_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Amend a built warehouse and build it again. Lists each mart value that changed: before, after and rebuilt."""
     warehouse = trial_warehouse(spark, folder, (*STAGING_TABLES, *PUBLISHED_TABLES))
-    updates = [read_for_load(spark, folder, name) for name in ("customer_updates", "article_updates")]
-    with temporary_tables(spark) as store:
-        before = store(shown_attributes(warehouse, "old"))
-        amend_warehouse(warehouse, *updates)
-        changed = materialize(before.join(shown_attributes(warehouse, "new"), _MART_ROW).where("old != new"))
-    rebuilt = changed.join(shown_attributes(build_tables(warehouse), "rebuilt"), _MART_ROW)
-    cells = rebuilt.select(*_MART_ROW, F.inline(F.arrays_zip("old", "new", "rebuilt"))).where("old != new")
-    values = (f"{moment}.value AS {moment}_value" for moment in ("old", "new", "rebuilt"))
-    return cells.selectExpr(*_MART_ROW, "old.name AS column_name", *values)
+    customers, articles = (read_for_load(spark, folder, name) for name in ("customer_updates", "article_updates"))
+    ids = clean_customers(customers).select("customer_id").union(clean_articles(articles).select("article_id"))
+    amended = key_sieve(ids.toDF("key_value"), "key_value")
+    old = materialize(shown_attributes(warehouse, "old", amended), compact=True)
+    amend_warehouse(warehouse, customers, articles)
+    new = materialize(shown_attributes(warehouse, "new", amended), compact=True)
+    rebuilt = shown_attributes(build_tables(warehouse), "rebuilt", amended)
+    changed = old.join(new, _MART_ROW).where("old != new").join(rebuilt, _MART_ROW)
+    names = (F.when(F.col("mart_name") == log.mart.name, F.lit(log.attributes)) for log in AMENDMENTS_TO.values())
+    cells = changed.select(*_MART_ROW, F.inline(F.arrays_zip(F.coalesce(*names), "old", "new", "rebuilt")))
+    named = cells.toDF(*_MART_ROW, "column_name", "old_value", "new_value", "rebuilt_value")
+    return named.where("NOT old_value <=> new_value").withColumn("key_value", unpacked("key_value"))
