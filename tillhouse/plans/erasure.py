@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import ascii_lower, normalize_string, total_amount
+from tillhouse.functions.ids import packed
 from tillhouse.functions.money import AMOUNT_TYPE
 from tillhouse.operators.joins import LookupTable, lookup
 from tillhouse.operators.rows import labelled
@@ -17,6 +18,7 @@ from tillhouse.plans.amendment_log import CUSTOMER_AMENDMENTS
 from tillhouse.plans.build import store_fact, store_marts, trial_warehouse
 from tillhouse.plans.cleaning import rejected_lines
 from tillhouse.plans.export import output_name, publish
+from tillhouse.plans.layout import in_large_files
 from tillhouse.scratch import checkpoint, materialize, new_folder
 from tillhouse.session import concurrently
 from tillhouse.sources import files
@@ -81,6 +83,7 @@ def erase(warehouse: Warehouse, ids: DataFrame, exports: str) -> DataFrame:
 
     Returns the rows and distinct customers of the main tables before and after this run, and their amount after it.
     """
+    warehouse = warehouse.in_small_splits()
     spark = warehouse.spark
     tables, republishing = (*_RECORD_TABLES, *_LINE_TABLES), _Step(warehouse, "republish")
     _require_rewritable(warehouse)
@@ -165,7 +168,7 @@ def _rewrite(warehouse: Warehouse, table: Table, wanted: LookupTable) -> None:
     """A table without versions cannot be written from itself, so its new content first goes to a spare copy."""
     rows = _anonymous(table, warehouse.read(table), wanted)
     if table == FACT_TRANSACTIONS:
-        store_fact(warehouse, rows)
+        store_fact(warehouse, rows, in_place=wanted.fits_broadcast and in_large_files(warehouse.read(table)))
     elif table.versioned:
         warehouse.replace(table, rows)
     else:
@@ -190,9 +193,11 @@ def _copy_back(warehouse: Warehouse, table: Table) -> None:
 
 def _census(warehouse: Warehouse, moment: str) -> DataFrame:
     def measure(table: Table) -> DataFrame:
-        customer = normalize_string("customer_id") if "reasons" in table.columns else F.col("customer_id")
+        rows, customer = warehouse.read_or_empty(table), packed("customer_id")
+        if "reasons" in table.columns:
+            rows = rows.withColumn("customer_id", normalize_string("customer_id"))
         customers = F.count_distinct(customer) if "customer_id" in table.columns else F.sum("customer_count")
-        return warehouse.read_or_empty(table).agg(
+        return rows.agg(
             F.count("*").alias(f"rows_{moment}"),
             F.coalesce(customers, F.lit(0)).alias(f"customers_{moment}"),
             (total_amount(table.amount) if table.amount else F.lit(None).cast(AMOUNT_TYPE)).alias("total_amount"),
