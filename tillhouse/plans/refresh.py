@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.ids import packed
 from tillhouse.plans.build import rebuild
 from tillhouse.plans.export import output_name, publish
 from tillhouse.plans.marts import sales_figures
@@ -81,8 +82,8 @@ def describe_export(spark: SparkSession, folder: str) -> DataFrame:
         return spark.read.schema(table.schema).parquet(f"{folder}/{output_name(table)}")
 
     def coverage(mart: Table, dimension: Table, rows: str, known: str) -> DataFrame:
-        keys = exported(dimension).select(dimension.key, F.lit(1).alias("known"))
-        matched = exported(mart).join(keys, dimension.key, "left")
+        keys = exported(dimension).select(packed(dimension.key), F.lit(1).alias("known"))
+        matched = exported(mart).select("transaction_ym", packed(dimension.key)).join(keys, dimension.key, "left")
         return matched.groupBy("transaction_ym").agg(F.count("*").alias(rows), F.count("known").alias(known))
 
     sales = exported(FACT_TRANSACTIONS).groupBy("transaction_ym").agg(*sales_figures())
