@@ -16,7 +16,7 @@ from tillhouse.plans.cleaning import clean_lines
 from tillhouse.plans.marts import sales_figures
 from tillhouse.plans.model import open_model
 from tillhouse.plans.star import purchase_fact
-from tillhouse.scratch import checkpoint
+from tillhouse.scratch import checkpoint, materialize
 from tillhouse.session import concurrently
 from tillhouse.sources.extracts import read_extract
 from tillhouse.sources.warehouse import Warehouse
@@ -148,6 +148,6 @@ def reconcile_marts(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, current_fact = concurrently(
         spark,
         lambda: trial_warehouse(spark, folder),
-        lambda: purchase_fact(open_model(spark, folder).staged_lines.unionByName(fed)),
+        lambda: purchase_fact(open_model(spark, folder).staged_lines.unionByName(materialize(fed, compact=True))),
     )
     return reconcile(warehouse, current_fact)
