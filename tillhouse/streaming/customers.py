@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.functions.ids import packed, unpacked
 from tillhouse.plans.amendments import merge_customers
 from tillhouse.plans.cleaning import clean_lines
 from tillhouse.plans.marts import sales_figures, summed_sales_figures
@@ -98,8 +99,10 @@ def keep_shopping_spells(warehouse: Warehouse, raw: DataFrame, quiet_days: int =
 
     def store(lines: DataFrame, batch_id: int) -> None:
         ends = [F.col("transaction_date").alias(name) for name in ("spell_start", "spell_end")]
-        days = checkpoint(lines.groupBy("customer_id", *ends).agg(*sales_figures()))
-        log.publish(join_spells(days.unionByName(log.as_of(batch_id - 1, days)), quiet_days), batch_id)
+        days = checkpoint(lines.groupBy(packed(log.key), *ends).agg(*sales_figures()))
+        earlier = log.as_of(batch_id - 1, days.select(unpacked(log.key))).withColumn(log.key, packed(log.key))
+        spells = join_spells(days.unionByName(earlier), quiet_days)
+        log.publish(spells.withColumn(log.key, unpacked(log.key)), batch_id)
 
     return batch_writer(warehouse, SHOPPING_SPELLS.name, in_fact_form(clean_lines(raw)), store)
 
