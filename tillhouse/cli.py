@@ -24,7 +24,7 @@ from tillhouse.plans.resumable import ResumableLoad, describe_batches
 from tillhouse.plans.staging import LoadSettings, Sources, load_staging
 from tillhouse.quality.consistency import reconcile
 from tillhouse.quality.reports import CHINESE, ENGLISH
-from tillhouse.session import start_session
+from tillhouse.session import start_session, with_small_splits
 from tillhouse.sources.database import Database
 from tillhouse.sources.extracts import read_for_load
 from tillhouse.sources.warehouse import Warehouse
@@ -109,7 +109,8 @@ def _update(spark: SparkSession, args: Arguments) -> DataFrame:
 def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Stage, batch by batch, the purchase CSV files that have landed since the last time; update fact and marts."""
     warehouse = Warehouse(spark, args.warehouse)
-    drain(ingest_purchases(warehouse, watch_csv_purchases(spark, args.landing, args.files_per_batch)))
+    arriving = watch_csv_purchases(with_small_splits(spark), args.landing, args.files_per_batch)
+    drain(ingest_purchases(warehouse, arriving))
     catch_up_fact(warehouse)
     refresh_stale_marts(warehouse)
     return _reconcile(spark, args)

@@ -15,7 +15,7 @@ from tillhouse.plans.cleaning import clean_lines, rejected_lines, table_for, voi
 from tillhouse.plans.feed import stage_delivery, unseen_lines
 from tillhouse.plans.star import in_fact_form
 from tillhouse.scratch import temporary_tables
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, write_folders_unsorted
 from tillhouse.sources.csv import parse_lines
 from tillhouse.sources.ledger import COUNTS
 from tillhouse.sources.warehouse import Warehouse
@@ -60,9 +60,13 @@ def ingest_purchases(warehouse: Warehouse, raw: DataFrame, check_headers: bool =
     The stream has raw lines, or the text of CSV files. Those keep their file and their place in it, rejects their raw
     text too, and get a `src_ord` that rises through batches, file names and lines. With `check_headers`, a file with
     other columns stops the stream. The lines reach the fact with the next build or `catch_up_fact`.
+
+    A stream that is read `with_small_splits` has its lines written to their monthly folders without a sort.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
+        # A stream runs in its own copy of the session, so the caller's settings stay as they are.
+        write_folders_unsorted(batch.sparkSession)
         with temporary_tables(warehouse.spark) as keep:
             if "text" in batch.columns:
                 lines = void_damaged_lines(parse_lines(batch, LINE_COLUMNS, keep, check_headers))
